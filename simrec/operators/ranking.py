@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from simrec.functions.literals import number_array
 from simrec.operators.skew import join_totals, largest
-from simrec.settings import hot_rows
+from simrec.settings import hot_rows, task_count
 from simrec.workspace import materialize
 
 # `monotonically_increasing_id` holds the partition above these bits and the row within it below.
@@ -58,10 +58,10 @@ def rank_in_groups(
     Ordinary groups use a window. Hot groups are numbered by one range-partitioned sort, and the
     number of each group's first row is subtracted. `max_size` is the size of the largest group.
     """
-    limit = hot_rows(rows.sparkSession)
+    limit, tasks = hot_rows(rows.sparkSession), task_count(rows.sparkSession)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
     if max_size <= limit:
-        return rows.withColumn(name, place)
+        return rows.repartition(tasks, *keys).withColumn(name, place)
     rows, is_hot = materialize(rows), F.col(size) > limit
     numbered = number_rows(rows.where(is_hot), [*keys, *order], name)
     firsts = materialize(

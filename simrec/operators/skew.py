@@ -15,6 +15,8 @@ MAX_HOT_KEYS = 10_000
 SALTS_PER_TASK = 32
 # A key that is over a limit is cut into pieces of the limit divided by this.
 PIECES_PER_LIMIT = 10
+# Adaptive execution would run a join of less input than this in too few tasks.
+SMALL_INPUT_BYTES = 32 * 2**20
 
 
 def largest(rows: DataFrame, size: str) -> int:
@@ -64,8 +66,15 @@ def split_join(copied: DataFrame, split: DataFrame, keys: Sequence[str], size: s
     Both sides have the column `size`: a bound, equal within a key, on the key's rows in `split`.
     """
     salts = _salts(split, size, tile_rows(split.sparkSession))
-    pieces = _with_one_salt(split, salts).drop(size).hint("merge")
-    return _with_each_salt(copied, salts).join(pieces, [*keys, "_salt"]).drop("_salt")
+    sides = [_with_each_salt(copied, salts), _with_one_salt(split, salts).drop(size)]
+    keys = [*keys, "_salt"]
+    if _estimated_bytes(split) < SMALL_INPUT_BYTES:
+        sides = [side.repartition(task_count(split.sparkSession), *keys) for side in sides]
+    return sides[0].join(sides[1].hint("merge"), keys).drop("_salt")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _salts(rows: DataFrame, size: str, limit: int) -> str:
