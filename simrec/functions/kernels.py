@@ -42,35 +42,42 @@ def best_partners(interests: pa.Table, cells: pa.Table, limit: int) -> pa.Table:
     names a `shunned` business, a tally row counts the raters seen of both that and the requested.
     """
     cells = cells.sort_by([("business", "ascending"), ("user", "ascending")])
-    rated, rater, stars, deviation = _arrays(cells, "business", "user", "stars", "deviation")
+    rated, stars, deviation = _arrays(cells, "business", "stars", "deviation")
+    people, rater = np.unique(cells["user"].to_numpy(), return_inverse=True)
     interests = interests.sort_by("user")
     user, business, own_stars, shunned = _arrays(interests, "user", "business", "stars", "shunned")
-    start, stop = np.searchsorted(rated, business), np.searchsorted(rated, business, "right")
+    start, stop = rated.searchsorted(business), rated.searchsorted(business, "right")
     is_request = np.isnan(own_stars)
 
     found = []
     for rows in np.split(np.arange(len(user)), np.flatnonzero(np.diff(user)) + 1):
         own, requests = rows[~is_request[rows]], rows[is_request[rows]]
-        lengths = stop[own] - start[own]
-        if not lengths.any() or not len(requests):
+        if not len(own) or not len(requests):
             continue
-        met = np.repeat(stop[own] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-        others, similarity = correlate_by_group(
-            rater[met], np.repeat(own_stars[own], lengths), stars[met]
-        )
-        for row in requests:
-            raters = rater[start[row] : stop[row]]
-            slot = np.minimum(np.searchsorted(others, raters), len(others) - 1)
-            eligible = np.flatnonzero((others[slot] == raters) & (raters != user[row]))
-            best = eligible[np.argsort(-_ticks(similarity[slot[eligible]]), kind="stable")[:limit]]
-            votes = zip(raters[best], similarity[slot[best]], deviation[start[row] + best])
-            found += [(user[row], business[row], who, 0, s, d) for who, s, d in votes]
-            for other in own[business[own] == shunned[row]]:
-                seen = np.isin(raters, rater[start[other] : stop[other]], assume_unique=True).sum()
-                found.append((user[row], business[row], TALLY, seen, 0.0, 0.0))
+        request, vote = _spans(requests, start, stop)
+        wanted = np.zeros(len(people), dtype=bool)
+        wanted[rater[vote]] = True
+        mine, theirs = _spans(own, start, stop)
+        met = np.flatnonzero(wanted[rater[theirs]])
+        mine, theirs = mine[met], theirs[met]
+        for row in requests[shunned[requests] >= 0]:
+            of_shunned = rater[theirs[business[mine] == shunned[row]]]
+            seen = np.isin(rater[vote[request == row]], of_shunned).sum()
+            found.append(([row], [TALLY], [seen], [0.0], [0.0]))
+
+        others, correlation = correlate_by_group(rater[theirs], own_stars[mine], stars[theirs])
+        is_candidate = np.zeros(len(people), dtype=bool)
+        is_candidate[others] = people[others] != user[rows[0]]
+        request, vote = request[is_candidate[rater[vote]]], vote[is_candidate[rater[vote]]]
+        similarity = correlation[others.searchsorted(rater[vote])]
+        place = np.arange(len(request)) - request.searchsorted(request)
+        best = np.lexsort((-_ticks(similarity), request))[place < limit]
+        partner, unseen = people[rater[vote[best]]], np.zeros_like(best)
+        found.append((request[best], partner, unseen, similarity[best], deviation[vote[best]]))
     if not found:
         return PARTNERS_SCHEMA.empty_table()
-    return pa.table([np.array(column) for column in zip(*found)], schema=PARTNERS_SCHEMA)
+    row, *columns = map(np.concatenate, zip(*found))
+    return pa.table([user[row], business[row], *columns], schema=PARTNERS_SCHEMA)
 
 
 def best_items(probes: pa.Table, items: pa.Table, limit: int) -> pa.Table:
@@ -138,6 +145,13 @@ def solve_ridge(equations: np.ndarray, penalty: float) -> np.ndarray:
     return np.linalg.solve(x.T @ x + penalty * np.eye(x.shape[1]), x.T @ y)
 
 
+def _spans(rows: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every (row, position) with start[row] <= position < stop[row], as two arrays."""
+    lengths = stop[rows] - start[rows]
+    positions = np.repeat(stop[rows] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+    return np.repeat(rows, lengths), positions
+
+
 def _ticks(values: np.ndarray) -> np.ndarray:
     return np.floor(values * TICKS_PER_UNIT + 0.5)
 

@@ -49,13 +49,19 @@ class Store:
     def note(self, name: str, default: Any = None) -> Any:
         return self._current()["notes"].get(name, default)
 
+    def describe(self) -> dict[str, Any]:
+        """The version, the folders of each table or export, the notes, and the stale folders."""
+        state = self._current()
+        folders = {
+            name: [f"{self.path}/{folder}" for folder in _folders_of(entry)]
+            for name, entry in state["tables"].items()
+        }
+        return {**state, "tables": folders, "stale_folders": self.stale_folders()}
+
     def stale_folders(self) -> list[str]:
         """Superseded and abandoned subfolders. The owner of the store decides when they go."""
-        current = {
-            folder
-            for entry in self._current()["tables"].values()
-            for folder in [*entry["folders"], entry.get("patch")]
-        }
+        entries = self._current()["tables"].values()
+        current = {folder for entry in entries for folder in _folders_of(entry)}
         written = Location(self.spark, f"{self.path}/[^_]*/v[0-9]*").matches()
         return [path for path in written if "/".join(path.split("/")[-2:]) not in current]
 
@@ -199,3 +205,7 @@ class Change:
         state = {"version": self._version, "tables": self._tables, "notes": self._notes}
         path = f"{self._store.path}/_commits/{self._version:012d}.json"
         Location(self._store.spark, path).create_text(json.dumps(state))
+
+
+def _folders_of(entry: dict) -> list[str]:
+    return entry["folders"] + ([entry["patch"]] if "patch" in entry else [])
