@@ -34,6 +34,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib checkpoint into the shared folder, also if that was named after the start."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output that outlives the application."""
     return f"{shared_folder(spark)}/simrec/{label}-{uuid.uuid4().hex[:16]}"
