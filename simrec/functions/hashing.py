@@ -98,13 +98,14 @@ class Banding:
         """How likely ideal hashes make two sets of this similarity agree in some band."""
         return 1 - (1 - similarity**self.width) ** self.bands
 
-    def buckets(self, signature: str = "signature") -> Column:
-        """Generator: one row (band, bucket) per band, the bucket being the band's values."""
-        slices = ", ".join(
-            f"slice({signature}, {band * self.width + 1}, {self.width})"
-            for band in range(self.bands)
-        )
-        return F.posexplode(F.expr(f"array({slices})")).alias("band", "bucket")
+    def buckets(self) -> Column:
+        """Generator: one row (band, bucket) per band of `signature`, with the band's values."""
+        return F.posexplode(F.expr(f"array({', '.join(self._slices())})")).alias("band", "bucket")
+
+    def bucket_keys(self) -> Column:
+        """An array with a 64-bit key for each of these buckets, which is cheaper to join on."""
+        keys = (f"xxhash64({band}, {values})" for band, values in enumerate(self._slices()))
+        return F.expr(f"array({', '.join(keys)})")
 
     def first_band(self, left: str = "signature_1", right: str = "signature_2") -> Column:
         """The lowest band in which two signatures agree; null if there is none."""
@@ -115,6 +116,16 @@ class Banding:
             cases.append(f"WHEN {agree} THEN {band}")
         return F.expr(f"CASE {' '.join(cases)} END")
 
+    def _slices(self) -> list[str]:
+        starts = range(1, self.bands * self.width + 1, self.width)
+        return [f"slice(signature, {start}, {self.width})" for start in starts]
+
+
+def content_digests(*columns: str) -> list[Column]:
+    """Aggregates digest_a and digest_b: 128 bits that identify a set of rows in any order."""
+    content = ", ".join(columns)
+    return [F.expr(f"bit_xor(xxhash64('{half}', {content})) AS digest_{half}") for half in "ab"]
+
 
 def equal_share(length: int, left: str = "signature_1", right: str = "signature_2") -> Column:
     """The share of equal positions: the unbiased estimate of Jaccard similarity."""

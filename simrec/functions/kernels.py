@@ -6,79 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from simrec.functions.measures import TICKS_PER_UNIT
-
 # The functions travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The `partner` of a row that carries a count of raters instead of a candidate.
-TALLY = -1
 # Matrix products differ in their last bits from one position to another. Rounding removes that.
 SCORE_DECIMALS = 12
 
-PARTNERS_SCHEMA = pa.schema(
-    [(name, pa.int64()) for name in ("user", "business", "partner", "seen")]
-    + [(name, pa.float64()) for name in ("similarity", "deviation")]
-)
-
-
-def correlate_by_group(
-    groups: np.ndarray, x: np.ndarray, y: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct groups in order, and the Pearson correlation in each; 0 where undefined."""
-    names, first, group, count = np.unique(groups, True, True, True)
-    # Measured from the group's first value, a constant side is exactly zero.
-    x, y = x - x[first][group], y - y[first][group]
-    sum_x, sum_y, xx, yy, xy = (np.bincount(group, term) for term in (x, y, x * x, y * y, x * y))
-    spread = np.sqrt((count * xx - sum_x * sum_x) * (count * yy - sum_y * sum_y))
-    value = (count * xy - sum_x * sum_y) / np.where(spread > 0, spread, np.inf)
-    return names, np.where(_ticks(value) == 0, 0.0, value)
-
-
-def best_partners(interests: pa.Table, cells: pa.Table, limit: int) -> pa.Table:
-    """For each request of a block of users, its best-correlated raters among `cells`.
-
-    `interests` holds the users' own ratings, and their requests with null stars. Where a request
-    names a `shunned` business, a tally row counts the raters seen of both that and the requested.
-    """
-    cells = cells.sort_by([("business", "ascending"), ("user", "ascending")])
-    rated, stars, deviation = _arrays(cells, "business", "stars", "deviation")
-    people, rater = np.unique(cells["user"].to_numpy(), return_inverse=True)
-    interests = interests.sort_by("user")
-    user, business, own_stars, shunned = _arrays(interests, "user", "business", "stars", "shunned")
-    start, stop = rated.searchsorted(business), rated.searchsorted(business, "right")
-    is_request = np.isnan(own_stars)
-
-    found = []
-    for rows in np.split(np.arange(len(user)), np.flatnonzero(np.diff(user)) + 1):
-        own, requests = rows[~is_request[rows]], rows[is_request[rows]]
-        if not len(own) or not len(requests):
-            continue
-        request, vote = _spans(requests, start, stop)
-        wanted = np.zeros(len(people), dtype=bool)
-        wanted[rater[vote]] = True
-        mine, theirs = _spans(own, start, stop)
-        met = np.flatnonzero(wanted[rater[theirs]])
-        mine, theirs = mine[met], theirs[met]
-        for row in requests[shunned[requests] >= 0]:
-            of_shunned = rater[theirs[business[mine] == shunned[row]]]
-            seen = np.isin(rater[vote[request == row]], of_shunned).sum()
-            found.append(([row], [TALLY], [seen], [0.0], [0.0]))
-
-        others, correlation = correlate_by_group(rater[theirs], own_stars[mine], stars[theirs])
-        is_candidate = np.zeros(len(people), dtype=bool)
-        is_candidate[others] = people[others] != user[rows[0]]
-        request, vote = request[is_candidate[rater[vote]]], vote[is_candidate[rater[vote]]]
-        similarity = correlation[others.searchsorted(rater[vote])]
-        place = np.arange(len(request)) - request.searchsorted(request)
-        best = np.lexsort((-_ticks(similarity), request))[place < limit]
-        partner, unseen = people[rater[vote[best]]], np.zeros_like(best)
-        found.append((request[best], partner, unseen, similarity[best], deviation[vote[best]]))
-    if not found:
-        return PARTNERS_SCHEMA.empty_table()
-    row, *columns = map(np.concatenate, zip(*found))
-    return pa.table([user[row], business[row], *columns], schema=PARTNERS_SCHEMA)
-
 
 def best_items(probes: pa.Table, items: pa.Table, limit: int) -> pa.Table:
     """Each query's highest inner products with `items`, ties to the smaller item.
@@ -87,12 +20,13 @@ def best_items(probes: pa.Table, items: pa.Table, limit: int) -> pa.Table:
     """
     is_ban = probes["banned"].is_valid().to_numpy()
     queries, items = probes.filter(~is_ban).sort_by("query"), items.sort_by("item")
-    query, probe = _arrays(queries, "query", "probe")
+    query, probe = as_arrays(queries, "query", "probe")
     item = items["item"].to_numpy()
     scores = np.empty((len(query), len(item)))
     if scores.size:
-        scores = (_matrix(queries) @ _matrix(items).T).round(SCORE_DECIMALS)
-        banned_for, banned = _arrays(probes.filter(is_ban), "query", "banned")
+        left, right = (as_matrix(side, "vector").astype(np.float64) for side in (queries, items))
+        scores = (left @ right.T).round(SCORE_DECIMALS)
+        banned_for, banned = as_arrays(probes.filter(is_ban), "query", "banned")
         here = np.isin(banned_for, query) & np.isin(banned, item)
         scores[query.searchsorted(banned_for[here]), item.searchsorted(banned[here])] = -np.inf
 
@@ -111,7 +45,7 @@ def best_items(probes: pa.Table, items: pa.Table, limit: int) -> pa.Table:
 
 def contract_edges(edges: pa.Table) -> pa.Table:
     """Replace edges (high, low) by one from each node to the smallest that they connect it to."""
-    nodes, ends = np.unique(np.stack(_arrays(edges, "high", "low")), return_inverse=True)
+    nodes, ends = np.unique(np.stack(as_arrays(edges, "high", "low")), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
@@ -145,21 +79,11 @@ def solve_ridge(equations: np.ndarray, penalty: float) -> np.ndarray:
     return np.linalg.solve(x.T @ x + penalty * np.eye(x.shape[1]), x.T @ y)
 
 
-def _spans(rows: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every (row, position) with start[row] <= position < stop[row], as two arrays."""
-    lengths = stop[rows] - start[rows]
-    positions = np.repeat(stop[rows] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-    return np.repeat(rows, lengths), positions
-
-
-def _ticks(values: np.ndarray) -> np.ndarray:
-    return np.floor(values * TICKS_PER_UNIT + 0.5)
-
-
-def _arrays(table: pa.Table, *names: str) -> list[np.ndarray]:
+def as_arrays(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy() for name in names]
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    values = table["vector"].combine_chunks().flatten().to_numpy()
-    return values.reshape(len(table), -1).astype(np.float64)
+def as_matrix(table: pa.Table, name: str) -> np.ndarray:
+    """A column of equally long lists, one per row."""
+    values = table[name].combine_chunks().flatten().to_numpy()
+    return values.reshape(len(table), len(values) // max(len(table), 1))

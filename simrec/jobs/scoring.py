@@ -66,7 +66,7 @@ def file_summary(store: Store) -> DataFrame:
 
 
 def _stored_model(store: Store, train_path: str) -> UserModel:
-    if not store.has("neighbours"):
+    if not store.has("links"):
         require_inputs(store.spark, train_path)
         train = load_lines(store.spark, train_path)
         with store.change() as change:

@@ -1,107 +1,66 @@
 """Item-based collaborative filtering: a user rates a business like the ones that resemble it."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simrec.concurrency import side_by_side
 from simrec.functions.hashing import Banding
 from simrec.functions.measures import weighted_mean
+from simrec.operators.listings import best_businesses
 from simrec.operators.lsh import similar_ids
 from simrec.operators.matrix import SparseMatrix
-from simrec.operators.neighbourhood import (
-    LOWEST_ELEVEN,
-    Selection,
-    best_scores,
-    correlated_pairs,
-    gather_votes,
-    links_from_pairs,
-    mean_or_default,
-    rating_vectors,
-)
+from simrec.operators.neighbourhood import LOWEST_ELEVEN, NeighbourhoodModel, Selection
 from simrec.operators.overlap import Overlap, measure_listed
-from simrec.operators.ratings import RATING_KEY, mean_stars
-from simrec.operators.skew import join_totals, split_join
-from simrec.sources.store import Change, Store
+from simrec.operators.ratings import RATING_KEY
+from simrec.operators.skew import split_join
 from simrec.workspace import materialize
 
 LINK_RULE = Overlap(min_common=500, min_jaccard=0.5)
 
 
-@dataclass(frozen=True)
-class ItemModel:
+class ItemModel(NeighbourhoodModel):
     """Businesses are linked if they share enough raters, whose stars correlate positively."""
 
-    links: DataFrame  # business_id, neighbour_id, similarity, common, jaccard, neighbour_ratings
-    means: DataFrame  # user_id, ratings, mean_stars; for all users
-    opinions: DataFrame  # neighbour_id, user_id, neighbour_stars, neighbour_ratings
+    id = "business_id"
 
     @classmethod
     def fit(
         cls, ratings: DataFrame, rule: Overlap = LINK_RULE, banding: Banding | None = None
     ) -> "ItemModel":
-        """Learn from materialized ratings. With `banding`, only pairs that it catches are linked."""
-        links, means = side_by_side(
-            ratings.sparkSession,
-            lambda: _find_links(ratings, rule, banding),
-            lambda: materialize(mean_stars(ratings, "user_id")),
-        )
-        linked = links.select("neighbour_id", "neighbour_ratings").distinct()
-        rated = ratings.selectExpr(
-            "business_id AS neighbour_id", "user_id", "stars AS neighbour_stars"
-        )
-        return cls(links, means, join_totals(rated, linked, ["neighbour_id"], "neighbour_ratings"))
-
-    @classmethod
-    def load(cls, store: Store) -> "ItemModel":
-        return cls(store.read("links"), store.read("user_means"), store.read("linked_ratings"))
-
-    def save(self, change: Change) -> None:
-        change.replace_all(links=self.links, user_means=self.means, linked_ratings=self.opinions)
-
-    def votes(self, requests: DataFrame) -> DataFrame:
-        """Per distinct user and business requested, the user's ratings of linked businesses."""
-        return gather_votes(requests, self.links, self.opinions, "business_id")
+        """Learn from materialized ratings. With `banding`, only the pairs it catches are linked."""
+        return cls.link(ratings, rule, banding=banding)
 
     def predict(self, requests: DataFrame) -> DataFrame:
-        """Add `prediction`: a weighted mean of all n ratings of the user.
+        """Add `prediction`, a weighted mean of all n ratings of the user, and the links used.
 
         A linked business weighs its correlation and any other 1/n. The others enter through the
         user's count and mean, so a request never walks the user's ratings.
         """
-        sums = materialize(self.votes(requests).groupBy(RATING_KEY).agg(*vote_sums()))
-        return (
-            requests.join(self.means, "user_id", "left")
-            .join(sums, RATING_KEY, "left")
-            .select(
-                *requests.columns,
-                F.coalesce(mean_of_all_ratings(), mean_or_default()).alias("prediction"),
-                F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
-            )
-        )
+        sums = self.votes(requests).groupBy(RATING_KEY).agg(*vote_sums())
+        return self.answer(requests, sums, mean_of_all_ratings())
 
     def predict_from_links(
         self, requests: DataFrame, selection: Selection = LOWEST_ELEVEN
     ) -> DataFrame:
         """Add `prediction` from the chosen linked businesses alone, or else the user's mean."""
-        scores = materialize(_scores(selection.apply(self.votes(requests))))
-        return (
-            requests.join(self.means, "user_id", "left")
-            .join(scores, RATING_KEY, "left")
-            .select(
-                *requests.columns,
-                F.coalesce("score", mean_or_default()).alias("prediction"),
-                F.coalesce("links", F.lit(0)).cast("int").alias("neighbours"),
-            )
+        chosen = self.choose(self.votes(requests), selection)
+        scores = chosen.groupBy(RATING_KEY).agg(
+            weighted_mean(F.col("neighbour_stars"), F.col("similarity")).alias("score"),
+            F.count("*").alias("neighbours"),
         )
+        return self.answer(requests, scores, F.col("score"))
 
     def recommend(self, length: int = 10) -> DataFrame:
         """Each user's best unrated businesses, scored by their stars for linked ones."""
         opinions = materialize(self.opinions)
-        own = opinions.selectExpr("user_id", "neighbour_id AS business_id")
-        scores = _scores(split_join(self.links, opinions, ["neighbour_id"], "neighbour_ratings"))
-        return best_scores(scores.join(own, RATING_KEY, "left_anti"), length, "links")
+        own = opinions.selectExpr("user_id", "neighbour_row AS row")
+        scores = (
+            split_join(self.links, opinions, ["neighbour_row"], "neighbour_size")
+            .groupBy(own.columns)
+            .agg(*vote_sums())
+            .join(own, own.columns, "left_anti")
+            .selectExpr(*own.columns, "weighted_stars / link_weight AS score", "neighbours AS links")
+        )
+        return best_businesses(scores, self.members, length)
 
 
 def banded_correlations(
@@ -116,12 +75,12 @@ def banded_correlations(
 
 
 def vote_sums() -> list[Column]:
-    """Aggregates over votes, from which `mean_of_all_ratings` is computed."""
+    """Aggregates over all votes of a request."""
     return [
-        F.count("*").cast("int").alias("neighbours"),
-        F.sum("neighbour_stars").alias("linked_stars"),
-        F.sum("similarity").alias("link_weight"),
-        F.expr("sum(similarity * neighbour_stars)").alias("weighted_stars"),
+        F.expr("sum(voices) AS neighbours"),
+        F.expr("sum(voices * neighbour_stars) AS linked_stars"),
+        F.expr("sum(voices * similarity) AS link_weight"),
+        F.expr("sum(voices * similarity * neighbour_stars) AS weighted_stars"),
     ]
 
 
@@ -130,16 +89,3 @@ def mean_of_all_ratings() -> Column:
     unlinked_stars = "mean_stars - linked_stars / ratings"
     unlinked_weight = "1 - neighbours / ratings"
     return F.expr(f"(weighted_stars + ({unlinked_stars})) / (link_weight + ({unlinked_weight}))")
-
-
-def _find_links(ratings: DataFrame, rule: Overlap, banding: Banding | None) -> DataFrame:
-    if banding is None:
-        pairs = correlated_pairs(ratings, "business_id", rule)
-    else:
-        pairs = similar_ids(rating_vectors(ratings, "business_id", rule), banding, rule)
-    return links_from_pairs(pairs, "business_id")
-
-
-def _scores(votes: DataFrame) -> DataFrame:
-    score = weighted_mean(F.col("neighbour_stars"), F.col("similarity"))
-    return votes.groupBy(RATING_KEY).agg(score.alias("score"), F.count("*").alias("links"))

@@ -81,8 +81,7 @@ def recommend_by_shared_raters(
 ) -> DataFrame:
     """Rank each user's unvisited businesses by their total similarity to the visited ones.
 
-    Whoever visited one of a group of copies visited them all, so scores are summed between rows of
-    the matrix, and only the best rows are turned back into businesses.
+    Whoever visited one of a group of copies visited them all, so scores are summed between rows.
     """
     pairs = overlapping_rows(sets, rule).where("row_1 != row_2")
     pulls = materialize(
@@ -99,9 +98,16 @@ def recommend_by_shared_raters(
         .agg(F.sum("pull").alias("score"))
         .join(visits, ["user_id", "row"], "left_anti")
     )
+    return best_businesses(scores, sets.members, length)
+
+
+def best_businesses(scores: DataFrame, members: DataFrame, length: int) -> DataFrame:
+    """From scores (user_id, row, score, ...) to lists (user_id, place, business_id, score, ...).
+
+    Ties go to the smaller business. Only each user's best rows are turned back into businesses.
+    """
     best_first = ticks("score").desc()
     best = top_per_group(scores, ["user_id"], [best_first, "row"], length).drop("place")
-    named = best.join(sets.first_members(length), "row")
-    return top_per_group(named, ["user_id"], [best_first, "code"], length).selectExpr(
-        "user_id", "place", "id AS business_id", "score"
-    )
+    first_ids = members.where(f"seat <= {length}").selectExpr("row", "id AS business_id")
+    lists = top_per_group(best.join(first_ids, "row"), ["user_id"], [best_first, "business_id"], length)
+    return lists.select("user_id", "place", "business_id", *scores.columns[2:])

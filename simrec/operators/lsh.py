@@ -32,6 +32,11 @@ def similar_ids(
     Each has its sizes, `common`, `jaccard` and `first_band`. No false pair appears and equal sets
     are never missed.
     """
+    return matrix.id_pairs(similar_rows(matrix, banding, rule)).withColumn("jaccard", jaccard())
+
+
+def similar_rows(matrix: SparseMatrix, banding: Banding, rule: Overlap) -> DataFrame:
+    """The measured pairs of rows behind `similar_ids`."""
     signed = row_signatures(matrix, banding.family)
     if isinstance(banding.family, LinearFamily):
         # Moduli as small as 53 give a band a fixed number of buckets, which all fill up as the
@@ -40,23 +45,22 @@ def similar_ids(
     else:
         measured = measure(_worth_comparing(matrix, signed, banding, rule), matrix.cells)
         verified = matrix.with_copy_pairs(measured).where(rule.is_met())
-    caught = with_first_band(verified, signed, banding).where("first_band IS NOT NULL")
-    return matrix.id_pairs(caught).withColumn("jaccard", jaccard())
+    return with_first_band(verified, signed, banding).where("first_band IS NOT NULL")
 
 
 def candidate_ids(
     matrix: SparseMatrix, banding: Banding = DEFAULT_BANDING, rule: Overlap = HALF_SHARED
 ) -> DataFrame:
     """The unverified pairs of ids that agree in some band and whose sizes allow `rule`."""
-    signed = row_signatures(matrix, banding.family)
-    return matrix.id_pairs(_candidate_rows(matrix, signed, banding, rule))
+    buckets = shared_buckets(row_signatures(matrix, banding.family), banding)
+    return matrix.id_pairs(matrix.with_copy_pairs(bucket_mates(buckets, rule).distinct()))
 
 
 def estimated_ids(matrix: SparseMatrix, banding: Banding, min_estimate: float = 0.5) -> DataFrame:
-    """Pairs of ids with the `estimate` that their signatures give. The sets are never compared."""
+    """Pairs of ids with the `estimate` that their signatures give. No pair is verified."""
     signed = row_signatures(matrix, banding.family)
-    candidates = _candidate_rows(matrix, signed, banding, Overlap(min_jaccard=min_estimate))
-    estimated = with_signatures(candidates, signed, "row").select(
+    candidates = _worth_comparing(matrix, signed, banding, Overlap(min_jaccard=min_estimate))
+    estimated = with_signatures(matrix.with_copy_pairs(candidates), signed, "row").select(
         "row_1", "row_2", equal_share(len(banding.family)).alias("estimate")
     )
     return matrix.id_pairs(estimated.where(F.col("estimate") >= min_estimate))
@@ -76,9 +80,7 @@ def with_first_band(pairs: DataFrame, signed: DataFrame, banding: Banding) -> Da
 
 def shared_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
     """(bucket, row, size, members) for the buckets that hold more than one row."""
-    placed = signed.select("row", "size", banding.buckets()).select(
-        "row", "size", F.xxhash64("band", "bucket").alias("bucket")
-    )
+    placed = signed.select("row", "size", F.explode(banding.bucket_keys()).alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     return materialize(join_totals(placed, materialize(sizes), ["bucket"], "members"))
 
@@ -91,12 +93,6 @@ def bucket_mates(buckets: DataFrame, rule: Overlap) -> DataFrame:
     return mates.where(f"row_1 < row_2 AND {rule.is_possible()}").select(ROW_PAIR)
 
 
-def _candidate_rows(
-    matrix: SparseMatrix, signed: DataFrame, banding: Banding, rule: Overlap
-) -> DataFrame:
-    return matrix.with_copy_pairs(bucket_mates(shared_buckets(signed, banding), rule).distinct())
-
-
 def _worth_comparing(
     matrix: SparseMatrix, signed: DataFrame, banding: Banding, rule: Overlap
 ) -> DataFrame:

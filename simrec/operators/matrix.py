@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.concurrency import side_by_side
+from simrec.functions.hashing import content_digests
 from simrec.functions.measures import pair_count
 from simrec.operators.pairs import as_end, both_ways, smaller_first
-from simrec.operators.ranking import ordered_codes, rank_in_groups, top_per_group
+from simrec.operators.ranking import ordered_codes, rank_in_groups
 from simrec.operators.skew import join_totals, largest, split_join
 from simrec.settings import tile_rows
 from simrec.workspace import materialize
@@ -35,8 +36,9 @@ class SparseMatrix:
     so that they are compared once. Rows and keys get BIGINT codes, which keeps strings out of the
     large shuffles. Searches return pairs of rows, and `id_pairs` leads back to ids.
 
-    `entries` must hold each id and key at most once, and should be materialized. Ids with fewer
-    than `min_size` keys are left out.
+    `entries` must hold each id and key at most once, and should be materialized. To correlate rows,
+    name a `value`: the column `stars` of the entries, or one derived from it. Ids with fewer than
+    `min_size` keys are left out.
     """
 
     def __init__(
@@ -46,23 +48,24 @@ class SparseMatrix:
         self.id = id
         self.values = ["value"] if value else []
         self.entries = entries.selectExpr(
-            f"{id} AS id", f"{key} AS key", *([f"{value} AS value"] if value else [])
+            f"{id} AS id", f"{key} AS key", *([f"{value} AS value", "stars"] if value else [])
         )
         self._min_size = min_size
 
     @property
     def members(self) -> DataFrame:
-        """Every id: (id, code, row, size, copies, varies).
+        """Every id: (id, row, size, copies, seat), and with values also (mean, varies).
 
-        Codes rise with the ids, and a row bears the code of its smallest id. `copies` counts the
-        ids in the row, and `varies` tells whether its values differ.
+        Row codes rise with the smallest id of the row. `copies` counts the ids in the row, and
+        `seat` is the id's place among them. `mean` is of the stars; `varies` tells whether the
+        values differ.
         """
         return self._members.table
 
     @property
     def rows(self) -> DataFrame:
-        """Every row, with its smallest id: (id, row, size, copies, varies)."""
-        return self.members.where("code = row").drop("code")
+        """The first member of every row."""
+        return self.members.where("seat = 1")
 
     @property
     def columns(self) -> DataFrame:
@@ -82,7 +85,7 @@ class SparseMatrix:
         return materialize(ranked)
 
     def entries_of(self, rows: DataFrame) -> DataFrame:
-        """The contents (row, size, key[, value]) of some of `self.rows`."""
+        """The contents (row, size, key[, value, stars]) of some of `self.rows`."""
         rows = rows.select("id", "row", "size")
         max_size = self._members.max_size
         return join_totals(self.entries, rows, ["id"], "size", max_size=max_size).drop("id")
@@ -92,13 +95,6 @@ class SparseMatrix:
         chosen = self.members.join(ids.selectExpr(f"{self.id} AS id"), "id", "left_semi")
         return materialize(chosen.select("row").distinct())
 
-    def first_members(self, limit: int) -> DataFrame:
-        """(row, code, id) for the `limit` smallest ids of every row."""
-        members = self.members.select("row", "code", "id")
-        if not self._members.share_rows:
-            return members
-        return materialize(top_per_group(members, ["row"], ["code"], limit).drop("place"))
-
     def with_copy_pairs(self, pairs: DataFrame) -> DataFrame:
         """Add to pairs of different rows each shared row, as a measured pair with itself."""
         if not self._members.share_rows:
@@ -110,7 +106,7 @@ class SparseMatrix:
             "size AS size_2",
             "size AS common",
             "1D AS similarity",
-            "if(varies, 1D, 0D) AS correlation",
+            *(["if(varies, 1D, 0D) AS correlation"] if self.values else []),
         )
         return pairs.union(equal.select(pairs.columns))
 
@@ -122,6 +118,8 @@ class SparseMatrix:
 
     def with_copies(self, pairs: DataFrame) -> DataFrame:
         """Add copies_1 and copies_2 to pairs of rows."""
+        if not self._members.share_rows:
+            return pairs.selectExpr("*", "1L AS copies_1", "1L AS copies_2")
         for end in (1, 2):
             shared = as_end(self.rows.where("copies > 1"), end, "row", "copies")
             pairs = pairs.join(shared, f"row_{end}", "left")
@@ -142,13 +140,10 @@ class SparseMatrix:
     @cached_property
     def _members(self) -> _Members:
         """Contents are matched by their size and a 128-bit digest."""
-        content = ", ".join(["key", *self.values])
-        profiles = self.entries.groupBy("id").agg(
-            F.count("*").alias("size"),
-            F.expr("min(value) < max(value)" if self.values else "false").alias("varies"),
-            F.expr(f"bit_xor(xxhash64('a', {content}))").alias("digest_a"),
-            F.expr(f"bit_xor(xxhash64('b', {content}))").alias("digest_b"),
-        )
+        figures = content_digests(*self.entries.columns[1:])
+        if self.values:
+            figures += [F.expr("avg(stars) AS mean"), F.expr("min(value) < max(value) AS varies")]
+        profiles = self.entries.groupBy("id").agg(F.count("*").alias("size"), *figures)
         profiles = ordered_codes(profiles.where(f"size >= {self._min_size}"), ["id"], "code")
         groups = profiles.groupBy(_CONTENT).agg(
             F.min("code").alias("row"), F.count("*").alias("copies")
@@ -157,11 +152,11 @@ class SparseMatrix:
         # A handful of copies is cheaper to compare pair by pair than to merge.
         share_rows = max_copies**2 > tile_rows(self.spark)
         if share_rows:
-            groups = materialize(groups)
-            table = materialize(join_totals(profiles, groups, _CONTENT, "copies", max_size=max_copies))
+            table = join_totals(profiles, materialize(groups), _CONTENT, "copies")
+            table = materialize(rank_in_groups(table, ["row"], ["code"], "copies", "seat", max_copies))
         else:
-            table = profiles.selectExpr("*", "code AS row", "1L AS copies")
-        return _Members(table.drop("digest_a", "digest_b"), max_size, share_rows)
+            table = profiles.selectExpr("*", "code AS row", "1L AS copies", "1L AS seat")
+        return _Members(table.drop("code", "digest_a", "digest_b"), max_size, share_rows)
 
     @cached_property
     def _columns(self) -> _Columns:

@@ -1,17 +1,22 @@
 """What the user-based and the item-based predictor have in common."""
 
 from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simrec.functions.measures import ticks
+from simrec.concurrency import side_by_side
+from simrec.functions.hashing import Banding
+from simrec.functions.measures import jaccard, ticks
+from simrec.operators.lsh import similar_rows
 from simrec.operators.matrix import SparseMatrix
-from simrec.operators.overlap import Overlap, overlapping_ids
+from simrec.operators.overlap import Overlap, overlapping_ids, overlapping_rows
 from simrec.operators.pairs import both_ways
 from simrec.operators.ranking import top_per_group
-from simrec.operators.ratings import RATING_KEY
+from simrec.operators.ratings import RATING_KEY, mean_stars, other_id
 from simrec.settings import tile_rows
+from simrec.sources.store import Change, Store
 from simrec.workspace import materialize
 
 # The prediction for a user without ratings.
@@ -29,11 +34,9 @@ class Selection:
         if self.limit < 1 or self.direction not in ("lowest", "highest"):
             raise ValueError(f"need limit >= 1 and direction 'lowest' or 'highest', not {self}")
 
-    def apply(self, votes: DataFrame, *within: str) -> DataFrame:
-        """Keep the chosen votes per user, business and columns `within`, with their `place`."""
+    def order(self) -> list[Column]:
         similarity = ticks("similarity")
-        first = similarity.asc() if self.direction == "lowest" else similarity.desc()
-        return top_per_group(votes, [*RATING_KEY, *within], [first, "neighbour_id"], self.limit)
+        return [similarity if self.direction == "lowest" else -similarity, F.col("neighbour_id")]
 
 
 # The standard rule of the prediction jobs, and the one that usually predicts better.
@@ -41,65 +44,122 @@ LOWEST_ELEVEN = Selection(11, "lowest")
 NEAREST_TEN = Selection(10, "highest")
 
 
+@dataclass(frozen=True)
+class NeighbourhoodModel:
+    """Users, or businesses, linked by a positive correlation of their stars.
+
+    Links run between the rows of a `SparseMatrix`, so a large group of copies adds one row and not
+    all its pairs. `voices` counts the neighbours for which a link stands, from one id's view.
+    """
+
+    id: ClassVar[str]
+
+    members: DataFrame  # id, row, size, copies, seat, mean; for the ids with enough ratings
+    links: DataFrame  # row, neighbour_row, neighbour_size, voices, similarity, common, jaccard
+    opinions: DataFrame  # neighbour_row, neighbour_size, the other id, neighbour_stars
+    means: DataFrame  # user_id, ratings, mean_stars; for all users
+
+    @classmethod
+    def link(
+        cls, ratings: DataFrame, rule: Overlap, value: str = "stars", banding: Banding | None = None
+    ) -> Self:
+        """Link the ids that meet `rule` and, if given, share a band; correlate them on `value`."""
+        matrix = rating_vectors(ratings, cls.id, rule, value)
+        links, means = side_by_side(
+            ratings.sparkSession,
+            lambda: _find_links(matrix, rule, banding),
+            lambda: materialize(mean_stars(ratings, "user_id")),
+        )
+        opinions = matrix.entries_of(matrix.rows.join(links, "row", "left_semi")).selectExpr(
+            "row AS neighbour_row",
+            "size AS neighbour_size",
+            f"key AS {other_id(cls.id)}",
+            "stars AS neighbour_stars",
+        )
+        return cls(matrix.members.drop("varies"), links, opinions, means)
+
+    @classmethod
+    def load(cls, store: Store) -> Self:
+        return cls(*(store.read(name) for name in ("members", "links", "opinions", "user_means")))
+
+    def save(self, change: Change) -> None:
+        change.replace_all(
+            members=self.members, links=self.links, opinions=self.opinions, user_means=self.means
+        )
+
+    def votes(self, requests: DataFrame) -> DataFrame:
+        """For each distinct request, the links of its id that lead to a matching rating.
+
+        Most requests follow their few links and look the rating up. A hub with very many links goes
+        the other way: it takes the matching ratings and looks the link up. So the requests for a
+        popular business do not each meet all of its raters.
+        """
+        other, links = other_id(self.id), self.links.drop("neighbour_size")
+        rows = self.members.selectExpr(f"id AS {self.id}", "row")
+        asked = requests.select(RATING_KEY).distinct().join(rows, self.id)
+        hubs = links.groupBy("row").count().where(f"count > {tile_rows(requests.sparkSession)}")
+        if hubs.isEmpty():
+            return asked.join(links, "row").join(self.opinions, ["neighbour_row", other])
+        hubs = materialize(hubs)
+        of_hubs, of_others = (asked.join(hubs, "row", how) for how in ("semi", "anti"))
+        forward = of_others.join(links, "row").join(self.opinions, ["neighbour_row", other])
+        backward = of_hubs.join(self.opinions, other).join(links, ["row", "neighbour_row"])
+        return forward.unionByName(backward)
+
+    def choose(self, votes: DataFrame, selection: Selection, *within: str) -> DataFrame:
+        """The selected votes per request and columns `within`, with neighbour_id and `place`."""
+        named = votes.join(self.neighbours(selection.limit + 1), "neighbour_row")
+        others = named.where(f"neighbour_id != {self.id}")
+        return top_per_group(others, [*RATING_KEY, *within], selection.order(), selection.limit)
+
+    def neighbours(self, seats: int) -> DataFrame:
+        """(neighbour_row, neighbour_id, neighbour_mean) for the first ids of every row."""
+        return self.members.where(f"seat <= {seats}").selectExpr(
+            "row AS neighbour_row", "id AS neighbour_id", "mean AS neighbour_mean"
+        )
+
+    def answer(self, requests: DataFrame, evidence: DataFrame, prediction: Column) -> DataFrame:
+        """Add `prediction` and `neighbours`. A request without `evidence` gets the user's mean."""
+        return (
+            requests.join(self.means, "user_id", "left")
+            .join(materialize(evidence), RATING_KEY, "left")
+            .select(
+                *requests.columns,
+                F.coalesce(prediction, mean_or_default()).alias("prediction"),
+                F.expr("CAST(coalesce(neighbours, 0) AS INT)").alias("neighbours"),
+            )
+        )
+
+
 def correlated_pairs(
-    ratings: DataFrame,
-    id: str,
-    rule: Overlap,
-    value: str = "stars",
-    touching: DataFrame | None = None,
+    ratings: DataFrame, id: str, rule: Overlap, touching: DataFrame | None = None
 ) -> DataFrame:
     """The Pearson `correlation` of all users, or all businesses, that overlap as `rule` demands."""
-    return overlapping_ids(rating_vectors(ratings, id, rule, value), rule, touching)
+    return overlapping_ids(rating_vectors(ratings, id, rule), rule, touching)
 
 
-def rating_vectors(ratings: DataFrame, id: str, rule: Overlap, value: str = "stars") -> SparseMatrix:
+def rating_vectors(
+    ratings: DataFrame, id: str, rule: Overlap, value: str = "stars"
+) -> SparseMatrix:
     """The users, or businesses, that have enough ratings to meet `rule` at all."""
     return SparseMatrix(ratings, id, other_id(id), value, min_size=rule.min_common)
 
 
-def other_id(id: str) -> str:
-    return {"user_id": "business_id", "business_id": "user_id"}[id]
-
-
-def links_from_pairs(pairs: DataFrame, id: str) -> DataFrame:
-    """The positively correlated pairs as links in both directions.
-
-    A link has `id`, neighbour_id, similarity, common, jaccard and neighbour_ratings.
-    """
-    links = both_ways(pairs.where("correlation > 0"), id).selectExpr(
-        f"{id}_1 AS {id}",
-        f"{id}_2 AS neighbour_id",
-        "correlation AS similarity",
-        "common",
-        "jaccard",
-        "size_2 AS neighbour_ratings",
-    )
-    return materialize(links)
-
-
-def gather_votes(requests: DataFrame, links: DataFrame, rated: DataFrame, id: str) -> DataFrame:
-    """For each distinct request, the links of its `id` whose neighbour has a matching rating.
-
-    Most requests follow their few links and look the rating up. A hub with very many links goes
-    the other way round: it takes the matching ratings and looks the link up. Either way the
-    requests for a popular business never meet all of its raters.
-    """
-    other, links = other_id(id), links.drop("neighbour_ratings")
-    asked = requests.select(RATING_KEY).distinct()
-    hubs = links.groupBy(id).count().where(f"count > {tile_rows(requests.sparkSession)}")
-    if hubs.isEmpty():
-        return asked.join(links, id).join(rated, ["neighbour_id", other])
-    hubs = materialize(hubs)
-    forward = asked.join(hubs, id, "left_anti").join(links, id).join(rated, ["neighbour_id", other])
-    backward = asked.join(hubs, id, "left_semi").join(rated, other).join(links, [id, "neighbour_id"])
-    return forward.unionByName(backward)
-
-
 def mean_or_default() -> Column:
     return F.coalesce("mean_stars", F.lit(DEFAULT_STARS))
 
 
-def best_scores(scores: DataFrame, length: int, *others: str) -> DataFrame:
-    """Each user's list of recommendations: the highest scores, ties to the smaller business."""
-    ranked = top_per_group(scores, ["user_id"], [ticks("score").desc(), "business_id"], length)
-    return ranked.select("user_id", "place", "business_id", "score", *others)
+def _find_links(matrix: SparseMatrix, rule: Overlap, banding: Banding | None) -> DataFrame:
+    pairs = similar_rows(matrix, banding, rule) if banding else overlapping_rows(matrix, rule)
+    directed = both_ways(matrix.with_copies(pairs.where("correlation > 0")), "row")
+    return materialize(
+        directed.withColumn("jaccard", jaccard()).selectExpr(
+            "row_1 AS row",
+            "row_2 AS neighbour_row",
+            "size_2 AS neighbour_size",
+            "copies_2 - if(row_1 = row_2, 1, 0) AS voices",
+            "correlation AS similarity",
+            "common",
+            "jaccard",
+        )
+    )

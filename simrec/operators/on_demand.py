@@ -1,35 +1,29 @@
 """User-based prediction without a model: each request correlates the raters of its business.
 
-With no minimum overlap there are far too many pairs of users to shuffle. Instead, users who ask
-are gathered in *blocks* of similar habits, each block receives once the ratings that concern it,
-and the pairs exist only inside a task. A block that would receive too much is cut into slices by
-rater.
-
-A correlation other than 0 takes two common businesses. So a request for a popular business finds
-all raters that matter through the asking user's own businesses, leaving out even the most popular
-of those, the *shunned* one. The raters not found have correlation 0 and are only counted.
+The asking users meet, in blocks, all raters of the ordinary businesses that they rated or ask
+about. They do not meet all raters of a popular business. Anyone not met so far shares only popular
+businesses with them, and so has a correlation that their *pattern* decides: the stars they gave to
+popular businesses. Since ties go to the smaller id, the first few such users of each pattern are
+the only ones who can take a place, and only these *witnesses* join the block.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from simrec.functions.kernels import PARTNERS_SCHEMA, TALLY, best_partners
+from simrec.concurrency import side_by_side
+from simrec.functions.block_kernels import VOTES_SCHEMA, best_correlated
+from simrec.functions.hashing import content_digests
 from simrec.functions.measures import ticks, weighted_mean
+from simrec.operators.blocks import Blocks, in_slices
 from simrec.operators.neighbourhood import mean_or_default
-from simrec.operators.overlap import measure
-from simrec.operators.pairs import both_ways, smaller_first
-from simrec.operators.ranking import ordered_codes, top_per_group
+from simrec.operators.ranking import ordered_codes, top_per_group, with_places
 from simrec.operators.ratings import RATING_KEY, mean_stars
-from simrec.operators.skew import join_totals, split_join
-from simrec.settings import hot_rows, tile_rows
+from simrec.operators.skew import count_to, join_totals, with_group_size
+from simrec.settings import tile_rows
 from simrec.workspace import materialize
 
-USERS_PER_BLOCK = 512
-
-_REQUEST = ["user", "business"]
-_TASK = ["block", "slice"]
-_CELL = ["user", "business", "stars", "deviation"]
+_REQUEST = ["row", "col"]
+_PATTERN = ["digest_a", "digest_b"]
 
 
 def predict_on_demand(ratings: DataFrame, requests: DataFrame, limit: int = 10) -> DataFrame:
@@ -38,23 +32,26 @@ def predict_on_demand(ratings: DataFrame, requests: DataFrame, limit: int = 10)
     Every other rater of the business who has a business in common with the user is a candidate.
     Ties go to the smaller id. `ratings` should be materialized.
     """
-    users = ordered_codes(mean_stars(ratings, "user_id"), ["user_id"], "user")
-    businesses = ratings.groupBy("business_id").agg(F.count("*").alias("raters"))
-    businesses = materialize(businesses.withColumn("business", F.monotonically_increasing_id()))
+    counts = ratings.groupBy("business_id").agg(F.count("*").alias("popularity"))
+    users, businesses = side_by_side(
+        ratings.sparkSession,
+        lambda: ordered_codes(mean_stars(ratings, "user_id"), ["user_id"], "row"),
+        lambda: materialize(counts.withColumn("col", F.monotonically_increasing_id())),
+    )
     cells = join_totals(ratings, users, ["user_id"], "ratings")
-    cells = join_totals(cells, businesses, ["business_id"], "raters")
-    cells = cells.withColumn("deviation", F.col("stars") - F.col("mean_stars"))
-    cells = materialize(cells.select(*_CELL, "raters"))
+    cells = materialize(
+        join_totals(cells, businesses, ["business_id"], "popularity").selectExpr(
+            *_REQUEST, "popularity", "stars", "stars - mean_stars AS deviation"
+        )
+    )
     asked = requests.select(RATING_KEY).distinct().join(users, "user_id")
     asked = materialize(asked.join(businesses, "business_id").drop("ratings", "mean_stars"))
 
-    interests = _interests(cells, asked)
-    found = materialize(_search(interests, cells, limit))
-    candidates = found.where(F.col("partner") != TALLY).drop("seen")
-    candidates = candidates.union(_uncorrelated_raters(interests, found, cells, limit))
-    chosen = top_per_group(candidates, _REQUEST, [ticks("similarity").desc(), "partner"], limit)
-    shifts = chosen.groupBy(_REQUEST).agg(
-        weighted_mean(F.col("deviation"), F.col("similarity")).alias("shift")
+    votes = _find_votes(cells, asked.select(*_REQUEST, "popularity"), limit)
+    shifts = (
+        top_per_group(votes, _REQUEST, [ticks("similarity").desc(), "partner"], limit)
+        .groupBy(_REQUEST)
+        .agg(weighted_mean(F.col("deviation"), F.col("similarity")).alias("shift"))
     )
     shifts = materialize(shifts.join(asked, _REQUEST).select(*RATING_KEY, "shift"))
     prediction = mean_or_default() + F.coalesce("shift", F.lit(0.0))
@@ -65,94 +62,53 @@ def predict_on_demand(ratings: DataFrame, requests: DataFrame, limit: int = 10)
     )
 
 
-def _is_popular(cells: DataFrame, raters: str = "raters") -> Column:
-    return F.col(raters) > tile_rows(cells.sparkSession)
-
-
-def _interests(cells: DataFrame, asked: DataFrame) -> DataFrame:
-    """The ratings and requests of the asking users, with their block.
-
-    `walk` marks the businesses of which the user must see every rater.
-    """
-    is_popular, is_request = _is_popular(cells), F.col("stars").isNull()
-    askers = materialize(asked.groupBy("user").agg(F.bool_or(is_popular).alias("asks_popular")))
-    own = cells.select(*_REQUEST, "raters", "stars")
-    profiles = (
-        own.join(askers, "user")
-        .groupBy("user", "asks_popular")
-        .agg(
-            F.count("*").alias("ratings"),
-            F.max_by("business", "raters").alias("top"),
-            F.max("raters").alias("top_raters"),
-            F.max_by("business", F.when(~is_popular, F.col("raters"))).alias("haunt"),
-        )
-    )
-    # Users who share their largest ordinary business tend to need the same ratings.
-    profiles = ordered_codes(profiles, ["haunt", "user"], "position")
-    rows = own.unionByName(asked.select(*_REQUEST, "raters"), allowMissingColumns=True)
-    leads_to_raters = ~is_request & F.col("asks_popular") & (F.col("business") != F.col("top"))
-    misses_raters = is_request & is_popular & _is_popular(cells, "top_raters")
-    return materialize(
-        join_totals(rows, profiles, ["user"], "ratings").select(
-            F.expr(f"position DIV {USERS_PER_BLOCK}").alias("block"),
-            *rows.columns,
-            (~is_popular | leads_to_raters).alias("walk"),
-            F.when(misses_raters, F.col("top")).otherwise(-1).alias("shunned"),
-            "top_raters",
-        )
-    )
-
-
-def _search(interests: DataFrame, cells: DataFrame, limit: int) -> DataFrame:
-    """Send each slice of each block its ratings, and find the best partners there."""
-    needs = materialize(
-        interests.groupBy("block", "business", "raters").agg(F.bool_or("walk").alias("walk"))
-    )
-    slices = F.ceil(F.sum("raters") / hot_rows(cells.sparkSession)).alias("slices")
-    blocks = needs.where("walk").groupBy("block").agg(slices, F.count("*").alias("businesses"))
-    walks = join_totals(needs.where("walk"), materialize(blocks), ["block"], "businesses")
-    walked = materialize(
-        split_join(walks, cells, ["business"], "raters")
-        .withColumn("slice", F.pmod(F.xxhash64("user"), F.col("slices")))
-        .select(*_TASK, *_CELL)
+def _find_votes(cells: DataFrame, asked: DataFrame, limit: int) -> DataFrame:
+    """The best candidates of each request in each slice of its block."""
+    is_popular = F.col("popularity") > tile_rows(cells.sparkSession)
+    popular = cells.where(is_popular)
+    fans = materialize(popular.groupBy("row").agg(*content_digests("col", "stars")))
+    fans = materialize(with_places(fans, _PATTERN, ["row"]))
+    patterns = fans.where("place = 1").join(popular, "row").select("col", *_PATTERN, "group_size")
+    patterns = materialize(with_group_size(patterns, ["col"], "patterns"))
+
+    own = cells.join(asked, "row", "left_semi").drop("deviation")
+    asked = asked.join(materialize(patterns.select("col", "patterns").distinct()), "col", "left")
+    witness_load = F.least("popularity", F.coalesce("patterns", F.lit(0)) * (limit + 1))
+    blocks = Blocks(
+        own.unionByName(asked, allowMissingColumns=True)
+        .withColumn("load", F.when(is_popular, witness_load).otherwise(F.col("popularity")))
+        .withColumn("walk", ~is_popular)
+        .drop("patterns")
     )
+    walked = blocks.fetch(cells)
+    met = materialize(walked.select("block", "slices", "row").distinct().join(fans, "row"))
+    witnesses = _witnesses(blocks, patterns, fans, met, limit + 1)
     looked_up = (
-        walked.select(*_TASK, "user")
-        .distinct()
-        .join(cells.where(_is_popular(cells)), "user")
-        .join(needs.where("NOT walk"), ["block", "business"], "left_semi")
+        in_slices(witnesses.union(met.select(witnesses.columns)))
+        .join(popular, "row")
+        .join(blocks.needs.where("NOT walk"), ["block", "col"], "left_semi")
     )
     delivered = walked.union(materialize(looked_up.select(walked.columns)))
-    present = materialize(delivered.select(*_TASK, "business").distinct())
-    concerns = interests.join(present, ["block", "business"])
-    return (
-        concerns.select(*_TASK, *_REQUEST, "stars", "shunned")
-        .groupBy(_TASK)
-        .cogroup(delivered.groupBy(_TASK))
-        .applyInArrow(
-            lambda own, others: best_partners(own, others, limit),
-            from_arrow_schema(PARTNERS_SCHEMA),
-        )
+    return blocks.apply(
+        delivered, lambda mine, theirs: best_correlated(mine, theirs, limit), VOTES_SCHEMA
     )
 
 
-def _uncorrelated_raters(
-    interests: DataFrame, found: DataFrame, cells: DataFrame, limit: int
+def _witnesses(
+    blocks: Blocks, patterns: DataFrame, fans: DataFrame, met: DataFrame, count: int
 ) -> DataFrame:
-    """Stand-ins for the raters who share only the shunned business, as many as can take a place."""
-    partial = interests.where("shunned >= 0")
-    pairs = partial.selectExpr(
-        "business AS row_1", "shunned AS row_2", "raters AS size_1", "top_raters AS size_2"
-    )
-    popular = cells.where(_is_popular(cells))
-    popular = popular.selectExpr("business AS row", "raters AS size", "user AS col")
-    overlaps = both_ways(measure(smaller_first(pairs, "row").distinct(), popular), "row")
-    overlaps = overlaps.selectExpr("row_1 AS business", "row_2 AS shunned", "common")
+    """(block, slices, row): of each pattern that a block asks about, `count` users not yet met."""
+    wishes = blocks.needs.where("NOT walk AND load > 0")
+    wanted = wishes.join(patterns, "col").select("block", "slices", *_PATTERN, "group_size")
+    # The users met are nearly always sparse, and then only those at the front need stepping over.
+    front = tile_rows(met.sparkSession)
+    at_front = F.count_if(F.col("place") <= front)
+    in_the_way = F.when(at_front + count <= front, at_front).otherwise(F.count("*"))
+    crowds = met.groupBy("block", *_PATTERN).agg(in_the_way.alias("in_the_way"))
+    wanted = wanted.distinct().join(crowds, ["block", *_PATTERN], "left")
     return (
-        partial.join(overlaps, ["business", "shunned"])
-        .select(*_REQUEST, "common")
-        .union(found.where(F.col("partner") == TALLY).select(*_REQUEST, -F.col("seen")))
-        .groupBy(_REQUEST)
-        .agg(F.least(F.sum("common"), F.lit(limit)).cast("int").alias("unseen"))
-        .select(*_REQUEST, F.explode(F.array_repeat(F.lit(TALLY), "unseen")), F.lit(0), F.lit(0))
+        count_to(wanted, f"least(group_size, coalesce(in_the_way, 0) + {count})", "place")
+        .join(fans, [*_PATTERN, "place"])
+        .join(met, ["block", "row"], "left_anti")
+        .select("block", "slices", "row")
     )

@@ -1,4 +1,4 @@
-"""Joins that spread hot keys over many tasks. Both return exactly what a plain join would."""
+"""Spreading hot keys over many tasks. The joins return exactly what a plain join would."""
 
 from collections.abc import Sequence
 
@@ -73,6 +73,18 @@ def split_join(copied: DataFrame, split: DataFrame, keys: Sequence[str], size: s
     return sides[0].join(sides[1].hint("merge"), keys).drop("_salt")
 
 
+def count_to(rows: DataFrame, last: str, name: str) -> DataFrame:
+    """Repeat each row with the numbers from 1 to the positive SQL expression `last`.
+
+    A long count is cut into stretches that go to different tasks.
+    """
+    step = tile_rows(rows.sparkSession)
+    stretches = rows.selectExpr("*", f"explode(sequence(1, {last}, {step})) AS _from")
+    return stretches.repartition(task_count(rows.sparkSession), *stretches.columns).selectExpr(
+        *rows.columns, f"explode(sequence(_from, least({last}, _from + {step - 1}))) AS {name}"
+    )
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

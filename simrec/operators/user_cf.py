@@ -1,39 +1,31 @@
 """User-based collaborative filtering: people who rated alike before will rate alike again."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simrec.concurrency import side_by_side
 from simrec.functions.measures import ticks, weighted_mean
 from simrec.operators.neighbourhood import (
     LOWEST_ELEVEN,
     NEAREST_TEN,
+    NeighbourhoodModel,
     Selection,
-    best_scores,
-    correlated_pairs,
-    gather_votes,
-    links_from_pairs,
-    mean_or_default,
 )
 from simrec.operators.overlap import Overlap
-from simrec.operators.ranking import with_places
-from simrec.operators.ratings import RATING_KEY, mean_stars, weigh_by_rarity
-from simrec.operators.skew import join_totals, split_join
-from simrec.sources.store import Change, Store
+from simrec.operators.ranking import top_per_group, with_places
+from simrec.operators.ratings import RATING_KEY, weigh_by_rarity
+from simrec.operators.skew import count_to, split_join
 from simrec.workspace import materialize
 
 NEIGHBOUR_RULE = Overlap(min_common=150)
 
+# A neighbour dominates a user if they have this many times the ratings of everyone else involved.
+DOMINANCE = 4
+
 
-@dataclass(frozen=True)
-class UserModel:
+class UserModel(NeighbourhoodModel):
     """Neighbours are users with enough common businesses and a positive correlation on them."""
 
-    links: DataFrame  # user_id, neighbour_id, similarity, common, jaccard, neighbour_ratings
-    means: DataFrame  # user_id, ratings, mean_stars; for all users
-    opinions: DataFrame  # neighbour_id, business_id, neighbour_stars, _mean and _ratings
+    id = "user_id"
 
     @classmethod
     def fit(
@@ -44,91 +36,114 @@ class UserModel:
         With `by_rarity` the correlations are taken on stars weighted by inverse user frequency.
         Predictions always use plain stars.
         """
-        links, means = side_by_side(
-            ratings.sparkSession,
-            lambda: _find_links(ratings, rule, by_rarity),
-            lambda: materialize(mean_stars(ratings, "user_id")),
-        )
-        linked = means.join(links, "user_id", "left_semi")
-        opinions = join_totals(ratings, linked, ["user_id"], "ratings").selectExpr(
-            "user_id AS neighbour_id",
-            "business_id",
-            "stars AS neighbour_stars",
-            "mean_stars AS neighbour_mean",
-            "ratings AS neighbour_ratings",
-        )
-        return cls(links, means, opinions)
-
-    @classmethod
-    def load(cls, store: Store) -> "UserModel":
-        links = store.read("neighbours").drop("place", "user_mean", "neighbour_mean")
-        return cls(links, store.read("user_means"), store.read("opinions"))
-
-    def save(self, change: Change) -> None:
-        """Write the model. The stored links are those of `ranked_links`."""
-        change.replace_all(
-            neighbours=self.ranked_links(), user_means=self.means, opinions=self.opinions
+        if by_rarity:
+            return cls.link(materialize(weigh_by_rarity(ratings)), rule, "weighted_stars")
+        return cls.link(ratings, rule)
+
+    def neighbour_table(self) -> DataFrame:
+        """Every user's neighbours with their `place`, most similar first, and both mean stars."""
+        table = self.links.select("row", "neighbour_row", "similarity")
+        for row, end in (("row", "user"), ("neighbour_row", "neighbour")):
+            ids = self.members.selectExpr(
+                f"row AS {row}", f"id AS {end}_id", f"mean AS {end}_mean", "copies", "seat"
+            )
+            sized = table.join(ids.where("seat = 1").select(row, "copies"), row)
+            table = split_join(sized, ids, [row], "copies").drop(row, "copies", "seat")
+        table = materialize(table.where("user_id != neighbour_id"))
+        return with_places(table, ["user_id"], NEAREST_TEN.order()).selectExpr(
+            "user_id",
+            "neighbour_id",
+            "CAST(place AS INT) AS place",
+            "similarity",
+            "user_mean",
+            "neighbour_mean",
         )
 
-    def ranked_links(self) -> DataFrame:
-        """The links with their `place`, most similar first, and the mean stars of both ends."""
-        order = [ticks("similarity").desc(), "neighbour_id"]
-        ranked = with_places(self.links, ["user_id"], order).drop("group_size")
-        for end in ("user", "neighbour"):
-            means = self.means.selectExpr(f"user_id AS {end}_id", f"mean_stars AS {end}_mean")
-            ranked = ranked.join(means, f"{end}_id")
-        return ranked.withColumn("place", F.col("place").cast("int"))
-
-    def votes(self, requests: DataFrame) -> DataFrame:
-        """Per distinct user and business requested, all neighbours who rated that business."""
-        return gather_votes(requests, self.links, self.opinions, "user_id")
-
     def predict(self, requests: DataFrame, selection: Selection = LOWEST_ELEVEN) -> DataFrame:
         """Add `prediction` and the number of `neighbours` behind it to every request.
 
         The prediction is the user's mean, moved by how far the chosen neighbours rated the business
         from their own means. It is not clipped to the scale.
         """
-        shifts = materialize(_shifts(selection.apply(self.votes(requests))))
-        return (
-            requests.join(self.means, "user_id", "left")
-            .join(shifts, RATING_KEY, "left")
-            .select(
-                *requests.columns,
-                (mean_or_default() + F.coalesce("shift", F.lit(0.0))).alias("prediction"),
-                F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
-            )
-        )
+        chosen = self.choose(self.votes(requests), selection)
+        shifts = chosen.groupBy(RATING_KEY).agg(shift(), F.count("*").alias("neighbours"))
+        return self.answer(requests, shifts, shifted_mean())
 
     def explain(self, requests: DataFrame, selection: Selection = LOWEST_ELEVEN) -> DataFrame:
         """One row per request and chosen neighbour, with that neighbour's share as `weight`."""
         weight = F.col("similarity") / F.sum("similarity").over(Window.partitionBy(RATING_KEY))
-        chosen = selection.apply(self.votes(requests)).withColumn("weight", weight)
+        chosen = self.choose(self.votes(requests), selection).select(
+            *RATING_KEY,
+            "place",
+            "neighbour_id",
+            "similarity",
+            "neighbour_stars",
+            "neighbour_mean",
+            weight.alias("weight"),
+        )
         return requests.join(materialize(chosen), RATING_KEY)
 
     def recommend(self, length: int = 10, selection: Selection = NEAREST_TEN) -> DataFrame:
         """Each user's best predictions among the businesses that only their neighbours rated."""
+        candidate = ["row", "business_id"]
         opinions = materialize(self.opinions)
-        own = opinions.selectExpr("neighbour_id AS user_id", "business_id")
-        votes = split_join(self.links, opinions, ["neighbour_id"], "neighbour_ratings")
-        shifts = _shifts(selection.apply(votes.join(own, RATING_KEY, "left_anti")))
-        scores = shifts.join(self.means, "user_id")
-        return best_scores(scores.withColumn("score", F.expr("mean_stars + shift")), length)
+        own = opinions.selectExpr("neighbour_row AS row", "business_id")
+        votes = (
+            self._votes_on_candidates(opinions, length)
+            .join(own, candidate, "left_anti")
+            .join(self.neighbours(selection.limit), "neighbour_row")
+        )
+        scores = (
+            top_per_group(votes, candidate, selection.order(), selection.limit)
+            .groupBy(candidate)
+            .agg(shift())
+            .join(self.members.where("seat = 1"), "row")
+            .selectExpr(*candidate, "mean + shift AS score")
+        )
+        lists = top_per_group(scores, ["row"], [ticks("score").desc(), "business_id"], length)
+        return self.members.join(materialize(lists), "row").selectExpr(
+            "id AS user_id", "place", "business_id", "score"
+        )
 
+    def _votes_on_candidates(self, opinions: DataFrame, length: int) -> DataFrame:
+        """All neighbours' ratings of the businesses that can reach a row's list.
 
-def shift() -> Column:
-    """Aggregate over votes: how far the neighbours move a prediction from the user's mean."""
-    return weighted_mean(F.expr("neighbour_stars - neighbour_mean"), F.col("similarity"))
+        A dominant neighbour, such as an account that rates everything, is not walked in full. What
+        only they rated is ordered by their stars, so their favourites are enough: `length` more
+        than the user and all other neighbours have ratings. Their other ratings are looked up.
+        """
+        links = self.links.select("row", "neighbour_row", "neighbour_size", "similarity")
+        dominant = materialize(
+            links.join(self.members.where("seat = 1"), "row")
+            .groupBy("row", "size")
+            .agg(
+                F.max(F.struct("neighbour_size", "neighbour_row", "similarity")).alias("top"),
+                F.sum("neighbour_size").alias("total"),
+            )
+            .selectExpr("row", "top.*", f"size + total - top.neighbour_size + {length} AS depth")
+            .where(f"neighbour_size > {DOMINANCE} * depth")
+        )
+        if dominant.isEmpty():
+            return split_join(links, opinions, ["neighbour_row"], "neighbour_size")
+        ordinary = links.join(dominant, ["row", "neighbour_row"], "left_anti")
+        walked = materialize(split_join(ordinary, opinions, ["neighbour_row"], "neighbour_size"))
+        theirs = materialize(opinions.join(dominant, "neighbour_row", "left_semi"))
+        ranked = with_places(theirs, ["neighbour_row"], [F.desc("neighbour_stars"), "business_id"])
+        favourites = count_to(dominant, "depth", "place").join(ranked, ["neighbour_row", "place"])
+        candidates = favourites.select("row", "business_id").union(walked.select("row", "business_id"))
+        looked_up = (
+            candidates.distinct()
+            .join(dominant.drop("neighbour_size", "depth"), "row")
+            .join(theirs, ["neighbour_row", "business_id"])
+        )
+        return walked.unionByName(looked_up)
 
 
-def _find_links(ratings: DataFrame, rule: Overlap, by_rarity: bool) -> DataFrame:
-    value = "stars"
-    if by_rarity:
-        ratings, value = materialize(weigh_by_rarity(ratings)), "weighted_stars"
-    return links_from_pairs(correlated_pairs(ratings, "user_id", rule, value), "user_id")
+def shift() -> Column:
+    """Aggregate over chosen votes: how far they move a prediction from the user's mean."""
+    deviation = F.expr("neighbour_stars - neighbour_mean")
+    return weighted_mean(deviation, F.col("similarity")).alias("shift")
 
 
-def _shifts(chosen: DataFrame) -> DataFrame:
-    return chosen.groupBy(RATING_KEY).agg(
-        shift().alias("shift"), F.count("*").cast("int").alias("neighbours")
-    )
+def shifted_mean() -> Column:
+    return F.expr("mean_stars + shift")

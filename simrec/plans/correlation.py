@@ -73,12 +73,10 @@ def user_neighbour_model(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Store the user model, and list every user's neighbours from the most similar down."""
-    store = inputs.output_store(spark, output_path, "user_model")
-    with store.change() as change:
-        UserModel.fit(inputs.ratings(spark, data_dir)).save(change)
-    return store.read("neighbours").select(
-        "user_id", "neighbour_id", "place", "similarity", "user_mean", "neighbour_mean"
-    )
+    model = UserModel.fit(inputs.ratings(spark, data_dir))
+    with inputs.output_store(spark, output_path, "user_model").change() as change:
+        model.save(change)
+        return change.replace("neighbours", model.neighbour_table())
 
 
 USER_NEIGHBOUR_MODEL_SQL = f"""WITH {sql.RATINGS}, {sql.user_model("users")}

@@ -25,9 +25,7 @@ SELECT {_PREDICTED}, neighbours FROM user_cf"""
 def user_cf_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbours behind each user-based prediction, and the weight that each has in it."""
     model = UserModel.fit(inputs.ratings(spark, data_dir))
-    return model.explain(inputs.held_out(spark, data_dir)).select(
-        "line_no", "place", "neighbour_id", "similarity", "neighbour_stars", "neighbour_mean", "weight"
-    )
+    return model.explain(inputs.held_out(spark, data_dir)).drop("user_id", "business_id", "stars")
 
 
 USER_CF_EXPLANATIONS_SQL = f"""WITH {sql.RATINGS}, {sql.HELD_OUT}, {sql.USER_CF}

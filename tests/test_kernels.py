@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from simrec.functions.kernels import contract_edges, correlate_by_group
+from simrec.functions.block_kernels import correlate_by_group
+from simrec.functions.kernels import contract_edges
 
 STARS = st.sampled_from([1.0, 2.5, 3.3, 4.0, 5.0])
 NODES = st.integers(0, 25)
