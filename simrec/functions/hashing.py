@@ -127,10 +127,9 @@ def content_digests(*columns: str) -> list[Column]:
     return [F.expr(f"bit_xor(xxhash64('{half}', {content})) AS digest_{half}") for half in "ab"]
 
 
-def equal_share(length: int, left: str = "signature_1", right: str = "signature_2") -> Column:
+def equal_share(left: str = "signature_1", right: str = "signature_2") -> Column:
     """The share of equal positions: the unbiased estimate of Jaccard similarity."""
-    equal = " + ".join(f"CAST({left}[{i}] = {right}[{i}] AS INT)" for i in range(length))
-    return F.expr(f"({equal}) / {length}")
+    return F.expr(f"size(filter({left}, (value, i) -> value = {right}[i])) / size({left})")
 
 
 def value_jaccard(left: str = "signature_1", right: str = "signature_2") -> Column:

@@ -61,7 +61,7 @@ def estimated_ids(matrix: SparseMatrix, banding: Banding, min_estimate: float =
     signed = row_signatures(matrix, banding.family)
     candidates = _worth_comparing(matrix, signed, banding, Overlap(min_jaccard=min_estimate))
     estimated = with_signatures(matrix.with_copy_pairs(candidates), signed, "row").select(
-        "row_1", "row_2", equal_share(len(banding.family)).alias("estimate")
+        "row_1", "row_2", equal_share().alias("estimate")
     )
     return matrix.id_pairs(estimated.where(F.col("estimate") >= min_estimate))
 

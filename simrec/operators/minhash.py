@@ -86,7 +86,7 @@ def screen_pairs(
     )
     return with_signatures(pairs, signed, id, "size").select(
         *pairs.columns,
-        equal_share(len(banding.family)).alias("equal_share"),
+        equal_share().alias("equal_share"),
         value_jaccard().alias("value_jaccard"),
         accepted.alias("accepted"),
     )
