@@ -5,13 +5,22 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from simrec.functions.hashing import HASHES_12, HASHES_20, HASHES_28, Banding
 from simrec.jobs.ingest import ingest_files
-from simrec.jobs.prediction import TRAINERS, predict_ratings, score_prediction_file
+from simrec.jobs.prediction import (
+    ITEM_CASE,
+    TRAINERS,
+    USER_CASE,
+    predict_ratings,
+    score_prediction_file,
+)
 from simrec.jobs.scoring import score_files
 from simrec.jobs.similar_businesses import compare_pair_files, find_similar_businesses
+from simrec.operators.item_cf import LINK_RULE
 from simrec.operators.lsh import DEFAULT_BANDING
+from simrec.operators.user_cf import NEIGHBOUR_RULE
 from simrec.plans.catalog import QUERIES
 from simrec.plans.inputs import publish
 from simrec.session import build_session
@@ -24,6 +33,7 @@ SEARCHES = {
     "fixed-28": Banding(HASHES_28),
     "exact": None,
 }
+RULES = {USER_CASE: NEIGHBOUR_RULE, ITEM_CASE: LINK_RULE}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("simrec").setLevel(logging.INFO)
     try:
         outcome = options.pop("command")(**options)
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, argparse.ArgumentError) as error:
         parser.error(str(error))
     print(json.dumps(outcome, indent=2, default=str))
 
@@ -44,9 +54,15 @@ def similar(input: str, output: str, threshold: float, search: str) -> dict:
     return {"folder": result.folder, **result.report}
 
 
-def predict(train: str, test: str, case: int, output: str) -> dict:
+def predict(
+    train: str, test: str, case: int, output: str, min_support: int | None, gate: str | None
+) -> dict:
     """Write predicted ratings. Case 1 is ALS, 2 user-based and 3 item-based filtering."""
-    result = predict_ratings(build_session(), train, test, case, output)
+    if (min_support and case not in RULES) or (gate and case != ITEM_CASE):
+        raise argparse.ArgumentError(None, f"case {case} does not take that option")
+    options = {"rule": replace(RULES[case], min_common=min_support)} if min_support else {}
+    options |= {"banding": SEARCHES[gate]} if gate else {}
+    result = predict_ratings(build_session(), train, test, case, output, **options)
     return {"folder": result.folder, **result.report}
 
 
@@ -98,6 +114,8 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": QUERIES, "metavar": "name"},
         "--threshold": {"type": float, "default": 0.5, "help": "least Jaccard similarity"},
         "--search": {"choices": SEARCHES, "default": "seeded"},
+        "--min-support": {"type": int, "help": "cases 2 and 3: least number of common ratings"},
+        "--gate": {"choices": SEARCHES, "help": "case 3: how to find similar businesses (exact)"},
         "--max-files": {"type": int, "help": "stop after this many files"},
     }
 
@@ -109,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **special.get(argument, {}))
 
     add(similar, "input", "output", "--threshold", "--search")
-    add(predict, "train", "test", "case", "output")
+    add(predict, "train", "test", "case", "output", "--min-support", "--gate")
     add(ingest, "train", "test", "output")
     add(score, "train", "test", "output", "--max-files")
     add(rmse, "predictions", "test")

@@ -8,6 +8,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# More jobs than this at once only compete for memory.
+MAX_AT_ONCE = 3
+
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of steps that do not depend on one another.
@@ -16,6 +19,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The steps inherit the caller's job group, so cancelling that cancels them all.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps) or 1) as pool:
+    with ThreadPoolExecutor(MAX_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]

@@ -9,9 +9,9 @@ from simrec.jobs.ingest import load_lines, quarantine
 from simrec.jobs.result import JobResult
 from simrec.operators.evaluation import pair_quality
 from simrec.operators.listings import as_similar_pairs, rater_sets
-from simrec.operators.lsh import DEFAULT_BANDING, row_signatures, similar_ids, with_first_band
+from simrec.operators.lsh import DEFAULT_BANDING, IS_CAUGHT, similar_ids, true_rows_with_band
 from simrec.operators.matrix import SparseMatrix
-from simrec.operators.overlap import HALF_SHARED, Overlap, overlapping_ids, overlapping_rows
+from simrec.operators.overlap import HALF_SHARED, Overlap, overlapping_ids
 from simrec.operators.parsing import typed_rows
 from simrec.sources.csv_files import read_pairs, write_pairs
 from simrec.sources.lines import require_inputs
@@ -58,9 +58,8 @@ def check_banding(
     sets: SparseMatrix, banding: Banding, output_path: str, rule: Overlap = HALF_SHARED
 ) -> DataFrame:
     """Write the true pairs and those that `banding` finds as CSV, and compare the two files."""
-    signed = row_signatures(sets, banding.family)
-    truth = materialize(sets.id_pairs(with_first_band(overlapping_rows(sets, rule), signed, banding)))
-    found = truth.where("first_band IS NOT NULL")
+    truth = materialize(sets.id_pairs(true_rows_with_band(sets, banding, rule)))
+    found = truth.where(IS_CAUGHT)
     store = Store(sets.spark, output_path)
     with store.change() as change:
         write_pairs(as_similar_pairs(found), change.export("found_pairs"))

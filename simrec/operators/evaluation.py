@@ -12,9 +12,10 @@ from simrec.operators.matrix import SparseMatrix
 from simrec.operators.neighbourhood import DEFAULT_STARS
 from simrec.operators.overlap import Overlap, overlapping_rows
 from simrec.operators.pairs import distinct_pairs, smaller_first
+from simrec.operators.ranking import number_rows, top_per_group
 from simrec.operators.ratings import RATING_KEY, mean_stars
 from simrec.operators.reports import one_row_each
-from simrec.operators.skew import join_totals
+from simrec.operators.skew import count_to, join_totals
 from simrec.workspace import materialize
 
 # A held-out rating of at least this many stars marks a favourite.
@@ -94,7 +95,7 @@ def listed_quality(listed: DataFrame, sets: SparseMatrix, rule: Overlap) -> Data
 
     The true pairs are counted between rows of the matrix and never spelt out as ids.
     """
-    truth = overlapping_rows(sets, rule).select("row_1", "row_2")
+    truth = materialize(overlapping_rows(sets, rule).select("row_1", "row_2"))
     rows = distinct_pairs(listed, sets.id)
     for end in (1, 2):
         members = sets.members.selectExpr(f"id AS {sets.id}_{end}", f"row AS row_{end}")
@@ -114,6 +115,18 @@ def favourites(held_out_rows: DataFrame) -> DataFrame:
     return liked.select(RATING_KEY).distinct()
 
 
+def popular_lists(ratings: DataFrame, users: DataFrame, length: int = 10) -> DataFrame:
+    """The lists to beat: the most-rated businesses that each of `users` has not rated.
+
+    `users` has (user_id, ratings). No list reaches further down the chart than that count allows.
+    """
+    chart = ratings.groupBy("business_id").count()
+    chart = number_rows(chart, [F.desc("count"), "business_id"], "position", start=1)
+    reach = count_to(users.select("user_id", "ratings"), f"ratings + {length}", "position")
+    unrated = reach.join(chart, "position").join(ratings, RATING_KEY, "left_anti")
+    return top_per_group(unrated, ["user_id"], ["position"], length).select(*RATING_KEY, "place")
+
+
 def list_quality(lists: Mapping[str, DataFrame], liked: DataFrame) -> DataFrame:
     """How many favourites each recommender's lists hold, over the users who have both.
 

@@ -23,41 +23,46 @@ from simrec.workspace import materialize
 # 32 bands of 3 catch 98.6% of the pairs at similarity 0.5, and 3% of those at 0.1.
 DEFAULT_BANDING = Banding(SEEDED_96, width=3)
 
+IS_CAUGHT = "first_band IS NOT NULL"
+
 
 def similar_ids(
     matrix: SparseMatrix, banding: Banding = DEFAULT_BANDING, rule: Overlap = HALF_SHARED
 ) -> DataFrame:
     """The pairs of ids that agree in some band and, compared in full, meet `rule`.
 
-    Each has its sizes, `common`, `jaccard` and `first_band`. No false pair appears and equal sets
-    are never missed.
+    Each has its sizes, `common` and `jaccard`, and under a linear family its `first_band`. No false
+    pair appears and equal sets are never missed.
     """
     return matrix.id_pairs(similar_rows(matrix, banding, rule)).withColumn("jaccard", jaccard())
 
 
 def similar_rows(matrix: SparseMatrix, banding: Banding, rule: Overlap) -> DataFrame:
     """The measured pairs of rows behind `similar_ids`."""
-    signed = row_signatures(matrix, banding.family)
     if isinstance(banding.family, LinearFamily):
         # Moduli as small as 53 give a band a fixed number of buckets, which all fill up as the
         # data grows. The same pairs come far cheaper from the exact search, checked for a band.
-        verified = overlapping_rows(matrix, rule)
-    else:
-        measured = measure(_worth_comparing(matrix, signed, banding, rule), matrix.cells)
-        verified = matrix.with_copy_pairs(measured).where(rule.is_met())
-    return with_first_band(verified, signed, banding).where("first_band IS NOT NULL")
+        return true_rows_with_band(matrix, banding, rule).where(IS_CAUGHT)
+    candidates = _worth_comparing(matrix, row_signatures(matrix, banding.family), banding, rule)
+    return matrix.with_copy_pairs(measure(candidates, matrix.cells)).where(rule.is_met())
+
+
+def true_rows_with_band(matrix: SparseMatrix, banding: Banding, rule: Overlap) -> DataFrame:
+    """All pairs of rows that meet `rule`, with their `first_band`; null where banding misses."""
+    pairs = overlapping_rows(matrix, rule)
+    return _with_first_band(pairs, row_signatures(matrix, banding.family), banding)
 
 
 def candidate_ids(
     matrix: SparseMatrix, banding: Banding = DEFAULT_BANDING, rule: Overlap = HALF_SHARED
 ) -> DataFrame:
-    """The unverified pairs of ids that agree in some band and whose sizes allow `rule`."""
+    """All pairs of ids that agree in some band and whose sizes allow `rule`, unverified."""
     buckets = shared_buckets(row_signatures(matrix, banding.family), banding)
     return matrix.id_pairs(matrix.with_copy_pairs(bucket_mates(buckets, rule).distinct()))
 
 
 def estimated_ids(matrix: SparseMatrix, banding: Banding, min_estimate: float = 0.5) -> DataFrame:
-    """Pairs of ids with the `estimate` that their signatures give. No pair is verified."""
+    """Pairs of ids that agree in some band, kept by the `estimate` that their signatures give."""
     signed = row_signatures(matrix, banding.family)
     candidates = _worth_comparing(matrix, signed, banding, Overlap(min_jaccard=min_estimate))
     estimated = with_signatures(matrix.with_copy_pairs(candidates), signed, "row").select(
@@ -72,12 +77,6 @@ def row_signatures(matrix: SparseMatrix, family: HashFamily) -> DataFrame:
     return materialize(signatures(matrix.entries_of(matrix.rows), "row", "key", family, numbering))
 
 
-def with_first_band(pairs: DataFrame, signed: DataFrame, banding: Banding) -> DataFrame:
-    """Add to pairs of rows the lowest band in which they agree, or null."""
-    first_band = banding.first_band().alias("first_band")
-    return with_signatures(pairs, signed, "row").select(*pairs.columns, first_band)
-
-
 def shared_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
     """(bucket, row, size, members) for the buckets that hold more than one row."""
     placed = signed.select("row", "size", F.explode(banding.bucket_keys()).alias("bucket"))
@@ -93,19 +92,26 @@ def bucket_mates(buckets: DataFrame, rule: Overlap) -> DataFrame:
     return mates.where(f"row_1 < row_2 AND {rule.is_possible()}").select(ROW_PAIR)
 
 
+def _with_first_band(pairs: DataFrame, signed: DataFrame, banding: Banding) -> DataFrame:
+    first_band = banding.first_band().alias("first_band")
+    return with_signatures(pairs, signed, "row").select(*pairs.columns, first_band)
+
+
 def _worth_comparing(
     matrix: SparseMatrix, signed: DataFrame, banding: Banding, rule: Overlap
 ) -> DataFrame:
-    """Pairs of different rows that include all bucket mates that meet `rule`.
+    """Distinct bucket mates, among them all that meet `rule`.
 
     One popular element can fill a bucket with sets that have nothing else in common. The rows of
-    such a bucket are not paired off; the exact prefix filter searches among them instead.
+    such a bucket are not paired off; the exact search runs among them instead.
     """
     buckets = shared_buckets(signed, banding)
     is_crowded = F.col("members") > tile_rows(matrix.spark)
     pairs = bucket_mates(buckets.where(~is_crowded), rule)
     if not buckets.where(is_crowded).isEmpty():
         crowd = materialize(buckets.where(is_crowded).select("row", "size").distinct())
-        cells = join_totals(matrix.ranked_cells.drop("size"), crowd, ["row"], "size")
-        pairs = pairs.union(smaller_first(prefix_candidates(cells, rule), "row"))
+        cells = materialize(join_totals(matrix.ranked_cells.drop("size"), crowd, ["row"], "size"))
+        exact = measure(prefix_candidates(cells, rule), cells).where(rule.is_met())
+        caught = _with_first_band(exact, signed, banding).where(IS_CAUGHT)
+        pairs = pairs.union(materialize(smaller_first(caught.select(ROW_PAIR), "row")))
     return pairs.distinct()

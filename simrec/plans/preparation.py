@@ -106,8 +106,7 @@ SELECT kind, id, 'test_only', count(*) FROM test ANTI JOIN train USING (kind, id
 
 def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows that the training data already rates. They flatter any measured error."""
-    ratings = clean_ratings(read_table(spark, data_dir, "train_ratings"))
-    return profiling.leaked_rows(ratings, inputs.held_out(spark, data_dir))
+    return profiling.leaked_rows(inputs.ratings(spark, data_dir), inputs.held_out(spark, data_dir))
 
 
 TRAIN_TEST_OVERLAP_SQL = f"""WITH {sql.RATINGS}, {sql.HELD_OUT}

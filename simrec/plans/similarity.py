@@ -1,4 +1,4 @@
-"""Exact Jaccard similarity between the raters of businesses, and what follows from it."""
+"""Exact Jaccard similarity of businesses and of users, and what follows from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,10 +7,14 @@ from simrec.functions.measures import jaccard
 from simrec.operators.cooccurrence import most_similar_ids
 from simrec.operators.evaluation import listed_quality
 from simrec.operators.listings import listing_groups, merge_listings, recommend_by_shared_raters
+from simrec.operators.matrix import SparseMatrix
 from simrec.operators.overlap import HALF_SHARED, measure_listed, overlapping_ids
 from simrec.plans import inputs, sql
 from simrec.sources.tables import read_table
 
+# A user with fewer businesses than this resembles others too easily to be worth reporting.
+ACTIVE_USER_BUSINESSES = 20
+
 
 def exact_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of businesses with a Jaccard similarity of at least 0.5."""
@@ -24,6 +28,22 @@ SELECT business_id_1, business_id_2, common AS common_users, similarity
 FROM pairs WHERE similarity >= 0.5"""
 
 
+def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users who rated largely the same businesses, such as copied accounts."""
+    visits = inputs.visits(spark, data_dir)
+    sets = SparseMatrix(visits, "user_id", "business_id", min_size=ACTIVE_USER_BUSINESSES)
+    return overlapping_ids(sets, HALF_SHARED).selectExpr(
+        "user_id_1", "user_id_2", "common AS common_businesses", "jaccard AS similarity"
+    )
+
+
+SIMILAR_USERS_SQL = f"""WITH {sql.VISITS},
+active AS (FROM visits QUALIFY count(*) OVER (PARTITION BY user_id) >= 20),
+{sql.set_pairs("pairs", "active", "user")}
+SELECT user_id_1, user_id_2, common AS common_businesses, similarity
+FROM pairs WHERE similarity >= 0.5"""
+
+
 def listed_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact overlap of raters for each listed pair. An unknown business has no raters."""
     listed, visits = inputs.listed_pairs(spark, data_dir), inputs.visits(spark, data_dir)

@@ -186,8 +186,9 @@ class Change:
         folder = self._new_folder(name)
         writer = rows.write
         if folder_per:
-            # The column itself stays in the files, since folder names do not keep every value.
-            writer = rows.withColumn("of", F.col(folder_per)).write.partitionBy("of")
+            # The column itself stays in the files, since not every value makes a folder name.
+            label = F.regexp_replace(F.substring(folder_per, -100, 100), r"[^\w.-]", "_")
+            writer = rows.withColumn("of", label).write.partitionBy("of")
         writer.parquet(f"{self._store.path}/{folder}")
         return folder
 

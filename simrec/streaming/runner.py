@@ -55,8 +55,9 @@ def replay(
     Each delivery is added to the folder `inbox`. The job is then started on that folder, catches
     up and stops, so that every delivery after the first resumes from the job's checkpoint.
     """
-    cuts = rows.approxQuantile(order, [part / deliveries for part in range(1, deliveries)], 0.01)
-    for low, high in pairwise([None, *sorted({int(cut) for cut in cuts}), None]):
+    shares = [(part + 1) / deliveries for part in range(deliveries)]
+    ends = rows.agg(F.percentile_approx(order, shares, accuracy=100)).first()[0] or []
+    for low, high in pairwise([None, *ends[:-1], None]):
         delivery = rows if low is None else rows.where(F.col(order) > low)
         delivery = delivery if high is None else delivery.where(F.col(order) <= high)
         delivery.write.parquet(inbox, mode="append")

@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from simrec.jobs.ingest import load_lines
-from simrec.operators.parsing import parse_lines, typed_rows
+from simrec.jobs.ingest import read_ratings
+from simrec.operators.parsing import parse_lines
 from simrec.operators.ratings import clean_ratings, split_holdout
 from simrec.plans import inputs, preparation, sql
 from simrec.sources.csv_files import read_pairs, read_predictions, write_pairs, write_predictions
@@ -54,6 +54,13 @@ def test_lines_are_ordered_by_file_name_and_position_across_splits(spark, tmp_pa
     assert lines[0].file_name == "a 1.csv"
 
 
+def test_a_broken_line_is_skipped_unless_reading_is_strict(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("user_id,business_id,stars\nu,b,4\nu,c,many\n")
+    assert read_ratings(spark, str(tmp_path)).count() == 1
+    with pytest.raises(ValueError, match="ratings.csv: bad_stars"):
+        read_ratings(spark, str(tmp_path), strict=True)
+
+
 def test_an_archive_of_lines_unpacks_in_order(cramped_spark, odd_data, tmp_path):
     archive = read_table(cramped_spark, odd_data, "train_lines")
     write_lines(archive.repartition(5), str(tmp_path / "files"))
@@ -92,7 +99,7 @@ def test_holdout_takes_a_fifth_of_each_user_and_writes_readable_files(
     for side in ("train", "validation"):
         first_file = min(Path(store.folder(side)).glob("part-*"))
         assert first_file.read_text().startswith("user_id, business_id, stars\n")
-        read_back = typed_rows(load_lines(spark, store.folder(side))).collect()
+        read_back = read_ratings(spark, store.folder(side), strict=True).collect()
         stored += [(row.user_id, row.business_id, row.stars, side) for row in read_back]
     assert sorted(stored, key=repr) == rows
 

@@ -7,6 +7,7 @@ from simrec.operators.lsh import candidate_ids
 from simrec.operators.minhash import Numbering, signatures
 from simrec.plans import inputs, minhash, sql
 from simrec.plans.file_jobs import similar_businesses_job
+from simrec.plans.similarity import EXACT_SIMILAR_PAIRS_SQL
 from tests.support import frame, rows_of, sql_rows
 
 MEASURED = "SELECT business_id_1, business_id_2, similarity, common, size_1, size_2 FROM pairs"
@@ -37,12 +38,10 @@ def test_similar_businesses_from_raw_lines(setup):
     assert_verified_subset(rows_of(similar_businesses_job(*setup)), sql_rows(setup[1], statement))
 
 
-def test_similar_users(setup):
-    statement = f"""WITH {sql.VISITS},
-    active AS (FROM visits QUALIFY count(*) OVER (PARTITION BY user_id) >= 20),
-    {sql.set_pairs("pairs", "active", "user")}
-    SELECT user_id_1, user_id_2, common, similarity FROM pairs WHERE similarity >= 0.5"""
-    assert_verified_subset(rows_of(minhash.similar_users(*setup)), sql_rows(setup[1], statement))
+def test_seeded_search_on_the_typed_ratings(setup):
+    statement = f"SELECT * EXCLUDE (common_users) FROM ({EXACT_SIMILAR_PAIRS_SQL})"
+    found = rows_of(minhash.lsh_similar_pairs_seeded(*setup))
+    assert_verified_subset(found, sql_rows(setup[1], statement))
 
 
 def test_candidates_hold_the_similar_pairs_and_few_distant_ones(setup):
