@@ -1,7 +1,6 @@
 """The command line: `python -m simrec --help`."""
 
 import argparse
-import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -21,7 +20,7 @@ from simrec.jobs.similar_businesses import compare_pair_files, find_similar_busi
 from simrec.operators.item_cf import LINK_RULE
 from simrec.operators.lsh import DEFAULT_BANDING
 from simrec.operators.user_cf import NEIGHBOUR_RULE
-from simrec.plans.catalog import QUERIES
+from simrec.plans.catalog import QUERIES, run_query
 from simrec.plans.inputs import publish
 from simrec.session import build_session
 from simrec.sources.store import Store
@@ -99,10 +98,7 @@ def queries() -> dict:
 
 def query(name: str, data_dir: str, output: str) -> dict:
     """Run a ready-made query on a folder of Parquet tables, and store its rows as "result"."""
-    function = QUERIES[name]
-    keeps_tables = "output_path" in inspect.signature(function).parameters
-    rows = function(build_session(), data_dir, **({"output_path": output} if keeps_tables else {}))
-    publish(rows, output, "result")
+    publish(run_query(build_session(), name, data_dir, output), output, "result")
     return show(output)
 
 

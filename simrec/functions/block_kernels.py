@@ -47,10 +47,8 @@ def best_correlated(own: pa.Table, cells: pa.Table, limit: int) -> pa.Table:
         request, vote, similarity = request[shares], vote[shares], correlation[slot[shares]]
         place = np.arange(len(request)) - request.searchsorted(request)
         best = np.lexsort((-_ticks(similarity), request))[place < limit]
-        request, vote = request[best], vote[best]
-        found.append(
-            (user[request], business[request], people[rater[vote]], similarity[best], deviation[vote])
-        )
+        request, vote, partner = request[best], vote[best], people[rater[vote[best]]]
+        found.append((user[request], business[request], partner, similarity[best], deviation[vote]))
     return _table(found, VOTES_SCHEMA)
 
 
@@ -58,11 +56,11 @@ def best_overlapping(own: pa.Table, cells: pa.Table, limit: int) -> pa.Table:
     """Each row's `limit` partners of highest Jaccard similarity, ties to the smaller row."""
     own, cells, start, stop = _line_up(own, cells)
     row, size, hubs = as_arrays(own, "row", "size", "hubs")
-    partner, partner_size, partner_hubs = as_arrays(cells, "row", "size", "hubs")
+    partner, their_size, their_hubs = as_arrays(cells, "row", "size", "hubs")
     found = []
     for me, them, common in _overlaps(row, partner, start, stop):
-        common += np.bitwise_count(hubs[me] & partner_hubs[them])
-        similarity = common / (size[me] + partner_size[them] - common)
+        common += np.bitwise_count(hubs[me] & their_hubs[them])
+        similarity = common / (size[me] + their_size[them] - common)
         lowest = np.sort(similarity)[-limit:].min(initial=1)
         best = np.flatnonzero(similarity >= lowest)
         best = best[np.argsort(-similarity[best], kind="stable")[:limit]]
@@ -77,8 +75,9 @@ def count_by_tenth(own: pa.Table, cells: pa.Table) -> pa.Table:
     here are therefore also subtracted at that tenth.
     """
     own, cells, start, stop = _line_up(own, cells)
-    row, size, hubs, copies = as_arrays(own, "row", "size", "hubs", "copies")
-    partner, their_size, their_hubs, their_copies = as_arrays(cells, "row", "size", "hubs", "copies")
+    facts = ("row", "size", "hubs", "copies")
+    row, size, hubs, copies = as_arrays(own, *facts)
+    partner, their_size, their_hubs, their_copies = as_arrays(cells, *facts)
     buckets, their_buckets = as_matrix(own, "buckets"), as_matrix(cells, "buckets")
     pairs, caught = np.zeros((2, 11), dtype=np.int64)
     for me, them, common in _overlaps(row, partner, start, stop):

@@ -58,7 +58,8 @@ class ItemModel(NeighbourhoodModel):
             .groupBy(own.columns)
             .agg(*vote_sums())
             .join(own, own.columns, "left_anti")
-            .selectExpr(*own.columns, "weighted_stars / link_weight AS score", "neighbours AS links")
+            .withColumn("score", F.col("weighted_stars") / F.col("link_weight"))
+            .selectExpr(*own.columns, "score", "neighbours AS links")
         )
         return best_businesses(scores, self.members, length)
 

@@ -85,9 +85,9 @@ def recommend_by_shared_raters(
     """
     pairs = overlapping_rows(sets, rule).where("row_1 != row_2")
     pulls = materialize(
-        both_ways(sets.with_copies(pairs), "row").select(
-            "row_1", "size_1", F.col("row_2").alias("row"), (jaccard() * F.col("copies_1")).alias("pull")
-        )
+        both_ways(sets.with_copies(pairs), "row")
+        .withColumn("pull", jaccard() * F.col("copies_1"))
+        .selectExpr("row_1", "size_1", "row_2 AS row", "pull")
     )
     visits = sets.entries_of(sets.rows.join(pulls, "row", "left_semi"))
     visits = materialize(visits.withColumnRenamed("key", "user_id"))
@@ -109,5 +109,6 @@ def best_businesses(scores: DataFrame, members: DataFrame, length: int) -> DataF
     best_first = ticks("score").desc()
     best = top_per_group(scores, ["user_id"], [best_first, "row"], length).drop("place")
     first_ids = members.where(f"seat <= {length}").selectExpr("row", "id AS business_id")
-    lists = top_per_group(best.join(first_ids, "row"), ["user_id"], [best_first, "business_id"], length)
+    named = best.join(first_ids, "row")
+    lists = top_per_group(named, ["user_id"], [best_first, "business_id"], length)
     return lists.select("user_id", "place", "business_id", *scores.columns[2:])

@@ -153,7 +153,8 @@ class SparseMatrix:
         share_rows = max_copies**2 > tile_rows(self.spark)
         if share_rows:
             table = join_totals(profiles, materialize(groups), _CONTENT, "copies")
-            table = materialize(rank_in_groups(table, ["row"], ["code"], "copies", "seat", max_copies))
+            seated = rank_in_groups(table, ["row"], ["code"], "copies", "seat", max_copies)
+            table = materialize(seated)
         else:
             table = profiles.selectExpr("*", "code AS row", "1L AS copies", "1L AS seat")
         return _Members(table.drop("code", "digest_a", "digest_b"), max_size, share_rows)

@@ -130,9 +130,10 @@ class UserModel(NeighbourhoodModel):
         theirs = materialize(opinions.join(dominant, "neighbour_row", "left_semi"))
         ranked = with_places(theirs, ["neighbour_row"], [F.desc("neighbour_stars"), "business_id"])
         favourites = count_to(dominant, "depth", "place").join(ranked, ["neighbour_row", "place"])
-        candidates = favourites.select("row", "business_id").union(walked.select("row", "business_id"))
         looked_up = (
-            candidates.distinct()
+            favourites.select("row", "business_id")
+            .union(walked.select("row", "business_id"))
+            .distinct()
             .join(dominant.drop("neighbour_size", "depth"), "row")
             .join(theirs, ["neighbour_row", "business_id"])
         )

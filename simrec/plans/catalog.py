@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from simrec.plans import (
     correlation,
@@ -41,6 +41,14 @@ QUERIES: dict[str, Query] = {
 }
 
 
+def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> DataFrame:
+    """Run a query. If it stores tables, they go to `output_path`."""
+    query = QUERIES[name]
+    if "output_path" in inspect.signature(query).parameters:
+        return query(spark, data_dir, output_path)
+    return query(spark, data_dir)
+
+
 def sql_of(name: str) -> str | None:
     """The DuckDB statement of what a query returns; None if its result is not fixed."""
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)

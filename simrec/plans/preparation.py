@@ -101,7 +101,8 @@ COLD_START_IDS_SQL = f"""WITH {sql.by_kind("train", "train_ratings")},
 SELECT kind, id, 'train_only' AS side, count(*) AS row_count
 FROM train ANTI JOIN test USING (kind, id) GROUP BY kind, id
 UNION ALL
-SELECT kind, id, 'test_only', count(*) FROM test ANTI JOIN train USING (kind, id) GROUP BY kind, id"""
+SELECT kind, id, 'test_only', count(*)
+FROM test ANTI JOIN train USING (kind, id) GROUP BY kind, id"""
 
 
 def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,8 @@ def pearson(x: str, y: str) -> str:
 
 
 def means(name: str = "means", ratings: str = "ratings") -> str:
-    return f"{name} AS (SELECT user_id, count(*) AS n, avg(stars) AS mean FROM {ratings} GROUP BY 1)"
+    return f"""{name} AS (
+    SELECT user_id, count(*) AS n, avg(stars) AS mean FROM {ratings} GROUP BY user_id)"""
 
 
 def links(name: str, pairs: str, condition: str = "true") -> str:
@@ -146,7 +147,9 @@ def links(name: str, pairs: str, condition: str = "true") -> str:
     UNION ALL SELECT id_2, id_1, s FROM {pairs} WHERE s > 0 AND {condition})"""
 
 
-def user_model(name: str, ratings: str = "ratings", support: int = 150, value: str = "stars") -> str:
+def user_model(
+    name: str, ratings: str = "ratings", support: int = 150, value: str = "stars"
+) -> str:
     """`name`_pairs, `name`_links and `name`_means."""
     return f"""{correlations(f"{name}_pairs", "user", support, ratings, value)},
 {links(f"{name}_links", f"{name}_pairs")},

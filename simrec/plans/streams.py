@@ -144,7 +144,9 @@ def _new_store(spark: SparkSession, output_path: str | None, label: str) -> Stor
     return store
 
 
-def _backfill(start: Callable[..., StreamingQuery], store: Store, data_dir: str, table: str) -> None:
+def _backfill(
+    start: Callable[..., StreamingQuery], store: Store, data_dir: str, table: str
+) -> None:
     rows = read_table(store.spark, data_dir, table)
     order = "event_id" if table == "rating_feed" else "line_no"
     replay(rows, order, f"{store.path}/inbox", partial(start, store=store))

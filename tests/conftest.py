@@ -1,14 +1,18 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from simrec.plans.catalog import run_query
 from simrec.session import build_session
 from simrec.settings import HOT_ROWS, TILE_ROWS
 from simrec.sources.store import Store
 from tests.made_up_data import odd_tables
-from tests.support import write_data_dir
+from tests.support import Run, write_data_dir
+
+QUERIES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +28,7 @@ def spark() -> Iterator[SparkSession]:
             ),
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -68,6 +73,31 @@ def no_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_dir(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def finished_runs(
+    request, tmp_path_factory, spark, cramped_spark, small_data, medium_data, odd_data, no_data
+) -> dict[tuple[str, str], Future]:
+    """Run the queries of all selected tests side by side; one alone would leave most cores idle."""
+    folders = {"small": small_data, "medium": medium_data, "odd": odd_data, "empty": no_data}
+    outputs = tmp_path_factory.mktemp("outputs")
+
+    def execute(name: str, data: str) -> Run:
+        store = Store(cramped_spark if data == "odd" else spark, str(outputs / f"{name}-{data}"))
+        rows = run_query(store.spark, name, folders[data], store.path)
+        return Run(name, folders[data], store, rows.toArrow())
+
+    marks = (item.get_closest_marker("runs") for item in request.session.items)
+    cases = dict.fromkeys(mark.args for mark in marks if mark)
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {case: pool.submit(execute, *case) for case in cases}
+
+
+@pytest.fixture
+def run(request: pytest.FixtureRequest, finished_runs: dict[tuple[str, str], Future]) -> Run:
+    """The outcome of the query that the test's `runs` marker names."""
+    return finished_runs[request.node.get_closest_marker("runs").args].result()
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

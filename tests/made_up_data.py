@@ -39,7 +39,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     test = _with_dirt(_later_ratings(users, businesses, random_), random_)
     fed = _with_dirt(_later_ratings(users, businesses, random_), random_)
     fed += [(user, "relisted", stars) for user, business, stars in train if business == "twin0"]
-    listed = [tuple(random_.choices([*businesses, "unknown", "lost", None], k=2)) for _ in range(80)]
+    reported = [*businesses, "unknown", "lost", None]
+    listed = [tuple(random_.choices(reported, k=2)) for _ in range(80)]
     listed += [("chain", "mall0"), ("mall0", "chain"), ("twin0", "twin1"), ("a", "a"), ("x", "y")]
     return {
         "train_ratings": [(3 * n - 50, *row) for n, row in enumerate(train)],
@@ -60,7 +61,7 @@ def _ratings(random_: random.Random) -> list[tuple]:
     for n in range(12):
         visited = [shop for shop in quality if random_.random() < (0.97 if n < 10 else 0.62)]
         rows += [(f"regular{n}", shop, near(quality[shop])) for shop in visited]
-    rows += [(f"copy{n}", shop, s) for n in range(4) for user, shop, s in rows if user == "regular0"]
+    rows += [(f"copy{n}", *row[1:]) for n in range(4) for row in rows if row[0] == "regular0"]
     rows += [(f"steady{n}", shop, 3.3) for n in range(2) for shop in quality]
     rows += [("contrarian", shop, 6 - stars) for shop, stars in quality.items()]
     for n in range(820):

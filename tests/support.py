@@ -2,14 +2,17 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from simrec.sources.store import Store
 from simrec.sources.tables import SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -22,6 +25,30 @@ _ARROW_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class Run:
+    """A finished query: what it read, what it stored and what it returned."""
+
+    name: str
+    data_dir: str
+    store: Store
+    table: pa.Table
+
+    @property
+    def rows(self) -> list[Row]:
+        return [Row(**row) for row in self.table.to_pylist()]
+
+
+def runs(names: Sequence[str], folders: Sequence[str]) -> pytest.MarkDecorator:
+    """Give a test the `run` of each query on each of the small, medium, odd or empty data."""
+    cases = [
+        pytest.param(None, marks=pytest.mark.runs(name, data), id=f"{name}-{data}")
+        for data in folders
+        for name in names
+    ]
+    return pytest.mark.parametrize("run", cases, indirect=True)
+
+
 def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(", ")]
     return pa.table(

@@ -9,13 +9,15 @@ from simrec.jobs.refresh import fold_in_users
 from simrec.operators.als import AlsSettings, FactorModel
 from simrec.operators.als_tuning import assess
 from simrec.operators.blending import cross_blend
+from simrec.operators.evaluation import popular_lists
 from simrec.operators.least_squares import solve_factors
+from simrec.operators.ratings import mean_stars
 from simrec.operators.skew import with_group_size
 from simrec.operators.vector_search import VectorIndex
-from simrec.plans import factorization, inputs, sql
+from simrec.plans import inputs, sql
 from simrec.plans.neighbourhood import ITEM_CF_PREDICTIONS_SQL, USER_CF_PREDICTIONS_SQL
 from simrec.sources.tables import read_table
-from tests.support import assert_same, frame, rows_of, run_sql, sql_rows
+from tests.support import assert_same, frame, rows_of, run_sql, runs, sql_rows
 
 QUICK = AlsSettings(rank=4, iterations=4)
 
@@ -52,9 +54,9 @@ def assert_good_lists(rows, queries: dict, items: dict, banned: set) -> None:
     assert hits >= 0.95 * len(rows)
 
 
-def test_the_stored_model_fits_the_ratings(spark, small_data):
-    ratings = training_ratings(small_data)
-    rows = factorization.als_factor_model(spark, small_data).collect()
+@runs(["als_factor_model"], ["small"])
+def test_the_stored_model_fits_the_ratings(run):
+    rows, ratings = run.rows, training_ratings(run.data_dir)
     factors = {(row.kind, row.id): np.array(row.factors) for row in rows}
     errors = [factors["user", u] @ factors["business", b] - stars for u, b, stars in ratings]
     assert {len(vector) for vector in factors.values()} == {50}
@@ -62,17 +64,18 @@ def test_the_stored_model_fits_the_ratings(spark, small_data):
     assert root_mean_square(errors) <= 0.8 * np.std([stars for *_, stars in ratings])
 
 
-def test_the_model_beats_the_mean_on_active_users_and_falls_back_elsewhere(spark, medium_data):
+@runs(["als_with_fallback"], ["medium"])
+def test_the_model_beats_the_mean_on_active_users_and_falls_back_elsewhere(run):
     known = run_sql(
-        medium_data,
+        run.data_dir,
         f"""WITH {sql.RATINGS}, {sql.HELD_OUT}, {sql.means()}
-        SELECT line_no, n, coalesce(mean, 3.5) AS fallback, (SELECT avg(stars) FROM ratings) AS mean,
+        SELECT line_no, n, coalesce(mean, 3.5) AS fallback,
+            (SELECT avg(stars) FROM ratings) AS mean,
             CASE WHEN n IS NULL THEN 'default' WHEN business_id IN (SELECT business_id FROM ratings)
                 THEN 'model' ELSE 'user_mean' END AS expected_source
         FROM held_out LEFT JOIN means USING (user_id)""",
     ).to_pandas()
-    rows = factorization.als_with_fallback(spark, medium_data).toArrow().to_pandas()
-    rows = rows.merge(known, how="outer", validate="1:1")
+    rows = run.table.to_pandas().merge(known, how="outer", validate="1:1")
     assert (rows.source == rows.expected_source).all()
     others, active = rows[rows.source != "model"], rows[rows.n >= 20]
     assert np.allclose(others.prediction, others.fallback)
@@ -103,34 +106,37 @@ def test_training_is_repeatable_and_sharding_a_hot_id_costs_no_accuracy(spark, o
     assert loss <= 1.05 * assess(whole, ratings, held_out).first().loss
 
 
-def test_grid_search_stores_the_model_with_the_lowest_held_out_error(spark, small_data, store):
-    report = sorted(factorization.als_grid_search(spark, small_data, store.path).collect())
+@runs(["als_grid_search"], ["small"])
+def test_grid_search_stores_the_model_with_the_lowest_held_out_error(run):
+    report = sorted(run.rows)
     (best,) = [row for row in report if row.best]
     assert [row[:2] for row in report] == [(r, p) for r in (10, 50) for p in (10, 25, 50)]
     assert best.test_rmse == min(row.test_rmse for row in report)
     for weak, middle, strong in (report[:3], report[3:]):
         assert weak.train_rmse < middle.train_rmse < strong.train_rmse < strong.test_rmse
-    settings = FactorModel.load(store).settings
+    settings = FactorModel.load(run.store).settings
     assert (settings.rank, settings.regularization) == (best.factor_rank, best.reg_percent / 100)
 
 
-def test_loss_falls_with_more_iterations(spark, small_data):
-    report = sorted(factorization.als_convergence(spark, small_data).collect())
+@runs(["als_convergence"], ["small"])
+def test_loss_falls_with_more_iterations(run):
+    report = sorted(run.rows)
     losses = [row.loss for row in report]
     assert [row.iterations for row in report] == [1, 2, 5, 10]
     assert losses == sorted(losses, reverse=True)
 
 
-def test_recommendations_are_the_best_unrated_businesses(spark, odd_data, store):
-    rows = rows_of(factorization.als_recommendations(spark, odd_data, store.path))
-    model = FactorModel.load(store)
-    rated = {row[:2] for row in training_ratings(odd_data)}
-    assert_good_lists(rows, vectors(model.users), vectors(model.businesses), rated)
+@runs(["als_recommendations"], ["odd", "empty"])
+def test_recommendations_are_the_best_unrated_businesses(run):
+    model = FactorModel.load(run.store)
+    rated = {row[:2] for row in training_ratings(run.data_dir)}
+    assert_good_lists(run.rows, vectors(model.users), vectors(model.businesses), rated)
 
 
-def test_similar_businesses_have_the_highest_cosines(spark, small_data, store):
-    rows = rows_of(factorization.als_similar_businesses(spark, small_data, store.path))
-    factors = vectors(FactorModel.load(store).businesses)
+@runs(["als_similar_businesses"], ["small", "empty"])
+def test_similar_businesses_have_the_highest_cosines(run):
+    rows = run.rows
+    factors = vectors(FactorModel.load(run.store).businesses)
     units = {id: vector / np.linalg.norm(vector) for id, vector in factors.items()}
     assert_good_lists(rows, units, units, {(id, id) for id in units})
     assert all(-1 <= cosine <= 1 for *_, cosine in rows)
@@ -138,7 +144,8 @@ def test_similar_businesses_have_the_highest_cosines(spark, small_data, store):
 
 def test_a_full_search_is_exact_across_shards_ties_and_zero_vectors(cramped_spark):
     points = np.random.default_rng(1).integers(-1, 2, (90, 3)).astype(float)
-    items = frame(cramped_spark, list(enumerate(points.tolist())), "item BIGINT, vector ARRAY<FLOAT>")
+    rows = list(enumerate(points.tolist()))
+    items = frame(cramped_spark, rows, "item BIGINT, vector ARRAY<FLOAT>")
     bans = items.selectExpr("item % 2 AS query", "item")
     found = VectorIndex(items).search(items.withColumnRenamed("item", "query"), bans, 5, recall=1)
     expected = []
@@ -148,8 +155,9 @@ def test_a_full_search_is_exact_across_shards_ties_and_zero_vectors(cramped_spar
     assert sorted(rows_of(found)) == expected
 
 
-def test_new_users_get_optimal_factors_and_the_rest_stays(spark, small_data, store):
-    rows = factorization.als_fold_in_users(spark, small_data, store.path).collect()
+@runs(["als_fold_in_users"], ["small"])
+def test_new_users_get_optimal_factors_and_the_rest_stays(run, spark, small_data):
+    rows, store = run.rows, run.store
     factors = {(row.kind, row.id): np.array(row.factors) for row in rows}
     used = sql_rows(
         small_data,
@@ -176,8 +184,9 @@ def test_least_squares_is_exact_when_an_id_is_condensed_twice(spark):
     assert solved["hot"] == pytest.approx(ridge(factors[3:], stars[3:]), abs=1e-6)
 
 
-def test_longer_lists_hold_more_favourites(spark, small_data):
-    report = {row[0]: row for row in factorization.als_ranking_quality(spark, small_data).collect()}
+@runs(["als_ranking_quality"], ["small"])
+def test_longer_lists_hold_more_favourites(run, small_data):
+    report = {row.recommender: row for row in run.rows}
     one, five, ten = (report[f"als_top_{k}"] for k in (1, 5, 10))
     ((users, favourites),) = sql_rows(
         small_data,
@@ -191,19 +200,39 @@ def test_longer_lists_hold_more_favourites(spark, small_data):
     assert (ten.list_precision, ten.list_recall) == (ten.hits / (10 * users), ten.hits / favourites)
 
 
-def test_each_half_is_blended_with_the_weights_of_the_other(spark, small_data, store):
-    blended = factorization.blended_predictions(spark, small_data, store.path)
+def test_popular_lists_skip_what_the_user_has_rated(cramped_spark, odd_data):
+    ratings = inputs.ratings(cramped_spark, odd_data)
+    statement = f"""WITH {sql.RATINGS}, {sql.means()},
+    scores AS (FROM means, (SELECT business_id, count(*) AS score FROM ratings GROUP BY 1))
+    {sql.top_ten("scores ANTI JOIN ratings USING (user_id, business_id)")}"""
+    lists = popular_lists(ratings, mean_stars(ratings, "user_id"))
+    assert_same(lists, run_sql(odd_data, statement).select(lists.columns))
+
+
+@runs(["als_rmse"], ["small"])
+def test_the_error_is_taken_on_known_users_and_businesses(run):
+    ((known_rows, spread),) = sql_rows(
+        run.data_dir,
+        f"""WITH {sql.RATINGS}, {sql.HELD_OUT} SELECT count(*), stddev_pop(stars) FROM held_out
+        SEMI JOIN ratings a USING (user_id) SEMI JOIN ratings b USING (business_id)""",
+    )
+    assert run.rows[0].test_rows == known_rows and 0 < run.rows[0].rmse < spread
+
+
+@runs(["blended_predictions"], ["small"])
+def test_each_half_is_blended_with_the_weights_of_the_other(run):
+    compared = ["line_no", "prediction"]
     for name, statement in (("user", USER_CF_PREDICTIONS_SQL), ("item", ITEM_CF_PREDICTIONS_SQL)):
         assert_same(
-            blended.selectExpr("line_no", f"{name}_prediction AS prediction"),
-            run_sql(small_data, statement).select(["line_no", "prediction"]),
+            run.table.select(["line_no", f"{name}_prediction"]).rename_columns(compared),
+            run_sql(run.data_dir, statement).select(compared),
         )
-    rows = blended.toArrow().to_pandas().assign(intercept=1.0)
+    rows = run.table.to_pandas().assign(intercept=1.0)
     x = rows[["intercept", "user_prediction", "item_prediction", "als_prediction"]].to_numpy()
     for name, half in (("even", rows.line_no % 2 == 0), ("odd", rows.line_no % 2 == 1)):
         weights = np.linalg.lstsq(x[~half], rows.stars[~half])[0]
         assert np.allclose(rows.prediction[half], x[half] @ weights)
-        assert store.note("blends")[name]["intercept"] == pytest.approx(weights[0])
+        assert run.store.note("blends")[name]["intercept"] == pytest.approx(weights[0])
 
 
 @pytest.mark.parametrize(

@@ -73,9 +73,10 @@ def test_any_id_survives_a_round_trip_through_csv(spark, tmp_path):
     rows = sorted([(a, b, 1 / 3) for a in ids for b in ids], key=repr)
     predictions = frame(spark, rows, "user_id STRING, business_id STRING, prediction DOUBLE")
     write_predictions(predictions, str(tmp_path / "predictions"))
-    write_pairs(predictions.toDF("business_id_1", "business_id_2", "similarity"), str(tmp_path / "p"))
+    pairs = predictions.toDF("business_id_1", "business_id_2", "similarity")
+    write_pairs(pairs, str(tmp_path / "pairs"))
     assert rows_of(read_predictions(spark, str(tmp_path / "predictions"))) == rows
-    assert set(rows_of(read_pairs(spark, str(tmp_path / "p")))) == {row[:2] for row in rows}
+    assert set(rows_of(read_pairs(spark, str(tmp_path / "pairs")))) == {row[:2] for row in rows}
 
 
 @pytest.mark.parametrize("policy, expected", [("latest", 2), ("mean", 3), ("max", 5)])
@@ -107,7 +108,8 @@ def test_holdout_takes_a_fifth_of_each_user_and_writes_readable_files(
 def test_activity_quantiles_lie_at_the_right_ranks(spark, medium_data):
     activity = sql_rows(
         medium_data,
-        f"""WITH complete AS (FROM train_ratings WHERE {sql.HAS_IDS}), {sql.by_kind("ids", "complete")}
+        f"""WITH complete AS (FROM train_ratings WHERE {sql.HAS_IDS}),
+        {sql.by_kind("ids", "complete")}
         SELECT kind, count(*) FROM ids GROUP BY kind, id ORDER BY 2""",
     )
     profile = preparation.approx_activity_profile(spark, medium_data).collect()

@@ -1,6 +1,7 @@
 """What the batch jobs promise about reruns, failures and stops. The rating files are made up."""
 
 import json
+import math
 from pathlib import Path
 
 import pytest
@@ -10,18 +11,21 @@ from simrec.jobs import prediction, refresh, retraining, scoring
 from simrec.jobs.prediction import USER_CASE, predict_ratings
 from simrec.operators.overlap import Overlap
 from simrec.operators.ratings import clean_ratings
-from simrec.plans import inputs
+from simrec.plans import inputs, sql
+from simrec.plans.file_jobs import ITEM_CF_JOB_SQL, USER_CF_JOB_SQL
 from simrec.plans.streams import STREAM_SIMILAR_PAIRS_SQL
 from simrec.plans.updates import MERGE_RATING_FEED_SQL, REFRESH_USER_NEIGHBOURS_SQL
 from simrec.sources.store import Change, Store
 from simrec.sources.tables import read_table
-from tests.support import assert_same, rows_of, run_sql, sql_rows
+from tests.support import assert_same, rows_of, run_sql, runs, sql_rows
 
 TRAIN = """user_id, business_id, stars
 u1,i1,1\nu1,i2,3\nu1,i3,4\nu2,i1,4\nu2,i2,2\nu2,i3,5\nu2,i4,4\nbroken
 u3,i1,1\nu3,i2,5\nu3,i4,2\nu4,i1,5\nu4,i2,1\nu4,i4,5\nu1,i1,5\nu1,i1,n/a
 """
 TESTS = {"a.csv": "user_id,business_id,stars\nu1,i4,5\n", "b.csv": "oops\n", "c.csv": "new,i1,3\n"}
+KNOWN_LINES = f"""WITH {sql.RATINGS_FROM_LINES} SELECT line_no, user_id, business_id, stars
+FROM held_out SEMI JOIN ratings a USING (user_id) SEMI JOIN ratings b USING (business_id)"""
 
 
 class Killed(Exception):
@@ -91,7 +95,7 @@ def test_predictions_are_written_with_their_error(spark, command, files, store):
     assert result.report["rmse"] == pytest.approx(((0.5**2 + 0.095281**2) / 2) ** 0.5, abs=1e-6)
     assert command("rmse", result.folder, files[1])["rmse"] == pytest.approx(result.report["rmse"])
     assert store.note("report") == result.report
-    assert {row.raw_line for row in store.read("train_rejected").collect()} == {"broken", "u1,i1,n/a"}
+    assert rows_of(store.read("train_rejected").select("raw_line")) == [("broken",), ("u1,i1,n/a",)]
 
 
 def test_factorization_leaves_out_unknown_users(command, files, store):
@@ -100,6 +104,29 @@ def test_factorization_leaves_out_unknown_users(command, files, store):
     assert [line[:6] for line in csv_lines(report["folder"])[1:]] == ["u1,i4,"]
 
 
+def test_item_predictions_take_support_and_gate_from_the_command_line(command, files, store):
+    report = command("predict", *files, 3, store.path, "--min-support", 2, "--gate", "seeded")
+    assert max(csv_lines(report["folder"])[1:]).startswith("u1,i4,4.3985")
+    with pytest.raises(SystemExit):
+        command("predict", *files, 1, store.path, "--min-support", 2)
+
+
+@runs(["als_prediction_job"], ["odd"])
+def test_factorization_answers_every_line_with_known_ids(run):
+    assert_same(run.table.drop(["prediction"]), run_sql(run.data_dir, KNOWN_LINES))
+    assert all(math.isfinite(row.prediction) for row in run.rows)
+
+
+@runs(["predict_by_case"], ["odd"])
+def test_folders_of_text_files_give_the_same_results_as_the_archived_lines(run):
+    factors, *neighbourhoods = sorted(run.rows)
+    assert factors.rows_written == len(sql_rows(run.data_dir, KNOWN_LINES)) < factors.test_rows
+    for row, statement in zip(neighbourhoods, (USER_CF_JOB_SQL, ITEM_CF_JOB_SQL), strict=True):
+        summary = f"SELECT count(*), {sql.RMSE} FROM ({statement})"
+        ((lines, error),) = sql_rows(run.data_dir, summary)
+        assert row[1:] == (lines, lines, pytest.approx(error, abs=1e-9))
+
+
 def test_bad_arguments_are_refused_before_anything_is_written(spark, files, store):
     with pytest.raises(ValueError, match="case"):
         predict_ratings(spark, *files, 4, store.path)
@@ -120,8 +147,7 @@ def test_ingesting_twice_adds_no_row_twice(command, files, store):
         notes = command("ingest", *files, store.path)["notes"]
     assert (store.read("train").count(), store.read("test").count()) == (14, 2)
     assert sum(notes["train_lines"].values()) == len(TRAIN.splitlines())
-    (rejected,) = store.read("test_rejected").collect()
-    assert (rejected.file_name, rejected.raw_line, rejected.status) == ("b.csv", "oops", "few_fields")
+    assert rows_of(store.read("test_rejected").drop("line_no")) == [("b.csv", "oops", "few_fields")]
 
 
 def test_a_query_can_be_run_by_name(command, odd_data, store):

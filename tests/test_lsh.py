@@ -6,18 +6,13 @@ from simrec.functions.hashing import HASHES_12, HASHES_20, HASHES_28, SEEDED_96,
 from simrec.operators.lsh import candidate_ids
 from simrec.operators.minhash import Numbering, signatures
 from simrec.plans import inputs, minhash, sql
-from simrec.plans.file_jobs import similar_businesses_job
 from simrec.plans.similarity import EXACT_SIMILAR_PAIRS_SQL
-from tests.support import frame, rows_of, sql_rows
+from tests.support import frame, rows_of, runs, sql_rows
 
+FOLDERS = ["small", "medium", "odd"]
 MEASURED = "SELECT business_id_1, business_id_2, similarity, common, size_1, size_2 FROM pairs"
 
 
-@pytest.fixture(params=["medium", "odd"])
-def setup(request, spark, cramped_spark, medium_data, odd_data):
-    return (spark, medium_data) if request.param == "medium" else (cramped_spark, odd_data)
-
-
 def truth(data_dir: str, statement: str = f"WITH {sql.SET_PAIRS} {MEASURED}") -> dict:
     return {row[:2]: row[2:] for row in sql_rows(data_dir, statement)}
 
@@ -28,25 +23,27 @@ def assert_verified_subset(found: list[tuple], true_pairs: list[tuple]) -> None:
     assert {row for row in true_pairs if row[-1] == 1} <= set(found) <= set(true_pairs)
 
 
-def test_similar_businesses_from_raw_lines(setup):
+@runs(["similar_businesses_job"], FOLDERS)
+def test_similar_businesses_from_raw_lines(run):
     statement = f"""WITH visits AS (
         SELECT DISTINCT split_part(raw_line, ',', 1) AS user_id,
             split_part(raw_line, ',', 2) AS business_id
         FROM train_lines WHERE user_id NOT IN ('', 'user_id') AND business_id <> ''),
     {sql.set_pairs()}
     SELECT business_id_1, business_id_2, similarity FROM pairs WHERE similarity >= 0.5"""
-    assert_verified_subset(rows_of(similar_businesses_job(*setup)), sql_rows(setup[1], statement))
+    assert_verified_subset(run.rows, sql_rows(run.data_dir, statement))
 
 
-def test_seeded_search_on_the_typed_ratings(setup):
+@runs(["lsh_similar_pairs_seeded"], ["small"])
+def test_seeded_search_on_the_typed_ratings(run):
     statement = f"SELECT * EXCLUDE (common_users) FROM ({EXACT_SIMILAR_PAIRS_SQL})"
-    found = rows_of(minhash.lsh_similar_pairs_seeded(*setup))
-    assert_verified_subset(found, sql_rows(setup[1], statement))
+    assert_verified_subset(run.rows, sql_rows(run.data_dir, statement))
 
 
-def test_candidates_hold_the_similar_pairs_and_few_distant_ones(setup):
-    pairs = truth(setup[1])
-    rows = rows_of(minhash.lsh_candidate_pairs(*setup))
+@runs(["lsh_candidate_pairs"], FOLDERS)
+def test_candidates_hold_the_similar_pairs_and_few_distant_ones(run):
+    pairs = truth(run.data_dir)
+    rows = run.rows
     found = {row[:2] for row in rows}
     assert len(found) == len(rows)
     assert all(pairs[a, b][2:] == (n, m) and 2 * min(n, m) >= max(n, m) for a, b, n, m in rows)
@@ -61,9 +58,10 @@ def test_candidates_hold_the_similar_pairs_and_few_distant_ones(setup):
     assert len(distant & found) <= 0.1 * len(distant) + 20
 
 
-def test_estimates_are_close_to_the_truth(setup):
-    exact = {pair: measures[0] for pair, measures in truth(setup[1]).items()}
-    found = {(a, b): value for a, b, value in rows_of(minhash.estimated_similar_pairs(*setup))}
+@runs(["estimated_similar_pairs"], FOLDERS)
+def test_estimates_are_close_to_the_truth(run):
+    exact = {pair: measures[0] for pair, measures in truth(run.data_dir).items()}
+    found = {(a, b): value for a, b, value in run.rows}
     assert min(found.values()) >= 0.5
     assert all(found[pair] == 1 for pair, similarity in exact.items() if similarity == 1)
     clear = [pair for pair, similarity in exact.items() if similarity >= 0.7]
@@ -97,14 +95,17 @@ def test_hashes_do_not_overflow_on_large_user_numbers(spark):
     ]
 
 
-def test_tuning_chooses_the_cheapest_layout_that_reaches_the_recall(spark, small_data):
-    layouts = minhash.lsh_layout_tuning(spark, small_data, wanted_recall=0.97).collect()
+@runs(["lsh_layout_tuning"], ["small"])
+def test_tuning_chooses_the_cheapest_layout_that_reaches_the_recall(run, small_data):
+    layouts = run.rows
     (chosen,) = [row for row in layouts if row.chosen]
-    assert chosen.pair_recall >= 0.97
-    assert chosen.cost == min(row.cost for row in layouts if row.pair_recall >= 0.97)
+    assert chosen.pair_recall >= minhash.WANTED_RECALL
+    good_enough = [row for row in layouts if row.pair_recall >= minhash.WANTED_RECALL]
+    assert chosen.cost == min(row.cost for row in good_enough)
     (standard,) = [row for row in layouts if row[:3] == ("fixed_20", 2, 10)]
     assert standard.found_pairs == len(sql_rows(small_data, minhash.LSH_SIMILAR_PAIRS_SQL))
-    assert standard.bucket_pairs == sum(r[-1] for r in sql_rows(small_data, minhash.LSH_BAND_LOAD_SQL))
+    loads = sql_rows(small_data, minhash.LSH_BAND_LOAD_SQL)
+    assert standard.bucket_pairs == sum(bucket_pairs for *_, bucket_pairs in loads)
 
 
 def test_catch_chance_follows_the_band_formula():

@@ -28,13 +28,13 @@ def as_ratings(spark, stars):
     return materialize(frame(spark, rows, RATINGS))
 
 
-def numbered(rows: list[tuple]) -> list[tuple]:
+def numbered(rows) -> list[tuple]:
     return [(n, *row) for n, row in enumerate(rows)]
 
 
 def ask(spark, predict, *pairs, **options) -> list[float]:
-    requests = [(n, *pair) for n, pair in enumerate(pairs)]
-    answers = predict(frame(spark, requests, "n INT, user_id STRING, business_id STRING"), **options)
+    requests = frame(spark, numbered(pairs), "n INT, user_id STRING, business_id STRING")
+    answers = predict(requests, **options)
     return [row.prediction for row in sorted(answers.collect())]
 
 

@@ -96,7 +96,8 @@ def test_a_huge_group_of_copies_is_grouped_without_pairing_it(spark):
 
 def test_components_follow_long_chains_and_large_stars(any_spark):
     chain = random.Random(5).sample(range(160), 160)
-    edges = [*zip(chain, chain[1:]), *[(2_000, leaf) for leaf in range(1_000, 1_200)], (7_000, 7_000)]
+    star = [(2_000, leaf) for leaf in range(1_000, 1_200)]
+    edges = [*zip(chain, chain[1:]), *star, (7_000, 7_000)]
     roots = component_roots(frame(any_spark, edges, "node_1 BIGINT, node_2 BIGINT"), "node")
     expected = dict.fromkeys(range(1, 160), 0) | dict.fromkeys([*range(1_001, 1_200), 2_000], 1_000)
     assert rows_of(roots) == sorted(expected.items(), key=repr)

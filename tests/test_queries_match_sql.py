@@ -1,42 +1,17 @@
 """Every query with a fixed result returns what its plain SQL says."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
-import pytest
-
 from simrec.plans.catalog import QUERIES, sql_of
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_sql, runs
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
-QUERIES_AT_ONCE = 6
-
-
-@pytest.fixture(scope="module")
-def results(
-    request, spark, cramped_spark, small_data, odd_data, no_data
-) -> Iterator[dict[tuple[str, str], Future]]:
-    """Start the selected cases side by side, since one small query leaves most cores idle."""
-    setups = {
-        "small": (spark, small_data),
-        "odd": (cramped_spark, odd_data),
-        "empty": (spark, no_data),
-    }
 
-    def run(name: str, data: str) -> tuple[pa.Table, pa.Table]:
-        session, data_dir = setups[data]
-        return QUERIES[name](session, data_dir).toArrow(), run_sql(data_dir, sql_of(name))
 
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
-        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
-        pool.shutdown(cancel_futures=True)
+@runs(WITH_SQL, ["small", "odd"])
+def test_query_matches_its_sql(run):
+    assert run.table.num_rows > 0
+    assert_same(run.table, run_sql(run.data_dir, sql_of(run.name)))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("data", ["small", "odd", "empty"])
-def test_query_matches_its_sql(results, name, data):
-    actual, expected = results[name, data].result()
-    assert data == "empty" or expected.num_rows > 0
-    assert_same(actual, expected)
+@runs(WITH_SQL, ["empty"])
+def test_query_matches_its_sql_without_any_data(run):
+    assert_same(run.table, run_sql(run.data_dir, sql_of(run.name)))

@@ -28,7 +28,8 @@ def largest_task_share(rows) -> float:
 def test_join_totals_equals_a_plain_join_but_spreads_the_hot_key(cramped_spark, skewed, how):
     totals = materialize(skewed.groupBy("key").count().where("key % 5 != 1"))
     with configured(cramped_spark, NO_BROADCAST):
-        salted, plain = join_totals(skewed, totals, ["key"], "count", how), skewed.join(totals, "key", how)
+        salted = join_totals(skewed, totals, ["key"], "count", how)
+        plain = skewed.join(totals, "key", how)
         assert_same(salted, plain)
         assert largest_task_share(plain) > 0.85
         assert largest_task_share(salted) < 0.55

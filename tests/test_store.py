@@ -36,7 +36,8 @@ def test_replacing_deletes_nothing_that_was_there(spark, store):
         change.replace("a", spark.range(5))
     assert (earlier.count(), store.read("a").count()) == (3, 5)
     assert foreign.exists()
-    assert [Path(urlparse(f).path) for f in store.stale_folders()] == [local_files(earlier)[0].parent]
+    (stale,) = store.stale_folders()
+    assert Path(urlparse(stale).path) == local_files(earlier)[0].parent
 
 
 def test_small_upserts_leave_the_table_alone_and_large_ones_rewrite_it(spark, store):
