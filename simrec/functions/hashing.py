@@ -76,7 +76,10 @@ HASHES_28 = LinearFamily((
     (473, 83, 49157), (224, 21, 25165843),
     (8, 119, 389), (987, 21, 12582917),
 ))
-SEEDED_96 = SeededFamily(96)
+
+# Prefer under 30 or over 100 hashes. In between, Spark fuses all their aggregates into one method,
+# whose compilation can stall the JVM's optimiser for half a minute.
+SEEDED_108 = SeededFamily(108)
 
 
 @dataclass(frozen=True)
@@ -100,25 +103,24 @@ class Banding:
 
     def buckets(self) -> Column:
         """Generator: one row (band, bucket) per band of `signature`, with the band's values."""
-        return F.posexplode(F.expr(f"array({', '.join(self._slices())})")).alias("band", "bucket")
+        values = self._per_band(f"array({self._values('signature')})")
+        return F.posexplode(values).alias("band", "bucket")
 
     def bucket_keys(self) -> Column:
         """An array with a 64-bit key for each of these buckets, which is cheaper to join on."""
-        keys = (f"xxhash64({band}, {values})" for band, values in enumerate(self._slices()))
-        return F.expr(f"array({', '.join(keys)})")
+        return self._per_band(f"xxhash64(band, {self._values('signature')})")
 
     def first_band(self, left: str = "signature_1", right: str = "signature_2") -> Column:
         """The lowest band in which two signatures agree; null if there is none."""
-        cases = []
-        for band in range(self.bands):
-            positions = range(band * self.width, (band + 1) * self.width)
-            agree = " AND ".join(f"{left}[{i}] = {right}[{i}]" for i in positions)
-            cases.append(f"WHEN {agree} THEN {band}")
-        return F.expr(f"CASE {' '.join(cases)} END")
-
-    def _slices(self) -> list[str]:
-        starts = range(1, self.bands * self.width + 1, self.width)
-        return [f"slice(signature, {start}, {self.width})" for start in starts]
+        agrees = self._per_band(f"array({self._values(left)}) = array({self._values(right)})")
+        return (F.nullifzero(F.array_position(agrees, True)) - 1).cast("int")
+
+    def _values(self, signature: str) -> str:
+        return ", ".join(f"{signature}[band * {self.width} + {i}]" for i in range(self.width))
+
+    def _per_band(self, expression: str) -> Column:
+        """A loop, which keeps the generated code small however many bands there are."""
+        return F.expr(f"transform(sequence(0, {self.bands - 1}), band -> {expression})")
 
 
 def content_digests(*columns: str) -> list[Column]:

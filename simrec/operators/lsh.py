@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.functions.hashing import SEEDED_96, Banding, HashFamily, LinearFamily, equal_share
+from simrec.functions.hashing import SEEDED_108, Banding, HashFamily, LinearFamily, equal_share
 from simrec.functions.measures import jaccard
 from simrec.operators.matrix import SparseMatrix
 from simrec.operators.minhash import Numbering, signatures, with_signatures
@@ -12,6 +12,7 @@ from simrec.operators.overlap import (
     ROW_PAIR,
     Overlap,
     measure,
+    measure_many,
     overlapping_rows,
     prefix_candidates,
 )
@@ -20,8 +21,8 @@ from simrec.operators.skew import join_totals, split_join
 from simrec.settings import tile_rows
 from simrec.workspace import materialize
 
-# 32 bands of 3 catch 98.6% of the pairs at similarity 0.5, and 3% of those at 0.1.
-DEFAULT_BANDING = Banding(SEEDED_96, width=3)
+# 36 bands of 3 catch 99.2% of the pairs at similarity 0.5, and 3.5% of those at 0.1.
+DEFAULT_BANDING = Banding(SEEDED_108, width=3)
 
 IS_CAUGHT = "first_band IS NOT NULL"
 
@@ -43,8 +44,9 @@ def similar_rows(matrix: SparseMatrix, banding: Banding, rule: Overlap) -> DataF
         # Moduli as small as 53 give a band a fixed number of buckets, which all fill up as the
         # data grows. The same pairs come far cheaper from the exact search, checked for a band.
         return true_rows_with_band(matrix, banding, rule).where(IS_CAUGHT)
+    cells = matrix.cells
     candidates = _worth_comparing(matrix, row_signatures(matrix, banding.family), banding, rule)
-    return matrix.with_copy_pairs(measure(candidates, matrix.cells)).where(rule.is_met())
+    return matrix.with_copy_pairs(measure_many(candidates, cells)).where(rule.is_met())
 
 
 def true_rows_with_band(matrix: SparseMatrix, banding: Banding, rule: Overlap) -> DataFrame:

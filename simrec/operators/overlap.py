@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from simrec.functions.measures import jaccard, pearson
 from simrec.operators.matrix import SparseMatrix
 from simrec.operators.pairs import as_end, smaller_first
-from simrec.operators.skew import join_totals, split_join
+from simrec.operators.skew import for_lookups, join_totals, split_join
+from simrec.settings import tile_rows
 from simrec.workspace import materialize
 
 # One in this many of the needed keys must be seen before a pair is compared in full. Asking for
@@ -116,7 +117,7 @@ def measure(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """
     values = ["value"] if "value" in cells.columns else []
     walked = as_end(cells, 1, "row", "size", *values, shared=("col",))
-    looked_up = as_end(cells, 2, "row", *values, shared=("col",))
+    looked_up = for_lookups(as_end(cells, 2, "row", *values, shared=("col",)))
     oriented = smaller_first(pairs.select(ROW_PAIR), "size")
     shared = split_join(oriented, walked, ["row_1"], "size_1").join(looked_up, ["row_2", "col"])
     return shared.groupBy(ROW_PAIR).agg(
@@ -125,6 +126,24 @@ def measure(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def measure_many(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Like `measure`, for a long list of candidates. Pairs with nothing in common may stay.
+
+    Two small sets meet as arrays, which shuffles one record per pair instead of one per element.
+    """
+    if "value" in cells.columns:
+        return measure(pairs, cells)
+    limit = tile_rows(pairs.sparkSession)
+    pairs, are_small = materialize(pairs), F.greatest("size_1", "size_2") <= limit
+    sets = cells.where(f"size <= {limit}").groupBy("row").agg(F.collect_list("col").alias("cols"))
+    sets, small = materialize(sets), pairs.where(are_small)
+    for end in (1, 2):
+        small = small.join(as_end(sets, end, "row", "cols"), f"row_{end}")
+    small = small.selectExpr(*ROW_PAIR, "bigint(size(array_intersect(cols_1, cols_2))) AS common")
+    large = pairs.where(~are_small)
+    return small if large.isEmpty() else small.union(measure(large, cells))
+
+
 def measure_listed(
     pairs: DataFrame, entries: DataFrame, id: str, key: str, value: str | None = None
 ) -> DataFrame:

@@ -17,6 +17,8 @@ SALTS_PER_TASK = 32
 PIECES_PER_LIMIT = 10
 # Adaptive execution would run a join of less input than this in too few tasks.
 SMALL_INPUT_BYTES = 32 * 2**20
+# A task can safely build a hash table from this much compressed Parquet.
+HASH_TABLE_BYTES = 10 * 2**20
 
 
 def largest(rows: DataFrame, size: str) -> int:
@@ -73,6 +75,17 @@ def split_join(copied: DataFrame, split: DataFrame, keys: Sequence[str], size: s
     return sides[0].join(sides[1].hint("merge"), keys).drop("_salt")
 
 
+def for_lookups(table: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join, to spare the far larger side a sort if that is safe.
+
+    A table that one task can hold is left to Spark's broadcast, and one whose partitions would be
+    too large to its sort-merge join.
+    """
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = HASH_TABLE_BYTES < _estimated_bytes(table) < HASH_TABLE_BYTES * partitions
+    return table.hint("shuffle_hash") if fits else table
+
+
 def count_to(rows: DataFrame, last: str, name: str) -> DataFrame:
     """Repeat each row with the numbers from 1 to the positive SQL expression `last`.
 
@@ -95,7 +108,7 @@ def _salts(rows: DataFrame, size: str, limit: int) -> str:
 
 
 def _with_one_salt(rows: DataFrame, salts: str) -> DataFrame:
-    """The salt follows from the row's content, so that a retried task chooses the same one."""
+    """The salt follows from the row's content, which a retried task must therefore reproduce."""
     return rows.selectExpr("*", f"if({salts} > 1, pmod(xxhash64(*), {salts}), 0) AS _salt")
 
 

@@ -14,6 +14,7 @@ from simrec.operators.overlap import Overlap
 from simrec.operators.ranking import top_per_group, with_places
 from simrec.operators.ratings import RATING_KEY, weigh_by_rarity
 from simrec.operators.skew import count_to, split_join
+from simrec.settings import tile_rows
 from simrec.workspace import materialize
 
 NEIGHBOUR_RULE = Overlap(min_common=150)
@@ -112,7 +113,14 @@ class UserModel(NeighbourhoodModel):
         only they rated is ordered by their stars, so their favourites are enough: `length` more
         than the user and all other neighbours have ratings. Their other ratings are looked up.
         """
+
+        def walk(links: DataFrame) -> DataFrame:
+            return split_join(links, opinions, ["neighbour_row"], "neighbour_size")
+
         links = self.links.select("row", "neighbour_row", "neighbour_size", "similarity")
+        prolific = tile_rows(opinions.sparkSession)
+        if links.where(f"neighbour_size > {prolific}").isEmpty():
+            return walk(links)
         dominant = materialize(
             links.join(self.members.where("seat = 1"), "row")
             .groupBy("row", "size")
@@ -121,23 +129,21 @@ class UserModel(NeighbourhoodModel):
                 F.sum("neighbour_size").alias("total"),
             )
             .selectExpr("row", "top.*", f"size + total - top.neighbour_size + {length} AS depth")
-            .where(f"neighbour_size > {DOMINANCE} * depth")
+            .where(f"neighbour_size > greatest({prolific}, {DOMINANCE} * depth)")
         )
-        if dominant.isEmpty():
-            return split_join(links, opinions, ["neighbour_row"], "neighbour_size")
         ordinary = links.join(dominant, ["row", "neighbour_row"], "left_anti")
-        walked = materialize(split_join(ordinary, opinions, ["neighbour_row"], "neighbour_size"))
+        contested = walk(ordinary.join(dominant, "row", "left_semi"))
         theirs = materialize(opinions.join(dominant, "neighbour_row", "left_semi"))
         ranked = with_places(theirs, ["neighbour_row"], [F.desc("neighbour_stars"), "business_id"])
         favourites = count_to(dominant, "depth", "place").join(ranked, ["neighbour_row", "place"])
         looked_up = (
             favourites.select("row", "business_id")
-            .union(walked.select("row", "business_id"))
+            .union(contested.select("row", "business_id"))
             .distinct()
             .join(dominant.drop("neighbour_size", "depth"), "row")
             .join(theirs, ["neighbour_row", "business_id"])
         )
-        return walked.unionByName(looked_up)
+        return walk(ordinary).unionByName(looked_up)
 
 
 def shift() -> Column:

@@ -9,6 +9,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # Ratings compress well and multiply in joins, so a few bytes are already worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

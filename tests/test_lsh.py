@@ -2,7 +2,7 @@
 
 import pytest
 
-from simrec.functions.hashing import HASHES_12, HASHES_20, HASHES_28, SEEDED_96, Banding
+from simrec.functions.hashing import HASHES_12, HASHES_20, HASHES_28, SEEDED_108, Banding
 from simrec.operators.lsh import candidate_ids
 from simrec.operators.minhash import Numbering, signatures
 from simrec.plans import inputs, minhash, sql
@@ -69,7 +69,7 @@ def test_estimates_are_close_to_the_truth(run):
     assert sum(abs(found[pair] - exact[pair]) <= 0.2 for pair in found) >= 0.95 * len(found)
 
 
-@pytest.mark.parametrize("banding", [Banding(HASHES_12), Banding(SEEDED_96, 3)], ids=["12", "96"])
+@pytest.mark.parametrize("banding", [Banding(HASHES_12), Banding(SEEDED_108, 3)])
 def test_candidates_are_exactly_the_bucket_mates_of_fitting_size(cramped_spark, odd_data, banding):
     visits = inputs.visits(cramped_spark, odd_data).repartition(7)
     signed = signatures(visits, "business_id", "user_id", banding.family).collect()
@@ -110,6 +110,6 @@ def test_tuning_chooses_the_cheapest_layout_that_reaches_the_recall(run, small_d
 
 def test_catch_chance_follows_the_band_formula():
     assert Banding(HASHES_20).catch_chance(0.5) == pytest.approx(0.944, abs=1e-3)
-    assert Banding(SEEDED_96, 3).catch_chance(0.5) == pytest.approx(0.986, abs=1e-3)
+    assert Banding(SEEDED_108, 3).catch_chance(0.5) == pytest.approx(0.992, abs=1e-3)
     with pytest.raises(ValueError):
         Banding(HASHES_12, 13)

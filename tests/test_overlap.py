@@ -9,6 +9,7 @@ import pytest
 
 from simrec.operators.components import component_roots
 from simrec.operators.cooccurrence import most_similar_ids
+from simrec.operators.feed import within_reach
 from simrec.operators.listings import listing_groups
 from simrec.operators.matrix import SparseMatrix
 from simrec.operators.overlap import HALF_SHARED, Overlap, overlapping_ids, prefix_candidates
@@ -64,6 +65,18 @@ def test_search_finds_exactly_the_pairs_that_meet_the_rule(matrix, rule):
     assert found == pytest.approx(brute_force(rule), abs=1e-9)
 
 
+@pytest.mark.parametrize("rule", [HALF_SHARED, Overlap(8)], ids=str)
+def test_a_search_around_a_few_ids_reads_less_and_finds_all_their_pairs(matrix, rule):
+    names = {"9-copy1", "17-3", "40-2"}
+    touched = frame(matrix.spark, [(name,) for name in names], "id STRING")
+    nearby = within_reach(matrix.entries, touched, "id", "key", rule)
+    found = overlapping_ids(SparseMatrix(nearby, "id", "key"), rule, touched)
+    found = set(rows_of(found.select("id_1", "id_2", "size_1", "common")))
+    assert nearby.count() < matrix.entries.count()
+    all_pairs = set(brute_force(rule))
+    assert {pair for pair in all_pairs if names & set(pair)} <= found < all_pairs
+
+
 def test_best_partners_break_ties_by_id(matrix):
     expected = []
     for name, vector in VECTORS.items():
