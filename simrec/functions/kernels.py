@@ -11,6 +11,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Matrix products differ in their last bits from one position to another. Rounding removes that.
 SCORE_DECIMALS = 12
+# This many vectors are scored against all centres at a time, which bounds the matrix of scores.
+VECTORS_AT_ONCE = 1_000
 
 
 def best_items(probes: pa.Table, items: pa.Table, limit: int) -> pa.Table:
@@ -57,15 +59,19 @@ def contract_edges(edges: pa.Table) -> pa.Table:
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of the closest centre for each vector."""
-    return (vectors @ centres.T - (centres * centres).sum(axis=1) / 2).argmax(axis=1)
+    offsets = (centres * centres).sum(axis=1) / 2
+    return np.concatenate([(part @ centres.T - offsets).argmax(axis=1) for part in _parts(vectors)])
 
 
 def promising_centres(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """For each vector the `count` centres with the highest inner product, best first."""
-    misses = -(vectors @ centres.T)
-    best = np.argpartition(misses, count - 1, axis=1)[:, :count]
-    order = np.take_along_axis(misses, best, axis=1).argsort(axis=1)
-    return np.take_along_axis(best, order, axis=1).astype(np.int32)
+    chosen = []
+    for part in _parts(vectors):
+        misses = -(part @ centres.T)
+        best = np.argpartition(misses, count - 1, axis=1)[:, :count]
+        order = np.take_along_axis(misses, best, axis=1).argsort(axis=1)
+        chosen.append(np.take_along_axis(best, order, axis=1))
+    return np.concatenate(chosen).astype(np.int32)
 
 
 def condense_equations(equations: np.ndarray) -> np.ndarray:
@@ -87,3 +93,7 @@ def as_matrix(table: pa.Table, name: str) -> np.ndarray:
     """A column of equally long lists, one per row."""
     values = table[name].combine_chunks().flatten().to_numpy()
     return values.reshape(len(table), len(values) // max(len(table), 1))
+
+
+def _parts(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(vectors, len(vectors) // VECTORS_AT_ONCE + 1)

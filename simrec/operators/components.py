@@ -22,8 +22,9 @@ def component_roots(pairs: DataFrame, name: str) -> DataFrame:
     edges = pairs.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
     edges = _contract_batches(materialize(edges.where("high > low")))
     while True:
-        nodes = _inner_nodes(edges)
-        if nodes.where("degree > 1").isEmpty():
+        nodes = _nodes(edges)
+        # Once every node with a parent has no other edge, each component is a star.
+        if nodes.where("parent IS NOT NULL AND degree > 1").isEmpty():
             return edges.selectExpr(f"high AS {name}", "low AS root")
         edges = _small_star(_large_star(edges, nodes))
 
@@ -36,16 +37,12 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
     return materialize(stars.distinct())
 
 
-def _inner_nodes(edges: DataFrame) -> DataFrame:
-    """(node, parent, degree) for the nodes with a smaller neighbour, `parent` being the smallest.
-
-    Once each of them has a single edge, every component is a star around its smallest node.
-    """
+def _nodes(edges: DataFrame) -> DataFrame:
+    """(node, parent, degree), `parent` being the smallest neighbour below the node, or null."""
     return materialize(
         edges.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
         .groupBy("node")
         .agg(F.min("smaller").alias("parent"), F.count("*").alias("degree"))
-        .where("parent IS NOT NULL")
     )
 
 
@@ -57,7 +54,7 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node's smaller neighbours over to its parent."""
-    nodes = _inner_nodes(edges).withColumnRenamed("node", "high")
+    nodes = _nodes(edges).withColumnRenamed("node", "high")
     linked = join_totals(edges, nodes, ["high"], "degree")
     moved = linked.selectExpr("if(low = parent, high, low) AS high", "parent AS low")
     return materialize(moved.distinct())

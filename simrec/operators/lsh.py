@@ -112,7 +112,8 @@ def _worth_comparing(
     pairs = bucket_mates(buckets.where(~is_crowded), rule)
     if not buckets.where(is_crowded).isEmpty():
         crowd = materialize(buckets.where(is_crowded).select("row", "size").distinct())
-        cells = materialize(join_totals(matrix.ranked_cells.drop("size"), crowd, ["row"], "size"))
+        cells = matrix.ranked_cells.drop("size")
+        cells = materialize(join_totals(cells, crowd, ["row"], "size", all_totals=matrix.rows))
         exact = measure(prefix_candidates(cells, rule), cells).where(rule.is_met())
         caught = _with_first_band(exact, signed, banding).where(IS_CAUGHT)
         pairs = pairs.union(materialize(smaller_first(caught.select(ROW_PAIR), "row")))

@@ -86,9 +86,14 @@ class SparseMatrix:
 
     def entries_of(self, rows: DataFrame) -> DataFrame:
         """The contents (row, size, key[, value, stars]) of some of `self.rows`."""
-        rows = rows.select("id", "row", "size")
-        max_size = self._members.max_size
-        return join_totals(self.entries, rows, ["id"], "size", max_size=max_size).drop("id")
+        return join_totals(
+            self.entries,
+            rows.select("id", "row", "size"),
+            ["id"],
+            "size",
+            max_size=self._members.max_size,
+            all_totals=self.members,
+        ).drop("id")
 
     def rows_of(self, ids: DataFrame) -> DataFrame:
         """The distinct rows in which the given ids lie."""
@@ -175,14 +180,13 @@ class SparseMatrix:
         return cells.select("row", "size", "col", "popularity", *self.values)
 
     def _name_ends(self, pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
-        sides = {1: first, 2: second}
-        sides = {end: ids.withColumnRenamed("id", self.id) for end, ids in sides.items()}
+        sides = [ids.withColumnRenamed("id", self.id) for ids in (first, second)]
         if not self._members.share_rows:
-            for end, ids in sides.items():
+            for end, ids in enumerate(sides, 1):
                 pairs = pairs.join(as_end(ids, end, "row", self.id), f"row_{end}")
             return pairs
         pairs = self.with_copies(pairs)
-        for end, ids in sides.items():
+        for end, ids in enumerate(sides, 1):
             ids = as_end(ids, end, "row", self.id, "copies")
             pairs = split_join(pairs, ids, [f"row_{end}"], f"copies_{end}")
         return pairs.drop("copies_1", "copies_2")

@@ -155,9 +155,9 @@ def measure_listed(
     values = [f"{value} AS value"] if value else []
     cells = entries.selectExpr(f"{id} AS row", f"{key} AS col", *values)
     wanted = listed.selectExpr("explode(array(row_1, row_2)) AS row")
-    sizes = cells.groupBy("row").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.join(wanted, "row", "left_semi"))
-    cells = join_totals(cells, sizes, ["row"], "size")
+    sizes = materialize(cells.groupBy("row").agg(F.count("*").alias("size")))
+    wanted = sizes.join(wanted, "row", "left_semi")
+    cells = join_totals(cells, wanted, ["row"], "size", all_totals=sizes)
     for end in (1, 2):
         listed = listed.join(as_end(sizes, end, "row", "size"), f"row_{end}", "left")
     measured = smaller_first(measure(listed.dropna(), cells), "row").drop("size_1", "size_2")

@@ -33,17 +33,20 @@ def join_totals(
     size: str,
     how: str = "inner",
     max_size: int | None = None,
+    all_totals: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row its key's row of `totals`, in which `size` counts the rows of that key.
 
     The rows of a hot key are salted, and its one row of totals is copied to each salt. `totals`
     should be cheap to read again. `how` is "inner" or "left". Passing `max_size` saves a look at
-    the totals.
+    the totals. If `totals` covers only some keys, pass `all_totals` too: a hot key that matches
+    nothing would still send all its rows to one task.
     """
     keys = list(keys)
     limit = hot_rows(rows.sparkSession)
-    hot = totals.where(f"{size} > {limit}")
-    if hot.isEmpty() if max_size is None else max_size <= limit:
+    hot = (totals if all_totals is None else all_totals).where(f"{size} > {limit}")
+    is_even = hot.isEmpty() if max_size is None else max_size <= limit
+    if is_even:
         return rows.join(totals, keys, how)
     hot = hot.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
     hot = F.broadcast(hot.selectExpr(*keys, f"{_salts(rows, size, limit)} AS _salts"))

@@ -45,14 +45,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/simrec/{label}-{uuid.uuid4().hex[:16]}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once, and read them back in `spark` or else in their own session.
+def scratch_path(spark: SparkSession) -> str:
+    """A new path that lasts as long as the enclosing `short_lived_tables` or the application."""
+    return f"{_scratch(spark)}/{uuid.uuid4().hex}"
+
 
-    The table lasts until the end of the enclosing `short_lived_tables` block or, outside one,
-    of the application.
-    """
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write `rows` to a scratch path, and read them back in `spark` or else their own session."""
     spark = spark or rows.sparkSession
-    path = f"{_scratch(spark)}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

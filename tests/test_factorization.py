@@ -133,7 +133,7 @@ def test_recommendations_are_the_best_unrated_businesses(run):
     assert_good_lists(run.rows, vectors(model.users), vectors(model.businesses), rated)
 
 
-@runs(["als_similar_businesses"], ["small", "empty"])
+@runs(["als_similar_businesses"], ["small", "odd", "empty"])
 def test_similar_businesses_have_the_highest_cosines(run):
     rows = run.rows
     factors = vectors(FactorModel.load(run.store).businesses)

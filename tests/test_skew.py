@@ -35,6 +35,15 @@ def test_join_totals_equals_a_plain_join_but_spreads_the_hot_key(cramped_spark,
         assert largest_task_share(salted) < 0.55
 
 
+def test_a_hot_key_without_a_match_is_spread_too(cramped_spark, skewed):
+    totals = materialize(skewed.groupBy("key").count())
+    with configured(cramped_spark, NO_BROADCAST):
+        some = totals.where("key > 0")
+        salted = join_totals(skewed, some, ["key"], "count", "left", all_totals=totals)
+        assert_same(salted, skewed.join(some, "key", "left"))
+        assert largest_task_share(salted) < 0.55
+
+
 def test_split_join_equals_a_plain_join_but_spreads_the_hot_key(skewed):
     split = materialize(with_group_size(skewed, ["key"], "size"))
     copied = split.where("value % 100 < 2").withColumnRenamed("value", "other")

@@ -65,6 +65,21 @@ def test_an_older_event_never_replaces_a_newer_one(spark, run_roughly, store, od
     assert spark.conf.get(STATE_STORE, None) is None
 
 
+def test_a_running_stream_takes_each_delivery_as_it_comes(spark, store, odd_data, tmp_path):
+    feed, inbox = read_table(spark, odd_data, "rating_feed"), tmp_path / "inbox"
+    inbox.mkdir()
+    stream = spark.readStream.schema(feed.schema).parquet(str(inbox))
+    query = start_latest_ratings(stream, store, every="100 milliseconds")
+    try:
+        for delivery in (feed.where("event_id > 5000"), feed):
+            delivery.write.parquet(str(inbox), "append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert store.note("last_batch") >= 1
+    assert_holds(store.read("current_ratings"), odd_data, streams.STREAM_LATEST_RATINGS_SQL)
+
+
 def test_replaced_stars_leave_the_mean(spark, run_roughly, store, odd_data):
     with store.change() as change:
         store_ratings(change, clean_ratings(read_table(spark, odd_data, "train_ratings")))
