@@ -5,6 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# The random hexadecimal digits that make the name of a new folder unique.
+TAG_DIGITS = 16
+
 
 class Location:
     """A path on a Hadoop file system: local, HDFS or an object store."""
@@ -60,7 +63,7 @@ class OwnFolder(Location):
     """A folder that this run creates under a unique name: the only kind it may remove."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.name = f"{label}-{uuid.uuid4().hex[:16]}"
+        self.name = f"{label}-{uuid.uuid4().hex[:TAG_DIGITS]}"
         super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:

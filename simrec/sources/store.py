@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from simrec.concurrency import side_by_side
-from simrec.sources.filesystem import Location, OwnFolder
+from simrec.sources.filesystem import TAG_DIGITS, Location, OwnFolder
 
 # A table is rewritten once its pending upserts reach this share of its bytes.
 REWRITE_SHARE = 0.5
@@ -59,10 +59,13 @@ class Store:
         return {**state, "tables": folders, "stale_folders": self.stale_folders()}
 
     def stale_folders(self) -> list[str]:
-        """Superseded and abandoned subfolders. The owner of the store decides when they go."""
+        """Subfolders that are superseded or unpublished, which includes those being written now.
+
+        The owner of the store decides when they go.
+        """
         entries = self._current()["tables"].values()
         current = {folder for entry in entries for folder in _folders_of(entry)}
-        written = Location(self.spark, f"{self.path}/[^_]*/v[0-9]*").matches()
+        written = Location(self.spark, f"{self.path}/*/v[0-9]*-{'[0-9a-f]' * TAG_DIGITS}").matches()
         return [path for path in written if "/".join(path.split("/")[-2:]) not in current]
 
     @contextmanager

@@ -42,7 +42,7 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output that outlives the application."""
-    return f"{shared_folder(spark)}/simrec/{label}-{uuid.uuid4().hex[:16]}"
+    return str(_own_folder(spark, label))
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -61,7 +61,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """Remove what the block materializes, so that a long-running application does not pile up."""
-    folder = _new_scratch(spark)
+    folder = _own_folder(spark, "scratch")
     token = _block_scratch.set(folder)
     try:
         yield
@@ -76,10 +76,10 @@ def _scratch(spark: SparkSession) -> OwnFolder:
     application = spark.sparkContext.applicationId
     with _application_lock:
         if application not in _application_scratch:
-            _application_scratch[application] = _new_scratch(spark)
+            _application_scratch[application] = _own_folder(spark, "scratch")
             _application_scratch[application].remove_at_exit()
     return _application_scratch[application]
 
 
-def _new_scratch(spark: SparkSession) -> OwnFolder:
-    return OwnFolder(spark, f"{shared_folder(spark)}/simrec", "scratch")
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/simrec", label)

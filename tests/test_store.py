@@ -30,8 +30,8 @@ def test_a_failed_change_leaves_the_earlier_version_and_no_files(spark, store):
 def test_replacing_deletes_nothing_that_was_there(spark, store):
     with store.change() as change:
         earlier = change.replace("a", spark.range(3))
-    foreign = Path(store.path, "notes.txt")
-    foreign.write_text("keep")
+    foreign = Path(store.path, "reports", "v2-final")
+    foreign.mkdir(parents=True)
     with store.change() as change:
         change.replace("a", spark.range(5))
     assert (earlier.count(), store.read("a").count()) == (3, 5)
