@@ -73,7 +73,7 @@ def split_join(copied: DataFrame, split: DataFrame, keys: Sequence[str], size: s
     salts = _salts(split, size, tile_rows(split.sparkSession))
     sides = [_with_each_salt(copied, salts), _with_one_salt(split, salts).drop(size)]
     keys = [*keys, "_salt"]
-    if _estimated_bytes(split) < SMALL_INPUT_BYTES:
+    if estimated_bytes(split) < SMALL_INPUT_BYTES:
         sides = [side.repartition(task_count(split.sparkSession), *keys) for side in sides]
     return sides[0].join(sides[1].hint("merge"), keys).drop("_salt")
 
@@ -85,7 +85,7 @@ def for_lookups(table: DataFrame) -> DataFrame:
     too large to its sort-merge join.
     """
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fits = HASH_TABLE_BYTES < _estimated_bytes(table) < HASH_TABLE_BYTES * partitions
+    fits = HASH_TABLE_BYTES < estimated_bytes(table) < HASH_TABLE_BYTES * partitions
     return table.hint("shuffle_hash") if fits else table
 
 
@@ -101,7 +101,15 @@ def count_to(rows: DataFrame, last: str, name: str) -> DataFrame:
     )
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small input to all cores before costly work on each row. A large one is split."""
+    if estimated_bytes(rows) >= SMALL_INPUT_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size, which for files is their size on disk."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
