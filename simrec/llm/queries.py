@@ -3,23 +3,48 @@
 The data folder holds the Parquet tables `documents`, `labels`, `pages` and `embeddings`.
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simrec.llm import mixing, quality, sharding
-from simrec.llm.columns import or_empty
+from simrec.llm import mixing, packing, quality, sharding
+from simrec.llm.columns import is_held_out, or_empty
+from simrec.llm.toxicity import ToxicityModel
+from simrec.llm.url_filter import Rule, filter_urls
 from simrec.operators.skew import spread_if_small
 from simrec.sources.tables import table_path
 from simrec.workspace import materialize
 
 SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_FILE = "byte_bpe_50k.json"
+# One document in so many is held out, so that the model can be evaluated on it.
+TOXICITY_HOLDOUT = 5
+URL_RULES = (
+    Rule("block", "net"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file in the local folder that the variable TOKENIZER_DIR names."""
+    return f"file://{Path(os.environ['TOKENIZER_DIR'], TOKENIZER_FILE).resolve()}"
+
+
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of the labelled documents that are not held out."""
+    labels = read(spark, data_dir, "labels").where(~is_held_out(TOXICITY_HOLDOUT))
+    return ToxicityModel.fit(read(spark, data_dir, "documents"), labels)
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements and failure bits of every document, with the verdicts of two policies."""
     docs = spread_if_small(read(spark, data_dir, "documents"))
@@ -31,6 +56,27 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _leading(judged, "doc_id", *measures, "base_failed", "kept")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by the longest rule that fits, or else by the model."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).drop("url")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in the training sequences, with its checksum."""
+    docs = spread_if_small(read(spark, data_dir, "documents"))
+    pieces = packing.cut_pieces(docs, tokenizer or default_tokenizer())
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic."""
+    docs = spread_if_small(read(spark, data_dir, "documents"))
+    scored = fit_toxicity(spark, data_dir).score(docs)
+    held_out = is_held_out(TOXICITY_HOLDOUT).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of 24 contiguous shards of nearly equal bytes, with a checksum per document."""
     sized = read(spark, data_dir, "documents").select(
