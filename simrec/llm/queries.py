@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from simrec.llm import mixing, packing, quality, sharding
 from simrec.llm.columns import is_held_out, or_empty
+from simrec.llm.lm_scoring import ContextMixingModel
+from simrec.llm.near_duplicates import find_near_duplicates
+from simrec.llm.neighbours import VectorIndex
+from simrec.llm.shingles import MinHash
 from simrec.llm.toxicity import ToxicityModel
+from simrec.llm.unigram import UnigramModel
 from simrec.llm.url_filter import Rule, filter_urls
 from simrec.operators.skew import spread_if_small
 from simrec.sources.tables import table_path
@@ -22,6 +27,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # One document in so many is held out, so that the model can be evaluated on it.
 TOXICITY_HOLDOUT = 5
+LANGUAGE_MODEL_HOLDOUT = 10
+# Every vector whose id is a multiple of this is a query.
+QUERY_STRIDE = 20
 URL_RULES = (
     Rule("block", "net"),
     Rule("allow", "example.net", "/en/"),
@@ -69,6 +77,22 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under context mixing, beside that under a unigram model."""
+    docs = spread_if_small(read(spark, data_dir, "documents"))
+    docs = docs.select("doc_id", is_held_out(LANGUAGE_MODEL_HOLDOUT).alias("held_out"), "text")
+    training = docs.where("NOT held_out")
+    unigram = UnigramModel.fit(training)
+    scored = unigram.score(ContextMixingModel.fit(training).score(docs))
+    scored = scored.withColumn("train_tokens", F.lit(unigram.tokens).cast("bigint"))
+    return _leading(scored, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component of texts that share 80% of their two-word shingles."""
+    return find_near_duplicates(read(spark, data_dir, "documents"), MinHash(shingle_words=2))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic."""
     docs = spread_if_small(read(spark, data_dir, "documents"))
@@ -77,6 +101,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out, "score", "predicted")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector among all others."""
+    embeddings = read(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return VectorIndex.build(embeddings).nearest(queries)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of 24 contiguous shards of nearly equal bytes, with a checksum per document."""
     sized = read(spark, data_dir, "documents").select(

@@ -176,22 +176,3 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: f
         at = np.minimum(np.searchsorted(keys, ascending), len(keys) - 1)
         found[order] = np.where(keys[at] == ascending, values[at], default)
     return found
-
-
-def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, with the sum of each one's counts."""
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
-
-
-def tallies(chunks: Iterable[np.ndarray], most: int = 2**21) -> Iterator[tuple[np.ndarray, ...]]:
-    """Partial (keys, counts) of a stream of keys, handed on whenever `most` keys are held."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for chunk in chunks:
-        new_keys, new_counts = np.unique(chunk, return_counts=True)
-        keys, counts = add_up(np.append(keys, new_keys), np.append(counts, new_counts))
-        if len(keys) >= most:
-            yield keys, counts
-            keys, counts = keys[:0], counts[:0]
-    yield keys, counts
