@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from simrec.llm import mixing, packing, quality, sharding
 from simrec.llm.columns import is_held_out, or_empty
+from simrec.llm.html_extraction import BlockLabeller
 from simrec.llm.lm_scoring import ContextMixingModel
 from simrec.llm.near_duplicates import find_near_duplicates
 from simrec.llm.neighbours import VectorIndex
@@ -101,6 +102,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out, "score", "predicted")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the site around it."""
+    pages = read(spark, data_dir, "pages")
+    extracted = BlockLabeller.fit(pages).extract(spread_if_small(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector among all others."""
     embeddings = read(spark, data_dir, "embeddings")
