@@ -19,11 +19,11 @@ from simrec.llm import markov
 from simrec.llm.calibration import Calibration
 from simrec.llm.columns import ascii_lower, or_empty
 from simrec.llm.sampling import sample_rows, within_bytes
-from simrec.llm.text_arrays import Ragged, slices
+from simrec.llm.text_arrays import Ragged, scramble, slices
 from simrec.workspace import materialize
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-CALIBRATION_FOLDS = 4
+FOLDS = 4
 SLICE_BYTES = 2**19
 # Words in the host names of gambling, adult, pharmacy, spam and advertising sites.
 SUSPECT_TERMS = (
@@ -73,7 +73,11 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The Markov models of accepted and rejected addresses, and the calibration of their ratio."""
+    """Markov models of accepted and rejected addresses, and the calibration of their ratio.
+
+    Addresses fall into folds by hash, and each fold is scored by a pair of models of the others.
+    So no model has memorized the address that it judges, whether that was an example or not.
+    """
 
     models: Broadcast
     calibration: Calibration
@@ -85,36 +89,29 @@ class UrlModel:
         """Learn from the distinct `host` and `path` of rows whose `verdict` is not null.
 
         The two bounds limit the sample, and with it the size of the broadcast. The calibration
-        scores each example with models that have not seen its host, and weighs both classes alike.
-        Unless both classes have examples, the model blocks nothing.
+        weighs both classes alike. Unless both have examples, the model blocks nothing.
         """
         examples = examples.dropna(subset="verdict")
-        examples = materialize(examples.select("verdict", "host", _address()).distinct())
+        examples = materialize(examples.select("verdict", _address()).distinct())
 
-        def sample(verdict: str) -> pa.Table:
+        def sample(verdict: str) -> pa.Array:
             rows = examples.where(F.col("verdict") == verdict)
             rows = sample_rows(rows, "address", max_urls_per_class)
             rows = within_bytes(rows, "address", "address", max_bytes_per_class)
-            fold = F.pmod(F.xxhash64("host"), F.lit(CALIBRATION_FOLDS))
-            return rows.select("address", fold.alias("fold")).toArrow()
+            return rows.toArrow()["address"].combine_chunks()
 
         accepted, rejected = sample("allow"), sample("block")
-        both = pa.concat_tables([accepted, rejected])
-        addresses, folds = markov.characters(both["address"]), both["fold"].to_numpy()
-        is_rejected = np.arange(len(both)) >= len(accepted)
-
-        def fit(chosen: np.ndarray | bool) -> list[markov.Model]:
-            classes = (chosen & ~is_rejected, chosen & is_rejected)
-            return [markov.fit(addresses.take(np.flatnonzero(rows))) for rows in classes]
-
-        ratios = np.zeros(len(both))
-        for fold in np.unique(folds):
-            unseen = np.flatnonzero(folds == fold)
-            ratios[unseen] = _log_ratios(fit(folds != fold), addresses.take(unseen))
+        addresses = markov.characters(pa.concat_arrays([accepted, rejected]))
+        is_rejected, folds = np.arange(len(addresses)) >= len(accepted), _folds(addresses)
+
+        def fit(fold: int, chosen: np.ndarray) -> markov.Model:
+            return markov.fit(addresses.take(np.flatnonzero(chosen & (folds != fold))))
+
+        models = [[fit(fold, ~is_rejected), fit(fold, is_rejected)] for fold in range(FOLDS)]
         sizes = np.where(is_rejected, len(rejected), len(accepted))
         weights = min(len(accepted), len(rejected)) / sizes
-        models = examples.sparkSession.sparkContext.broadcast(fit(True))
-        return cls(models, Calibration.fit(ratios, is_rejected, weights))
+        calibration = Calibration.fit(_log_ratios(models, addresses), is_rejected, weights)
+        return cls(examples.sparkSession.sparkContext.broadcast(models), calibration)
 
     def judge(self, ruled: DataFrame, min_probability: float = 0.8) -> DataFrame:
         """Add `log_ratio` and `block_probability` to `apply_rules`, and fill in null verdicts.
@@ -160,6 +157,14 @@ def _address() -> Column:
     return F.concat("host", "path").alias("address")
 
 
-def _log_ratios(models: list[markov.Model], addresses: Ragged) -> np.ndarray:
-    accepted, rejected = markov.mean_log_likelihoods(models, addresses)
-    return rejected - accepted
+def _folds(addresses: Ragged) -> np.ndarray:
+    return scramble(addresses.sums(scramble(addresses.values), np.uint64)) % np.uint64(FOLDS)
+
+
+def _log_ratios(models: list[list[markov.Model]], addresses: Ragged) -> np.ndarray:
+    ratios, folds = np.zeros(len(addresses)), _folds(addresses)
+    for fold, pair in enumerate(models):
+        rows = np.flatnonzero(folds == fold)
+        accepted, rejected = markov.mean_log_likelihoods(pair, addresses.take(rows))
+        ratios[rows] = rejected - accepted
+    return ratios
