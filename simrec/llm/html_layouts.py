@@ -37,13 +37,17 @@ BLOCK_FORMS = (
     "<figure><figcaption>{}</figcaption></figure>",
     "<dl><dt>{}<dd>{}</dl>",
 )
+# A private-use character that carries the label of an article's block through parsing.
+_IN_ARTICLE = "\ue000"
 
 
 def made_up_page(paragraphs: Sequence[str], random: Random) -> tuple[list[Block], list[bool]]:
     """The blocks of a new page, and which of them are its article."""
-    site = _Site(paragraphs, random)
-    blocks = leaf_blocks(site.page())
-    return blocks, [block.text in site.article_texts for block in blocks]
+    blocks = leaf_blocks(_Site(paragraphs, random).page())
+    labels = [block.text.startswith(_IN_ARTICLE) for block in blocks]
+    for block in blocks:
+        block.text = block.text.removeprefix(_IN_ARTICLE) or block.text
+    return blocks, labels
 
 
 class _Site:
@@ -51,7 +55,6 @@ class _Site:
         self._paragraphs, self._random = paragraphs, random
         self._marking = random.choice([0.0, 0.0, 0.5, 0.9, 1.0])
         self._clutter = random.choice([0.0, 0.5, 1.0, 1.0, 1.0, 1.0])
-        self.article_texts: set[str] = set()
 
     def page(self) -> str:
         top = self._some(0.6, "notice", "header", "menu", "advert")
@@ -78,12 +81,10 @@ class _Site:
         return self._marked("article", title + self._wrapped("".join(body)), self._marking)
 
     def _main_text(self, most_words: int) -> str:
-        text = self._words(most_words)
-        self.article_texts.add(text)
-        words = escape(text).split(" ")
+        words = escape(self._words(most_words)).split(" ")
         if self._random.random() < 0.15:
             words[-1] = self._link(words[-1])
-        return " ".join(words)
+        return _IN_ARTICLE + " ".join(words)
 
     def _some(self, chance: float, *kinds: str) -> str:
         chosen = (kind for kind in kinds if self._random.random() < chance * self._clutter)
