@@ -1,4 +1,4 @@
-"""Ready-made corpus queries of `(spark, data_dir)`, with plain SQL for their fixed columns.
+"""Ready-made corpus queries of `(spark, data_dir)`, each over a whole table.
 
 The data folder holds the Parquet tables `documents`, `labels`, `pages` and `embeddings`.
 """
@@ -65,6 +65,40 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _leading(judged, "doc_id", *measures, "base_failed", "kept")
 
 
+QUALITY_LEDGER_SQL = r"""WITH split AS (
+    SELECT row_number() OVER () AS n, doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [x FOR x IN string_split(body, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+windows AS (
+    SELECT n, place, word || ' ' || lead(word) OVER doc || ' ' || lead(word, 2) OVER doc AS phrase
+    FROM (SELECT n, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+    WINDOW doc AS (PARTITION BY n ORDER BY place) QUALIFY phrase IS NOT NULL),
+repeats AS (
+    SELECT n, count(DISTINCT place + step) AS covered
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY n, phrase) > 1), range(3) steps(step)
+    GROUP BY n),
+measured AS (
+    SELECT doc_id, len(words) AS n_words,
+        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(covered, 0) AS n_repeat_words, len(lines) AS n_lines,
+        coalesce(length(array_to_string(lines, ''))
+            - length(array_to_string(list_distinct(lines), '')), 0) AS dup_line_chars,
+        len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
+        len(regexp_extract_all(body, '[^\p{L}\p{M}\x20\x09-\x0D]')) AS n_non_letters
+    FROM split LEFT JOIN repeats USING (n))
+SELECT *, ((n_words < 50)::INT + 2 * (2 * n_repeat_words > n_words)::INT
+        + 4 * (4 * n_symbols > n_words)::INT
+        + 8 * (10 * n_dup_lines > 3 * n_lines AND 10 * dup_line_chars > 3 * word_chars)::INT
+        + 16 * (5 * n_capitals > 3 * word_chars)::INT + 32 * (2 * n_non_letters > word_chars)::INT
+        + 64 * (word_chars < 2 * n_words)::INT + 128 * (word_chars > 20 * n_words)::INT
+    )::BIGINT AS failures,
+    failures & 3 > 0 AS base_failed, failures = 0 AS kept, 2 AS policy_version
+FROM measured"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL: by the longest rule that fits, or else by the model."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
