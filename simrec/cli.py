@@ -23,6 +23,7 @@ from simrec.operators.user_cf import NEIGHBOUR_RULE
 from simrec.plans.catalog import QUERIES, run_query
 from simrec.plans.inputs import publish
 from simrec.session import build_session
+from simrec.sources.delivery import run_records
 from simrec.sources.store import Store
 
 SEARCHES = {
@@ -49,8 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def similar(input: str, output: str, threshold: float, search: str) -> dict:
     """Write the pairs of businesses that largely share their raters."""
-    result = find_similar_businesses(build_session(), input, output, threshold, SEARCHES[search])
-    return {"folder": result.folder, **result.report}
+    banding = search if search == "seeded" else SEARCHES[search]
+    return find_similar_businesses(build_session(), input, output, threshold, banding).report
 
 
 def predict(
@@ -61,8 +62,7 @@ def predict(
         raise argparse.ArgumentError(None, f"case {case} does not take that option")
     options = {"rule": replace(RULES[case], min_common=min_support)} if min_support else {}
     options |= {"banding": SEARCHES[gate]} if gate else {}
-    result = predict_ratings(build_session(), train, test, case, output, **options)
-    return {"folder": result.folder, **result.report}
+    return predict_ratings(build_session(), train, test, case, output, **options).report
 
 
 def ingest(train: str, test: str, output: str) -> dict:
@@ -88,7 +88,8 @@ def compare(found: str, truth: str) -> dict:
 
 def show(output: str) -> dict:
     """Tell what an output folder holds, and which of its subfolders are no longer needed."""
-    return Store(build_session(), output).describe()
+    records = run_records(build_session(), output)
+    return (records if records.version else Store(records.spark, output)).describe()
 
 
 def queries() -> dict:
@@ -97,8 +98,11 @@ def queries() -> dict:
 
 
 def query(name: str, data_dir: str, output: str) -> dict:
-    """Run a ready-made query on a folder of Parquet tables, and store its rows as "result"."""
-    publish(run_query(build_session(), name, data_dir, output), output, "result")
+    """Run a ready-made query on a folder of Parquet tables, and store its rows as "result".
+
+    What the query itself writes goes to the subfolder "written".
+    """
+    publish(run_query(build_session(), name, data_dir, f"{output}/written"), output, "result")
     return show(output)
 
 

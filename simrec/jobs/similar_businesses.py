@@ -1,22 +1,30 @@
 """File-to-file jobs around businesses that largely share their raters."""
 
 import logging
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from simrec.concurrency import side_by_side
 from simrec.functions.hashing import Banding
 from simrec.jobs.ingest import load_lines, quarantine
 from simrec.jobs.result import JobResult
 from simrec.operators.evaluation import pair_quality
 from simrec.operators.listings import as_similar_pairs, rater_sets
-from simrec.operators.lsh import DEFAULT_BANDING, IS_CAUGHT, similar_ids, true_rows_with_band
+from simrec.operators.lsh import (
+    IS_CAUGHT,
+    MIN_CATCH_CHANCE,
+    banding_for,
+    similar_ids,
+    true_rows_with_band,
+)
 from simrec.operators.matrix import SparseMatrix
 from simrec.operators.overlap import HALF_SHARED, Overlap, overlapping_ids
 from simrec.operators.parsing import typed_rows
 from simrec.sources.csv_files import read_pairs, write_pairs
+from simrec.sources.delivery import delivery, run_records
 from simrec.sources.lines import require_inputs
-from simrec.sources.store import Store
-from simrec.workspace import materialize
+from simrec.workspace import materialize, short_lived_tables
 
 log = logging.getLogger(__name__)
 
@@ -26,26 +34,38 @@ def find_similar_businesses(
     input_path: str,
     output_path: str,
     threshold: float = 0.5,
-    banding: Banding | None = DEFAULT_BANDING,
+    banding: Banding | Literal["seeded"] | None = "seeded",
 ) -> JobResult:
     """Write the business pairs with a Jaccard similarity of at least `threshold` as sorted CSV.
 
-    Pairs come from banded MinHash and are verified exactly; with `banding=None` the search itself
-    is exact. Unusable lines are quarantined and counted. A rerun replaces the output.
+    Pairs come from banded MinHash and are verified exactly. By default the bands suit the threshold;
+    with `banding=None` the search itself is exact. Unusable lines are quarantined and counted. The
+    part files lie directly in `output_path`, and only a run that succeeds replaces them.
     """
     rule = Overlap(min_jaccard=threshold)
     require_inputs(spark, input_path)
-    lines = load_lines(spark, input_path, with_stars=False)
-    sets = rater_sets(typed_rows(lines))
-    found = similar_ids(sets, banding, rule) if banding else overlapping_ids(sets, rule)
-    pairs = materialize(as_similar_pairs(found))
-    store = Store(spark, output_path)
-    with store.change() as change:
-        write_pairs(pairs, change.export("pairs"))
-        report = {"lines": quarantine(change, "input", lines), "pairs": pairs.count()}
+    if banding == "seeded":
+        banding = banding_for(threshold)
+    elif banding and (chance := banding.catch_chance(threshold)) < MIN_CATCH_CHANCE:
+        log.warning("these bands find about %.0f%% of the pairs at the threshold", 100 * chance)
+    with (
+        short_lived_tables(spark) as keep,
+        run_records(spark, output_path).change() as change,
+        delivery(spark, output_path) as folder,
+    ):
+        lines = load_lines(spark, input_path, with_stars=False)
+
+        def search() -> DataFrame:
+            sets = rater_sets(typed_rows(lines))
+            found = similar_ids(sets, banding, rule) if banding else overlapping_ids(sets, rule)
+            return keep(as_similar_pairs(found))
+
+        pairs, counts = side_by_side(spark, search, lambda: quarantine(change, "input", lines))
+        write_pairs(pairs, folder)
+        report = {"lines": counts, "pairs": pairs.count()}
         change.note("report", report)
     log.info("similar businesses: %s", report)
-    return JobResult(pairs, store.folder("pairs"), report)
+    return JobResult(pairs, report)
 
 
 def compare_pair_files(spark: SparkSession, found_path: str, truth_path: str) -> DataFrame:
@@ -59,9 +79,8 @@ def check_banding(
 ) -> DataFrame:
     """Write the true pairs and those that `banding` finds as CSV, and compare the two files."""
     truth = materialize(sets.id_pairs(true_rows_with_band(sets, banding, rule)))
-    found = truth.where(IS_CAUGHT)
-    store = Store(sets.spark, output_path)
-    with store.change() as change:
-        write_pairs(as_similar_pairs(found), change.export("found_pairs"))
-        write_pairs(as_similar_pairs(truth), change.export("true_pairs"))
-    return compare_pair_files(sets.spark, store.folder("found_pairs"), store.folder("true_pairs"))
+    paths = f"{output_path}/found_pairs", f"{output_path}/true_pairs"
+    with delivery(sets.spark, paths[0]) as found, delivery(sets.spark, paths[1]) as true:
+        write_pairs(as_similar_pairs(truth.where(IS_CAUGHT)), found)
+        write_pairs(as_similar_pairs(truth), true)
+    return compare_pair_files(sets.spark, *paths)

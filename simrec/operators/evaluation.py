@@ -29,10 +29,25 @@ def error_summary(predictions: DataFrame) -> DataFrame:
     )
 
 
-def attach_predictions(held_out: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The held-out rows for which a file of predictions has an answer, each once."""
+def attach_predictions(held_out: DataFrame, predictions: DataFrame, how: str = "inner") -> DataFrame:
+    """The held-out rows with the answer that a file of predictions has for them, each once."""
     answers = predictions.groupBy(RATING_KEY).agg(F.avg("prediction").alias("prediction"))
-    return held_out.join(materialize(answers), RATING_KEY)
+    return held_out.join(materialize(answers.dropna()), RATING_KEY, how)
+
+
+def prediction_quality(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
+    """One row: how many pairs are predicted, rated or both, and the error where they are both.
+
+    `actuals` has one rating per user and business.
+    """
+    is_predicted, is_rated = F.col("prediction").isNotNull(), F.col("stars").isNotNull()
+    return attach_predictions(actuals.select(*RATING_KEY, "stars"), predictions, "full").agg(
+        F.count_if(is_predicted & is_rated).alias("matched_pairs"),
+        F.count_if(~is_rated).alias("predicted_only"),
+        F.count_if(~is_predicted).alias("rated_only"),
+        F.avg(squared_error()).alias("mse"),
+        rmse().alias("rmse"),
+    )
 
 
 def baseline_errors(ratings: DataFrame, held_out: DataFrame) -> DataFrame:

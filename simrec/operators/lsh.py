@@ -24,9 +24,18 @@ from simrec.workspace import materialize
 # 36 bands of 3 catch 99.2% of the pairs at similarity 0.5, and 3.5% of those at 0.1.
 DEFAULT_BANDING = Banding(SEEDED_108, width=3)
 
+# The share of the pairs right at a threshold that its banding should catch.
+MIN_CATCH_CHANCE = 0.98
+
 IS_CAUGHT = "first_band IS NOT NULL"
 
 
+def banding_for(threshold: float) -> Banding | None:
+    """The widest seeded bands that suit a threshold; None if only the exact search does."""
+    bandings = (Banding(SEEDED_108, width) for width in range(len(SEEDED_108), 0, -1))
+    return next((one for one in bandings if one.catch_chance(threshold) >= MIN_CATCH_CHANCE), None)
+
+
 def similar_ids(
     matrix: SparseMatrix, banding: Banding = DEFAULT_BANDING, rule: Overlap = HALF_SHARED
 ) -> DataFrame:

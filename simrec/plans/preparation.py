@@ -16,6 +16,7 @@ from simrec.operators.ratings import (
 from simrec.operators.user_cf import NEIGHBOUR_RULE
 from simrec.plans import inputs, sql
 from simrec.sources.tables import read_table
+from simrec.workspace import new_folder
 
 
 def dedupe_ratings(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -138,5 +139,5 @@ def approx_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Hold out a fifth of each user's ratings, and write both sides as rating files."""
-    store = inputs.output_store(spark, output_path, "holdout")
-    return write_holdout(inputs.ratings(spark, data_dir), store)
+    output_path = output_path or new_folder(spark, "holdout")
+    return write_holdout(inputs.ratings(spark, data_dir), output_path).rows

@@ -32,6 +32,18 @@ class Location:
     def exists(self) -> bool:
         return len(self._glob()) > 0
 
+    def names(self) -> list[str]:
+        """What lies directly in this folder, in name order; nothing if it does not exist."""
+        found = self._system.listStatus(self._path) if self._system.exists(self._path) else []
+        return sorted(status.getPath().getName() for status in found)
+
+    def move_to(self, path: str) -> None:
+        """Rename to an unused path on the same file system."""
+        target = Location(self._spark, path)._path
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"cannot move {self} to {path}")
+
     def size(self) -> int:
         """The bytes of all files at or below the path."""
         return self._system.getContentSummary(self._path).getLength()

@@ -25,7 +25,7 @@ REWRITE_SHARE = 0.5
 
 
 class Store:
-    """Named Parquet tables, folders of exported files, and JSON notes under one path."""
+    """Named Parquet tables and JSON notes under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -42,15 +42,11 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self._rows(self._entry(name))
 
-    def folder(self, name: str) -> str:
-        """Where the current files of an export lie."""
-        return f"{self.path}/{self._entry(name)['folders'][0]}"
-
     def note(self, name: str, default: Any = None) -> Any:
         return self._current()["notes"].get(name, default)
 
     def describe(self) -> dict[str, Any]:
-        """The version, the folders of each table or export, the notes, and the stale folders."""
+        """The version, the folders of each table, the notes, and the stale folders."""
         state = self._current()
         folders = {
             name: [f"{self.path}/{folder}" for folder in _folders_of(entry)]
@@ -170,12 +166,6 @@ class Change:
         if self._size([entry["patch"]]) > REWRITE_SHARE * self._size(entry["folders"]):
             self.replace(name, self.read(name))
 
-    def export(self, name: str) -> str:
-        """A new path for files in any format, which replaces the export of that name."""
-        folder = self._new_folder(name)
-        self._tables[name] = {"folders": [folder]}
-        return f"{self._store.path}/{folder}"
-
     def note(self, name: str, value: Any) -> None:
         self._notes[name] = value
 

@@ -7,9 +7,10 @@ executor, keeps query plans short, and gives the optimizer its true size.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,23 +54,31 @@ def scratch_path(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write `rows` to a scratch path, and read them back in `spark` or else their own session."""
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(spark, _scratch(spark), rows)
 
 
 @contextmanager
-def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove what the block materializes, so that a long-running application does not pile up."""
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what the block materializes, so that a long-running application does not pile up.
+
+    The block gets a variant of `materialize` for the results that are to outlive it.
+    """
+    keep = partial(_stored, spark, _scratch(spark))
     folder = _own_folder(spark, "scratch")
     token = _block_scratch.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _block_scratch.reset(token)
         folder.remove()
 
 
+def _stored(spark: SparkSession, folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _scratch(spark: SparkSession) -> OwnFolder:
     if folder := _block_scratch.get():
         return folder

@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from simrec.operators.parsing import parse_lines
 from simrec.operators.ratings import clean_ratings, split_holdout
 from simrec.plans import inputs, preparation, sql
 from simrec.sources.csv_files import read_pairs, read_predictions, write_pairs, write_predictions
+from simrec.sources.delivery import delivery, run_records
+from simrec.sources.filesystem import Location
 from simrec.sources.lines import read_lines, write_lines
 from simrec.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA, read_table
 from tests.made_up_data import AWKWARD_IDS
@@ -68,8 +71,9 @@ def test_an_archive_of_lines_unpacks_in_order(cramped_spark, odd_data, tmp_path)
     assert [line.raw_line for line in unpacked] == [line[2] for line in sorted(archive.collect())]
 
 
-def test_any_id_survives_a_round_trip_through_csv(spark, tmp_path):
-    ids = [*AWKWARD_IDS, "line\nbreak", "back\\slash", '""', "#remark", "null", "user_id"]
+@pytest.mark.parametrize("breaks", [[], ["line\nbreak"]], ids=["splittable", "line breaks"])
+def test_any_id_survives_a_round_trip_through_csv(spark, tmp_path, breaks):
+    ids = [*AWKWARD_IDS, *breaks, "back\\slash", '""', "#remark", "null", "user_id"]
     rows = sorted([(a, b, 1 / 3) for a in ids for b in ids], key=repr)
     predictions = frame(spark, rows, "user_id STRING, business_id STRING, prediction DOUBLE")
     write_predictions(predictions, str(tmp_path / "predictions"))
@@ -79,6 +83,50 @@ def test_any_id_survives_a_round_trip_through_csv(spark, tmp_path):
     assert set(rows_of(read_pairs(spark, str(tmp_path / "pairs")))) == {row[:2] for row in rows}
 
 
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "pairs.csv").write_text("a, b\n" + "".join(f'{n},"x,y"\n' for n in range(900)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        pairs = read_pairs(spark, str(tmp_path))
+        assert pairs.rdd.getNumPartitions() > 3
+        assert set(rows_of(pairs)) == {(str(n), "x,y") for n in range(900)}
+
+
+@pytest.mark.parametrize("failing_move", range(6))
+def test_a_delivery_that_fails_at_any_move_restores_the_last(
+    spark, tmp_path, monkeypatch, failing_move
+):
+    def deliver(run: str) -> None:
+        with delivery(spark, str(tmp_path)) as folder:
+            Path(folder).mkdir()
+            for name in ("_SUCCESS", f"part-0-{run}.csv", f"part-1-{run}.csv"):
+                Path(folder, name).write_text(run)
+
+    def files() -> list[str]:
+        return [file.read_text() for file in tmp_path.iterdir() if file.is_file()]
+
+    def move_or_fail(source: Location, target: str) -> None:
+        assert len(set(files())) <= 1 and (tmp_path / "_SUCCESS").exists() == (len(files()) == 3)
+        if next(turns) == failing_move:
+            raise OSError
+        move(source, target)
+
+    deliver("first")
+    move, turns = Location.move_to, count()
+    monkeypatch.setattr(Location, "move_to", move_or_fail)
+    with pytest.raises(OSError):
+        deliver("second")
+    assert files() == ["first"] * 3
+    deliver("third")
+    assert files() == ["third"] * 3
+
+
+def test_a_folder_with_other_files_is_not_delivered_to(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("u,b,4")
+    with pytest.raises(FileExistsError), delivery(spark, str(tmp_path)):
+        pass
+    assert [file.name for file in tmp_path.iterdir()] == ["ratings.csv"]
+
+
 @pytest.mark.parametrize("policy, expected", [("latest", 2), ("mean", 3), ("max", 5)])
 def test_repeats_are_settled_by_the_policy_and_bad_rows_never_win(spark, policy, expected):
     stars = [2, 5, 2, None, float("nan"), 6]
@@ -95,12 +143,14 @@ def test_holdout_takes_a_fifth_of_each_user_and_writes_readable_files(
     assert all(held_out[user] == n // 5 for user, n in Counter(row[0] for row in rows).items())
     assert_same(split, split_holdout(inputs.ratings(spark, odd_data).repartition(7)))
 
-    stored = rows_of(store.read("unwritable"))
+    records = run_records(spark, store.path)
+    stored = rows_of(records.read("unwritable"))
+    assert records.note("report")["unwritable"] == len(stored) > 0
     assert all("" in row[:2] or "x,y" in row[:2] for row in stored)
     for side in ("train", "validation"):
-        first_file = min(Path(store.folder(side)).glob("part-*"))
+        first_file = min(Path(store.path, side).glob("part-*"))
         assert first_file.read_text().startswith("user_id, business_id, stars\n")
-        read_back = read_ratings(spark, store.folder(side), strict=True).collect()
+        read_back = read_ratings(spark, f"{store.path}/{side}", strict=True).collect()
         stored += [(row.user_id, row.business_id, row.stars, side) for row in read_back]
     assert sorted(stored, key=repr) == rows
 
@@ -115,7 +165,7 @@ def test_activity_quantiles_lie_at_the_right_ranks(spark, medium_data):
     profile = preparation.approx_activity_profile(spark, medium_data).collect()
     assert {row.kind for row in profile} == {"user", "business"}
     for row in profile:
-        counts = [count for kind, count in activity if kind == row.kind]
+        counts = [rows for kind, rows in activity if kind == row.kind]
         assert (row.row_count, row.id_count) == (sum(counts), len(counts))
         for percent in (50, 90, 99):
             low, high = (int((percent + side) / 100 * len(counts)) for side in (-0.4, 0.4))

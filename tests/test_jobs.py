@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,10 @@ from simrec.jobs.prediction import USER_CASE, predict_ratings
 from simrec.operators.overlap import Overlap
 from simrec.operators.ratings import clean_ratings
 from simrec.plans import inputs, sql
-from simrec.plans.file_jobs import ITEM_CF_JOB_SQL, USER_CF_JOB_SQL
+from simrec.plans.file_jobs import ITEM_CF_JOB_SQL, USER_CF_JOB_SQL, similar_businesses_job
 from simrec.plans.streams import STREAM_SIMILAR_PAIRS_SQL
 from simrec.plans.updates import MERGE_RATING_FEED_SQL, REFRESH_USER_NEIGHBOURS_SQL
+from simrec.sources.delivery import run_records
 from simrec.sources.store import Change, Store
 from simrec.sources.tables import read_table
 from tests.support import assert_same, rows_of, run_sql, runs, sql_rows
@@ -74,39 +76,44 @@ def apply_in_halves_and_again(store: Store, update, feed) -> None:
     assert store.version == version
 
 
-def test_similar_pairs_are_written_sorted_and_a_rerun_replaces_them(command, files, store):
+def test_similar_pairs_are_written_sorted_and_a_rerun_replaces_them(spark, command, files, store):
     first = command("similar", files[0], store.path, "--search", "exact")
-    assert csv_lines(first["folder"]) == [
+    assert csv_lines(store.path) == [
         "business_id_1, business_id_2, similarity",
         *["i1,i2,1.0", "i1,i3,0.5", "i1,i4,0.75", "i2,i3,0.5", "i2,i4,0.75"],
     ]
     assert (first["lines"]["ok"], first["lines"]["few_fields"]) == (15, 1)
     second = command("similar", files[0], store.path, "--threshold", 0.9)
-    assert csv_lines(store.folder("pairs"))[1:] == ["i1,i2,1.0"]
-    quality = command("compare", second["folder"], first["folder"])
+    everything = spark.read.csv(store.path, header=True, recursiveFileLookup=True)
+    assert rows_of(everything) == [("i1", "i2", "1.0")]
+    assert command("show", store.path)["notes"]["report"] == second
+    (superseded,) = Path(store.path).glob("_superseded/*")
+    quality = command("compare", store.path, superseded)
     assert (quality["pair_precision"], quality["pair_recall"]) == (1, 0.2)
 
 
 def test_predictions_are_written_with_their_error(spark, command, files, store):
     result = predict_ratings(spark, *files, USER_CASE, store.path, rule=Overlap(min_common=2))
-    header, *lines = csv_lines(result.folder)
-    assert header == "user_id, business_id, prediction"
+    header, *lines = csv_lines(store.path)
+    assert header == "user_id, business_id, prediction" and result.rows.count() == 2
     assert [line[:13] for line in sorted(lines)] == ["new,i1,3.5", "u1,i4,4.90471"]
     assert result.report["rmse"] == pytest.approx(((0.5**2 + 0.095281**2) / 2) ** 0.5, abs=1e-6)
-    assert command("rmse", result.folder, files[1])["rmse"] == pytest.approx(result.report["rmse"])
-    assert store.note("report") == result.report
-    assert rows_of(store.read("train_rejected").select("raw_line")) == [("broken",), ("u1,i1,n/a",)]
+    assert command("rmse", store.path, files[1])["rmse"] == pytest.approx(result.report["rmse"])
+    records = run_records(spark, store.path)
+    assert records.note("report") == result.report
+    rejected = records.read("train_rejected").select("raw_line")
+    assert rows_of(rejected) == [("broken",), ("u1,i1,n/a",)]
 
 
 def test_factorization_leaves_out_unknown_users(command, files, store):
     report = command("predict", *files, 1, store.path)
     assert (report["test_lines"]["ok"], report["predictions"]) == (2, 1)
-    assert [line[:6] for line in csv_lines(report["folder"])[1:]] == ["u1,i4,"]
+    assert [line[:6] for line in csv_lines(store.path)[1:]] == ["u1,i4,"]
 
 
 def test_item_predictions_take_support_and_gate_from_the_command_line(command, files, store):
-    report = command("predict", *files, 3, store.path, "--min-support", 2, "--gate", "seeded")
-    assert max(csv_lines(report["folder"])[1:]).startswith("u1,i4,4.3985")
+    command("predict", *files, 3, store.path, "--min-support", 2, "--gate", "seeded")
+    assert max(csv_lines(store.path)[1:]).startswith("u1,i4,4.3985")
     with pytest.raises(SystemExit):
         command("predict", *files, 1, store.path, "--min-support", 2)
 
@@ -127,6 +134,18 @@ def test_folders_of_text_files_give_the_same_results_as_the_archived_lines(run):
         assert row[1:] == (lines, lines, pytest.approx(error, abs=1e-9))
 
 
+@runs(["publish_result_files"], ["odd", "empty"])
+def test_a_reader_of_the_paths_gets_only_the_last_delivery(run, spark):
+    rows = run.table.to_pandas().set_index(["id_1", "id_2"])
+    pairs, predictions = (rows[rows.output_name == name] for name in ("pairs", "predictions"))
+    found = similar_businesses_job(spark, run.data_dir).collect()
+    assert pairs.score.to_dict() == {row[:2]: row.similarity for row in found}
+    assert (pairs.line_count == 1).all()
+    lines = sql_rows(run.data_dir, USER_CF_JOB_SQL)
+    assert predictions.line_count.to_dict() == Counter(line[1:3] for line in lines)
+    assert predictions.score.to_dict() == pytest.approx({line[1:3]: line[4] for line in lines})
+
+
 def test_bad_arguments_are_refused_before_anything_is_written(spark, files, store):
     with pytest.raises(ValueError, match="case"):
         predict_ratings(spark, *files, 4, store.path)
@@ -139,7 +158,7 @@ def test_a_failed_run_leaves_no_output(spark, files, store, monkeypatch):
     monkeypatch.setattr(prediction, "error_summary", kill)
     with pytest.raises(Killed):
         predict_ratings(spark, *files, USER_CASE, store.path)
-    assert not store.has("predictions") and not list(Path(store.path).rglob("part-*"))
+    assert not run_records(spark, store.path).version and not list(Path(store.path).rglob("part-*"))
 
 
 def test_ingesting_twice_adds_no_row_twice(command, files, store):
@@ -153,7 +172,8 @@ def test_ingesting_twice_adds_no_row_twice(command, files, store):
 def test_a_query_can_be_run_by_name(command, odd_data, store):
     assert "dedupe_ratings" in command("queries")
     tables = command("query", "dedupe_ratings", odd_data, store.path)["tables"]
-    assert set(tables) == {"ratings", "result"}
+    assert set(tables) == {"result"}
+    assert set(command("show", f"{store.path}/written")["tables"]) == {"ratings"}
 
 
 def test_scoring_resumes_after_a_kill_without_losing_or_repeating(files, store, monkeypatch):
