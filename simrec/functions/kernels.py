@@ -12,7 +12,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Matrix products differ in their last bits from one position to another. Rounding removes that.
 SCORE_DECIMALS = 12
 # This many vectors are scored against all centres at a time, which bounds the matrix of scores.
-VECTORS_AT_ONCE = 1_000
+VECTORS_AT_ONCE = 500
+# The distance to a box is measured along this many principal axes; the others add little to it.
+BOUNDING_AXES = 12
 
 
 def best_items(probes: pa.Table, items: pa.Table, limit: int) -> pa.Table:
@@ -22,8 +24,7 @@ def best_items(probes: pa.Table, items: pa.Table, limit: int) -> pa.Table:
     """
     is_ban = probes["banned"].is_valid().to_numpy()
     queries, items = probes.filter(~is_ban).sort_by("query"), items.sort_by("item")
-    query, probe = as_arrays(queries, "query", "probe")
-    item = items["item"].to_numpy()
+    query, item = queries["query"].to_numpy(), items["item"].to_numpy()
     scores = np.empty((len(query), len(item)))
     if scores.size:
         left, right = (as_matrix(side, "vector").astype(np.float64) for side in (queries, items))
@@ -41,8 +42,7 @@ def best_items(probes: pa.Table, items: pa.Table, limit: int) -> pa.Table:
         scores[every, place] = -np.inf
     kept = np.isfinite(values)
     owner = np.nonzero(kept)[1]
-    columns = [query[owner], probe[owner], item[places[kept]], values[kept]]
-    return pa.table(columns, names=["query", "probe", "item", "score"])
+    return pa.table({"query": query[owner], "item": item[places[kept]], "score": values[kept]})
 
 
 def contract_edges(edges: pa.Table) -> pa.Table:
@@ -63,15 +63,38 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(part @ centres.T - offsets).argmax(axis=1) for part in _parts(vectors)])
 
 
-def promising_centres(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each vector the `count` centres with the highest inner product, best first."""
+def likeliest_cells(
+    vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, items: int
+) -> list[np.ndarray]:
+    """For each vector, the cells whose centres it scores highest, until they hold `items` items."""
     chosen = []
     for part in _parts(vectors):
         misses = -(part @ centres.T)
-        best = np.argpartition(misses, count - 1, axis=1)[:, :count]
-        order = np.take_along_axis(misses, best, axis=1).argsort(axis=1)
-        chosen.append(np.take_along_axis(best, order, axis=1))
-    return np.concatenate(chosen).astype(np.int32)
+        best = np.argpartition(misses, min(items, len(centres)) - 1, axis=1)[:, :items]
+        best = np.take_along_axis(best, np.take_along_axis(misses, best, 1).argsort(axis=1), 1)
+        is_needed = sizes[best].cumsum(axis=1) - sizes[best] < items
+        chosen += [cells[needed] for cells, needed in zip(best, is_needed)]
+    return chosen
+
+
+def cells_in_reach(
+    vectors: np.ndarray, floors: np.ndarray, low: np.ndarray, high: np.ndarray, longest: np.ndarray
+) -> list[np.ndarray]:
+    """For each vector, the cells in which an inner product could reach its floor.
+
+    A cell lies in the box from `low` to `high`, and none of its items is longer than `longest`.
+    One bound is the box's best corner. The other follows from the distance to the box, and is the
+    sharper one where all vectors are about equally long.
+    """
+    chosen = []
+    for part, part_floors in zip(_parts(vectors), _parts(floors)):
+        by_corner = part.clip(min=0) @ high.T + part.clip(max=0) @ low.T
+        by_distance = (part * part).sum(axis=1)[:, None] + longest**2
+        for values, lows, highs in zip(part.T[:BOUNDING_AXES, :, None], low.T, high.T):
+            by_distance -= (values - values.clip(lows, highs)) ** 2
+        bounds = np.minimum(by_corner, by_distance / 2)
+        chosen += map(np.flatnonzero, bounds + 1e-9 * (1 + np.abs(bounds)) >= part_floors[:, None])
+    return chosen
 
 
 def condense_equations(equations: np.ndarray) -> np.ndarray:

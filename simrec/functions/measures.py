@@ -59,7 +59,6 @@ def pair_count(size: str) -> Column:
     return F.expr(f"CAST({size} AS DECIMAL(19, 0)) * ({size} - 1) DIV 2")
 
 
-def dot(left: str, right: str) -> Column:
-    """The dot product of two arrays, in double precision."""
-    products = f"zip_with({left}, {right}, (x, y) -> CAST(x AS DOUBLE) * y)"
-    return F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")
+def dot(left: str, right: str, length: int) -> Column:
+    """The dot product of two arrays in double precision, spelt out so that it is compiled."""
+    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(length)))

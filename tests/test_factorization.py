@@ -1,12 +1,13 @@
 """The factor model against held-out accuracy and against the same algebra in NumPy."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from simrec.jobs.refresh import fold_in_users
-from simrec.operators.als import AlsSettings, FactorModel
+from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.als_tuning import assess
 from simrec.operators.blending import cross_blend
 from simrec.operators.evaluation import popular_lists
@@ -40,7 +41,7 @@ def root_mean_square(values) -> float:
 
 
 def assert_good_lists(rows, queries: dict, items: dict, banned: set) -> None:
-    """Rows (query, place, item, score) form full, ordered lists that are nearly all truly best."""
+    """Rows (query, place, item, score) form full, ordered lists of the truly best items."""
     lists = defaultdict(list)
     for query, place, item, score in sorted(rows):
         lists[query].append((-score, item))
@@ -51,7 +52,7 @@ def assert_good_lists(rows, queries: dict, items: dict, banned: set) -> None:
         scores = sorted(vector @ items[item] for item in items if (query, item) not in banned)[-10:]
         assert lists[query] == sorted(set(lists[query])) and len(lists[query]) == len(scores)
         hits += sum(-score >= scores[0] - 1e-9 for score, _ in lists[query])
-    assert hits >= 0.95 * len(rows)
+    assert hits == len(rows)
 
 
 @runs(["als_factor_model"], ["small"])
@@ -84,16 +85,18 @@ def test_the_model_beats_the_mean_on_active_users_and_falls_back_elsewhere(run):
     assert error <= 0.95 * root_mean_square(active["mean"] - active.stars)
 
 
-def test_training_is_repeatable_and_sharding_a_hot_id_costs_no_accuracy(spark, odd_data):
+def test_the_model_is_the_same_with_hot_ids_split_and_under_other_partitions(spark, odd_data):
     ratings, held_out = inputs.ratings(spark, odd_data), inputs.held_out(spark, odd_data)
-    whole, again = (FactorModel.fit(rows, QUICK) for rows in (ratings, ratings.repartition(7)))
-    first, second = vectors(whole.users), vectors(again.users)
-    assert all(np.allclose(first[user], second[user], atol=1e-4) for user in first)
+    whole = AlsTrainer(ratings).fit_stages([2, 10], QUICK)
+    split = AlsTrainer(ratings.repartition(7)).fit_stages([2, 10], replace(QUICK, split_ratings=300))
+    for expected, model in zip(whole, split):
+        users, businesses = vectors(model.users), vectors(model.businesses)
+        for found, table in ((users, expected.users), (businesses, expected.businesses)):
+            wanted = vectors(table)
+            assert found.keys() == wanted.keys()
+            assert max(np.abs(found[id] - wanted[id]).max() for id in wanted) < 1e-4
 
-    sharded = FactorModel.fit(ratings, AlsSettings(rank=4, iterations=4, shard_ratings=300))
-    users, businesses = vectors(sharded.users), vectors(sharded.businesses)
     rows = training_ratings(odd_data)
-    assert sharded.by_kind().count() == whole.by_kind().count()
     assert users["bot"] == pytest.approx(
         ridge(*zip(*[(businesses[b], stars) for u, b, stars in rows if u == "bot"])), abs=1e-5
     )
@@ -102,8 +105,7 @@ def test_training_is_repeatable_and_sharding_a_hot_id_costs_no_accuracy(spark, o
         + 0.25 * (users[u] @ users[u] + businesses[b] @ businesses[b])
         for u, b, stars in rows
     )
-    assert assess(sharded, ratings, held_out).first().loss == pytest.approx(loss)
-    assert loss <= 1.05 * assess(whole, ratings, held_out).first().loss
+    assert assess(model, ratings, held_out).first().loss == pytest.approx(loss)
 
 
 @runs(["als_grid_search"], ["small"])
@@ -124,6 +126,7 @@ def test_loss_falls_with_more_iterations(run):
     losses = [row.loss for row in report]
     assert [row.iterations for row in report] == [1, 2, 5, 10]
     assert losses == sorted(losses, reverse=True)
+    assert report[-1].train_rmse <= 0.8 * np.std([row[2] for row in training_ratings(run.data_dir)])
 
 
 @runs(["als_recommendations"], ["odd", "empty"])
@@ -142,12 +145,12 @@ def test_similar_businesses_have_the_highest_cosines(run):
     assert all(-1 <= cosine <= 1 for *_, cosine in rows)
 
 
-def test_a_full_search_is_exact_across_shards_ties_and_zero_vectors(cramped_spark):
+def test_the_search_is_exact_across_shards_ties_and_zero_vectors(cramped_spark):
     points = np.random.default_rng(1).integers(-1, 2, (90, 3)).astype(float)
     rows = list(enumerate(points.tolist()))
     items = frame(cramped_spark, rows, "item BIGINT, vector ARRAY<FLOAT>")
     bans = items.selectExpr("item % 2 AS query", "item")
-    found = VectorIndex(items).search(items.withColumnRenamed("item", "query"), bans, 5, recall=1)
+    found = VectorIndex(items).search(items.withColumnRenamed("item", "query"), bans, 5)
     expected = []
     for query, vector in enumerate(points):
         best = sorted((-(vector @ point), n) for n, point in enumerate(points) if n % 2 != query)
@@ -179,7 +182,7 @@ def test_least_squares_is_exact_when_an_id_is_condensed_twice(spark):
     rows = [("small" if n < 3 else "hot", n, stars[n], factors[n]) for n in range(4_000)]
     observed = frame(spark, rows, "id STRING, other INT, stars DOUBLE, factors ARRAY<FLOAT>")
     observed = with_group_size(observed, ["id"], "ratings")
-    solved = vectors(solve_factors(observed, "id", "other", rank=2, regularization=0.25))
+    solved = vectors(solve_factors(observed, "id", "other", 2, 0.25, max_ratings=3_997))
     assert solved["small"] == pytest.approx(ridge(factors[:3], stars[:3]), abs=1e-6)
     assert solved["hot"] == pytest.approx(ridge(factors[3:], stars[3:]), abs=1e-6)
 

@@ -124,6 +124,18 @@ def test_factorization_answers_every_line_with_known_ids(run):
     assert all(math.isfinite(row.prediction) for row in run.rows)
 
 
+@runs(["als_prediction_job"], ["medium"])
+def test_factorization_beats_the_mean_for_active_users(run):
+    active = run_sql(
+        run.data_dir,
+        f"""WITH {sql.RATINGS_FROM_LINES}, {sql.means()}
+        SELECT user_id, (SELECT avg(stars) FROM ratings) AS overall FROM means WHERE n >= 20""",
+    )
+    rows = run.table.to_pandas().merge(active.to_pandas())
+    assert len(rows) >= 1_000
+    assert math.dist(rows.prediction, rows.stars) <= 0.95 * math.dist(rows.overall, rows.stars)
+
+
 @runs(["predict_by_case"], ["odd"])
 def test_folders_of_text_files_give_the_same_results_as_the_archived_lines(run):
     factors, *neighbourhoods = sorted(run.rows)
