@@ -34,7 +34,8 @@ def retrain(store: Store, feed: DataFrame, run_id: str, until: str = STAGES[-1])
 
     A stage is published together with the record that it is finished. Called again with the same
     `run_id`, the refresh goes on after the last finished stage. The returned progress has the
-    finished stages, `rmse_before` and, in the end, `rmse_after`.
+    finished stages, `rmse_before` and, in the end, `rmse_after`. The predictions from before the
+    refresh stay readable as "previous_predictions".
     """
     if until not in STAGES:
         raise ValueError(f"until must be one of {STAGES}, not {until!r}")
@@ -44,6 +45,7 @@ def retrain(store: Store, feed: DataFrame, run_id: str, until: str = STAGES[-1])
     for stage in STAGES[len(progress["finished"]) : STAGES.index(until) + 1]:
         with short_lived_tables(store.spark), store.change() as change:
             if stage == "merge":
+                change.snapshot("predictions", "previous_predictions")
                 merge_feed(change, feed)
             elif stage == "train":
                 ratings = materialize(store.read("ratings").select(*RATING_KEY, "stars"))

@@ -25,19 +25,19 @@ def score_files(
     max_files: int | None = None,
     files_per_commit: int = 1_000,
 ) -> int:
-    """Score the unfinished test files in name order, at most `max_files`; return how many remain.
+    """Score the unfinished test files in path order, at most `max_files`; return how many remain.
 
     The model is trained by the first run only. A file's predictions and the record that it is
     finished are published together, so a run may be killed at any moment: whatever it had half
-    written is never read, and those files are scored again.
+    written is never read, and those files are scored again. A file is known by its whole path.
     """
     require_inputs(store.spark, test_path)
     model = _stored_model(store, train_path)
-    lines = read_lines(store.spark, test_path)
-    pending = lines.select("file_name").distinct()
+    lines = read_lines(store.spark, test_path, with_path=True)
+    pending = lines.select("file_path").distinct()
     if store.has("finished_files"):
-        pending = pending.join(store.read("finished_files"), "file_name", "left_anti")
-    pending = number_rows(pending, ["file_name"], "turn")
+        pending = pending.join(store.read("finished_files"), "file_path", "left_anti")
+    pending = number_rows(pending, ["file_path"], "turn")
     waiting = pending.count()
     due = waiting if max_files is None else min(waiting, max_files)
     if not due and not store.has("predictions"):
@@ -45,7 +45,7 @@ def score_files(
     for first in range(0, due, files_per_commit):
         last = min(first + files_per_commit, due) - 1
         files = pending.where(F.col("turn").between(first, last))
-        _score(store, model, lines.join(files, "file_name", "left_semi"))
+        _score(store, model, lines.join(files, "file_path", "left_semi"))
         log.info("scored %s of %s unfinished files", last + 1, waiting)
     return waiting - due
 
@@ -54,14 +54,14 @@ def file_summary(store: Store) -> DataFrame:
     """Per finished file: its stored predictions, their mean and their RMSE."""
     figures = (
         store.read("predictions")
-        .groupBy("file_name")
+        .groupBy("file_path")
         .agg(
             F.count("*").alias("predictions"),
             F.avg("prediction").alias("mean_prediction"),
             rmse().alias("rmse"),
         )
     )
-    files = store.read("finished_files").join(figures, "file_name", "left")
+    files = store.read("finished_files").join(figures, "file_path", "left")
     return files.fillna(0, ["predictions"])
 
 
@@ -80,4 +80,4 @@ def _score(store: Store, model: UserModel, lines: DataFrame) -> None:
         parsed = materialize(parse_lines(lines))
         change.append("predictions", model.predict(typed_rows(parsed)), folder_per="file_name")
         change.append("test_rejected", rejected_rows(parsed))
-        change.append("finished_files", parsed.select("file_name").distinct())
+        change.append("finished_files", parsed.select("file_path", "file_name").distinct())

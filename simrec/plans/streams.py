@@ -1,7 +1,7 @@
 """The streaming jobs, backfilled from the tables of a data folder.
 
 Each query replays its table in deliveries, with a stop and a restart between them, and returns the
-stored result. A backfill starts its store afresh, so an `output_path` must not have been used.
+stored result. Called again with the same `output_path`, a query goes on where it stopped.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from simrec.operators.item_cf import ItemModel
 from simrec.operators.ratings import clean_ratings
 from simrec.operators.user_cf import UserModel
 from simrec.plans import inputs, sql
-from simrec.sources.store import Store
+from simrec.sources.store import Change, Store
 from simrec.sources.tables import read_table
 from simrec.streaming.prediction import start_error_monitor, start_predictions
 from simrec.streaming.ratings import start_latest_ratings, start_line_ingest, start_user_means
@@ -28,7 +28,7 @@ def stream_ingest_lines(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Load the training lines into a typed table as they arrive."""
-    store = _new_store(spark, output_path, "line_ingest")
+    store = _open_store(spark, data_dir, output_path, "line_ingest")
     _backfill(start_line_ingest, store, data_dir, "train_lines")
     return store.read("rows")
 
@@ -41,7 +41,7 @@ def stream_latest_ratings(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """The current rating of each user and business, from a feed with late and repeated events."""
-    store = _new_store(spark, output_path, "latest_ratings")
+    store = _open_store(spark, data_dir, output_path, "latest_ratings")
     _backfill(start_latest_ratings, store, data_dir, "rating_feed")
     return store.read("current_ratings").drop("rated_at")
 
@@ -54,9 +54,11 @@ def stream_user_means(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """The mean stars of the feed's users, kept current as they add and change ratings."""
-    store = _new_store(spark, output_path, "user_means")
-    with store.change() as change:
+
+    def set_up(change: Change) -> None:
         store_ratings(change, clean_ratings(read_table(spark, data_dir, "train_ratings")))
+
+    store = _open_store(spark, data_dir, output_path, "user_means", set_up)
     _backfill(start_user_means, store, data_dir, "rating_feed")
     return store.read("user_means")
 
@@ -70,9 +72,11 @@ def stream_signatures(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """The signatures of the businesses that known users rate in the feed, and which have moved."""
-    store = _new_store(spark, output_path, "signatures")
-    with store.change() as change:
+
+    def set_up(change: Change) -> None:
         store_signatures(change, read_table(spark, data_dir, "train_ratings"), HASHES_20)
+
+    store = _open_store(spark, data_dir, output_path, "signatures", set_up)
     _backfill(start_signature_updates, store, data_dir, "rating_feed")
     return store.read("signatures").where("in_feed").select("business_id", "signature", "changed")
 
@@ -89,9 +93,11 @@ def stream_similar_pairs(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """The similar businesses, with pairs added, updated and withdrawn as ratings stream in."""
-    store = _new_store(spark, output_path, "similar_pairs")
-    with store.change() as change:
+
+    def set_up(change: Change) -> None:
         store_similar_pairs(change, read_table(spark, data_dir, "train_ratings"))
+
+    store = _open_store(spark, data_dir, output_path, "similar_pairs", set_up)
     _backfill(start_pair_updates, store, data_dir, "rating_feed")
     return store.read("similar_pairs")
 
@@ -104,9 +110,11 @@ def stream_item_predictions(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Answer the test rows as a stream of requests to the stored item model."""
-    store = _new_store(spark, output_path, "item_predictions")
-    with store.change() as change:
+
+    def set_up(change: Change) -> None:
         ItemModel.fit(inputs.ratings(spark, data_dir)).save(change)
+
+    store = _open_store(spark, data_dir, output_path, "item_predictions", set_up)
     start = partial(start_predictions, model=ItemModel.load(store))
     _backfill(start, store, data_dir, "test_ratings")
     return store.read("predictions")
@@ -121,9 +129,11 @@ def stream_daily_error(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Day by day, how well the trained user model predicts the ratings that come in."""
-    store = _new_store(spark, output_path, "daily_error")
-    with store.change() as change:
+
+    def set_up(change: Change) -> None:
         UserModel.fit(inputs.ratings(spark, data_dir)).save(change)
+
+    store = _open_store(spark, data_dir, output_path, "daily_error", set_up)
     start = partial(start_error_monitor, model=UserModel.load(store))
     _backfill(start, store, data_dir, "rating_feed")
     return store.read("daily_error").drop("error_sum")
@@ -137,10 +147,21 @@ SELECT rated_at::DATE AS rated_on, count(*) AS events,
 FROM user_cf GROUP BY rated_on"""
 
 
-def _new_store(spark: SparkSession, output_path: str | None, label: str) -> Store:
-    store = inputs.output_store(spark, output_path, label)
-    if store.version:
-        raise FileExistsError(f"{store.path} already holds a store")
+def _open_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None,
+    label: str,
+    set_up: Callable[[Change], None] = lambda change: None,
+) -> Store:
+    """A new store with its first tables, or the store of an earlier start of the same backfill."""
+    store, backfill = inputs.output_store(spark, output_path, label), [label, data_dir.rstrip("/")]
+    if not store.version:
+        with store.change() as change:
+            change.note("backfill", backfill)
+            set_up(change)
+    elif store.note("backfill") != backfill:
+        raise FileExistsError(f"{store.path} already holds another store")
     return store
 
 

@@ -125,11 +125,10 @@ def retrain_and_rescore(
     train, feed = _train_and_feed(spark, data_dir)
     store = inputs.output_store(spark, output_path, "retraining")
     retraining.set_up(store, clean_ratings(train), inputs.held_out(spark, data_dir))
-    before = store.read("predictions").drop("stars")
     run_id = table_path(data_dir, "rating_feed")
     retraining.retrain(store, feed, run_id, until="merge")
     retraining.retrain(store, feed, run_id)
-    after = store.read("predictions").drop("stars")
+    before, after = (store.read(f"{age}predictions").drop("stars") for age in ("previous_", ""))
     return refresh.before_and_after(before, after, ["line_no", "user_id", "business_id"])
 
 

@@ -166,6 +166,10 @@ class Change:
         if self._size([entry["patch"]]) > REWRITE_SHARE * self._size(entry["folders"]):
             self.replace(name, self.read(name))
 
+    def snapshot(self, name: str, as_name: str) -> None:
+        """Keep the present rows of a table under a second name. No file is copied."""
+        self._tables[as_name] = copy.deepcopy(self._tables[name])
+
     def note(self, name: str, value: Any) -> None:
         self._notes[name] = value
 

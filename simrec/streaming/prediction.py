@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from simrec.functions.measures import squared_error
 from simrec.functions.validity import has_ids
-from simrec.operators.feed import distinct_events
+from simrec.jobs.refresh import unseen_events
 from simrec.operators.item_cf import ItemModel
 from simrec.operators.ratings import RATING_KEY
 from simrec.operators.user_cf import UserModel
@@ -37,14 +37,14 @@ def start_error_monitor(
     The table holds sums, so a late event corrects its own day whenever it comes.
     """
 
-    def add(change: Change, events: DataFrame) -> None:
-        days = _daily_sums(model, events)
+    def add(change: Change, batch: DataFrame) -> None:
+        days = _daily_sums(model, unseen_events(change, batch))
         if change.has("daily_error"):
             days = days.union(change.read("daily_error").select(days.columns))
         sums = days.groupBy("rated_on").agg(*[F.sum(c).alias(c) for c in days.columns[1:]])
         change.replace("daily_error", sums.withColumn("rmse", F.expr("sqrt(error_sum / events)")))
 
-    return start_updates(distinct_events(feed), store, add, every)
+    return start_updates(feed, store, add, every)
 
 
 def _daily_sums(model: ItemModel | UserModel, events: DataFrame) -> DataFrame:

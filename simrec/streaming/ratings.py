@@ -1,10 +1,11 @@
 """Streams that keep ratings and their summaries current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from simrec.jobs.refresh import merge_feed
-from simrec.operators.feed import distinct_events, winning_events
+from simrec.jobs.refresh import merge_feed, unseen_events
+from simrec.operators.feed import winning_events
 from simrec.operators.parsing import parse_lines, rejected_rows, typed_rows
 from simrec.operators.ratings import RATING_KEY, mean_stars
 from simrec.sources.store import Change, Store
@@ -25,21 +26,41 @@ def start_line_ingest(lines: DataFrame, store: Store, every: str | None = None)
 def start_latest_ratings(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the winning event of every user and business in "current_ratings".
 
-    There is no watermark: however late an event comes, it is counted, and it wins if it is newer.
+    However late an event comes, it is counted, and it wins if it is newer. The stream itself holds
+    no state: each batch is merged with what the store has.
     """
 
-    def upsert(change: Change, winners: DataFrame) -> None:
+    def upsert(change: Change, batch: DataFrame) -> None:
+        earlier = change.read("current_ratings") if change.has("current_ratings") else None
+        winners = winning_events(unseen_events(change, batch), earlier)
         change.upsert("current_ratings", winners, RATING_KEY)
 
-    return start_updates(winning_events(distinct_events(feed)), store, upsert, every)
+    return start_updates(feed, store, upsert, every)
 
 
 def start_user_means(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Merge the feed into the stored "ratings", and keep "user_means" for the users in it."""
+    """Merge the feed into the stored "ratings", and keep "user_means" for the users in it.
+
+    The ratings are summed up once. After that a batch only adds its differences.
+    """
 
     def update(change: Change, events: DataFrame) -> None:
-        touched = materialize(merge_feed(change, events).select("user_id").distinct())
-        theirs = change.read("ratings").join(touched, "user_id", "left_semi")
-        change.upsert("user_means", materialize(mean_stars(theirs, "user_id")), ["user_id"])
+        if not change.has("all_user_means"):
+            change.replace("all_user_means", mean_stars(change.read("ratings"), "user_id"))
+        differences = merge_feed(change, events).selectExpr(
+            "user_id",
+            "bigint(replaced_stars IS NULL) AS ratings",
+            "stars - coalesce(replaced_stars, 0) AS stars",
+        )
+        before = change.read("all_user_means").join(differences, "user_id", "left_semi")
+        sums = differences.union(before.selectExpr("user_id", "ratings", "ratings * mean_stars"))
+        means = materialize(
+            sums.groupBy("user_id").agg(
+                F.sum("ratings").alias("ratings"),
+                (F.sum("stars") / F.sum("ratings")).alias("mean_stars"),
+            )
+        )
+        for table in ("all_user_means", "user_means"):
+            change.upsert(table, means, ["user_id"])
 
     return start_updates(feed, store, update, every)

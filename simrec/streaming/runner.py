@@ -1,19 +1,15 @@
 """Applying a stream to a store exactly once, and replaying stored rows as a stream."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from itertools import pairwise
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from simrec.sources.filesystem import Location, OwnFolder
 from simrec.sources.store import Change, Store
 from simrec.workspace import materialize, short_lived_tables
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def start_updates(
     stream: DataFrame,
@@ -21,7 +17,7 @@ def start_updates(
     update: Callable[[Change, DataFrame], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call `update` on each batch of new or changed rows, within one change of the store.
+    """Call `update` on each batch of a stream without state, within one change of the store.
 
     The batch number is published with the batch's writes, so a batch that Spark delivers again
     after a crash is recognised. The query runs at the interval `every`, such as "1 minute"; without
@@ -29,18 +25,14 @@ def start_updates(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_tables(store.spark):
-            # Even a repeated batch is computed, because that is what advances the stream's state.
-            rows = materialize(batch, store.spark)
-            if batch_id > store.note("last_batch", -1):
-                with store.change() as change:
-                    update(change, rows)
-                    change.note("last_batch", batch_id)
+        if batch_id > store.note("last_batch", -1):
+            with short_lived_tables(store.spark), store.change() as change:
+                update(change, materialize(batch, store.spark))
+                change.note("last_batch", batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
-        return writer.start(checkpointLocation=f"{store.path}/_stream")
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{store.path}/_stream")
 
 
 def replay(
@@ -53,25 +45,15 @@ def replay(
     """Backfill a streaming job from a table, in deliveries of rising numbers in the column `order`.
 
     Each delivery is added to the folder `inbox`. The job is then started on that folder, catches
-    up and stops, so that every delivery after the first resumes from the job's checkpoint.
+    up and stops, so that every delivery after the first resumes from the job's checkpoint. A
+    delivery appears whole or not at all, so a backfill that was killed goes on where it stopped.
     """
-    shares = [(part + 1) / deliveries for part in range(deliveries)]
-    ends = rows.agg(F.percentile_approx(order, shares, accuracy=100)).first()[0] or []
-    for low, high in pairwise([None, *ends[:-1], None]):
-        delivery = rows if low is None else rows.where(F.col(order) > low)
-        delivery = delivery if high is None else delivery.where(F.col(order) <= high)
-        delivery.write.parquet(inbox, mode="append")
-        start(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB: no event is ever too late here, so the state outgrows the heap."""
-    if spark.conf.get(STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE)
+    spark = rows.sparkSession
+    first, last = (end or 0 for end in rows.agg(F.min(order), F.max(order)).first())
+    for part in range(deliveries):
+        if not Location(spark, f"{inbox}/delivery-{part}").exists():
+            low, high = (first + (last - first + 1) * n // deliveries for n in (part, part + 1))
+            draft = OwnFolder(spark, inbox, "_draft")
+            rows.where(F.col(order).between(low, high - 1)).write.parquet(str(draft))
+            draft.move_to(f"{inbox}/delivery-{part}")
+        start(spark.readStream.schema(rows.schema).parquet(f"{inbox}/delivery-*")).awaitTermination()

@@ -15,7 +15,11 @@ from simrec.operators.ratings import clean_ratings
 from simrec.plans import inputs, sql
 from simrec.plans.file_jobs import ITEM_CF_JOB_SQL, USER_CF_JOB_SQL, similar_businesses_job
 from simrec.plans.streams import STREAM_SIMILAR_PAIRS_SQL
-from simrec.plans.updates import MERGE_RATING_FEED_SQL, REFRESH_USER_NEIGHBOURS_SQL
+from simrec.plans.updates import (
+    MERGE_RATING_FEED_SQL,
+    REFRESH_USER_NEIGHBOURS_SQL,
+    retrain_and_rescore,
+)
 from simrec.sources.delivery import run_records
 from simrec.sources.store import Change, Store
 from simrec.sources.tables import read_table
@@ -199,13 +203,22 @@ def test_scoring_resumes_after_a_kill_without_losing_or_repeating(files, store,
     assert scoring.score_files(store, *files, files_per_commit=1) == 0
     version = store.version
     assert scoring.score_files(store, *files) == 0 and store.version == version
-    assert rows_of(scoring.file_summary(store)) == [
+    assert rows_of(scoring.file_summary(store).drop("file_path")) == [
         ("a.csv", 1, 4.0, 1.0),
         ("b.csv", 0, None, None),
         ("c.csv", 1, 3.5, 0.5),
     ]
 
 
+def test_files_of_the_same_name_in_two_folders_are_both_scored(files, store, tmp_path):
+    for day, text in (("day1", "u1,i4,5\n"), ("day2", "u2,i1,3\nu3,i3,1\n")):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "part-0.csv").write_text(text)
+        assert scoring.score_files(store, files[0], f"{tmp_path}/day*/*.csv") == 0
+    summary = scoring.file_summary(store).select("file_name", "predictions")
+    assert rows_of(summary) == [("part-0.csv", 1), ("part-0.csv", 2)]
+
+
 def test_ratings_and_neighbours_do_not_depend_on_the_batches(train_and_feed, odd_data, store):
     train, feed = train_and_feed
     with store.change() as change:
@@ -259,3 +272,8 @@ def test_retraining_resumes_without_redoing_a_stage(
     assert progress["rmse_before"] != progress["rmse_after"] == store.note("rmse")
     version = store.version
     assert retraining.retrain(store, feed, "march") == progress and store.version == version
+
+
+@runs(["retrain_and_rescore"], ["small"])
+def test_a_finished_refresh_gives_the_same_rows_when_started_again(run, spark):
+    assert_same(retrain_and_rescore(spark, run.data_dir, run.store.path), run.table)

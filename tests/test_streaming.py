@@ -1,22 +1,21 @@
 """Streams give the same result in any order of arrival, and survive a crash at any point."""
 
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from simrec.jobs.refresh import store_ratings, store_signatures
+from simrec.jobs.refresh import store_ratings, store_signatures, store_similar_pairs
+from simrec.operators.item_cf import ItemModel
 from simrec.operators.ratings import clean_ratings
 from simrec.operators.user_cf import UserModel
 from simrec.plans import inputs, streams
 from simrec.sources.store import Change
 from simrec.sources.tables import read_table
-from simrec.streaming.prediction import start_error_monitor
+from simrec.streaming.prediction import start_error_monitor, start_predictions
 from simrec.streaming.ratings import start_latest_ratings, start_line_ingest, start_user_means
-from simrec.streaming.runner import STATE_STORE
-from simrec.streaming.similarity import start_signature_updates
+from simrec.streaming.similarity import start_pair_updates, start_signature_updates
 from tests.support import assert_same, run_sql, sql_rows
 
 
@@ -58,11 +57,9 @@ def test_lines_are_neither_lost_nor_repeated(run_roughly, store, odd_data):
     assert store.read("rows").count() + store.read("rejected").count() == len(lines)
 
 
-def test_an_older_event_never_replaces_a_newer_one(spark, run_roughly, store, odd_data):
+def test_an_older_event_never_replaces_a_newer_one(run_roughly, store, odd_data):
     run_roughly(start_latest_ratings, "rating_feed")
     assert_holds(store.read("current_ratings"), odd_data, streams.STREAM_LATEST_RATINGS_SQL)
-    assert "RocksDB" in Path(store.path, "_stream/offsets/0").read_text()
-    assert spark.conf.get(STATE_STORE, None) is None
 
 
 def test_a_running_stream_takes_each_delivery_as_it_comes(spark, store, odd_data, tmp_path):
@@ -102,3 +99,34 @@ def test_daily_figures_count_every_event_once(spark, run_roughly, store, odd_dat
     model = UserModel.fit(inputs.ratings(spark, odd_data))
     run_roughly(partial(start_error_monitor, model=model), "rating_feed")
     assert_holds(store.read("daily_error"), odd_data, streams.STREAM_DAILY_ERROR_SQL)
+
+
+def test_similar_pairs_end_up_as_after_a_rebuild(spark, run_roughly, store, odd_data):
+    with store.change() as change:
+        store_similar_pairs(change, read_table(spark, odd_data, "train_ratings"))
+    run_roughly(start_pair_updates, "rating_feed")
+    assert_holds(store.read("similar_pairs"), odd_data, streams.STREAM_SIMILAR_PAIRS_SQL)
+
+
+def test_every_request_is_answered_once(spark, run_roughly, store, odd_data):
+    model = ItemModel.fit(inputs.ratings(spark, odd_data))
+    run_roughly(partial(start_predictions, model=model), "test_ratings")
+    assert_holds(store.read("predictions"), odd_data, streams.STREAM_ITEM_PREDICTIONS_SQL)
+
+
+def test_a_killed_backfill_resumes_but_no_other_takes_its_store(spark, store, odd_data, monkeypatch):
+    publish = Change._publish
+
+    def crash_in_second_batch(change: Change) -> None:
+        if store.note("last_batch") == 0:
+            raise RuntimeError("crash")
+        publish(change)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Change, "_publish", crash_in_second_batch)
+        streams.stream_ingest_lines(spark, odd_data, store.path)
+    for _ in range(2):
+        rows = streams.stream_ingest_lines(spark, odd_data, store.path)
+        assert_holds(rows, odd_data, streams.STREAM_INGEST_LINES_SQL)
+    with pytest.raises(FileExistsError):
+        streams.stream_latest_ratings(spark, odd_data, store.path)
