@@ -1,9 +1,20 @@
 """Similar sets by banded MinHash: only sets that agree in a whole band are compared."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.functions.hashing import SEEDED_108, Banding, HashFamily, LinearFamily, equal_share
+from simrec.concurrency import side_by_side
+from simrec.functions.hashing import (
+    SEEDED_108,
+    Banding,
+    HashFamily,
+    LinearFamily,
+    SeededFamily,
+    equal_share,
+)
 from simrec.functions.measures import jaccard
 from simrec.operators.matrix import SparseMatrix
 from simrec.operators.minhash import Numbering, signatures, with_signatures
@@ -23,6 +34,9 @@ from simrec.workspace import materialize
 
 # 36 bands of 3 catch 99.2% of the pairs at similarity 0.5, and 3.5% of those at 0.1.
 DEFAULT_BANDING = Banding(SEEDED_108, width=3)
+# For unverified lists, whose every chance pair is a row of output. 96 bands of 5 catch 95% of the
+# pairs at 0.5, and 0.1% of those at 0.1.
+SHORTLIST_BANDING = Banding(SeededFamily(480), width=5)
 
 # The share of the pairs right at a threshold that its banding should catch.
 MIN_CATCH_CHANCE = 0.98
@@ -53,19 +67,37 @@ def similar_rows(matrix: SparseMatrix, banding: Banding, rule: Overlap) -> DataF
         # Moduli as small as 53 give a band a fixed number of buckets, which all fill up as the
         # data grows. The same pairs come far cheaper from the exact search, checked for a band.
         return true_rows_with_band(matrix, banding, rule).where(IS_CAUGHT)
-    cells = matrix.cells
-    candidates = _worth_comparing(matrix, row_signatures(matrix, banding.family), banding, rule)
+
+    def search_sets(crowd: DataFrame) -> DataFrame:
+        cells = matrix.ranked_cells.drop("size")
+        cells = materialize(join_totals(cells, crowd, ["row"], "size", all_totals=matrix.rows))
+        return measure(prefix_candidates(cells, rule), cells).where(rule.is_met())
+
+    rows = matrix.rows
+    cells, candidates = side_by_side(
+        matrix.spark,
+        lambda: matrix.cells,
+        lambda: _worth_comparing(
+            row_signatures(matrix, banding.family, rows), banding, rule, search_sets
+        ),
+    )
     return matrix.with_copy_pairs(measure_many(candidates, cells)).where(rule.is_met())
 
 
 def true_rows_with_band(matrix: SparseMatrix, banding: Banding, rule: Overlap) -> DataFrame:
     """All pairs of rows that meet `rule`, with their `first_band`; null where banding misses."""
-    pairs = overlapping_rows(matrix, rule)
-    return _with_first_band(pairs, row_signatures(matrix, banding.family), banding)
+    pairs, numbering = side_by_side(
+        matrix.spark,
+        lambda: materialize(overlapping_rows(matrix, rule)),
+        lambda: _numbering(matrix, banding.family),
+    )
+    ends = pairs.selectExpr("explode(array(row_1, row_2)) AS row")
+    signed = row_signatures(matrix, banding.family, matrix.rows.join(ends, "row", "semi"), numbering)
+    return _with_first_band(pairs, signed, banding)
 
 
 def candidate_ids(
-    matrix: SparseMatrix, banding: Banding = DEFAULT_BANDING, rule: Overlap = HALF_SHARED
+    matrix: SparseMatrix, banding: Banding = SHORTLIST_BANDING, rule: Overlap = HALF_SHARED
 ) -> DataFrame:
     """All pairs of ids that agree in some band and whose sizes allow `rule`, unverified."""
     buckets = shared_buckets(row_signatures(matrix, banding.family), banding)
@@ -73,19 +105,40 @@ def candidate_ids(
 
 
 def estimated_ids(matrix: SparseMatrix, banding: Banding, min_estimate: float = 0.5) -> DataFrame:
-    """Pairs of ids that agree in some band, kept by the `estimate` that their signatures give."""
+    """Pairs of ids that agree in some band, kept by the `estimate` that their signatures give.
+
+    Only signatures and sizes are ever compared.
+    """
     signed = row_signatures(matrix, banding.family)
-    candidates = _worth_comparing(matrix, signed, banding, Overlap(min_jaccard=min_estimate))
+
+    def search_signatures(crowd: DataFrame) -> DataFrame:
+        """Two signatures agree in as many places as they have (place, value) in common."""
+        places = signed.join(crowd, "row", "semi").selectExpr("row", "posexplode(signature)")
+        entries = materialize(places.selectExpr("row AS signer", "xxhash64(pos, col) AS token"))
+        tokens = SparseMatrix(entries, "signer", "token")
+        agreeing = Overlap(min_common=max(1, math.floor(min_estimate * len(banding.family))))
+        pairs = tokens.id_pairs(overlapping_rows(tokens, agreeing))
+        ends = pairs.selectExpr("signer_1 AS row_1", "signer_2 AS row_2")
+        return with_signatures(ends, signed, "row", "size")
+
+    rule = Overlap(min_jaccard=min_estimate)
+    candidates = _worth_comparing(signed, banding, rule, search_signatures)
     estimated = with_signatures(matrix.with_copy_pairs(candidates), signed, "row").select(
         "row_1", "row_2", equal_share().alias("estimate")
     )
     return matrix.id_pairs(estimated.where(F.col("estimate") >= min_estimate))
 
 
-def row_signatures(matrix: SparseMatrix, family: HashFamily) -> DataFrame:
-    """(row, size, signature) for every row of the matrix."""
-    numbering = Numbering.of(matrix.entries, "key") if isinstance(family, LinearFamily) else None
-    return materialize(signatures(matrix.entries_of(matrix.rows), "row", "key", family, numbering))
+def row_signatures(
+    matrix: SparseMatrix,
+    family: HashFamily,
+    rows: DataFrame | None = None,
+    numbering: Numbering | None = None,
+) -> DataFrame:
+    """(row, size, signature) for every row of the matrix, or for some of its `rows`."""
+    entries = matrix.entries_of(matrix.rows if rows is None else rows)
+    numbering = numbering or _numbering(matrix, family)
+    return materialize(signatures(entries, "row", "key", family, numbering))
 
 
 def shared_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
@@ -108,22 +161,24 @@ def _with_first_band(pairs: DataFrame, signed: DataFrame, banding: Banding) -> D
     return with_signatures(pairs, signed, "row").select(*pairs.columns, first_band)
 
 
+def _numbering(matrix: SparseMatrix, family: HashFamily) -> Numbering | None:
+    return Numbering.of(matrix.entries, "key") if isinstance(family, LinearFamily) else None
+
+
 def _worth_comparing(
-    matrix: SparseMatrix, signed: DataFrame, banding: Banding, rule: Overlap
+    signed: DataFrame, banding: Banding, rule: Overlap, search: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Distinct bucket mates, among them all that meet `rule`.
+    """Distinct bucket mates of fitting sizes, among them all that `search` would find.
 
     One popular element can fill a bucket with sets that have nothing else in common. The rows of
-    such a bucket are not paired off; the exact search runs among them instead.
+    such a bucket are not paired off; the caller's exact `search` runs among them instead.
     """
     buckets = shared_buckets(signed, banding)
-    is_crowded = F.col("members") > tile_rows(matrix.spark)
+    is_crowded = F.col("members") > tile_rows(signed.sparkSession)
     pairs = bucket_mates(buckets.where(~is_crowded), rule)
     if not buckets.where(is_crowded).isEmpty():
         crowd = materialize(buckets.where(is_crowded).select("row", "size").distinct())
-        cells = matrix.ranked_cells.drop("size")
-        cells = materialize(join_totals(cells, crowd, ["row"], "size", all_totals=matrix.rows))
-        exact = measure(prefix_candidates(cells, rule), cells).where(rule.is_met())
-        caught = _with_first_band(exact, signed, banding).where(IS_CAUGHT)
+        found = search(crowd).select(ROW_PAIR).where(rule.is_possible())
+        caught = _with_first_band(found, signed, banding).where(IS_CAUGHT)
         pairs = pairs.union(materialize(smaller_first(caught.select(ROW_PAIR), "row")))
     return pairs.distinct()

@@ -55,12 +55,15 @@ def with_signatures(pairs: DataFrame, signed: DataFrame, id: str, *others: str)
     return pairs
 
 
-def band_load(signed: DataFrame, banding: Banding) -> DataFrame:
-    """Per band: how full its buckets are and how many pairs they imply, without forming any."""
+def band_load(signed: DataFrame, banding: Banding, copies: str = "1") -> DataFrame:
+    """Per band: how full its buckets are and how many pairs they imply, without forming any.
+
+    `copies` is the SQL for the number of sets that a signature stands for.
+    """
     return (
-        signed.select(banding.buckets())
+        signed.select(banding.buckets(), F.expr(copies).alias("copies"))
         .groupBy("band", "bucket")
-        .agg(F.count("*").alias("members"))
+        .agg(F.sum("copies").alias("members"))
         .groupBy("band")
         .agg(
             F.count("*").alias("buckets"),

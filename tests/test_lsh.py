@@ -3,11 +3,13 @@
 import pytest
 
 from simrec.functions.hashing import HASHES_12, HASHES_20, HASHES_28, SEEDED_108, Banding
-from simrec.operators.lsh import candidate_ids
+from simrec.operators.lsh import banding_for, candidate_ids, similar_ids
 from simrec.operators.minhash import Numbering, signatures
+from simrec.operators.overlap import Overlap
 from simrec.plans import inputs, minhash, sql
+from simrec.plans.catalog import QUERIES
 from simrec.plans.similarity import EXACT_SIMILAR_PAIRS_SQL
-from tests.support import frame, rows_of, runs, sql_rows
+from tests.support import assert_same, frame, rows_of, runs, sql_rows
 
 FOLDERS = ["small", "medium", "odd"]
 MEASURED = "SELECT business_id_1, business_id_2, similarity, common, size_1, size_2 FROM pairs"
@@ -69,6 +71,37 @@ def test_estimates_are_close_to_the_truth(run):
     assert sum(abs(found[pair] - exact[pair]) <= 0.2 for pair in found) >= 0.95 * len(found)
 
 
+@runs(["estimated_similar_pairs", "lsh_layout_tuning"], ["odd"])
+def test_tiny_limits_give_the_same_rows_as_the_default_ones(run, spark):
+    assert_same(run.table, QUERIES[run.name](spark, run.data_dir))
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.3])
+def test_the_bands_for_a_low_threshold_find_nearly_all_pairs(spark, small_data, threshold):
+    sets, rule = inputs.business_sets(spark, small_data), Overlap(min_jaccard=threshold)
+    found = similar_ids(sets, banding_for(threshold), rule)
+    true_pairs = [(*pair, share) for pair, (share, *_) in truth(small_data).items()]
+    assert_verified_subset(
+        rows_of(found.select("business_id_1", "business_id_2", "jaccard")),
+        [row for row in true_pairs if row[-1] >= threshold],
+    )
+
+
+def test_signatures_worked_out_by_hand(spark):
+    """User 0 hashes to b mod p, user 1 to (a + b) mod p, and a large number shows each p."""
+    numbers = {"zero": 0, "one": 1, "large": 1_000_000}
+    table = frame(spark, [(*row, 1) for row in numbers.items()], "user STRING, number BIGINT, sets INT")
+    visits = table.selectExpr("user AS business", "user")
+    signed = signatures(visits, "business", "user", HASHES_20, Numbering(table, 10**9))
+    found = {row.business: " ".join(map(str, row.signature)) for row in signed.collect()}
+    assert found == {
+        "zero": "51 23 321 101 91 345 552 37 63 67 342 29 26 83 119 445 340 300 21 21",
+        "one": "964 77 943 102 108 1110 939 48 65 108 885 320 29 556 127 766 1291 831 245 1008",
+        "large": "9519 74 5436359 168 860 585768 24840 1849 20 3652 360537 8798 "
+        "14 11429 334 128029 143602 158025 22673277 5532495",
+    }
+
+
 @pytest.mark.parametrize("banding", [Banding(HASHES_12), Banding(SEEDED_108, 3)])
 def test_candidates_are_exactly_the_bucket_mates_of_fitting_size(cramped_spark, odd_data, banding):
     visits = inputs.visits(cramped_spark, odd_data).repartition(7)
@@ -111,5 +144,7 @@ def test_tuning_chooses_the_cheapest_layout_that_reaches_the_recall(run, small_d
 def test_catch_chance_follows_the_band_formula():
     assert Banding(HASHES_20).catch_chance(0.5) == pytest.approx(0.944, abs=1e-3)
     assert Banding(SEEDED_108, 3).catch_chance(0.5) == pytest.approx(0.992, abs=1e-3)
+    assert [banding_for(threshold).width for threshold in (0.2, 0.3, 0.5)] == [1, 2, 3]
+    assert banding_for(0.01) is None
     with pytest.raises(ValueError):
         Banding(HASHES_12, 13)
