@@ -113,8 +113,8 @@ def listed_quality(listed: DataFrame, sets: SparseMatrix, rule: Overlap) -> Data
     truth = materialize(overlapping_rows(sets, rule).select("row_1", "row_2"))
     rows = distinct_pairs(listed, sets.id)
     for end in (1, 2):
-        members = sets.members.selectExpr(f"id AS {sets.id}_{end}", f"row AS row_{end}")
-        rows = rows.join(members, f"{sets.id}_{end}", "left")
+        members = sets.members.selectExpr(f"id AS {sets.id}_{end}", f"row AS row_{end}", "size")
+        rows = join_totals(rows, members, [f"{sets.id}_{end}"], "size", "left").drop("size")
     marks = smaller_first(truth, "row").withColumn("hit", F.lit(1))
     checked = smaller_first(rows.select(truth.columns), "row").join(marks, truth.columns, "left")
     return _precision_and_recall(

@@ -95,10 +95,14 @@ class SparseMatrix:
             all_totals=self.members,
         ).drop("id")
 
-    def rows_of(self, ids: DataFrame) -> DataFrame:
-        """The distinct rows in which the given ids lie."""
+    def marking(self, ids: DataFrame) -> DataFrame:
+        """The ranked cells, with `touched` telling whether one of the given ids lies in the row."""
         chosen = self.members.join(ids.selectExpr(f"{self.id} AS id"), "id", "left_semi")
-        return materialize(chosen.select("row").distinct())
+        marks = materialize(chosen.selectExpr("row", "true AS touched").distinct())
+        marked = join_totals(
+            self.ranked_cells, marks, ["row"], "size", "left", self._members.max_size, self.rows
+        )
+        return marked.fillna(False, ["touched"])
 
     def with_copy_pairs(self, pairs: DataFrame) -> DataFrame:
         """Add to pairs of different rows each shared row, as a measured pair with itself."""

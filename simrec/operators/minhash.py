@@ -87,7 +87,12 @@ def screen_pairs(
         & (value_jaccard() >= rule.min_jaccard)
         & F.expr(rule.is_possible())
     )
-    return with_signatures(pairs, signed, id, "size").select(
+    both = pairs
+    for end in (1, 2):
+        # A large set is the one that an outside list is likely to name very often.
+        side = as_end(signed, end, id, "signature", "size")
+        both = join_totals(both, side, [f"{id}_{end}"], f"size_{end}")
+    return both.select(
         *pairs.columns,
         equal_share().alias("equal_share"),
         value_jaccard().alias("value_jaccard"),

@@ -15,6 +15,7 @@ from simrec.operators.overlap import Overlap, overlapping_ids, overlapping_rows
 from simrec.operators.pairs import both_ways
 from simrec.operators.ranking import top_per_group
 from simrec.operators.ratings import RATING_KEY, mean_stars, other_id
+from simrec.operators.skew import busy_keys, join_busy
 from simrec.settings import tile_rows
 from simrec.sources.store import Change, Store
 from simrec.workspace import materialize
@@ -96,15 +97,22 @@ class NeighbourhoodModel:
         """
         other, links = other_id(self.id), self.links.drop("neighbour_size")
         rows = self.members.selectExpr(f"id AS {self.id}", "row")
-        asked = requests.select(RATING_KEY).distinct().join(rows, self.id)
+        busy = busy_keys(requests, self.id)
+        asked = join_busy(requests.select(RATING_KEY).distinct(), rows, self.id, busy)
+        busy_rows = busy and materialize(busy.join(rows, self.id).groupBy("row").sum("uses"))
+
+        def forward(asked: DataFrame) -> DataFrame:
+            linked = join_busy(asked, links, "row", busy_rows)
+            return linked.join(self.opinions, ["neighbour_row", other])
+
         hubs = links.groupBy("row").count().where(f"count > {tile_rows(requests.sparkSession)}")
         if hubs.isEmpty():
-            return asked.join(links, "row").join(self.opinions, ["neighbour_row", other])
+            return forward(asked)
         hubs = materialize(hubs)
-        of_hubs, of_others = (asked.join(hubs, "row", how) for how in ("semi", "anti"))
-        forward = of_others.join(links, "row").join(self.opinions, ["neighbour_row", other])
-        backward = of_hubs.join(self.opinions, other).join(links, ["row", "neighbour_row"])
-        return forward.unionByName(backward)
+        of_hubs, of_others = (materialize(asked.join(hubs, "row", how)) for how in ("semi", "anti"))
+        opinions = materialize(self.opinions)
+        matching = join_busy(opinions, of_hubs, other, busy_keys(opinions, other))
+        return forward(of_others).unionByName(matching.join(links, ["row", "neighbour_row"]))
 
     def choose(self, votes: DataFrame, selection: Selection, *within: str) -> DataFrame:
         """The selected votes per request and columns `within`, with neighbour_id and `place`."""
@@ -121,7 +129,7 @@ class NeighbourhoodModel:
     def answer(self, requests: DataFrame, evidence: DataFrame, prediction: Column) -> DataFrame:
         """Add `prediction` and `neighbours`. A request without `evidence` gets the user's mean."""
         return (
-            requests.join(self.means, "user_id", "left")
+            join_busy(requests, self.means, "user_id", busy_keys(requests, "user_id"), "left")
             .join(materialize(evidence), RATING_KEY, "left")
             .select(
                 *requests.columns,

@@ -83,24 +83,33 @@ def overlapping_rows(
 ) -> DataFrame:
     """The measured pairs of rows that meet `rule`, each shared row paired with itself."""
     cells = matrix.ranked_cells
-    candidates = prefix_candidates(cells, rule)
-    if touching is not None:
-        candidates = _with_an_end_in(candidates, matrix.rows_of(touching))
+    candidates = prefix_candidates(cells if touching is None else matrix.marking(touching), rule)
     return matrix.with_copy_pairs(measure(candidates, cells)).where(rule.is_met())
 
 
 def prefix_candidates(ranked_cells: DataFrame, rule: Overlap) -> DataFrame:
-    """A superset of the pairs of different rows that meet `rule`, the smaller row first."""
+    """A superset of the pairs of different rows that meet `rule`, the smaller row first.
+
+    If the cells have the column `touched`, no pair of two untouched rows is formed.
+    """
+
+    def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        first, second = (
+            as_end(cells, end, "row", "size", "depth", shared=("col", "popularity"))
+            for end, cells in ((1, smaller), (2, larger))
+        )
+        return split_join(first, second, ["col"], "popularity")
+
     prefixes = ranked_cells.where(f"depth > {_skipped(rule.needed_by('size'))}")
     # As the smaller of two, a row needs more in common than it does with just any partner.
     short = ranked_cells.where(f"depth > {_skipped(rule.needed('size', 'size'))}")
-    first, second = (
-        as_end(cells, end, "row", "size", "depth", shared=("col", "popularity"))
-        for end, cells in ((1, short), (2, prefixes))
-    )
+    if "touched" in ranked_cells.columns:
+        met = meet(short.where("touched"), prefixes)
+        met = met.union(meet(short.where("NOT touched"), prefixes.where("touched")))
+    else:
+        met = meet(short, prefixes)
     return (
-        split_join(first, second, ["col"], "popularity")
-        .where("size_1 < size_2 OR (size_1 = size_2 AND row_1 < row_2)")
+        met.where("size_1 < size_2 OR (size_1 = size_2 AND row_1 < row_2)")
         .where(f"{rule.is_possible()} AND least(depth_1, depth_2) > {_skipped(rule.needed())}")
         .groupBy(ROW_PAIR)
         .agg(F.count("*").alias("evidence"))
@@ -159,7 +168,8 @@ def measure_listed(
     wanted = sizes.join(wanted, "row", "left_semi")
     cells = join_totals(cells, wanted, ["row"], "size", all_totals=sizes)
     for end in (1, 2):
-        listed = listed.join(as_end(sizes, end, "row", "size"), f"row_{end}", "left")
+        sized = as_end(sizes, end, "row", "size")
+        listed = join_totals(listed, sized, [f"row_{end}"], f"size_{end}", "left")
     measured = smaller_first(measure(listed.dropna(), cells), "row").drop("size_1", "size_2")
     return (
         listed.join(measured, ["row_1", "row_2"], "left")
@@ -168,13 +178,6 @@ def measure_listed(
     )
 
 
-def _with_an_end_in(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    for end in (1, 2):
-        marks = rows.selectExpr(f"row AS row_{end}", f"true AS wanted_{end}")
-        pairs = pairs.join(marks, f"row_{end}", "left")
-    return pairs.where("wanted_1 OR wanted_2").select(ROW_PAIR)
-
-
 def _skipped(needed: str) -> str:
     """SQL: how many of its most popular keys a row leaves out of its prefix."""
     return f"({needed} - {needed} DIV {EVIDENCE_ONE_IN} - 1)"

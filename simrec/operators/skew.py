@@ -19,6 +19,7 @@ PIECES_PER_LIMIT = 10
 SMALL_INPUT_BYTES = 32 * 2**20
 # A task can safely build a hash table from this much compressed Parquet.
 HASH_TABLE_BYTES = 10 * 2**20
+LEAST_BYTES_PER_ROW = 10
 
 
 def largest(rows: DataFrame, size: str) -> int:
@@ -55,6 +56,28 @@ def join_totals(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def busy_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """(`key`, uses) for the keys with too many rows for one task, or None if there is none.
+
+    A table that is too small to hold such a key is not even counted.
+    """
+    limit = hot_rows(rows.sparkSession)
+    if estimated_bytes(rows) < limit * LEAST_BYTES_PER_ROW:
+        return None
+    counts = rows.groupBy(key).agg(F.count("*").alias("uses"))
+    busy = materialize(counts.where(F.col("uses") > limit))
+    return None if busy.isEmpty() else busy
+
+
+def join_busy(
+    rows: DataFrame, table: DataFrame, key: str, busy: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that salts the `busy_keys` of `rows`. `table` may repeat a key."""
+    if busy is None:
+        return rows.join(table, key, how)
+    return join_totals(rows, table, [key], "uses", how, all_totals=busy.toDF(key, "uses"))
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the size of each row's group, without gathering a group in one task as a window does."""
     sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias(name)))

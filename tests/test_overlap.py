@@ -7,6 +7,7 @@ from statistics import correlation
 
 import pytest
 
+from simrec.operators import overlap
 from simrec.operators.components import component_roots
 from simrec.operators.cooccurrence import most_similar_ids
 from simrec.operators.feed import within_reach
@@ -77,6 +78,21 @@ def test_a_search_around_a_few_ids_reads_less_and_finds_all_their_pairs(matrix,
     assert {pair for pair in all_pairs if names & set(pair)} <= found < all_pairs
 
 
+def test_no_pair_of_two_untouched_rows_is_formed(matrix, monkeypatch):
+    cells = matrix.marking(frame(matrix.spark, [("17-3",), ("40-2",)], "name STRING"))
+    touched = {row.row for row in cells.where("touched").collect()}
+    formed, split_join = [], overlap.split_join
+
+    def recorded(*arguments):
+        joined = split_join(*arguments)
+        formed.extend(joined.select("row_1", "row_2").collect())
+        return joined
+
+    monkeypatch.setattr(overlap, "split_join", recorded)
+    prefix_candidates(cells, HALF_SHARED)
+    assert len(touched) == 2 and formed and all(touched & set(pair) for pair in formed)
+
+
 def test_best_partners_break_ties_by_id(matrix):
     expected = []
     for name, vector in VECTORS.items():
