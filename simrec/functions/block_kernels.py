@@ -54,12 +54,11 @@ def best_correlated(own: pa.Table, cells: pa.Table, limit: int) -> pa.Table:
 
 def best_overlapping(own: pa.Table, cells: pa.Table, limit: int) -> pa.Table:
     """Each row's `limit` partners of highest Jaccard similarity, ties to the smaller row."""
-    own, cells, start, stop = _line_up(own, cells)
-    row, size, hubs = as_arrays(own, "row", "size", "hubs")
-    partner, their_size, their_hubs = as_arrays(cells, "row", "size", "hubs")
+    own, cells, overlaps = _overlaps(own, cells)
+    row, size = as_arrays(own, "row", "size")
+    partner, their_size = as_arrays(cells, "row", "size")
     found = []
-    for me, them, common in _overlaps(row, partner, start, stop):
-        common += np.bitwise_count(hubs[me] & their_hubs[them])
+    for me, them, common, _ in overlaps:
         similarity = common / (size[me] + their_size[them] - common)
         lowest = np.sort(similarity)[-limit:].min(initial=1)
         best = np.flatnonzero(similarity >= lowest)
@@ -74,25 +73,36 @@ def count_by_tenth(own: pa.Table, cells: pa.Table) -> pa.Table:
     Pairs with a common hub are counted elsewhere as if they shared nothing else. Those that are met
     here are therefore also subtracted at that tenth.
     """
-    own, cells, start, stop = _line_up(own, cells)
-    facts = ("row", "size", "hubs", "copies")
-    row, size, hubs, copies = as_arrays(own, *facts)
-    partner, their_size, their_hubs, their_copies = as_arrays(cells, *facts)
+    own, cells, overlaps = _overlaps(own, cells)
+    row, size, copies = as_arrays(own, "row", "size", "copies")
+    partner, their_size, their_copies = as_arrays(cells, "row", "size", "copies")
     buckets, their_buckets = as_matrix(own, "buckets"), as_matrix(cells, "buckets")
     pairs, caught = np.zeros((2, 11), dtype=np.int64)
-    for me, them, common in _overlaps(row, partner, start, stop):
+    for me, them, common, in_hubs in overlaps:
         later = partner[them] > row[me]
-        them, common = them[later], common[later]
-        in_hubs = np.bitwise_count(hubs[me] & their_hubs[them]).astype(np.int64)
+        them, common, in_hubs = them[later], common[later], in_hubs[later]
         weight = copies[me] * their_copies[them]
         agrees = (their_buckets[them] == buckets[me]).any(axis=1)
-        for shared, count in ((common + in_hubs, weight), (in_hubs, -weight * (in_hubs > 0))):
+        for shared, count in ((common, weight), (in_hubs, -weight * (in_hubs > 0))):
             tenth = 10 * shared // (size[me] + their_size[them] - shared)
             np.add.at(pairs, tenth, count)
             np.add.at(caught, tenth, count * agrees)
     return pa.table([np.arange(11, dtype=np.int32), pairs, caught], schema=TENTHS_SCHEMA)
 
 
+def count_between_classes(own: pa.Table, cells: pa.Table) -> pa.Table:
+    """Per tenth, the id pairs between every two classes of rows, each times the class's signs."""
+    own, cells, overlaps = _overlaps(own, cells)
+    row, size, copies, *signs = as_arrays(own, "row", "size", "copies", "pair_sign", "catch_sign")
+    partner, their_size, their_copies = as_arrays(cells, "row", "size", "copies")
+    tallies = np.zeros((2, 11), dtype=np.int64)
+    for me, them, common, _ in overlaps:
+        weight = copies[me] * their_copies[them] * (partner[them] > row[me])
+        for tally, sign in zip(tallies, signs):
+            np.add.at(tally, 10 * common // (size[me] + their_size[them] - common), sign[me] * weight)
+    return pa.table([np.arange(11, dtype=np.int32), *tallies], schema=TENTHS_SCHEMA)
+
+
 def correlate_by_group(
     groups: np.ndarray, x: np.ndarray, y: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -119,16 +129,30 @@ def _line_up(own: pa.Table, cells: pa.Table) -> tuple[pa.Table, pa.Table, np.nda
     return own, cells, cols.searchsorted(wanted), cols.searchsorted(wanted, "right")
 
 
-def _overlaps(
-    row: np.ndarray, partner: np.ndarray, start: np.ndarray, stop: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per row: one of its cells, one cell of each partner in order, and the columns they share."""
-    _, first_cell, local = np.unique(partner, return_index=True, return_inverse=True)
-    for rows in _runs(row):
-        common = np.bincount(local[_spans(rows, start, stop)[1]])
-        met = np.flatnonzero(common)
-        met = met[partner[first_cell[met]] != row[rows[0]]]
-        yield rows[0], first_cell[met], common[met]
+def _overlaps(own: pa.Table, cells: pa.Table) -> tuple[pa.Table, pa.Table, Iterator[tuple]]:
+    """The sorted own and walked cells, and what each row has in common with those that it meets.
+
+    For each row that is: one of its cells, one cell of each partner in order, the number of columns
+    they share, and how many of those are hubs. Cells that are not walked hold all hubs of a partner.
+    """
+    is_walked = cells["is_walked"].to_numpy()
+    holder, hub = as_arrays(cells.filter(~is_walked).sort_by("row"), "row", "col")
+    own, cells, start, stop = _line_up(own, cells.filter(is_walked))
+    (row, col), (partner, is_hub) = as_arrays(own, "row", "col"), as_arrays(cells, "row", "is_hub")
+    people, first_cell, local = np.unique(partner, return_index=True, return_inverse=True)
+    hubs_from, hubs_to = holder.searchsorted(people), holder.searchsorted(people, "right")
+
+    def meet(rows: np.ndarray) -> tuple:
+        reached = _spans(rows, start, stop)[1]
+        met = np.flatnonzero(np.bincount(local[reached]))
+        met = met[people[met] != row[rows[0]]]
+        others = np.bincount(local[reached[~is_hub[reached]]], minlength=len(people))[met]
+        whose, held = _spans(met, hubs_from, hubs_to)
+        sharing = met.searchsorted(whose[np.isin(hub[held], col[rows])])
+        in_hubs = np.bincount(sharing, minlength=len(met))
+        return rows[0], first_cell[met], others + in_hubs, in_hubs
+
+    return own, cells, map(meet, _runs(row))
 
 
 def _runs(values: np.ndarray) -> list[np.ndarray]:

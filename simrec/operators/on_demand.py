@@ -7,6 +7,8 @@ popular businesses. Since ties go to the smaller id, the first few such users of
 the only ones who can take a place, and only these *witnesses* join the block.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,8 @@ def predict_on_demand(ratings: DataFrame, requests: DataFrame, limit: int = 10)
 
 def _find_votes(cells: DataFrame, asked: DataFrame, limit: int) -> DataFrame:
     """The best candidates of each request in each slice of its block."""
-    is_popular = F.col("popularity") > tile_rows(cells.sparkSession)
+    # With a fixed limit, ever more businesses would be popular and every user a pattern.
+    is_popular = F.col("popularity") > max(tile_rows(cells.sparkSession), math.isqrt(cells.count()))
     popular = cells.where(is_popular)
     fans = materialize(popular.groupBy("row").agg(*content_digests("col", "stars")))
     fans = materialize(with_places(fans, _PATTERN, ["row"]))

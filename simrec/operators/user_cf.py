@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from simrec.functions.hashing import content_digests
 from simrec.functions.measures import ticks, weighted_mean
 from simrec.operators.neighbourhood import (
     LOWEST_ELEVEN,
@@ -13,14 +14,13 @@ from simrec.operators.neighbourhood import (
 from simrec.operators.overlap import Overlap
 from simrec.operators.ranking import top_per_group, with_places
 from simrec.operators.ratings import RATING_KEY, weigh_by_rarity
-from simrec.operators.skew import count_to, split_join
+from simrec.operators.skew import count_to, split_join, with_group_size
 from simrec.settings import tile_rows
 from simrec.workspace import materialize
 
 NEIGHBOUR_RULE = Overlap(min_common=150)
 
-# A neighbour dominates a user if they have this many times the ratings of everyone else involved.
-DOMINANCE = 4
+_DIGEST = "struct(digest_a, digest_b)"
 
 
 class UserModel(NeighbourhoodModel):
@@ -109,43 +109,59 @@ class UserModel(NeighbourhoodModel):
     def _votes_on_candidates(self, opinions: DataFrame, length: int) -> DataFrame:
         """All neighbours' ratings of the businesses that can reach a row's list.
 
-        A dominant neighbour, such as an account that rates everything, is not walked in full. What
-        only they rated is ordered by their stars, so their favourites are enough: `length` more
-        than the user and all other neighbours have ratings. Their other ratings are looked up.
+        Prolific neighbours, such as accounts that rate everything, are not walked for each user.
+        Their ratings are looked up for what the other neighbours rated, and for `_front_runners`.
         """
 
         def walk(links: DataFrame) -> DataFrame:
             return split_join(links, opinions, ["neighbour_row"], "neighbour_size")
 
         links = self.links.select("row", "neighbour_row", "neighbour_size", "similarity")
-        prolific = tile_rows(opinions.sparkSession)
-        if links.where(f"neighbour_size > {prolific}").isEmpty():
+        is_prolific = F.col("neighbour_size") > tile_rows(opinions.sparkSession)
+        prolific, ordinary = links.where(is_prolific), links.where(~is_prolific)
+        if prolific.isEmpty():
             return walk(links)
-        dominant = materialize(
-            links.join(self.members.where("seat = 1"), "row")
-            .groupBy("row", "size")
-            .agg(
-                F.max(F.struct("neighbour_size", "neighbour_row", "similarity")).alias("top"),
-                F.sum("neighbour_size").alias("total"),
-            )
-            .selectExpr("row", "top.*", f"size + total - top.neighbour_size + {length} AS depth")
-            .where(f"neighbour_size > greatest({prolific}, {DOMINANCE} * depth)")
+        walked = ordinary.groupBy("row").agg(F.sum("neighbour_size").alias("walked"))
+        panels = materialize(
+            prolific.groupBy("row")
+            .agg(*content_digests("neighbour_row"))
+            .join(self.members.where("seat = 1"), "row")
+            .join(walked, "row", "left")
+            .selectExpr("row", f"{_DIGEST} panel", f"size + coalesce(walked, 0) + {length} depth")
         )
-        ordinary = links.join(dominant, ["row", "neighbour_row"], "left_anti")
-        contested = walk(ordinary.join(dominant, "row", "left_semi"))
-        theirs = materialize(opinions.join(dominant, "neighbour_row", "left_semi"))
-        ranked = with_places(theirs, ["neighbour_row"], [F.desc("neighbour_stars"), "business_id"])
-        favourites = count_to(dominant, "depth", "place").join(ranked, ["neighbour_row", "place"])
+        seats = prolific.join(panels, "row").select("panel", "neighbour_row", "neighbour_size")
+        contested = walk(ordinary.join(panels, "row", "left_semi")).select("row", "business_id")
         looked_up = (
-            favourites.select("row", "business_id")
-            .union(contested.select("row", "business_id"))
+            _front_runners(panels, walk(seats.distinct()))
+            .union(contested)
             .distinct()
-            .join(dominant.drop("neighbour_size", "depth"), "row")
-            .join(theirs, ["neighbour_row", "business_id"])
+            .join(prolific.drop("neighbour_size"), "row")
+            .join(opinions, ["neighbour_row", "business_id"])
         )
         return walk(ordinary).unionByName(looked_up)
 
 
+def _front_runners(panels: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(row, business_id): what can reach a row's list although only its *panel* has rated it.
+
+    A panel is a row's prolific neighbours, and `ratings` has all their ratings once per distinct
+    panel. Businesses to which a panel gave the same pattern of stars tie, and ties go to the smaller
+    id. So the first `depth` of each pattern are enough: as many more than the list is long as the
+    user and the other neighbours have ratings.
+    """
+    group = ["panel", "pattern"]
+    patterns = ratings.groupBy("panel", "business_id").agg(
+        *content_digests("neighbour_row", "neighbour_stars")
+    )
+    patterns = materialize(patterns.selectExpr("panel", "business_id", f"{_DIGEST} AS pattern"))
+    ranked = materialize(with_places(patterns, group, ["business_id"]))
+    sizes = ranked.where("place = 1").select(*group, "group_size")
+    users = materialize(with_group_size(panels, ["panel"], "users"))
+    sizes = sizes.join(users.select("panel", "users").distinct(), "panel")
+    wanted = count_to(split_join(sizes, users, ["panel"], "users"), "least(depth, group_size)", "place")
+    return wanted.join(ranked, [*group, "place"]).select("row", "business_id")
+
+
 def shift() -> Column:
     """Aggregate over chosen votes: how far they move a prediction from the user's mean."""
     deviation = F.expr("neighbour_stars - neighbour_mean")

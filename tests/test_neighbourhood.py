@@ -10,7 +10,7 @@ from simrec.operators.on_demand import predict_on_demand
 from simrec.operators.overlap import Overlap
 from simrec.operators.user_cf import UserModel
 from simrec.plans import neighbourhood
-from simrec.settings import TILE_ROWS
+from simrec.settings import HOT_ROWS, TILE_ROWS
 from simrec.workspace import materialize
 from tests.support import assert_same, configured, frame, run_sql, write_data_dir
 
@@ -106,34 +106,36 @@ def test_uncorrelated_raters_of_a_chain_displace_a_negative_one(cramped_spark, s
     assert answer.prediction == pytest.approx(expected)
 
 
-def test_witnesses_stand_in_for_the_raters_of_several_chains(cramped_spark, tmp_path):
+@pytest.mark.parametrize("chain_count, users", [(3, 900), (50, 3_000)])
+def test_witnesses_stand_in_for_the_raters_of_chains(cramped_spark, tmp_path, chain_count, users):
     random_ = random.Random(11)
-    chains = ["chain0", "chain1", "chain2"]
+    chains = [f"chain{n}" for n in range(chain_count)]
     train = [
         (f"user{n}", place, random_.choice([1, 5, 5] if place in chains else [1, 3, 4]))
-        for n in range(900)
+        for n in range(users)
         for place in [*random_.sample(chains, random_.randint(1, 3)), f"cafe{n // 35}"]
     ]
     test = [(f"user{n}", random_.choice([*chains, "cafe3"]), 3) for n in range(70, 140)]
     tables = {"train_ratings": train, "test_ratings": test}
     data_dir = write_data_dir(tmp_path, {name: numbered(rows) for name, rows in tables.items()})
-    with configured(cramped_spark, {TILE_ROWS: 40}):
+    with configured(cramped_spark, {TILE_ROWS: 40, HOT_ROWS: 50 * chain_count}):
         predictions = neighbourhood.user_cf_on_demand(cramped_spark, data_dir)
     assert_same(predictions, run_sql(data_dir, neighbourhood.USER_CF_ON_DEMAND_SQL))
 
 
-def test_a_neighbour_who_rated_everything_is_not_walked_but_fully_counted(cramped_spark, tmp_path):
+def test_neighbours_who_rate_nearly_everything_are_fully_counted(cramped_spark, tmp_path):
     random_ = random.Random(12)
     quality = {f"shop{n}": random_.randint(1, 5) for n in range(6_000)}
     train = [("bot", shop, stars) for shop, stars in quality.items()]
+    for shop in random_.sample(sorted(quality), 5_900):
+        train.append(("other bot", shop, min(quality[shop], random_.randint(3, 5))))
     for n in range(3):
         shops = [f"shop{number}" for number in [*range(160), *random_.sample(range(160, 200), 12)]]
         train += [(f"user{n}", shop, max(quality[shop], random_.randint(1, 3))) for shop in shops]
     data_dir = write_data_dir(tmp_path, {"train_ratings": numbered(train)})
-    assert_same(
-        neighbourhood.user_cf_recommendations(cramped_spark, data_dir),
-        run_sql(data_dir, neighbourhood.USER_CF_RECOMMENDATIONS_SQL),
-    )
+    with configured(cramped_spark, {TILE_ROWS: 1_000}):
+        lists = neighbourhood.user_cf_recommendations(cramped_spark, data_dir)
+    assert_same(lists, run_sql(data_dir, neighbourhood.USER_CF_RECOMMENDATIONS_SQL))
 
 
 @pytest.mark.parametrize("arguments", [(0, "lowest"), (3, "best")])
