@@ -33,6 +33,8 @@ KNOTS = 2 * MAX_LOG_ODDS + 2
 MIXER_RATE, MAP_RATE = 0.1, 0.05
 # Events per online update; also small enough for the processor's cache.
 STEP_EVENTS = 2048
+# Few events are learnt in smaller steps, so that the weights have time to move.
+MIN_UPDATES = 256
 # Long texts are turned into events this many bytes at a time.
 STRETCH_BYTES = 2**20
 # The word context is at most this many bytes.
@@ -147,7 +149,7 @@ class Mixer:
         An event's own occurrence is taken out of the table for its prediction. The mixer would
         otherwise learn to trust the longest context blindly.
         """
-        for step in _steps(len(events)):
+        for step in _steps(len(events), min(1 + len(events) // MIN_UPDATES, STEP_EVENTS)):
             seen, times = self._predict(events[step], own_count=1), np.repeat(counts[step], 8)
             mixer_error = (seen.bits - sigmoid(seen.mixed)) * times
             map_error = (seen.bits - sigmoid(seen.refined)) * times
@@ -208,5 +210,5 @@ class CostCache:
         return ((events * GOLDEN_RATIO) >> (64 - CACHE_BITS)).view(np.int64)
 
 
-def _steps(events: int) -> Iterator[slice]:
-    return (slice(start, start + STEP_EVENTS) for start in range(0, events, STEP_EVENTS))
+def _steps(events: int, size: int = STEP_EVENTS) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, events, size))
