@@ -88,15 +88,18 @@ measured AS (
             - length(array_to_string(list_distinct(lines), '')), 0) AS dup_line_chars,
         len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
         len(regexp_extract_all(body, '[^\p{L}\p{M}\x20\x09-\x0D]')) AS n_non_letters
-    FROM split LEFT JOIN repeats USING (n))
-SELECT *, ((n_words < 50)::INT + 2 * (2 * n_repeat_words > n_words)::INT
+    FROM split LEFT JOIN repeats USING (n)),
+ledger AS (
+    SELECT *, (n_words < 50)::BIGINT + 2 * (2 * n_repeat_words > n_words)::INT
         + 4 * (4 * n_symbols > n_words)::INT
         + 8 * (10 * n_dup_lines > 3 * n_lines AND 10 * dup_line_chars > 3 * word_chars)::INT
         + 16 * (5 * n_capitals > 3 * word_chars)::INT + 32 * (2 * n_non_letters > word_chars)::INT
-        + 64 * (word_chars < 2 * n_words)::INT + 128 * (word_chars > 20 * n_words)::INT
-    )::BIGINT AS failures,
-    failures & 3 > 0 AS base_failed, failures = 0 AS kept, 2 AS policy_version
-FROM measured"""
+        + 64 * (word_chars < 2 * n_words)::INT + 128 * (word_chars > 20 * n_words)::INT AS failures
+    FROM measured)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    failures & 3 > 0 AS base_failed, failures = 0 AS kept,
+    n_lines, dup_line_chars, n_capitals, n_non_letters, failures, 2 AS policy_version
+FROM ledger"""
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
