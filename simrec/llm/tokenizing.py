@@ -5,9 +5,10 @@ text may be cut wherever the pattern is sure to split, and the ids of the parts
 Other kinds of tokenizer get whole texts.
 """
 
+import codecs
 import json
-import re
 import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +18,22 @@ from tokenizers import Tokenizer
 from simrec.llm.text_arrays import Ragged
 
 ID_TYPE = np.dtype("<u4")
-# A task remembers the ids of at most this many parts, of at most this many bytes each.
-MEMO_ENTRIES = 600_000
-MEMO_PART_BYTES = 64
+# The ids of about this many parts are remembered, of at most this many characters each.
+MEMO_ENTRIES = 1_000_000
+MEMO_PART_LENGTH = 40
 
 # Latin, Greek or Cyrillic letters after an optional space, which the pattern keeps together.
-_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
 
 
 def _byte_set(members: str | range) -> np.ndarray:
     return np.isin(np.arange(256), list(members.encode() if isinstance(members, str) else members))
 
 
-def _byte_symbols() -> dict[int, int]:
+def _byte_symbols() -> str:
     """Byte-level vocabularies spell the bytes that do not print with characters from 256 on."""
     hidden = [byte for byte in range(256) if byte <= 32 or 127 <= byte <= 160 or byte == 173]
-    return {byte: 256 + rank for rank, byte in enumerate(hidden)}
+    return "".join(chr(256 + hidden.index(b) if b in hidden else b) for b in range(256))
 
 
 def _sure_splits() -> np.ndarray:
@@ -44,14 +45,16 @@ def _sure_splits() -> np.ndarray:
 
 
 class Encoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated."""
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
 
-    def __init__(self, definition: str):
+    Encoders of the same definition may share one `memo` of the parts that they have seen.
+    """
+
+    def __init__(self, definition: str, memo: dict[str, bytes] | None = None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._memo: dict[str, bytes] = {}
+        self._memo = {} if memo is None else memo
         self._symbols, self._splits = _byte_symbols(), _sure_splits()
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
@@ -69,9 +72,10 @@ class Encoder:
         cuts = self._cuts(texts, data)
         parts = pc.dictionary_encode(Ragged(data.values, cuts).as_binaries())
         words = parts.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        known = self._memo.get
-        encoded = pa.array([known(word) or self._encode_part(word) for word in words], pa.binary())
-        ids = Ragged.of_bytes(encoded.take(parts.indices))
+        encoded = np.fromiter(map(self._memo.get, words), object, len(words))
+        unknown = np.equal(encoded, None)
+        encoded[unknown] = self._encode_new(words[unknown])
+        ids = Ragged.of_bytes(pa.array(encoded, pa.large_binary()).take(parts.indices))
         offsets = ids.offsets[np.searchsorted(cuts, data.offsets)] // ID_TYPE.itemsize
         return Ragged(ids.values.view(ID_TYPE), offsets)
 
@@ -80,24 +84,36 @@ class Encoder:
         if self._splits_by_pattern:
             values = data.values
             cut[1:-1] = self._splits.take((values[:-1].astype(np.uint16) << 8) | values[1:])
-            # No two-byte character from U+00C0 on is white space, so a space after it splits too.
-            cut[2:-1] |= (values[:-2] >= 0xC3) & (values[:-2] <= 0xDF) & (values[2:] == ord(" "))
+            # What follows an accented Latin letter splits as it would after a plain one.
+            accent = np.flatnonzero(values[:-2] == 0xC3)
+            accent = accent[~np.isin(values[accent + 1], list("×÷".encode()))]
+            cut[accent + 2] = self._splits[ord("a") << 8 :].take(values[accent + 2])
+            # A single line break between two printed characters stands alone.
+            breaks = np.flatnonzero(values[:-1] == ord("\n"))
+            cut[breaks + 1] = cut[breaks] & (values[breaks + 1] > 32) & (values[breaks + 1] < 127)
             for token in self._special:
                 for row in np.flatnonzero(pc.match_substring(texts, token).fill_null(False)):
                     cut[data.offsets[row] : data.offsets[row + 1]] = False
         cut[data.offsets] = True
         return np.flatnonzero(cut)
 
-    def _encode_part(self, part: str) -> bytes:
-        raw = part.encode()
-        if self._splits_by_pattern and _ONE_WORD.fullmatch(part) and not self._is_special(part):
-            ids = [token.id for token in self._merge(raw.decode("latin-1").translate(self._symbols))]
-        else:
-            ids = self._tokenizer.encode(part, add_special_tokens=False).ids
-        packed = np.array(ids, ID_TYPE).tobytes()
-        if len(self._memo) < MEMO_ENTRIES and len(raw) <= MEMO_PART_BYTES:
-            self._memo[part] = packed
+    def _encode_new(self, parts: np.ndarray) -> np.ndarray:
+        """The packed ids of each part. A plain word skips the pattern and goes right to merging."""
+        is_word = np.zeros(len(parts), bool)
+        if self._splits_by_pattern:
+            strings = pa.array(parts, pa.string())
+            is_word = np.array(pc.match_substring_regex(strings, _ONE_WORD))
+            for token in self._special:
+                is_word &= ~np.array(pc.match_substring(strings, token))
+        merge, symbols = self._tokenizer.model.tokenize, self._symbols
+        spelled, _ = codecs.charmap_decode("\n".join(parts[is_word]).encode(), "strict", symbols)
+        words = spelled.split(symbols[ord("\n")]) if spelled else []
+        others = self._tokenizer.encode_batch_fast(parts[~is_word].tolist(), add_special_tokens=False)
+        ids = [[token.id for token in merge(word)] for word in words] + [one.ids for one in others]
+        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
+        binaries = Ragged.of_lengths(flat, list(map(len, ids))).as_binaries()
+        packed = np.empty(len(parts), object)
+        packed[np.argsort(~is_word, kind="stable")] = binaries.to_numpy(zero_copy_only=False)
+        if len(self._memo) < MEMO_ENTRIES:
+            self._memo.update(pair for pair in zip(parts, packed) if len(pair[0]) <= MEMO_PART_LENGTH)
         return packed
-
-    def _is_special(self, part: str) -> bool:
-        return any(map(part.__contains__, self._special))
