@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from simrec.llm.text_arrays import Ragged, chain, distinct, look_up
+from simrec.llm.text_arrays import Ragged, chain, distinct, look_up, run_starts
 
 WORD_DISCOUNT = 4.0
 PAIR_DISCOUNT = 8.0
@@ -112,15 +112,11 @@ def fit(first: Events, second: Events) -> list[Model]:
 
 def log_ratios(models: list[Model], events: Events, texts: int) -> np.ndarray:
     """Per text, the mean log-likelihood under the second model less that under the first."""
-    parts = (events.word, events.previous, chain(events.previous, events.word))
-    words, contexts, pairs = map(distinct, parts)
-
-    def column(table: Table, keys: tuple[np.ndarray, np.ndarray], default: float) -> np.ndarray:
-        return look_up(*table, keys[0], default)[keys[1]]
-
+    pairs, (words, word_at) = chain(events.previous, events.word), distinct(events.word)
     first, second = (
-        column(model["pairs"], pairs, 0.0)
-        + column(model["contexts"], contexts, 1.0) * column(model["words"], words, model["unseen"])
+        look_up(*model["pairs"], pairs, 0.0)
+        + look_up(*model["contexts"], events.previous, 1.0)
+        * look_up(*model["words"], words, model["unseen"])[word_at]
         for model in models
     )
     lengths = np.bincount(events.text, minlength=texts)
@@ -129,7 +125,5 @@ def log_ratios(models: list[Model], events: Events, texts: int) -> np.ndarray:
 
 def _one_of_each(keys: np.ndarray) -> np.ndarray:
     """The position of one occurrence of every distinct key."""
-    values, codes = distinct(keys)
-    positions = np.empty(len(values), np.int64)
-    positions[codes] = np.arange(len(keys))
-    return positions
+    order = np.argsort(keys)
+    return np.sort(order[run_starts(keys[order])])

@@ -169,10 +169,12 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     """The value of each wanted key among the sorted `keys`."""
     found = np.full(len(wanted), default, values.dtype)
-    if len(keys):
-        # Searching in ascending order keeps the table in the processor's cache.
-        order = np.argsort(wanted)
-        ascending = wanted[order]
-        at = np.minimum(np.searchsorted(keys, ascending), len(keys) - 1)
-        found[order] = np.where(keys[at] == ascending, values[at], default)
+    # A bitmap of the keys' low bits turns most absent keys away, and searching for the rest in
+    # ascending order keeps the table in the processor's cache.
+    may_be_key = np.zeros(2**16, bool)
+    may_be_key[keys.astype(np.uint16)] = True
+    asked = np.flatnonzero(may_be_key.take(wanted.astype(np.uint16)))
+    asked = asked[np.argsort(wanted[asked])]
+    at = np.minimum(np.searchsorted(keys, wanted[asked]), len(keys) - 1)
+    found[asked] = np.where(keys[at] == wanted[asked], values[at], default)
     return found

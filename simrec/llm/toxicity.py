@@ -4,6 +4,7 @@ The models are fitted on a bounded sample of labelled documents and broadcast. S
 pass over whole texts without a shuffle, and sees nothing of a document but its text.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from simrec.llm import kneser_ney
 from simrec.llm.calibration import Calibration
 from simrec.llm.sampling import sample_rows, within_bytes
 from simrec.llm.text_arrays import NOT_PUNCTUATION, Ragged, lower_bytes, slices, word_hashes
+from simrec.settings import task_count
 
 THRESHOLD = 0.5
 CALIBRATION_FOLDS = 3
@@ -50,23 +52,16 @@ class ToxicityModel:
         labels = labels.agg(F.max(F.col("toxic").cast("int") != 0).alias("toxic"))
         sizes = dict(labels.groupBy("toxic").count().collect())
 
-        def sample(toxic: bool) -> pa.Array:
+        def sample(toxic: bool) -> DataFrame:
             ids = sample_rows(labels.where(F.col("toxic") == toxic), "doc_id", max_docs_per_class)
-            texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
-            texts = texts.select("text").where("text != ''").distinct()
-            texts = within_bytes(texts, "text", "text", max_bytes_per_class)
-            return texts.toArrow()["text"].combine_chunks().cast(pa.string())
-
-        ordinary, toxic = sample(False), sample(True)
-        texts = lower_bytes(pa.concat_arrays([ordinary, toxic]))
-        is_toxic = np.arange(len(texts)) >= len(ordinary)
-        weights = np.where(
-            is_toxic,
-            sizes.get(True, 0) / max(len(toxic), 1),
-            sizes.get(False, 0) / max(len(ordinary), 1),
-        )
-        models, ratios = zip(*(_fit_view(texts, is_toxic, stem) for stem in VIEWS))
-        calibration = Calibration.fit(np.mean(ratios, axis=0), is_toxic, weights)
+            texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+            texts = texts.select("text", "toxic").where("text != ''").distinct()
+            return within_bytes(texts, "text", "text", max_bytes_per_class)
+
+        models, evidence, is_toxic = _fit_in_tasks(sample(False).union(sample(True)))
+        labelled = np.where(is_toxic, sizes.get(True, 0), sizes.get(False, 0))
+        sampled = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
+        calibration = Calibration.fit(evidence, is_toxic, labelled / sampled)
         return cls(docs.sparkSession.sparkContext.broadcast(models), calibration)
 
     def probability(self, text: Column) -> Column:
@@ -109,15 +104,32 @@ def _evidence(models: list[kneser_ney.Model], events: kneser_ney.Events, texts:
     return np.where(has_words, kneser_ney.log_ratios(models, events, texts) - neutral, 0.0)
 
 
-def _fit_view(
-    texts: Ragged, is_toxic: np.ndarray, stem: int | None
-) -> tuple[list[kneser_ney.Model], np.ndarray]:
-    """The models of all texts, and each text's evidence under models that have not seen it."""
-    events = _events(texts, stem)
-    toxic = is_toxic[events.text]
+def _fit_in_tasks(sample: DataFrame) -> tuple[list, np.ndarray, np.ndarray]:
+    """The models of each view, every text's evidence under models that lack it, and its label.
 
-    def fit(chosen: np.ndarray | bool) -> list[kneser_ney.Model]:
-        return kneser_ney.fit(events.where(chosen & ~toxic), events.where(chosen & toxic))
+    One task fits each view without each fold, and one fits it on the whole sample.
+    """
 
-    folds = (events.text % CALIBRATION_FOLDS == fold for fold in range(CALIBRATION_FOLDS))
-    return fit(True), sum(_evidence(fit(~fold), events.where(fold), len(texts)) for fold in folds)
+    def fit(part: pa.Table) -> pa.Table:
+        view, fold = divmod(part["fit"][0].as_py(), CALIBRATION_FOLDS + 1)
+        fitted = _fit_without(part.sort_by([("toxic", "ascending"), ("text", "ascending")]), view, fold)
+        return pa.table({"view": [view], "fold": [fold], "fitted": [pickle.dumps(fitted)]})
+
+    fits = F.explode(F.lit(list(range(len(VIEWS) * (CALIBRATION_FOLDS + 1)))))
+    dealt = sample.withColumn("fit", fits).repartition(task_count(sample.sparkSession), "fit")
+    rows = dealt.groupBy("fit").applyInArrow(fit, "view LONG, fold LONG, fitted BINARY").collect()
+    if not rows:
+        models, evidence, is_toxic = _fit_without(sample.limit(0).toArrow(), 0, CALIBRATION_FOLDS)
+        return [models] * len(VIEWS), evidence, is_toxic
+    models, evidence, labels = zip(*(pickle.loads(row.fitted) for row in sorted(rows)))
+    return list(filter(None, models)), sum(evidence) / len(VIEWS), labels[0]
+
+
+def _fit_without(sample: pa.Table, view: int, fold: int) -> tuple[list, np.ndarray, np.ndarray]:
+    """Fit on the other folds and score this one. Only the empty fold past the last keeps models."""
+    is_toxic = sample["toxic"].to_numpy()
+    events = _events(lower_bytes(sample["text"]), VIEWS[view])
+    toxic, held = is_toxic[events.text], events.text % CALIBRATION_FOLDS == fold
+    models = kneser_ney.fit(events.where(~held & ~toxic), events.where(~held & toxic))
+    evidence = _evidence(models, events.where(held), len(sample))
+    return models if fold == CALIBRATION_FOLDS else [], evidence, is_toxic
