@@ -30,6 +30,9 @@ from simrec.workspace import materialize
 
 # Towards the size of a tile, a document counts once and again for every so many shingles.
 SHINGLES_PER_ROW = 100
+# Up to this many ids are broadcast, so that only their texts are shuffled and not the corpus.
+MAX_BROADCAST_IDS = 2_000_000
+TILE = ["pivot", "probe_block", "target_block"]
 SKETCH_SCHEMA = (
     "doc_id BIGINT, n_shingles BIGINT, fingerprint BINARY, signature BINARY, buckets ARRAY<BIGINT>"
 )
@@ -44,12 +47,14 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     columns are ignored.
     """
     sketches = materialize(_sketch(docs, minhash))
-    rows = sketches.count()
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    if usable.selectExpr("count(*) > count(DISTINCT doc_id)").first()[0]:
+    rows, ids = usable.selectExpr("count(*)", "count(DISTINCT doc_id)").first()
+    if rows > ids:
         usable = _first_per(usable, "doc_id", [F.desc("n_shingles"), "fingerprint"])
-    same_set = usable.groupBy("fingerprint").agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
-    copies = join_totals(usable, same_set.where("n > 1"), ["fingerprint"], "n", max_size=rows)
+    same_set = usable.groupBy("fingerprint")
+    same_set = same_set.agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
+    same_set = materialize(same_set.where("n > 1"))
+    copies = join_totals(usable, same_set, ["fingerprint"], "n", max_size=rows)
     copies = materialize(copies.where("doc_id > b").selectExpr("doc_id AS a", "b"))
     originals = usable.join(copies.selectExpr("a AS doc_id"), "doc_id", "left_anti")
 
@@ -71,7 +76,8 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """One row of each component, that with the smallest id, with all the columns of `docs`."""
     verdicts = find_near_duplicates(docs, minhash).where("kept").groupBy("doc_id").count()
     kept = docs.select("doc_id", F.struct("*").alias("row")).join(verdicts, "doc_id", "left_semi")
-    return _first_per(kept, "doc_id", [F.desc(F.octet_length("row.text")), "row.text"]).select("row.*")
+    longest_first = [F.desc(F.octet_length("row.text")), "row.text"]
+    return _first_per(kept, "doc_id", longest_first).select("row.*")
 
 
 class _Search:
@@ -129,7 +135,7 @@ class _Search:
         if crowded.isEmpty():
             return groups
         crowd = crowded.groupBy("doc_id", "component").agg(F.max("probes").alias("probes"))
-        shingles = materialize(_shingle_rows(crowd.join(self._texts, "doc_id"), self._minhash))
+        shingles = materialize(_shingle_rows(self._with_texts(materialize(crowd)), self._minhash))
         spread = shingles.groupBy("shingle").agg(
             (F.min("component") < F.max("component")).alias("is_shared"),
             F.count_if("probes").alias("n"),
@@ -152,7 +158,7 @@ class _Search:
         minhash = self._minhash
 
         def screen(tile: pa.Table) -> pa.Table:
-            return tile.select(["pivot", "doc_id"]).take(minhash.plausible(Block.of(tile)))
+            return tile.take(minhash.plausible(Block.of(tile)))
 
         def confirm(tile: pa.Table) -> pa.Table:
             sets = minhash.sets(tile["text"])
@@ -163,13 +169,18 @@ class _Search:
             ids = tile["doc_id"].to_numpy()[rows][np.array(pairs, np.int64).reshape(-1, 2)]
             return pa.table({"a": ids[:, 0], "b": ids[:, 1]})
 
-        signed = materialize(groups.join(self._sketches, "doc_id"))
-        plausible = _per_tile(self._tiles(signed), screen, "pivot BIGINT, doc_id BIGINT")
-        verified = materialize(signed.join(plausible, ["pivot", "doc_id"], "left_semi"))
-        return _per_tile(self._tiles(verified).join(self._texts, "doc_id"), confirm, "a LONG, b LONG")
+        tiles = self._tiles(materialize(groups.join(self._sketches, "doc_id")))
+        verified = materialize(_per_tile(tiles, screen, tiles.schema.simpleString()))
+        return _per_tile(self._with_texts(verified), confirm, "a BIGINT, b BIGINT")
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        texts = self._texts
+        if rows.count() <= MAX_BROADCAST_IDS:
+            texts = texts.join(F.broadcast(rows.select("doc_id")), "doc_id", "left_semi")
+        return rows.join(texts, "doc_id")
 
     def _tiles(self, groups: DataFrame) -> DataFrame:
-        """Cut each group into blocks, and list the `tiles` of two blocks in which a row is needed.
+        """Cut each group into blocks, and copy a row to every tile of two blocks that needs it.
 
         Probes fill the blocks from 0 up, and the other members those from -1 down.
         """
@@ -189,7 +200,7 @@ class _Search:
                 'probe_block', greatest(block, other), 'target_block', least(block, other),
                 'is_probe', block >= other, 'is_target', block <= other))"""
         placed = placed.selectExpr("*", f"{block} AS block")
-        return placed.selectExpr(*groups.columns, f"{tiles} AS tiles")
+        return placed.selectExpr(*groups.columns, f"inline({tiles})")
 
     def _join(self, rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
         """A join that salts hot keys; `n` counts the rows of a key, each of another document."""
@@ -207,15 +218,13 @@ def _per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
         unfinished = []
         for batch in batches:
             table = pa.concat_tables([*unfinished, pa.table(batch)])
-            starts = np.flatnonzero(sum(run_starts(table[name].to_numpy()) for name in key))
+            starts = np.flatnonzero(sum(run_starts(table[name].to_numpy()) for name in TILE))
             tiles = [table[start:stop] for start, stop in zip(starts, [*starts[1:], len(table)])]
             unfinished = tiles[-1:]
             yield from results(tiles[:-1])
         yield from results(unfinished)
 
-    key = ["pivot", "probe_block", "target_block"]
-    dealt = rows.selectExpr("* EXCEPT (tiles)", "inline(tiles)")
-    dealt = dealt.repartition(task_count(rows.sparkSession), *key).sortWithinPartitions(*key)
+    dealt = rows.repartition(task_count(rows.sparkSession), *TILE).sortWithinPartitions(*TILE)
     return dealt.mapInArrow(each, schema)
 
 
@@ -254,7 +263,7 @@ def _shingle_rows(docs: DataFrame, minhash: MinHash) -> DataFrame:
             rows = batch.select(["doc_id", "component", "probes"]).take(sets.rows)
             yield rows.append_column("shingle", pa.array(sets.values.view(np.int64)))
 
-    return docs.mapInArrow(explode, "doc_id BIGINT, component BIGINT, probes BOOLEAN, shingle BIGINT")
+    return docs.mapInArrow(explode, "doc_id LONG, component LONG, probes BOOLEAN, shingle LONG")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

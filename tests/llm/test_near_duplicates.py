@@ -53,9 +53,9 @@ def brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
         sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
     component = {doc_id: doc_id for doc_id in texts}
     for a, b in combinations(texts, 2):
-        if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0:
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0:
             low, high = sorted([component[a], component[b]])
-            component = {doc_id: low if root == high else root for doc_id, root in component.items()}
+            component = {n: low if root == high else root for n, root in component.items()}
     return [(n, len(sets[n]), component[n], n == component[n]) for n in sorted(texts)]
 
 
@@ -78,7 +78,7 @@ def test_large_groups_of_near_copies_and_of_near_misses_take_linear_work(spark,
     tiled_rows, per_tile = [], near_duplicates._per_tile
 
     def counted(rows, *arguments):
-        tiled_rows.append(rows.selectExpr("coalesce(sum(size(tiles)), 0)").first()[0])
+        tiled_rows.append(rows.count())
         return per_tile(rows, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_per_tile", counted)
