@@ -98,8 +98,9 @@ def count_between_classes(own: pa.Table, cells: pa.Table) -> pa.Table:
     tallies = np.zeros((2, 11), dtype=np.int64)
     for me, them, common, _ in overlaps:
         weight = copies[me] * their_copies[them] * (partner[them] > row[me])
+        tenth = 10 * common // (size[me] + their_size[them] - common)
         for tally, sign in zip(tallies, signs):
-            np.add.at(tally, 10 * common // (size[me] + their_size[them] - common), sign[me] * weight)
+            np.add.at(tally, tenth, sign[me] * weight)
     return pa.table([np.arange(11, dtype=np.int32), *tallies], schema=TENTHS_SCHEMA)
 
 
@@ -133,7 +134,7 @@ def _overlaps(own: pa.Table, cells: pa.Table) -> tuple[pa.Table, pa.Table, Itera
     """The sorted own and walked cells, and what each row has in common with those that it meets.
 
     For each row that is: one of its cells, one cell of each partner in order, the number of columns
-    they share, and how many of those are hubs. Cells that are not walked hold all hubs of a partner.
+    they share, and how many of those are hubs. Cells that are not walked hold a partner's hubs.
     """
     is_walked = cells["is_walked"].to_numpy()
     holder, hub = as_arrays(cells.filter(~is_walked).sort_by("row"), "row", "col")
@@ -152,7 +153,7 @@ def _overlaps(own: pa.Table, cells: pa.Table) -> tuple[pa.Table, pa.Table, Itera
         in_hubs = np.bincount(sharing, minlength=len(met))
         return rows[0], first_cell[met], others + in_hubs, in_hubs
 
-    return own, cells, map(meet, _runs(row))
+    return own, cells, map(meet, _runs(row) if len(people) else [])
 
 
 def _runs(values: np.ndarray) -> list[np.ndarray]:
