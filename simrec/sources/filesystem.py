@@ -56,7 +56,10 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Make a file appear whole or not at all. An existing file is never replaced."""
+        """Make a file appear whole or not at all, unless it exists.
+
+        Of two writers at the same moment, only a file system like HDFS is sure to refuse one.
+        """
         draft = Location(self._spark, f"{self._path.getParent()}/_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:

@@ -20,8 +20,10 @@ from pyspark.sql.types import StructType
 from simrec.concurrency import side_by_side
 from simrec.sources.filesystem import TAG_DIGITS, Location, OwnFolder
 
-# A table is rewritten once its pending upserts reach this share of its bytes.
+# A table is rewritten once all patches written for it add up to this share of its bytes.
 REWRITE_SHARE = 0.5
+# So many appended folders of one generation are merged into one of the next.
+MERGE_FOLDERS = 16
 
 
 class Store:
@@ -30,6 +32,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._last_seen = 0
 
     @property
     def version(self) -> int:
@@ -76,10 +79,20 @@ class Store:
         change._publish()
 
     def _current(self) -> dict:
-        newest = Location(self.spark, f"{self.path}/_commits/*.json").last_match()
-        if newest is None:
-            return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads(Location(self.spark, newest).read_text())
+        """Only the first call lists the commits; later ones go on from the last that was seen."""
+        version = self._last_seen
+        if not version:
+            newest = Location(self.spark, f"{self.path}/_commits/*.json").last_match()
+            if newest is None:
+                return {"version": 0, "tables": {}, "notes": {}}
+            version = int(newest.removesuffix(".json").rpartition("/")[2])
+        while self._commit(version + 1).exists():
+            version += 1
+        self._last_seen = version
+        return json.loads(self._commit(version).read_text())
+
+    def _commit(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{version:012d}.json")
 
     def _entry(self, name: str) -> dict:
         entry = self._current()["tables"].get(name)
@@ -138,11 +151,20 @@ class Change:
         return side_by_side(self._store.spark, *writes)
 
     def append(self, name: str, rows: DataFrame, folder_per: str | None = None) -> None:
-        """Add rows, if wanted in one subfolder per value of the column `folder_per`."""
+        """Add rows, if wanted in one subfolder per value of the column `folder_per`.
+
+        The folders of n appends are merged so that about log n remain.
+        """
         entry = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "folders": []})
         if "patch" in entry:
             raise ValueError(f"'{name}' is kept by key; use upsert")
-        entry["folders"].append(self._write(name, rows, folder_per))
+        folders = entry["folders"]
+        folders.append(self._write(name, rows, folder_per))
+        entry["appends"] = unmerged = entry.get("appends", 0) + 1
+        while unmerged % MERGE_FOLDERS == 0:
+            newest = self._store._rows({**entry, "folders": folders[-MERGE_FOLDERS:]})
+            folders[-MERGE_FOLDERS:] = [self._write(name, newest, folder_per)]
+            unmerged //= MERGE_FOLDERS
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None
@@ -163,7 +185,8 @@ class Change:
         if "patch" in entry:
             patch = self._store._patch(entry).join(patch, key, "left_anti").unionByName(patch)
         entry.update(key=key, patch=self._write(name, patch))
-        if self._size([entry["patch"]]) > REWRITE_SHARE * self._size(entry["folders"]):
+        entry["patched_bytes"] = entry.get("patched_bytes", 0) + self._size([entry["patch"]])
+        if entry["patched_bytes"] > REWRITE_SHARE * self._size(entry["folders"]):
             self.replace(name, self.read(name))
 
     def snapshot(self, name: str, as_name: str) -> None:
@@ -201,8 +224,7 @@ class Change:
         if (self._tables, self._notes) == (self._before["tables"], self._before["notes"]):
             return
         state = {"version": self._version, "tables": self._tables, "notes": self._notes}
-        path = f"{self._store.path}/_commits/{self._version:012d}.json"
-        Location(self._store.spark, path).create_text(json.dumps(state))
+        self._store._commit(self._version).create_text(json.dumps(state))
 
 
 def _folders_of(entry: dict) -> list[str]:

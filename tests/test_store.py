@@ -57,6 +57,15 @@ def test_small_upserts_leave_the_table_alone_and_large_ones_rewrite_it(spark, st
     assert not base & set(store.read("t").inputFiles())
 
 
+def test_many_appends_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("simrec.sources.store.MERGE_FOLDERS", 2)
+    for n in range(5):
+        with store.change() as change:
+            change.append("t", spark.range(n, n + 1))
+    assert rows_of(store.read("t")) == [(n,) for n in range(5)]
+    assert len(store.describe()["tables"]["t"]) == 2
+
+
 def test_of_two_writers_the_second_to_finish_is_refused(spark, store):
     with pytest.raises(FileExistsError), store.change() as slow:
         with store.change() as fast:
