@@ -29,7 +29,7 @@ def initial_weights(features: int, random: np.random.Generator) -> Weights:
         "recurrent": (2, HIDDEN, 4 * HIDDEN),
         "output": (DENSE + 2 * HIDDEN, 1),
     }
-    weights = {name: random.normal(0, shape[-2] ** -0.5, shape) / 2 for name, shape in shapes.items()}
+    weights = {name: random.normal(0, size[-2] ** -0.5, size) / 2 for name, size in shapes.items()}
     weights |= {"dense_bias": np.zeros(DENSE), "output_bias": np.zeros(1)}
     # The four quarters are the input, forget and output gates and the new content.
     weights["gate_bias"] = np.tile(np.repeat([0.0, 1.0, 0.0, 0.0], HIDDEN), (2, 1, 1))
@@ -50,7 +50,8 @@ def train(sequences: Ragged, labels: np.ndarray, steps: int, seed: int = 0) -> W
     for step in range(1, steps + 1):
         rows = random.integers(len(sequences), size=BATCH_SEQUENCES)
         rate = LEARNING_RATE * (1 - step / (steps + 1))
-        for name, slope in gradients(weights, sequences.take(rows), labelled.take(rows).values).items():
+        slopes = gradients(weights, sequences.take(rows), labelled.take(rows).values)
+        for name, slope in slopes.items():
             means[name] = MEAN_DECAY * means[name] + (1 - MEAN_DECAY) * slope
             squares[name] = SQUARE_DECAY * squares[name] + (1 - SQUARE_DECAY) * slope**2
             spread = np.sqrt(squares[name] / (1 - SQUARE_DECAY**step)) + 1e-5
@@ -112,7 +113,7 @@ def _forward(weights: Weights, sequences: Ragged, trace: list | None) -> tuple[n
 
 
 def _time_steps(sequences: Ragged) -> Iterator[np.ndarray]:
-    """For each step, the item that each direction reads in each sequence, longest sequence first."""
+    """For each step, the item that each direction reads in each sequence, the longest first."""
     order = np.argsort(-sequences.lengths, kind="stable")
     ends = np.stack([sequences.offsets[order], sequences.offsets[order + 1] - 1])
     still_active = len(order) - np.cumsum(np.bincount(sequences.lengths))

@@ -28,9 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Link every node's larger neighbours to the smallest node of its neighbourhood."""
-    ends = edges.selectExpr(
-        "inline(array(named_struct('low', low, 'near', low), named_struct('low', high, 'near', low)))"
-    )
+    ends = edges.selectExpr("stack(2, low, low, high, low) AS (low, near)")
     smallest = ends.groupBy("low").agg(F.min("near").alias("smallest"), F.count("*").alias("links"))
     joined = join_totals(edges, smallest, ["low"], "links", max_size=count)
     return joined.selectExpr("high", "smallest AS low")
@@ -38,7 +36,7 @@ def _large_star(edges: DataFrame, count: int) -> DataFrame:
 
 def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of those."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"), F.count("*").alias("links"))
+    smallest = edges.groupBy("high").agg(F.expr("min(low) AS smallest"), F.expr("count(*) links"))
     joined = join_totals(edges, smallest, ["high"], "links", max_size=count)
     return joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 

@@ -1,6 +1,6 @@
 """Cutting a web page into leaf blocks of text, each with the element that holds it.
 
-One forgiving pass in linear time: unclosed tags, stray end tags and a page that breaks off are fine.
+One forgiving pass in linear time: unclosed tags, stray end tags and a cut-off page are fine.
 """
 
 import html
@@ -40,7 +40,8 @@ PATH_BUCKETS = 64
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
-      | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?""",
+      | <(?P<end>/?) (?P<tag>[a-zA-Z][^\s/>]*)
+        (?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?""",
     re.DOTALL | re.VERBOSE,
 )
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in UNREAD_TAGS}
@@ -121,7 +122,8 @@ class _Reader:
     def _flush(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, min(self._link_chars / len(text), 1), self._open[-1]))
+                link_share = min(self._link_chars / len(text), 1)
+                self.blocks.append(Block(text, link_share, self._open[-1]))
             self._parts, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:

@@ -38,12 +38,14 @@ def _hashed_words(blocks: list[Block]) -> np.ndarray:
     words = word_hashes(lower_bytes(texts), NOT_PUNCTUATION)
     cells = words.rows * WORD_BUCKETS + (words.values % np.uint64(WORD_BUCKETS)).astype(np.int64)
     counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).astype(np.float32)
-    return counts.reshape(-1, WORD_BUCKETS) / np.maximum(words.lengths, 1).astype(np.float32)[:, None]
+    totals = np.maximum(words.lengths, 1).astype(np.float32)
+    return counts.reshape(-1, WORD_BUCKETS) / totals[:, None]
 
 
 def _shapes(page: list[Block]) -> list[tuple[float, ...]]:
     prose = max(sum(len(block.text) * (1 - block.link_share) for block in page), 1)
     parents = [block.element.parent or block.element for block in page]
+    beside = [None, *parents], [*parents[1:], None]
     return [
         (
             MARK * block.element.in_furniture,
@@ -61,5 +63,5 @@ def _shapes(page: list[Block]) -> list[tuple[float, ...]]:
             parent is before,
             parent is after,
         )
-        for block, parent, before, after in zip(page, parents, [None, *parents], [*parents[1:], None])
+        for block, parent, before, after in zip(page, parents, *beside)
     ]

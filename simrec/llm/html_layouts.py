@@ -58,8 +58,9 @@ class _Site:
 
     def page(self) -> str:
         top = self._some(0.6, "notice", "header", "menu", "advert")
-        middle = self._some(0.2, "sidebar") + self._article() + self._some(0.4, "comments", "sidebar")
-        return f"<body>{self._wrapped(top + self._wrapped(middle) + self._some(0.7, 'form', 'footer'))}"
+        middle = self._some(0.2, "sidebar") + self._article()
+        middle = self._wrapped(middle + self._some(0.4, "comments", "sidebar"))
+        return "<body>" + self._wrapped(top + middle + self._some(0.7, "form", "footer"))
 
     def _article(self) -> str:
         random = self._random
@@ -73,7 +74,8 @@ class _Site:
                 body.append(form.format(*texts))
             if random.random() < 0.1:
                 body.append(self._part(random.choice(["advert", "form", "sidebar", "comments"]), 1))
-        title = f"<h1>{self._main_text(9)}</h1>" if random.random() < 0.4 + self._clutter / 2 else ""
+        has_title = random.random() < 0.4 + self._clutter / 2
+        title = f"<h1>{self._main_text(9)}</h1>" if has_title else ""
         if random.random() < 0.7 - self._clutter / 2:
             # A plain page has its text right in the body, even without a paragraph around it.
             bare = self._main_text(1000) if random.random() < 0.2 else ""
@@ -115,7 +117,7 @@ class _Site:
         return " | ".join(links) if random.random() < 0.3 else f"<ul><li>{'<li>'.join(links)}</ul>"
 
     def _marked(self, kind: str, inner: str, chance: float) -> str:
-        """`inner` in the tag or under a class name of its kind, or else under a meaningless name."""
+        """`inner` in the tag or under a class name of its kind, or under a meaningless name."""
         tag, names, _ = PARTS[kind]
         if self._random.random() >= chance:
             return self._wrapped(inner, 1)

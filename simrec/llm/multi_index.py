@@ -4,8 +4,8 @@ Codes are from iterative quantization (Gong and Lazebnik, 2011), and the index i
 Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing" (2012).
 
 A code is cut into m substrings, each with a table of its own. If two codes differ in fewer than
-m * (r + 1) bits, then by the pigeonhole principle some substring differs in at most r. Probing every
-table with up to r flipped bits therefore finds every code within that radius.
+m * (r + 1) bits, then by the pigeonhole principle some substring differs in at most r. Probing
+every table with up to r flipped bits therefore finds every code within that radius.
 """
 
 from dataclasses import dataclass
@@ -63,7 +63,7 @@ class Hits:
         return cls(*map(np.concatenate, zip(*(vars(part).values() for part in [nothing, *parts]))))
 
     def best(self, k: int) -> tuple["Hits", np.ndarray]:
-        """Each query's `k` highest scores, with ties to the earlier row, and their places from 0."""
+        """Each query's `k` highest scores, ties to the earlier row, and their places from 0."""
         order = np.lexsort((self.row, -self.score, self.query))
         at = np.arange(len(order))
         place = at - np.maximum.accumulate(at * run_starts(self.query[order]))

@@ -8,6 +8,7 @@ probes them, and reranks by the original numbers. Only the best k of a shard are
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -87,11 +88,11 @@ class VectorIndex:
 
     def search(self, queries: DataFrame, k: int, margin: float) -> DataFrame:
         """`nearest` for queries that are all usable, with a fixed margin on the radius."""
-        return self._top(queries, k, lambda index, ids, matrix: index.search(ids, matrix, k, margin))
+        return self._top(queries, k, partial(MultiIndex.search, k=k, margin=margin))
 
     def brute_force(self, queries: DataFrame, k: int) -> DataFrame:
         """The true neighbours of a few usable queries."""
-        return self._top(queries, k, lambda index, ids, matrix: index.scan(ids, matrix, k))
+        return self._top(queries, k, partial(MultiIndex.scan, k=k))
 
     def _top(self, queries: DataFrame, k: int, find: Finder) -> DataFrame:
         spark, quantizer, width = queries.sparkSession, self.quantizer, len(self.quantizer.centre)
@@ -99,8 +100,8 @@ class VectorIndex:
         def meet(asked: pa.Table, shard: pa.Table) -> pa.Table:
             (query_ids, matrix), (ids, vectors) = _matrix(asked, width), _matrix(shard, width)
             hits = find(MultiIndex(quantizer, ids, vectors), query_ids, matrix)
-            found = {"query_id": query_ids[hits.query], "vec_id": ids[hits.row], "score": hits.score}
-            return pa.table(found)
+            found = [query_ids[hits.query], ids[hits.row], hits.score]
+            return pa.table(found, names=["query_id", "vec_id", "score"])
 
         def dealt(rows: DataFrame, own: str, owned: int, other: str, others: int) -> DataFrame:
             tiled = rows.selectExpr(

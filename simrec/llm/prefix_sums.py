@@ -31,9 +31,8 @@ def with_prefix_sums(rows: DataFrame, order: Sequence[str | Column], **values: C
     totals = summed.groupBy(part).agg(*(F.sum(value).alias(name) for name, value in values.items()))
     earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     base = spare_name(summed, "base")
-    bases = totals.select(
-        part, F.struct(*(_sum_over(F.col(name), earlier).alias(name) for name in values)).alias(base)
-    )
+    starts = (_sum_over(F.col(name), earlier).alias(name) for name in values)
+    bases = totals.select(part, F.struct(*starts).alias(base))
     return (
         summed.join(F.broadcast(bases), part)
         .withColumns({name: F.col(name) + F.col(base)[name] for name in values})

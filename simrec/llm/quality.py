@@ -100,7 +100,7 @@ def ablate(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     `co_failures` has the bit of every rule that fails together with this one at least once, and
     `implied_failures` of every rule that always does.
     """
-    rules = [F.struct(F.lit(name).alias("rule"), F.lit(bit).alias("bit")) for name, bit in BITS.items()]
+    rules = [F.struct(F.lit(name).alias("rule"), F.lit(BITS[name]).alias("bit")) for name in BITS]
     failures, bit = F.col("failures"), F.col("bit")
     fails = failures.bitwiseAND(bit) != 0
     decides = fails & (policy.violations(failures).bitwiseAND(F.bitwise_not(bit)) == 0)

@@ -116,14 +116,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under context mixing, beside that under a unigram model."""
+    """Every document's log10 probability under context mixing and under a unigram model."""
     docs = spread_if_small(read(spark, data_dir, "documents"))
     docs = docs.select("doc_id", is_held_out(LANGUAGE_MODEL_HOLDOUT).alias("held_out"), "text")
     training = docs.where("NOT held_out")
     unigram = UnigramModel.fit(training)
     scored = unigram.score(ContextMixingModel.fit(training).score(docs))
     scored = scored.withColumn("train_tokens", F.lit(unigram.tokens).cast("bigint"))
-    return _leading(scored, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return _leading(scored, "doc_id", "held_out", *counts, "base_score")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,12 +108,13 @@ class Encoder:
         merge, symbols = self._tokenizer.model.tokenize, self._symbols
         spelled, _ = codecs.charmap_decode("\n".join(parts[is_word]).encode(), "strict", symbols)
         words = spelled.split(symbols[ord("\n")]) if spelled else []
-        others = self._tokenizer.encode_batch_fast(parts[~is_word].tolist(), add_special_tokens=False)
+        others = parts[~is_word].tolist()
+        others = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
         ids = [[token.id for token in merge(word)] for word in words] + [one.ids for one in others]
         flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
         binaries = Ragged.of_lengths(flat, list(map(len, ids))).as_binaries()
         packed = np.empty(len(parts), object)
         packed[np.argsort(~is_word, kind="stable")] = binaries.to_numpy(zero_copy_only=False)
         if len(self._memo) < MEMO_ENTRIES:
-            self._memo.update(pair for pair in zip(parts, packed) if len(pair[0]) <= MEMO_PART_LENGTH)
+            self._memo.update(new for new in zip(parts, packed) if len(new[0]) <= MEMO_PART_LENGTH)
         return packed

@@ -112,7 +112,8 @@ def _fit_in_tasks(sample: DataFrame) -> tuple[list, np.ndarray, np.ndarray]:
 
     def fit(part: pa.Table) -> pa.Table:
         view, fold = divmod(part["fit"][0].as_py(), CALIBRATION_FOLDS + 1)
-        fitted = _fit_without(part.sort_by([("toxic", "ascending"), ("text", "ascending")]), view, fold)
+        in_order = part.sort_by([("toxic", "ascending"), ("text", "ascending")])
+        fitted = _fit_without(in_order, view, fold)
         return pa.table({"view": [view], "fold": [fold], "fitted": [pickle.dumps(fitted)]})
 
     fits = F.explode(F.lit(list(range(len(VIEWS) * (CALIBRATION_FOLDS + 1)))))

@@ -18,7 +18,7 @@ END_TOKEN = 0
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """The counts of all tokens. Those of the frequent ones are broadcast, the `rare` ones joined."""
+    """The counts of all tokens. The frequent ones are broadcast, and the `rare` ones joined."""
 
     frequent: Broadcast
     rare: DataFrame

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 DOCS = "doc_id BIGINT, text STRING"
-VOCABULARY = ["".join(parts) for parts in product("ka lo mi ré su ta ne po vi da".split(), repeat=3)]
+VOCABULARY = list(map("".join, product("ka lo mi ré su ta ne po vi da".split(), repeat=3)))
 _ZIPF = [1 / (rank + 3) for rank in range(len(VOCABULARY))]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

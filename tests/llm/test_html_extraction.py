@@ -43,7 +43,8 @@ LAYOUTS = {
     f"<aside>Buy shoes</aside><section id=comments><article>{REMARK}</article></section></article>"
     "<form><label>Your name</label></form></main><footer>&copy; Daily</footer>",
     "class names": f"<body class=has-sidebar><div class=cookieBanner>{REMARK}</div>"
-    f"<div class='with-sidebar'><div class=story-body>{ARTICLE}</div><div id=sidebar>{REMARK}</div>",
+    f"<div class='with-sidebar'><div class=story-body>{ARTICLE}</div>"
+    f"<div id=sidebar>{REMARK}</div>",
     "one large form": f"<form><div class=menu>{LINKS}</div><div id=content>{ARTICLE}</div></form>",
     "unmarked": f"<div class=x>{LINKS}</div><div class=y>{ARTICLE}</div><div>&copy; Daily</div>",
     "bare": ARTICLE,
@@ -113,7 +114,8 @@ def test_a_labeller_fitted_on_nothing_still_works(spark):
 def test_the_query_returns_the_article_element_of_every_page(spark, medium_data):
     def article(page: str) -> str:
         inner = page.split("<article>")[1].split("</article>")[0]
-        blocks = (html.unescape(re.sub("<[^>]*>", "", part)) for part in re.split("<p>|</h1>", inner))
+        parts = re.split("<p>|</h1>", inner)
+        blocks = (html.unescape(re.sub("<[^>]*>", "", part)) for part in parts)
         return "\n\n".join(" ".join(block.split()) for block in blocks if block.strip())
 
     pages = sorted(queries.read(spark, medium_data, "pages").collect())

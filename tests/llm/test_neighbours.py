@@ -73,7 +73,8 @@ def test_an_unbounded_radius_is_exact_with_ties_to_the_smaller_id(cramped_spark)
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_listed(spark):
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf]]
     usable = [(10, [1, 2]), (10, [1, 2]), (10, [5, 5]), (11, [-3]), (12, [0, 1, 7])]
-    rows = with_clashes(frame(spark, [*enumerate(odd), *usable, (None, [1])], VECTORS), "shard", "score")
+    rows = frame(spark, [*enumerate(odd), *usable, (None, [1])], VECTORS)
+    rows = with_clashes(rows, "shard", "score")
     found = VectorIndex.build(rows).nearest(rows.where("vec_id <= 10"))
     assert sorted(found.collect()) == [(10, 1, 12, 2), (10, 2, 11, -3)]
 

@@ -21,7 +21,8 @@ from simrec.llm.tokenizing import Encoder
 from tests.llm.corpus import DOCS, LONG_TEXT, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame
 
-FRAGMENTS = [*"aZ9 \t\n\r'.,-é×ßЖ中\u00a0\u0085\u2003\x1c", "'s", "'ll", "  ", "<|endoftext|>", "the"]
+FRAGMENTS = [*"aZ9 \t\n\r'.,-é×ßЖ中\u00a0\u0085\u2003\x1c", "'s", "'ll", "  ", "the"]
+FRAGMENTS += ["<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text() | st.none())
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=200)
 
@@ -71,8 +72,10 @@ def test_documents_come_back_whole_from_the_sequences(cramped_spark, ids_of):
     texts += [prose(random, random.randint(1, 40)) for _ in range(200)]
     pieces = packing.cut_pieces(documents(cramped_spark, texts), queries.default_tokenizer(), 64)
     packed = packing.pack(pieces, 64)
-    sequences = {row[0]: np.frombuffer(row.ids, "<u4") for row in packing.assemble(packed).collect()}
-    assert sorted(sequences) == list(range(len(sequences))) and max(map(len, sequences.values())) == 64
+    assembled = packing.assemble(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
+    assert sorted(sequences) == list(range(len(sequences)))
+    assert max(map(len, sequences.values())) == 64
 
     restored = defaultdict(list)
     for row in sorted(packed.collect()):
@@ -85,7 +88,8 @@ def test_documents_come_back_whole_from_the_sequences(cramped_spark, ids_of):
 def test_repeated_rows_null_ids_and_clashing_columns_each_get_a_place(spark):
     docs = with_clashes(frame(spark, [(1, "a")] * 3 + [(None, None)] * 2, DOCS), "ids", "length")
     pieces = packing.cut_pieces(docs, queries.default_tokenizer())
-    rows = packing.pack(with_clashes(pieces, "row", "rank", "run", "offset")).orderBy("offset").collect()
+    packed = packing.pack(with_clashes(pieces, "row", "rank", "run", "offset"))
+    rows = packed.orderBy("offset").collect()
     assert [row.offset for row in rows] == [0, *accumulate(row.length for row in rows[:-1])]
     assert len(rows) == 5 and {(row.row, row.rank, row.run) for row in rows} == {("mine",) * 3}
 
@@ -97,11 +101,12 @@ def test_an_empty_table_has_no_pieces_and_an_overlong_piece_is_refused(spark):
         plan_sequences({11: 1}, 10)
 
 
-def test_the_query_has_the_right_checksums_and_wastes_at_most_one_sequence(spark, small_data, ids_of):
+def test_the_query_has_right_checksums_and_wastes_at_most_one_sequence(spark, small_data, ids_of):
     docs = queries.read(spark, small_data, "documents").collect()
     ids = {row.doc_id: np.array(ids_of(row.text), "<u4") for row in docs}
     rows = queries.packed_pieces(spark, small_data).collect()
-    assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length]) for row in rows)
+    for row in rows:
+        assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length])
     tokens = sum(map(len, ids.values()))
     assert sum(row.length for row in rows) == tokens
     assert len({row.sequence_id for row in rows}) <= math.ceil(tokens / packing.CAPACITY) + 1

@@ -101,5 +101,5 @@ def test_the_query_matches_its_sql_and_the_quality_labels(spark, small_data):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{small_data}/documents.parquet'")
         assert_same(result, connection.sql(queries.QUALITY_LEDGER_SQL).to_arrow_table())
-    labelled = result.where("n_words >= 50").join(queries.read(spark, small_data, "labels"), "doc_id")
-    assert labelled.where("kept != (quality = 1)").isEmpty()
+    labelled = result.join(queries.read(spark, small_data, "labels"), "doc_id")
+    assert labelled.where("n_words >= 50 AND kept != (quality = 1)").isEmpty()

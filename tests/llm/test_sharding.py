@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from simrec.llm import queries
+from simrec.llm.__main__ import main
 from simrec.llm.sharding import assign_shards, record_size, write_shards
 from tests.llm.corpus import DOCS, LONG_TEXT, ODD_TEXTS, documents, prose, runs_python, with_clashes
 from tests.support import frame, rows_of
@@ -57,8 +58,9 @@ def test_written_shards_hold_every_document(spark, tmp_path):
     assert len(list(tmp_path.glob("shards/shard=*"))) == 3
 
 
-def test_the_manifest_lists_every_document(spark, small_data):
-    rows = sorted(queries.balanced_shards(spark, small_data).collect())
+def test_the_command_line_writes_a_manifest_of_every_document(spark, small_data, tmp_path):
+    main(["balanced_shards", small_data, str(tmp_path / "manifest")])
+    rows = sorted(spark.read.parquet(str(tmp_path / "manifest")).collect())
     places = [(row.size, row.shard, row.slot, row.byte_offset) for row in rows]
     assert places == expected_places([row.size for row in rows], queries.SHARDS)
     assert len(rows) == queries.read(spark, small_data, "documents").count()

@@ -71,7 +71,8 @@ def test_insults_planted_in_a_clean_training_text_or_a_long_one_are_caught(spark
 
 def test_odd_and_repeated_rows_stay_with_their_clashing_columns(spark, model):
     harmless = [(None, text) for text in ODD_TEXTS * 2]
-    docs = with_clashes(frame(spark, [*harmless, (1, "GRAWLIX, quimp")], DOCS), "score", "predicted")
+    docs = frame(spark, [*harmless, (1, "GRAWLIX, quimp")], DOCS)
+    docs = with_clashes(docs, "score", "predicted")
     assert rows_of(model.keep_harmless(docs)) == rows_of(docs.where("doc_id IS NULL"))
     scores = {row.text: row.score for row in model.score(docs).collect()}
     assert scores[None] == scores[""] == 0 and all(0 <= score <= 1 for score in scores.values())
@@ -86,5 +87,6 @@ def test_nothing_is_toxic_without_toxic_examples(spark, labels):
 
 def test_the_query_is_accurate_on_held_out_labels(spark, medium_data):
     labels = queries.read(spark, medium_data, "labels")
-    rows = queries.toxicity_scores(spark, medium_data).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.toxicity_scores(spark, medium_data).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     assert np.mean([row.predicted == row.toxic for row in rows]) >= 0.95

@@ -81,7 +81,8 @@ def test_unlisted_hosts_that_resemble_blocked_ones_are_blocked(spark):
 
     unlisted = [shady("example") for _ in range(2)]
     odd = [None, "", "no scheme", "http://a.example/" + "kalomi/" * 100_000]
-    urls = [*unlisted, *(shady("invalid") for _ in range(300)), *(plain() for _ in range(600)), *odd]
+    urls = [*unlisted, *(shady("invalid") for _ in range(300))]
+    urls += [*(plain() for _ in range(600)), *odd]
     judged = filter_urls(with_clashes(pages(spark, urls), "verdict"), [Rule("block", "invalid")])
     rows = sorted(judged.collect())
     assert [row.verdict for row in rows] == ["block"] * 302 + ["allow"] * 604
