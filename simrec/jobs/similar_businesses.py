@@ -38,7 +38,7 @@ def find_similar_businesses(
 ) -> JobResult:
     """Write the business pairs with a Jaccard similarity of at least `threshold` as sorted CSV.
 
-    Pairs come from banded MinHash and are verified exactly. By default the bands suit the threshold;
+    Pairs come from banded MinHash and are verified exactly. The default bands suit the threshold;
     with `banding=None` the search itself is exact. Unusable lines are quarantined and counted. The
     part files lie directly in `output_path`, and only a run that succeeds replaces them.
     """

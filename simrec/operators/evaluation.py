@@ -29,7 +29,9 @@ def error_summary(predictions: DataFrame) -> DataFrame:
     )
 
 
-def attach_predictions(held_out: DataFrame, predictions: DataFrame, how: str = "inner") -> DataFrame:
+def attach_predictions(
+    held_out: DataFrame, predictions: DataFrame, how: str = "inner"
+) -> DataFrame:
     """The held-out rows with the answer that a file of predictions has for them, each once."""
     answers = predictions.groupBy(RATING_KEY).agg(F.avg("prediction").alias("prediction"))
     return held_out.join(materialize(answers.dropna()), RATING_KEY, how)

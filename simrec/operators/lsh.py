@@ -92,7 +92,8 @@ def true_rows_with_band(matrix: SparseMatrix, banding: Banding, rule: Overlap) -
         lambda: _numbering(matrix, banding.family),
     )
     ends = pairs.selectExpr("explode(array(row_1, row_2)) AS row")
-    signed = row_signatures(matrix, banding.family, matrix.rows.join(ends, "row", "semi"), numbering)
+    paired = matrix.rows.join(ends, "row", "semi")
+    signed = row_signatures(matrix, banding.family, paired, numbering)
     return _with_first_band(pairs, signed, banding)
 
 

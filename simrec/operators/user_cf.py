@@ -145,9 +145,9 @@ def _front_runners(panels: DataFrame, ratings: DataFrame) -> DataFrame:
     """(row, business_id): what can reach a row's list although only its *panel* has rated it.
 
     A panel is a row's prolific neighbours, and `ratings` has all their ratings once per distinct
-    panel. Businesses to which a panel gave the same pattern of stars tie, and ties go to the smaller
-    id. So the first `depth` of each pattern are enough: as many more than the list is long as the
-    user and the other neighbours have ratings.
+    panel. Businesses to which a panel gave the same pattern of stars tie, and ties go to the
+    smaller id. So the first `depth` of each pattern are enough: as many more than the list is long
+    as the user and the other neighbours have ratings.
     """
     group = ["panel", "pattern"]
     patterns = ratings.groupBy("panel", "business_id").agg(
@@ -158,7 +158,8 @@ def _front_runners(panels: DataFrame, ratings: DataFrame) -> DataFrame:
     sizes = ranked.where("place = 1").select(*group, "group_size")
     users = materialize(with_group_size(panels, ["panel"], "users"))
     sizes = sizes.join(users.select("panel", "users").distinct(), "panel")
-    wanted = count_to(split_join(sizes, users, ["panel"], "users"), "least(depth, group_size)", "place")
+    wanted = split_join(sizes, users, ["panel"], "users")
+    wanted = count_to(wanted, "least(depth, group_size)", "place")
     return wanted.join(ranked, [*group, "place"]).select("row", "business_id")
 
 

@@ -56,4 +56,5 @@ def replay(
             draft = OwnFolder(spark, inbox, "_draft")
             rows.where(F.col(order).between(low, high - 1)).write.parquet(str(draft))
             draft.move_to(f"{inbox}/delivery-{part}")
-        start(spark.readStream.schema(rows.schema).parquet(f"{inbox}/delivery-*")).awaitTermination()
+        arrivals = spark.readStream.schema(rows.schema).parquet(f"{inbox}/delivery-*")
+        start(arrivals).awaitTermination()

@@ -88,7 +88,8 @@ def test_the_model_beats_the_mean_on_active_users_and_falls_back_elsewhere(run):
 def test_the_model_is_the_same_with_hot_ids_split_and_under_other_partitions(spark, odd_data):
     ratings, held_out = inputs.ratings(spark, odd_data), inputs.held_out(spark, odd_data)
     whole = AlsTrainer(ratings).fit_stages([2, 10], QUICK)
-    split = AlsTrainer(ratings.repartition(7)).fit_stages([2, 10], replace(QUICK, split_ratings=300))
+    splitting = replace(QUICK, split_ratings=300)
+    split = AlsTrainer(ratings.repartition(7)).fit_stages([2, 10], splitting)
     for expected, model in zip(whole, split):
         users, businesses = vectors(model.users), vectors(model.businesses)
         for found, table in ((users, expected.users), (businesses, expected.businesses)):

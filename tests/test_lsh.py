@@ -89,8 +89,8 @@ def test_the_bands_for_a_low_threshold_find_nearly_all_pairs(spark, small_data,
 
 def test_signatures_worked_out_by_hand(spark):
     """User 0 hashes to b mod p, user 1 to (a + b) mod p, and a large number shows each p."""
-    numbers = {"zero": 0, "one": 1, "large": 1_000_000}
-    table = frame(spark, [(*row, 1) for row in numbers.items()], "user STRING, number BIGINT, sets INT")
+    numbers = [("zero", 0, 1), ("one", 1, 1), ("large", 1_000_000, 1)]
+    table = frame(spark, numbers, "user STRING, number BIGINT, sets INT")
     visits = table.selectExpr("user AS business", "user")
     signed = signatures(visits, "business", "user", HASHES_20, Numbering(table, 10**9))
     found = {row.business: " ".join(map(str, row.signature)) for row in signed.collect()}

@@ -114,7 +114,7 @@ def test_every_request_is_answered_once(spark, run_roughly, store, odd_data):
     assert_holds(store.read("predictions"), odd_data, streams.STREAM_ITEM_PREDICTIONS_SQL)
 
 
-def test_a_killed_backfill_resumes_but_no_other_takes_its_store(spark, store, odd_data, monkeypatch):
+def test_a_killed_backfill_resumes_and_keeps_its_store(spark, store, odd_data, monkeypatch):
     publish = Change._publish
 
     def crash_in_second_batch(change: Change) -> None:
