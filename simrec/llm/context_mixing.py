@@ -35,8 +35,8 @@ MIXER_RATE, MAP_RATE = 0.1, 0.05
 STEP_EVENTS = 2048
 # Few events are learnt in smaller steps, so that the weights have time to move.
 MIN_UPDATES = 256
-# Long texts are turned into events this many bytes at a time.
-STRETCH_BYTES = 2**20
+# Texts are turned into events this many bytes at a time.
+STRETCH_BYTES = 2**16
 # The word context is at most this many bytes.
 WORD_BYTES = 32
 CACHE_BITS = 22
@@ -103,6 +103,11 @@ def bit_counts(
         yield cells.ravel(), np.tile(np.repeat(counts[step], 8), PREDICTORS)
 
 
+def compact(counts: np.ndarray) -> np.ndarray:
+    """Counts in 16 bits, as the upper half of a float: exact up to 256, and within 1% beyond."""
+    return (counts.astype(np.float32).view(np.uint32) >> 16).astype(np.uint16)
+
+
 @dataclass
 class _Prediction:
     bits: np.ndarray
@@ -115,7 +120,7 @@ class _Prediction:
 
 
 class Mixer:
-    """Gated weights and a probability map over a table of bit counts of shape (slots, 2).
+    """Gated weights and a probability map over `compact` bit counts of shape (slots, 2).
 
     `parameters` are the weights followed by the map's corrections to the log-odds. `pressure` is
     each one's sum of squared gradients, which slows its learning and says how much it has learnt.
@@ -168,6 +173,7 @@ class Mixer:
     def _predict(self, events: np.ndarray, own_count: int) -> _Prediction:
         bits, nodes = (values.ravel() for values in _bits_and_nodes(events))
         found = self._table.take(slots_of(events, self._table_bits), axis=0)
+        found = (found.astype(np.uint32) << 16).view(np.float32)
         zeros, ones = found[..., 0] + PRIOR_COUNT, found[..., 1] + PRIOR_COUNT
         if own_count:
             zeros -= (bits == 0) * np.float32(own_count)

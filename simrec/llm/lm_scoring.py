@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm.columns import or_empty
-from simrec.llm.context_mixing import CostCache, Mixer, bit_counts, events_of
+from simrec.llm.context_mixing import CostCache, Mixer, bit_counts, compact, events_of
 from simrec.llm.counting import count_keys
 from simrec.llm.text_arrays import Ragged, lower_bytes, scramble, slices
 from simrec.settings import task_count
 
-MIN_TABLE_BITS = 16
-SLOTS_PER_EVENT = 32
-BLOCK_CELLS = 2**13
+MIN_TABLE_BITS = 18
+SLOTS_PER_EVENT = 8
+BLOCK_CELLS = 2**14
+SLICE_BYTES = 2**19
 EVENTS_PER_MIXER = 2**19
 # Mixers are averaged in whole multiples of 1 / FIXED_POINT, which is exact in any order.
 FIXED_POINT = 2**20
@@ -45,7 +46,7 @@ class ContextMixingModel:
     def fit(cls, docs: DataFrame, max_table_bits: int = 23) -> "ContextMixingModel":
         """Learn from all whole texts, with A to Z in lower case and null as empty.
 
-        The table grows with the corpus up to 2^max_table_bits slots of 8 bytes, which bounds the
+        The table grows with the corpus up to 2^max_table_bits slots of 4 bytes, which bounds the
         broadcast. Without any text, every byte costs eight bits.
         """
         events = count_keys(docs, lambda texts: events_of(lower_bytes(texts)).values)
@@ -61,15 +62,17 @@ class ContextMixingModel:
         A null text is empty. A score depends on the text alone, so repeated rows score alike.
         Columns with the name of an added one are replaced.
         """
-        table, parameters, task_cache = self.table, self.parameters, []
+        table, parameters = self.table, self.parameters
+        # A Python worker unpacks a broadcast once, so all its tasks find one cache in this list.
+        held = docs.sparkSession.sparkContext.broadcast([])
 
         @F.arrow_udf("double")
         def total_bits(texts: pa.Array) -> pa.Array:
-            if not task_cache:
-                task_cache.append(CostCache(Mixer(table.value, parameters)))
-            parts = slices([pa.record_batch({"text": texts})])
+            if not held.value:
+                held.value.append(CostCache(Mixer(table.value, parameters)))
+            parts = slices([pa.record_batch({"text": texts})], size=SLICE_BYTES)
             events = (events_of(lower_bytes(part["text"])) for part in parts)
-            return pa.array(np.concatenate([e.sums(task_cache[0].cost(e.values)) for e in events]))
+            return pa.array(np.concatenate([e.sums(held.value[0].cost(e.values)) for e in events]))
 
         log10_per_bit = -float(np.log10(2))
         per_byte = F.col("score") / log10_per_bit / (F.octet_length(or_empty("text")) + 1)
@@ -96,15 +99,15 @@ def _count_bits(events: DataFrame, table_bits: int) -> np.ndarray:
         totals = defaultdict(int)
         for row in (row for batch in batches for row in batch.to_pylist()):
             totals[row["block"]] += np.frombuffer(row["cells"], np.int64)
-        yield from (as_row(block, cells.astype(np.float32)) for block, cells in totals.items())
+        yield from (as_row(block, compact(cells)) for block, cells in totals.items())
 
     # Every task sends a whole table, so there should be no more tasks than cores.
     cores = events.sparkSession.sparkContext.defaultParallelism
     schema = "block BIGINT, cells BINARY"
     partial = events.coalesce(cores).mapInArrow(count, schema)
     summed = partial.repartition("block").mapInArrow(add, schema).toArrow()
-    table = np.zeros((2**table_bits, 2), np.float32)
-    cells = Ragged.of_bytes(summed["cells"]).values.view(np.float32)
+    table = np.zeros((2**table_bits, 2), np.uint16)
+    cells = Ragged.of_bytes(summed["cells"]).values.view(np.uint16)
     table.reshape(-1, BLOCK_CELLS)[summed["block"].to_numpy()] = cells.reshape(-1, BLOCK_CELLS)
     return table
 

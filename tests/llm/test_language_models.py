@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from simrec.llm import context_mixing, queries
-from simrec.llm.context_mixing import CostCache, Mixer, bit_counts, events_of
+from simrec.llm.context_mixing import CostCache, Mixer, bit_counts, compact, events_of
 from simrec.llm.lm_scoring import ContextMixingModel
 from simrec.llm.text_arrays import lower_bytes
 from simrec.llm.unigram import UnigramModel
@@ -73,7 +73,7 @@ def test_the_table_counts_every_bit_of_every_text(model):
     expected = np.zeros(table.size)
     for cells, amounts in bit_counts(every, np.ones(len(every)), len(table).bit_length() - 1):
         np.add.at(expected, cells, amounts)
-    assert (table.ravel() == expected).all()
+    assert (table.ravel() == compact(expected)).all()
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
@@ -124,4 +124,5 @@ def test_the_query_learns_only_from_documents_that_are_not_held_out(spark, small
     assert len(rows) == len(texts) and 0 < sum(row.held_out for row in rows) < len(rows) / 5
     for row in rows:
         expected = (*unigram_figures(counts, texts[row.doc_id]), counts.total())
-        assert (row.n_tokens, row.n_known, row.base_score, row.train_tokens) == pytest.approx(expected)
+        found = row.n_tokens, row.n_known, row.base_score, row.train_tokens
+        assert found == pytest.approx(expected)
