@@ -8,7 +8,7 @@ its minimum, so a node with a huge number of links is no burden to any one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.operators.skew import join_totals
+from simrec.llm.joins import with_totals
 from simrec.workspace import materialize
 
 
@@ -29,15 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Link every node's larger neighbours to the smallest node of its neighbourhood."""
     ends = edges.selectExpr("stack(2, low, low, high, low) AS (low, near)")
-    smallest = ends.groupBy("low").agg(F.min("near").alias("smallest"), F.count("*").alias("links"))
-    joined = join_totals(edges, smallest, ["low"], "links", max_size=count)
+    smallest = ends.groupBy("low").agg(F.min("near").alias("smallest"), F.count("*").alias("n"))
+    joined = with_totals(edges, smallest, "low", 2 * count)
     return joined.selectExpr("high", "smallest AS low")
 
 
 def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of those."""
-    smallest = edges.groupBy("high").agg(F.expr("min(low) AS smallest"), F.expr("count(*) links"))
-    joined = join_totals(edges, smallest, ["high"], "links", max_size=count)
+    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"), F.count("*").alias("n"))
+    joined = with_totals(edges, smallest, "high", count)
     return joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 
 

@@ -21,17 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm.components import connected_components
+from simrec.llm.joins import fits_broadcast, small_side, with_totals
 from simrec.llm.shingles import Block, MinHash
 from simrec.llm.text_arrays import Ragged, run_starts, scramble, slices
 from simrec.operators.ranking import top_per_group
-from simrec.operators.skew import join_totals, spread_if_small
+from simrec.operators.skew import spread_if_small
 from simrec.settings import task_count, tile_rows
 from simrec.workspace import materialize
 
 # Towards the size of a tile, a document counts once and again for every so many shingles.
 SHINGLES_PER_ROW = 100
-# Up to this many ids are broadcast, so that only their texts are shuffled and not the corpus.
-MAX_BROADCAST_IDS = 2_000_000
 TILE = ["pivot", "probe_block", "target_block"]
 SKETCH_SCHEMA = (
     "doc_id BIGINT, n_shingles BIGINT, fingerprint BINARY, signature BINARY, buckets ARRAY<BIGINT>"
@@ -53,10 +52,9 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         usable = _first_per(usable, "doc_id", [F.desc("n_shingles"), "fingerprint"])
     same_set = usable.groupBy("fingerprint")
     same_set = same_set.agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
-    same_set = materialize(same_set.where("n > 1"))
-    copies = join_totals(usable, same_set, ["fingerprint"], "n", max_size=rows)
+    copies = with_totals(usable, same_set.where("n > 1"), "fingerprint", rows)
     copies = materialize(copies.where("doc_id > b").selectExpr("doc_id AS a", "b"))
-    originals = usable.join(copies.selectExpr("a AS doc_id"), "doc_id", "left_anti")
+    originals = usable.join(small_side(copies.selectExpr("a AS doc_id"), rows), "doc_id", "anti")
 
     search = _Search(docs, usable, minhash, rows)
     members = search.bucket_members(originals)
@@ -64,7 +62,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     more = search.link_across_components(members, components)
     if not more.isEmpty():
         components = connected_components(more.union(components))
-    return _with_component(sketches, components).selectExpr(
+    return search.with_component(sketches, components).selectExpr(
         "doc_id",
         "n_shingles",
         "component AS component_id",
@@ -93,11 +91,17 @@ class _Search:
         """`bucket`, `doc_id`, `pivot` and the bucket's size `n`, for buckets of two or more."""
         entries = sketches.selectExpr("explode(buckets) AS bucket", "doc_id")
         sizes = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
-        members = materialize(self._join(entries, sizes, "bucket"))
-        mates = members.groupBy("doc_id").agg(F.sum("n").alias("mates"))
+        buckets = sizes.count()
+        members = materialize(with_totals(entries, sizes, "bucket", buckets))
+        mates = small_side(members.groupBy("doc_id").agg(F.sum("n").alias("mates")), self._rows)
         best = F.max(F.struct("mates", "doc_id"))["doc_id"]
         pivots = members.join(mates, "doc_id").groupBy("bucket", "n").agg(best.alias("pivot"))
-        return materialize(self._join(members.drop("n"), materialize(pivots), "bucket"))
+        return materialize(with_totals(members.drop("n"), pivots, "bucket", buckets))
+
+    def with_component(self, rows: DataFrame, components: DataFrame) -> DataFrame:
+        known = small_side(components.withColumnRenamed("node", "doc_id"), self._rows)
+        joined = rows.join(known, "doc_id", "left")
+        return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
     def link_to_pivots(self, members: DataFrame) -> DataFrame:
         stars = members.select("pivot", "doc_id").distinct()
@@ -105,11 +109,12 @@ class _Search:
 
     def link_across_components(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """The links between members other than pivots that `components` does not yet imply."""
-        others = _with_component(members.where("n > 2 AND doc_id != pivot"), components)
+        others = self.with_component(members.where("n > 2 AND doc_id != pivot"), components)
         mixed = others.groupBy("bucket", "n").agg(
             (F.min("component") < F.max("component")).alias("is_mixed")
         )
-        is_open = self._join(others.drop("n"), materialize(mixed), "bucket").where("is_mixed")
+        buckets = members.where("n > 2 AND doc_id = pivot").count()
+        is_open = with_totals(others.drop("n"), mixed, "bucket", buckets).where("is_mixed")
         groups = materialize(is_open.select("pivot", "doc_id", "component").distinct())
         # A group's largest component is only compared with the rest, never with itself.
         totals = groups.groupBy("pivot", "component").count().groupBy("pivot")
@@ -117,7 +122,7 @@ class _Search:
             F.max(F.struct("count", "component"))["component"].alias("largest"),
             F.sum("count").alias("n"),
         )
-        groups = self._join(groups, totals, "pivot").withColumn(
+        groups = with_totals(groups, totals, "pivot", self._rows).withColumn(
             "probes", F.col("component") != F.col("largest")
         )
         groups = self._without_loners(materialize(groups))
@@ -140,16 +145,19 @@ class _Search:
             (F.min("component") < F.max("component")).alias("is_shared"),
             F.count_if("probes").alias("n"),
         )
-        shared = self._join(shingles.where("probes"), materialize(spread.where("n > 0")), "shingle")
+        probing = shingles.where("probes")
+        shared = with_totals(probing, spread.where("n > 0"), "shingle", probing.count())
         shared = shared.groupBy("doc_id").agg(F.count_if("is_shared").alias("shared"))
-        sized = crowded.join(self._sketches.select("doc_id", "n_shingles"), "doc_id")
+        sizes = small_side(self._sketches.select("doc_id", "n_shingles"), self._rows)
+        sized = crowded.join(sizes, "doc_id")
         least = sized.groupBy("pivot", "n").agg(F.min("n_shingles").alias("least"))
         percent = self._minhash.min_percent
         enough = (
             f"100 * (100 + {percent}) * shared >= "
             f"{percent} * (100 * n_shingles + greatest(100 * least, {percent} * n_shingles))"
         )
-        hopeful = self._join(sized.drop("n"), least, "pivot").join(shared, "doc_id", "left")
+        hopeful = with_totals(sized.drop("n"), least, "pivot", self._rows)
+        hopeful = hopeful.join(small_side(shared, self._rows), "doc_id", "left")
         hopeful = hopeful.where(f"NOT probes OR {enough}").select(groups.columns)
         return groups.where(~is_crowded).union(hopeful)
 
@@ -174,8 +182,9 @@ class _Search:
         return _per_tile(self._with_texts(verified), confirm, "a BIGINT, b BIGINT")
 
     def _with_texts(self, rows: DataFrame) -> DataFrame:
+        """Few ids are broadcast first, so that only their texts are shuffled and not the corpus."""
         texts = self._texts
-        if rows.count() <= MAX_BROADCAST_IDS:
+        if fits_broadcast(rows, rows.count()):
             texts = texts.join(F.broadcast(rows.select("doc_id")), "doc_id", "left_semi")
         return rows.join(texts, "doc_id")
 
@@ -192,7 +201,7 @@ class _Search:
                 for name, side in {"up": F.col("probes"), "down": ~F.col("probes")}.items()
             ),
         )
-        placed = self._join(groups, blocks, "pivot").where("up > 0")
+        placed = with_totals(groups, blocks, "pivot", self._rows).where("up > 0")
         block = "if(probes, pmod(xxhash64(doc_id), up), -1 - pmod(xxhash64(doc_id), down))"
         tiles = """transform(
             sequence(if(probes, -down, 0), up - 1),
@@ -202,10 +211,6 @@ class _Search:
         placed = placed.selectExpr("*", f"{block} AS block")
         return placed.selectExpr(*groups.columns, f"inline({tiles})")
 
-    def _join(self, rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
-        """A join that salts hot keys; `n` counts the rows of a key, each of another document."""
-        return join_totals(rows, totals, [key], "n", max_size=self._rows)
-
 
 def _per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply `work` to every tile of two rows or more. Many small tiles share one Arrow batch."""
@@ -266,10 +271,5 @@ def _shingle_rows(docs: DataFrame, minhash: MinHash) -> DataFrame:
     return docs.mapInArrow(explode, "doc_id LONG, component LONG, probes BOOLEAN, shingle LONG")
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "doc_id"))
-
-
 def _first_per(rows: DataFrame, key: str, order: list) -> DataFrame:
     return top_per_group(rows, [key], order, 1).drop("place")

@@ -9,6 +9,7 @@ import pytest
 
 from simrec.llm import near_duplicates, queries
 from simrec.llm.components import connected_components
+from simrec.llm.joins import BROADCAST_ROWS
 from simrec.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from simrec.llm.shingles import MinHash
 from simrec.settings import TILE_ROWS
@@ -65,7 +66,7 @@ def test_components_equal_brute_force(spark):
 
 
 def test_components_equal_brute_force_when_groups_are_salted_and_tiled(cramped_spark):
-    with configured(cramped_spark, {TILE_ROWS: 20}):
+    with configured(cramped_spark, {TILE_ROWS: 20, BROADCAST_ROWS: 0}):
         found = find_near_duplicates(documents(cramped_spark, corpus()))
     assert sorted(found.collect()) == brute_force(dict(enumerate(corpus())), 5)
 
