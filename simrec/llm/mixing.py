@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm.columns import or_empty, word_count
+from simrec.llm.joins import small_side
 from simrec.llm.prefix_sums import with_prefix_sums
 from simrec.operators.skew import join_totals
 from simrec.workspace import materialize
@@ -50,9 +51,16 @@ def plan_mix(
 def mix(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The rows of `docs` with all their columns, each as often as `plan_mix` takes it."""
-    sampled = _sample(docs, F.struct("*"), weights, share, max_copies, seed)
-    return sampled.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+    """The rows of `docs` with all their columns, each as often as `plan_mix` takes it.
+
+    Only row numbers go through the sort; the texts meet their copies in one join.
+    """
+    number = F.monotonically_increasing_id().alias("row")
+    stored = materialize(docs.select(number, F.struct("*").alias("doc")))
+    numbered = stored.select("row", "doc.doc_id", "doc.text", "doc.source")
+    sampled = _sample(numbered, F.col("row"), weights, share, max_copies, seed)
+    taken = small_side(sampled.where("copies > 0").select("row", "copies"), stored.count())
+    return stored.join(taken, "row").selectExpr("inline(array_repeat(doc, int(copies)))")
 
 
 def _sample(

@@ -27,7 +27,7 @@ from simrec.llm.text_arrays import Ragged, run_starts, scramble, slices
 from simrec.operators.ranking import top_per_group
 from simrec.operators.skew import spread_if_small
 from simrec.settings import task_count, tile_rows
-from simrec.workspace import materialize
+from simrec.workspace import materialize, short_lived_tables
 
 # Towards the size of a tile, a document counts once and again for every so many shingles.
 SHINGLES_PER_ROW = 100
@@ -71,11 +71,21 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """One row of each component, that with the smallest id, with all the columns of `docs`."""
-    verdicts = find_near_duplicates(docs, minhash).where("kept").groupBy("doc_id").count()
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(verdicts, "doc_id", "left_semi")
-    longest_first = [F.desc(F.octet_length("row.text")), "row.text"]
-    return _first_per(kept, "doc_id", longest_first).select("row.*")
+    """One row of each component, that with the smallest id, with all the columns of `docs`.
+
+    Of several rows with that id, the one with the longest text stays.
+    """
+    with short_lived_tables(docs.sparkSession) as keep:
+        verdicts = find_near_duplicates(docs, minhash).groupBy("doc_id", "kept").count()
+        exceptions = keep(verdicts.where("NOT kept OR count > 1"))
+    count = exceptions.count()
+    rows = docs.select("doc_id", F.struct("*").alias("row")).dropna(subset="doc_id")
+    kept = rows.join(small_side(exceptions, count), "doc_id", "anti")
+    if not exceptions.where("kept").isEmpty():
+        repeated = rows.join(small_side(exceptions.where("kept"), count), "doc_id", "semi")
+        longest_first = [F.desc(F.octet_length("row.text")), "row.text"]
+        kept = kept.union(_first_per(repeated, "doc_id", longest_first))
+    return kept.select("row.*")
 
 
 class _Search:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm.columns import spare_name
+from simrec.llm.joins import small_side
 from simrec.llm.packing_plan import Pattern, plan_sequences
 from simrec.llm.prefix_sums import with_prefix_sums
 from simrec.llm.text_arrays import Ragged, ranges, slices
@@ -56,24 +57,29 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`. Other columns pass through,
     but those with the name of an added one are replaced. Pieces of equal length are placed in the
     order of a hash, which scatters neighbouring documents; repeated rows each get a place. The
-    ranks come from prefix sums, so a very common length is not gathered in one task.
+    ranks come from prefix sums, so a very common length is not gathered in one task, and the token
+    ids stay out of that sort.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    row, rank, run = (spare_name(pieces, name) for name in ("row", "rank", "run"))
+    row = spare_name(pieces, "row")
     stored = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
-    plan = plan_sequences(dict(stored.groupBy("length").count().collect()), capacity)
-    runs = pieces.sparkSession.createDataFrame(_runs(plan)).select(F.struct("*").alias(run))
-
-    order = ["length", F.xxhash64("doc_id", "piece"), row]
-    ranked = with_prefix_sums(stored, order, **{rank: F.lit(1)})
-    place = f"({rank} - {run}.first_rank)"
-    in_run = F.expr(f"length = {run}.length AND {place} >= 0 AND {place} < {run}.pieces")
-    places = {
-        "sequence_id": F.expr(f"{run}.first_sequence + {place} div {run}.per_sequence"),
-        "offset": F.expr(f"{run}.offset + {place} % {run}.per_sequence * length"),
-    }
+    histogram = dict(stored.groupBy("length").count().collect())
     # The plan's size follows from the capacity, not from the number of pieces.
-    return ranked.join(F.broadcast(runs), in_run).withColumns(places).drop(row, rank, run)
+    runs = pieces.sparkSession.createDataFrame(_runs(plan_sequences(histogram, capacity)))
+
+    keys = stored.select("length", F.xxhash64("doc_id", "piece").alias("draw"), row)
+    places = (
+        with_prefix_sums(keys, keys.columns, rank=F.lit(1))
+        .join(F.broadcast(runs), "length")
+        .withColumn("place", F.col("rank") - F.col("first_rank"))
+        .where("place >= 0 AND place < pieces")
+        .selectExpr(
+            row,
+            "first_sequence + place div per_sequence AS sequence_id",
+            "offset + place % per_sequence * length AS offset",
+        )
+    )
+    return stored.join(small_side(places, sum(histogram.values())), row).drop(row)
 
 
 def assemble(packed: DataFrame) -> DataFrame:
