@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
         edges = materialize(edges.distinct())
-        count, is_done = _survey(edges)
+        count, is_done = _inspect(edges)
         if is_done:
             return edges.selectExpr("high AS node", "low AS component")
         edges = _small_star(materialize(_large_star(edges, count)), count)
@@ -41,7 +41,7 @@ def _small_star(edges: DataFrame, count: int) -> DataFrame:
     return joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 
 
-def _survey(edges: DataFrame) -> tuple[int, bool]:
+def _inspect(edges: DataFrame) -> tuple[int, bool]:
     """The number of edges, and whether they are stars: no node that points down has another."""
     ends = edges.selectExpr("stack(2, high, 1, low, 0) AS (node, down)")
     nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("links"))

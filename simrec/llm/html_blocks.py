@@ -47,6 +47,7 @@ _MARKUP = re.compile(
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in UNREAD_TAGS}
 _NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"\shidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+_SECOND_BREAK = re.compile(r"\s*<br\b", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -58,11 +59,16 @@ class Element:
     words: frozenset[str]
     parent: "Element | None"
     path: int = 0
+    # Its block-level elements and runs of text, and the characters outside links below it.
+    children: int = 0
     prose: int = 0
     has_title: bool = False
     in_furniture: bool = False
     # The strongest mark of content from the root: 2 for <article>, 1 for <main> or a name.
     landmark: int = 0
+    # Whether it lies in the element with the most prose of its own, and in that of the headline.
+    in_densest: bool = False
+    under_headline: bool = False
 
 
 @dataclass(slots=True)
@@ -73,6 +79,15 @@ class Block:
     # What the markup alone says: in the article, outside it, or None if the page marks no article.
     marked_main: bool | None = None
 
+    @property
+    def container(self) -> Element:
+        """The nearest element, up to two above its own, in which the block has siblings."""
+        element = self.element
+        for _ in range(2):
+            if element.children == 1 and element.parent:
+                element = element.parent
+        return element
+
 
 def bucket(name: str, buckets: int) -> int:
     return zlib.crc32(name.encode()) % buckets
@@ -83,6 +98,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
     reader = _Reader()
     reader.read(page or "")
     _mark_zones(reader.elements, reader.blocks)
+    _mark_article(reader.blocks)
     return reader.blocks
 
 
@@ -106,7 +122,7 @@ class _Reader:
             elif tag == "a":
                 self._in_link = not is_end and "href" in attributes.lower()
             elif tag == "br":
-                self._text(" ")
+                self._flush() if _SECOND_BREAK.match(page, at) else self._text(" ")
             elif tag == "hr":
                 self._flush()
             elif tag in _END_OF and not is_end and not attributes.endswith("/"):
@@ -124,6 +140,7 @@ class _Reader:
             if text := " ".join("".join(self._parts).split()):
                 link_share = min(self._link_chars / len(text), 1)
                 self.blocks.append(Block(text, link_share, self._open[-1]))
+                self._open[-1].children += 1
             self._parts, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -134,6 +151,7 @@ class _Reader:
         element = Element(tag, words, self._open[-1], self._open[-1].path)
         for name in (tag, *words):
             element.path |= 1 << bucket(name, PATH_BUCKETS)
+        element.parent.children += 1
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -156,18 +174,36 @@ def _name_words(attributes: str) -> frozenset[str]:
 
 
 def _mark_zones(elements: list[Element], blocks: list[Block]) -> None:
-    """Sum up the prose below each element, and hand furniture and content marks down."""
+    """Sum up the prose below each element, and hand the marks of each down to its children."""
     root, *others = elements
+    own_prose = Counter()
     for block in blocks:
-        block.element.prose += round(len(block.text) * (1 - block.link_share))
+        prose = round(len(block.text) * (1 - block.link_share))
+        block.element.prose += prose
+        own_prose[block.container] += prose
     for element in reversed(others):
         element.parent.prose += element.prose
         element.parent.has_title |= element.has_title or element.tag in ("h1", "main")
-    for element in others:
+    densest = max(elements, key=own_prose.__getitem__)
+    headed = (_headed_by(element) for element in others if element.tag in ("h1", "h2"))
+    headlined = max(headed, key=lambda element: element.prose, default=None)
+    for element in elements:
+        parent = element.parent or element
         named = element.tag == "main" or not element.words.isdisjoint(CONTENT_WORDS)
-        element.landmark = max(element.parent.landmark, 2 if element.tag == "article" else named)
-        element.in_furniture = element.parent.in_furniture or _is_furniture(element, root)
+        element.landmark = max(parent.landmark, 2 if element.tag == "article" else named)
+        element.in_furniture = parent.in_furniture or _is_furniture(element, root)
+        element.in_densest = parent.in_densest or element is densest
+        element.under_headline = parent.under_headline or element is headlined
+
+
+def _headed_by(heading: Element) -> Element:
+    """The element that a heading opens, looking past a wrapper of the heading alone."""
+    parent = heading.parent
+    return parent.parent if parent.parent and parent.children == 1 else parent
+
 
+def _mark_article(blocks: list[Block]) -> None:
+    """Take the strongest landmark that holds a third of the text outside the furniture."""
     chars = Counter()
     for block in blocks:
         chars[block.element.landmark] += len(block.text) * (not block.element.in_furniture)

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm import bilstm
-from simrec.llm.html_blocks import leaf_blocks
+from simrec.llm.html_blocks import Block, leaf_blocks
 from simrec.llm.html_features import block_vectors
 from simrec.llm.html_layouts import made_up_page
 from simrec.llm.sampling import sample_rows, within_bytes
 from simrec.llm.text_arrays import Ragged, slices
 
-MADE_UP_PAGES = 1000
-TRAINING_STEPS = 250
+MADE_UP_PAGES = 1500
+TRAINING_STEPS = 350
 SLICE_BYTES = 2**20
 # The paragraph of the made-up pages if the sample has none.
 FILLER = "This sentence stands in for a paragraph of an article, and has about the usual length."
@@ -48,7 +48,7 @@ class BlockLabeller:
         examples = [
             (page, [block.marked_main for block in page])
             for page in parsed
-            if 0 < len(page) <= max_blocks and page[0].marked_main is not None
+            if len(page) <= max_blocks and _has_article_element(page)
         ]
         paragraphs = [block.text for page in parsed for block in page if _is_prose(block.text)]
         random = Random(0)
@@ -83,5 +83,10 @@ class BlockLabeller:
         return pages.withColumn("text", main_text("html"))
 
 
+def _has_article_element(page: list[Block]) -> bool:
+    """Only this mark is sure enough to learn from. Others often span comments and sidebars too."""
+    return {block.element.landmark for block in page if block.marked_main} == {2}
+
+
 def _is_prose(text: str) -> bool:
     return text.count(" ") >= 5

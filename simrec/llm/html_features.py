@@ -10,8 +10,7 @@ from simrec.llm.text_arrays import NOT_PUNCTUATION, Ragged, lower_bytes, word_ha
 
 TAG_BUCKETS = 32
 WORD_BUCKETS = 128
-SHAPE_FEATURES = 14
-FEATURES = PATH_BUCKETS + TAG_BUCKETS + WORD_BUCKETS + SHAPE_FEATURES
+SHAPE_FEATURES = 17
 # Explicit marks are few among many hashed inputs; this much weight lets them be learnt first.
 MARK = 3.0
 
@@ -44,13 +43,16 @@ def _hashed_words(blocks: list[Block]) -> np.ndarray:
 
 def _shapes(page: list[Block]) -> list[tuple[float, ...]]:
     prose = max(sum(len(block.text) * (1 - block.link_share) for block in page), 1)
-    parents = [block.element.parent or block.element for block in page]
+    parents = [block.container for block in page]
     beside = [None, *parents], [*parents[1:], None]
     return [
         (
             MARK * block.element.in_furniture,
             MARK * (block.marked_main is True),
             MARK * (block.marked_main is False),
+            MARK * (block.marked_main is True and block.element.landmark == 2),
+            2 * block.element.in_densest,
+            2 * block.element.under_headline,
             min(math.log(len(block.text)), 7) / 2 - 2,
             2 * block.link_share,
             block.text[-1] in ".!?",

@@ -37,6 +37,9 @@ BLOCK_FORMS = (
     "<figure><figcaption>{}</figcaption></figure>",
     "<dl><dt>{}<dd>{}</dl>",
 )
+PARAGRAPH_FORMS = (*["<p>{}</p>"] * 6, "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>")
+COMMENT_FORMS = ("<div><div>{}</div><p>{}</p></div>", "<div>{}<p>{}</p></div>", "<p>{} {}</p>")
+MIDDLE_FORMS = ("<main>{}</main>", "<div id=content>{}</div>")
 # A private-use character that carries the label of an article's block through parsing.
 _IN_ARTICLE = "\ue000"
 
@@ -54,33 +57,42 @@ class _Site:
     def __init__(self, paragraphs: Sequence[str], random: Random):
         self._paragraphs, self._random = paragraphs, random
         self._marking = random.choice([0.0, 0.0, 0.5, 0.9, 1.0])
+        self._box = random.choice(["div", "div", "div", "section", "td"])
         self._clutter = random.choice([0.0, 0.5, 1.0, 1.0, 1.0, 1.0])
 
     def page(self) -> str:
         top = self._some(0.6, "notice", "header", "menu", "advert")
-        middle = self._some(0.2, "sidebar") + self._article()
-        middle = self._wrapped(middle + self._some(0.4, "comments", "sidebar"))
-        return "<body>" + self._wrapped(top + middle + self._some(0.7, "form", "footer"))
+        middle = self._some(0.2, "sidebar", "menu") + self._article()
+        middle += self._some(0.5, "comments", "sidebar", "advert")
+        bottom = self._some(0.7, "form", "footer")
+        if self._box == "td":
+            return f"<body><table><tr>{top}<tr>{middle}<tr>{bottom}</table>"
+        middle = self._wrapped(middle)
+        if self._random.random() < 0.25:
+            middle = self._random.choice(MIDDLE_FORMS).format(middle)
+        return "<body>" + self._wrapped(top + middle + bottom)
 
     def _article(self) -> str:
         random = self._random
-        body = []
+        body, paragraph = [], random.choice(PARAGRAPH_FORMS)
         for _ in range(random.choice([1, 1, 2, 3, 5, 8, 12, 20])):
             if random.random() < 0.8:
-                body.append(f"<p>{self._main_text(random.choice([3, 1000, 1000, 1000]))}</p>")
+                body.append(paragraph.format(self._main_text(random.choice([3, 1000, 1000, 1000]))))
             else:
                 form = random.choice(BLOCK_FORMS)
                 texts = (self._main_text(random.randint(1, 20)) for _ in range(form.count("{}")))
                 body.append(form.format(*texts))
             if random.random() < 0.1:
                 body.append(self._part(random.choice(["advert", "form", "sidebar", "comments"]), 1))
+        heading = random.choice(["h1", "h1", "h2"])
         has_title = random.random() < 0.4 + self._clutter / 2
-        title = f"<h1>{self._main_text(9)}</h1>" if has_title else ""
-        if random.random() < 0.7 - self._clutter / 2:
+        title = f"<{heading}>{self._main_text(9)}</{heading}>" if has_title else ""
+        if self._box != "td" and random.random() < 0.7 - self._clutter / 2:
             # A plain page has its text right in the body, even without a paragraph around it.
             bare = self._main_text(1000) if random.random() < 0.2 else ""
             return title + bare + "".join(body[bool(bare) :])
-        return self._marked("article", title + self._wrapped("".join(body)), self._marking)
+        inner = self._wrapped(title, 0.2) + self._wrapped("".join(body))
+        return self._marked("article", inner, self._marking)
 
     def _main_text(self, most_words: int) -> str:
         words = escape(self._words(most_words)).split(" ")
@@ -95,12 +107,15 @@ class _Site:
     def _part(self, kind: str, marking: float) -> str:
         random = self._random
         wording = random.choice(PARTS[kind][2]) if random.random() < 0.6 else ""
-        line = escape(self._words(random.randint(2, 18)))
+        line = escape(self._words(random.choice([1, 3, random.randint(2, 25)])))
         if kind == "comments":
+            form = random.choice(COMMENT_FORMS)
             inner = f"<h3>{wording}</h3>" + "".join(
-                f"<div><div>{escape(self._words(2))}</div><p>{escape(self._words(60))}</p></div>"
+                form.format(escape(self._words(2)), escape(self._words(40)))
                 for _ in range(random.randint(1, 4))
             )
+        elif kind == "header" and random.random() < 0.5:
+            inner = f"<h1>{escape(self._words(2))}</h1>{self._links(wording)}"
         elif kind == "menu":
             inner = self._links(wording)
         elif kind == "sidebar":
@@ -120,14 +135,15 @@ class _Site:
         """`inner` in the tag or under a class name of its kind, or under a meaningless name."""
         tag, names, _ = PARTS[kind]
         if self._random.random() >= chance:
-            return self._wrapped(inner, 1)
+            return self._wrapped(inner, 1, self._box)
         if self._random.random() < 0.5:
             return f"<{tag}>{inner}</{tag}>"
         return f'<div class="{self._random.choice(names)}">{inner}</div>'
 
-    def _wrapped(self, inner: str, chance: float = 0.3) -> str:
+    def _wrapped(self, inner: str, chance: float = 0.3, tag: str = "div") -> str:
         name = "".join(self._random.choices(string.ascii_lowercase, k=7))
-        return f'<div class="{name}">{inner}</div>' if self._random.random() < chance else inner
+        boxed = f'<{tag} class="{name}">{inner}</{tag}>'
+        return boxed if self._random.random() < chance else inner
 
     def _words(self, most: int) -> str:
         words = self._random.choice(self._paragraphs).split()

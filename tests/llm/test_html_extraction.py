@@ -21,6 +21,7 @@ BLOCKS = {
     None: [],
     "<p> \n </p><!-- <p>hidden</p> -->": [],
     "<P>a <b>bo</b>ld<br>line<p>next": ["a bold line", "next"],
+    "one<br> <BR/>two": ["one", "two"],
     "&lt;p&gt; &amp;amp; &#233;&#xE9;&nbsp;1 < 2": ["<p> &amp; éé 1 < 2"],
     '<script>x = "</p>"</SCRIPT >one<style>p {}</style><hr>two': ["one", "two"],
     '<div title="a > b">in<ul><li>1<li>2</ul>out</span></div></div>': ["in", "1", "2", "out"],
@@ -47,6 +48,8 @@ LAYOUTS = {
     f"<div id=sidebar>{REMARK}</div>",
     "one large form": f"<form><div class=menu>{LINKS}</div><div id=content>{ARTICLE}</div></form>",
     "unmarked": f"<div class=x>{LINKS}</div><div class=y>{ARTICLE}</div><div>&copy; Daily</div>",
+    "cells": f"<table><tr><td>Daily<tr><td>{LINKS}<td>{ARTICLE}<td>Buy shoes<tr><td>&copy; Daily",
+    "loose main": f"<nav>{LINKS}</nav><main><div>{ARTICLE}</div><div><div>Ann{REMARK}</div></div>",
     "bare": ARTICLE,
 }
 
