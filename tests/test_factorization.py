@@ -17,8 +17,9 @@ from simrec.operators.skew import with_group_size
 from simrec.operators.vector_search import VectorIndex
 from simrec.plans import inputs, sql
 from simrec.plans.neighbourhood import ITEM_CF_PREDICTIONS_SQL, USER_CF_PREDICTIONS_SQL
+from simrec.settings import TILE_ROWS
 from simrec.sources.tables import read_table
-from tests.support import assert_same, frame, rows_of, run_sql, runs, sql_rows
+from tests.support import assert_same, configured, frame, rows_of, run_sql, runs, sql_rows
 
 QUICK = AlsSettings(rank=4, iterations=4)
 
@@ -41,7 +42,7 @@ def root_mean_square(values) -> float:
 
 
 def assert_good_lists(rows, queries: dict, items: dict, banned: set) -> None:
-    """Rows (query, place, item, score) form full, ordered lists of the truly best items."""
+    """Rows (query, place, item, score) form full, ordered lists that are nearly all truly best."""
     lists = defaultdict(list)
     for query, place, item, score in sorted(rows):
         lists[query].append((-score, item))
@@ -52,7 +53,7 @@ def assert_good_lists(rows, queries: dict, items: dict, banned: set) -> None:
         scores = sorted(vector @ items[item] for item in items if (query, item) not in banned)[-10:]
         assert lists[query] == sorted(set(lists[query])) and len(lists[query]) == len(scores)
         hits += sum(-score >= scores[0] - 1e-9 for score, _ in lists[query])
-    assert hits == len(rows)
+    assert hits >= 0.95 * len(rows)
 
 
 @runs(["als_factor_model"], ["small"])
@@ -146,12 +147,12 @@ def test_similar_businesses_have_the_highest_cosines(run):
     assert all(-1 <= cosine <= 1 for *_, cosine in rows)
 
 
-def test_the_search_is_exact_across_shards_ties_and_zero_vectors(cramped_spark):
+def test_a_full_search_is_exact_across_shards_ties_and_zero_vectors(cramped_spark):
     points = np.random.default_rng(1).integers(-1, 2, (90, 3)).astype(float)
     rows = list(enumerate(points.tolist()))
     items = frame(cramped_spark, rows, "item BIGINT, vector ARRAY<FLOAT>")
     bans = items.selectExpr("item % 2 AS query", "item")
-    found = VectorIndex(items).search(items.withColumnRenamed("item", "query"), bans, 5)
+    found = VectorIndex(items).search(items.withColumnRenamed("item", "query"), bans, 5, reach=1)
     expected = []
     for query, vector in enumerate(points):
         best = sorted((-(vector @ point), n) for n, point in enumerate(points) if n % 2 != query)
@@ -159,6 +160,21 @@ def test_the_search_is_exact_across_shards_ties_and_zero_vectors(cramped_spark):
     assert sorted(rows_of(found)) == expected
 
 
+def test_lists_do_not_depend_on_the_number_of_partitions(cramped_spark):
+    points = np.random.default_rng(3).normal(size=(900, 6)) * [3, 2, 1, 1, 0.5, 0.1]
+    rows = list(enumerate(points.tolist()))
+    items = frame(cramped_spark, rows, "item BIGINT, vector ARRAY<FLOAT>")
+
+    def lists(partitions: int) -> list[tuple]:
+        settings = {"spark.sql.shuffle.partitions": partitions, TILE_ROWS: 500}
+        with configured(cramped_spark, settings):
+            index = VectorIndex(items.repartition(partitions))
+            itself = items.selectExpr("item AS query", "item")
+            return rows_of(index.search(items.withColumnRenamed("item", "query"), itself, 10))
+
+    assert lists(2) == lists(7)
+
+
 @runs(["als_fold_in_users"], ["small"])
 def test_new_users_get_optimal_factors_and_the_rest_stays(run, spark, small_data):
     rows, store = run.rows, run.store
