@@ -39,14 +39,15 @@ def cut_pieces(
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Location(spark, tokenizer_path).read_text())
-    # A Python worker unpacks a broadcast once, so all its tasks fill and use the same dictionary.
-    memo = spark.sparkContext.broadcast({})
+    # A Python worker unpacks a broadcast once, so all its tasks find one encoder in this list.
+    held = spark.sparkContext.broadcast([])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in slices(batches):
-            encoder = encoder or Encoder(definition.value, memo.value)
-            yield _pieces(batch["doc_id"], encoder.encode(batch["text"]).ended_by(end_id), capacity)
+            if not held.value:
+                held.value.append(Encoder(definition.value))
+            ids = held.value[0].encode(batch["text"]).ended_by(end_id)
+            yield _pieces(batch["doc_id"], ids, capacity)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECES_SCHEMA)
 

@@ -32,6 +32,12 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: np.ndarray) -> "Ragged":
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def joined(cls, parts: list["Ragged"]) -> "Ragged":
+        """The rows of one or more parts, one after the other."""
+        values, lengths = zip(*((part.values, part.lengths) for part in parts))
+        return cls.of_lengths(np.concatenate(values), np.concatenate(lengths))
+
     @classmethod
     def of_bytes(cls, strings: pa.Array | pa.ChunkedArray) -> "Ragged":
         """The bytes of strings or binaries, among which null counts as empty."""
@@ -72,6 +78,12 @@ class Ragged:
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         return Ragged.of_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
 
+    def split(self, parts: int) -> Iterator["Ragged"]:
+        """Views of so many runs of rows."""
+        for part in range(parts):
+            offsets = self.offsets[len(self) * part // parts : len(self) * (part + 1) // parts + 1]
+            yield Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def ended_by(self, value: int) -> "Ragged":
         """Every row with one more value at its end."""
         values = np.insert(self.values, self.offsets[1:], value)

@@ -15,12 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from simrec.llm.text_arrays import Ragged
+from simrec.llm.text_arrays import Ragged, distinct, look_up, span_hashes
 
 ID_TYPE = np.dtype("<u4")
-# The ids of about this many parts are remembered, of at most this many characters each.
-MEMO_ENTRIES = 1_000_000
-MEMO_PART_LENGTH = 40
+# An encoder remembers parts until they have this many ids in all, which takes about 40 MB.
+MEMO_IDS = 2**22
 
 # Latin, Greek or Cyrillic letters after an optional space, which the pattern keeps together.
 _ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
@@ -47,14 +46,15 @@ def _sure_splits() -> np.ndarray:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
 
-    Encoders of the same definition may share one `memo` of the parts that they have seen.
+    It remembers the ids of the parts that it has seen, under a 64-bit hash of each.
     """
 
-    def __init__(self, definition: str, memo: dict[str, bytes] | None = None):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = {} if memo is None else memo
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._ids = Ragged.of_lengths(np.zeros(0, ID_TYPE), [])
         self._symbols, self._splits = _byte_symbols(), _sure_splits()
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
@@ -69,15 +69,22 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of every text; a null text has none."""
         data = Ragged.of_bytes(texts)
-        cuts = self._cuts(texts, data)
-        parts = pc.dictionary_encode(Ragged(data.values, cuts).as_binaries())
-        words = parts.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._memo.get, words), object, len(words))
-        unknown = np.equal(encoded, None)
-        encoded[unknown] = self._encode_new(words[unknown])
-        ids = Ragged.of_bytes(pa.array(encoded, pa.large_binary()).take(parts.indices))
-        offsets = ids.offsets[np.searchsorted(cuts, data.offsets)] // ID_TYPE.itemsize
-        return Ragged(ids.values.view(ID_TYPE), offsets)
+        parts = Ragged(data.values, self._cuts(texts, data))
+        hashes, at = distinct(span_hashes(parts.values, parts.offsets[:-1], parts.lengths))
+        rows = look_up(self._hashes, self._rows, hashes, -1)
+        new = np.flatnonzero(rows < 0)
+        new = new[np.argsort(hashes[new])]
+        rows[new] = len(self._ids) + np.arange(len(new))
+        example = np.empty(len(hashes), np.int64)
+        example[at] = np.arange(len(at))
+        new_parts = parts.take(example[new]).as_binaries().cast(pa.string())
+        known = Ragged.joined([self._ids, self._encode_new(new_parts)])
+        if len(known.values) <= MEMO_IDS:
+            places = np.searchsorted(self._hashes, hashes[new])
+            self._hashes = np.insert(self._hashes, places, hashes[new])
+            self._rows, self._ids = np.insert(self._rows, places, rows[new]), known
+        ids = known.take(rows).take(at)
+        return Ragged(ids.values, ids.offsets[np.searchsorted(parts.offsets, data.offsets)])
 
     def _cuts(self, texts: pa.Array, data: Ragged) -> np.ndarray:
         cut = np.zeros(len(data.values) + 1, bool)
@@ -97,11 +104,10 @@ class Encoder:
         cut[data.offsets] = True
         return np.flatnonzero(cut)
 
-    def _encode_new(self, parts: np.ndarray) -> np.ndarray:
-        """The packed ids of each part. A plain word skips the pattern and goes right to merging."""
-        is_word = np.zeros(len(parts), bool)
+    def _encode_new(self, strings: pa.Array) -> Ragged:
+        """The ids of each part. A plain word skips the pattern and goes right to merging."""
+        parts, is_word = strings.to_numpy(zero_copy_only=False), np.zeros(len(strings), bool)
         if self._splits_by_pattern:
-            strings = pa.array(parts, pa.string())
             is_word = np.array(pc.match_substring_regex(strings, _ONE_WORD))
             for token in self._special:
                 is_word &= ~np.array(pc.match_substring(strings, token))
@@ -112,9 +118,5 @@ class Encoder:
         others = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
         ids = [[token.id for token in merge(word)] for word in words] + [one.ids for one in others]
         flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        binaries = Ragged.of_lengths(flat, list(map(len, ids))).as_binaries()
-        packed = np.empty(len(parts), object)
-        packed[np.argsort(~is_word, kind="stable")] = binaries.to_numpy(zero_copy_only=False)
-        if len(self._memo) < MEMO_ENTRIES:
-            self._memo.update(new for new in zip(parts, packed) if len(new[0]) <= MEMO_PART_LENGTH)
-        return packed
+        words_first = Ragged.of_lengths(flat, list(map(len, ids)))
+        return words_first.take(np.argsort(np.argsort(~is_word, kind="stable")))

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from simrec.llm import kneser_ney
 from simrec.llm.calibration import Calibration
 from simrec.llm.sampling import sample_rows, within_bytes
-from simrec.llm.text_arrays import NOT_PUNCTUATION, Ragged, lower_bytes, slices, word_hashes
+from simrec.llm.text_arrays import (
+    NOT_PUNCTUATION,
+    SLICE_BYTES,
+    Ragged,
+    lower_bytes,
+    slices,
+    word_hashes,
+)
 from simrec.settings import task_count
 
 THRESHOLD = 0.5
@@ -94,7 +101,10 @@ class ToxicityModel:
 
 
 def _events(texts: Ragged, stem: int | None) -> kneser_ney.Events:
-    return kneser_ney.Events.of(word_hashes(texts, NOT_PUNCTUATION, stem))
+    """Words are hashed a slice at a time, as that takes many times the memory of their text."""
+    parts = texts.split(max(len(texts.values) // SLICE_BYTES, 1))
+    words = [word_hashes(part, NOT_PUNCTUATION, stem) for part in parts]
+    return kneser_ney.Events.of(Ragged.joined(words))
 
 
 def _evidence(models: list[kneser_ney.Model], events: kneser_ney.Events, texts: int) -> np.ndarray:
