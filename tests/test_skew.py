@@ -57,7 +57,8 @@ def test_places_are_right_in_hot_and_in_ordinary_groups(skewed):
     assert {row.value: row.place for row in placed.collect()} == {
         value: 800 - value if value < 800 else 4 - value % 4 for value in range(900)
     }
-    assert largest_task_share(placed) < 0.55
+    with configured(skewed.sparkSession, NO_BROADCAST):
+        assert largest_task_share(placed) < 0.55
 
 
 def test_rows_are_numbered_without_gaps_in_bytewise_order(cramped_spark):
