@@ -68,7 +68,7 @@ class ToxicityModel:
         models, evidence, is_toxic = _fit_in_tasks(sample(False).union(sample(True)))
         labelled = np.where(is_toxic, sizes.get(True, 0), sizes.get(False, 0))
         sampled = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
-        calibration = Calibration.fit(evidence, is_toxic, labelled / sampled)
+        calibration = Calibration.fit(_damped(evidence), is_toxic, labelled / sampled)
         return cls(docs.sparkSession.sparkContext.broadcast(models), calibration)
 
     def probability(self, text: Column) -> Column:
@@ -80,7 +80,7 @@ class ToxicityModel:
                 _evidence(pair, _events(texts, stem), len(texts))
                 for pair, stem in zip(models.value, VIEWS)
             ]
-            return np.where(texts.lengths > 0, calibration(np.mean(ratios, axis=0)), 0.0)
+            return np.where(texts.lengths > 0, calibration(_damped(np.mean(ratios, axis=0))), 0.0)
 
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -114,6 +114,15 @@ def _evidence(models: list[kneser_ney.Model], events: kneser_ney.Events, texts:
     return np.where(has_words, kneser_ney.log_ratios(models, events, texts) - neutral, 0.0)
 
 
+def _damped(evidence: np.ndarray) -> np.ndarray:
+    """The signed square root, which evens out the spread of the two classes.
+
+    Ordinary texts lie close to zero, and toxic ones scatter widely. A curve fitted to the raw
+    values follows the most abusive texts, and with few labels lets the milder ones pass.
+    """
+    return np.sign(evidence) * np.sqrt(np.abs(evidence))
+
+
 def _fit_in_tasks(sample: DataFrame) -> tuple[list, np.ndarray, np.ndarray]:
     """The models of each view, every text's evidence under models that lack it, and its label.
 

@@ -90,3 +90,12 @@ def test_the_query_is_accurate_on_held_out_labels(spark, medium_data):
     held_out = queries.toxicity_scores(spark, medium_data).where("held_out")
     rows = held_out.join(labels, "doc_id").collect()
     assert np.mean([row.predicted == row.toxic for row in rows]) >= 0.95
+
+
+def test_a_few_hundred_labels_catch_most_toxic_texts(spark, sample_data):
+    data_dir = f"{sample_data}/sf0.1"
+    docs, labels = (queries.read(spark, data_dir, name) for name in ("documents", "labels"))
+    model = ToxicityModel.fit(docs, labels.where("doc_id % 10 = 0"))
+    judged = model.score(docs.join(labels.where("doc_id % 10 > 0"), "doc_id"))
+    flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.8 and flagged[0] <= 0.005
