@@ -20,14 +20,12 @@ def with_prefix_sums(rows: DataFrame, order: Sequence[str | Column], **values: C
     `rows` are read twice, as range partitioning samples them. The values must be exact numbers
     and not null. Rows that tie in `order` follow one another in any order.
     """
-    part = spare_name(rows, "part")
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    part, tasks = spare_name(rows, "part"), task_count(rows.sparkSession)
+    ranged = rows.repartitionByRange(tasks, *order).withColumn(part, F.spark_partition_id())
     within = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    summed = materialize(
-        ranged.withColumn(part, F.spark_partition_id()).withColumns(
-            {name: _sum_over(value, within) for name, value in values.items()}
-        )
-    )
+    sums = {name: _sum_over(value, within) for name, value in values.items()}
+    # Left to itself, the window would hash several ranges to one task and none to others.
+    summed = materialize(ranged.repartitionById(tasks, F.col(part)).withColumns(sums))
     totals = summed.groupBy(part).agg(*(F.sum(value).alias(name) for name, value in values.items()))
     earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     base = spare_name(summed, "base")
