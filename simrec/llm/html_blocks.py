@@ -14,8 +14,13 @@ BLOCK_TAGS = frozenset(
     "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main "
     "menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose content a reader never sees as text.
-UNREAD_TAGS = "script style title textarea select noscript template svg iframe".split()
+UNREAD_TAGS = (
+    "script style title textarea select noscript template svg iframe video audio canvas object"
+).split()
+# Elements that have no content and no end tag.
+VOID_TAGS = frozenset("area base col embed img input link meta source track wbr".split())
 # An open element of the key's kind ends where one of these starts.
 ENDED_BY = {
     "p": BLOCK_TAGS - {"button", "label"},
@@ -33,7 +38,7 @@ FURNITURE_WORDS = frozenset(
     "contentinfo copyright sidebar side aside widget complementary related recommended share "
     "social ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent "
     "notice alert popup modal newsletter subscribe signup login search comment comments reply "
-    "replies discussion pagination hidden".split()
+    "replies discussion pagination dialog hidden".split()
 )
 CONTENT_WORDS = frozenset("main article content post entry story".split())
 PATH_BUCKETS = 64
@@ -45,10 +50,20 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in UNREAD_TAGS}
-_NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"\shidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+_NAMES = re.compile(r"""\s(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_HIDDEN = re.compile(r"\shidden(?:\s|=|$)", re.IGNORECASE)
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _SECOND_BREAK = re.compile(r"\s*<br\b", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names like "has-sidebar" and "tag-social" tell what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+", re.IGNORECASE)
+# A telling word that is glued to a word for a place or a box, as in "topnav" and "commentlist".
+_GLUED = re.compile(
+    "(?:top|bottom|left|right|main|sub|site|page|user)?"
+    f"({'|'.join(sorted(FURNITURE_WORDS | CONTENT_WORDS, reverse=True))})"
+    "(?:area|bar|block|body|box|container|list|slot|unit|wrap|wrapper)?"
+)
 
 
 @dataclass(eq=False, slots=True)
@@ -76,6 +91,8 @@ class Block:
     text: str
     link_share: float
     element: Element
+    # The number of horizontal rules above it.
+    section: int
     # What the markup alone says: in the article, outside it, or None if the page marks no article.
     marked_main: bool | None = None
 
@@ -108,7 +125,9 @@ class _Reader:
         self.blocks: list[Block] = []
         self._open, self._open_tags = self.elements[:], Counter()
         self._parts: list[str] = []
-        self._in_link, self._link_chars = False, 0
+        self._in_link, self._link_chars, self._section = False, 0, 0
+        # The tag of the hidden inline element that is open, and how many of that tag are.
+        self._hidden_tag, self._hidden_depth = "", 0
 
     def read(self, page: str) -> None:
         at = 0
@@ -119,19 +138,29 @@ class _Reader:
             tag = tag.lower()
             if tag in BLOCK_TAGS:
                 self._end(tag) if is_end else self._start(tag, attributes)
-            elif tag == "a":
-                self._in_link = not is_end and "href" in attributes.lower()
             elif tag == "br":
                 self._flush() if _SECOND_BREAK.match(page, at) else self._text(" ")
             elif tag == "hr":
                 self._flush()
-            elif tag in _END_OF and not is_end and not attributes.endswith("/"):
-                at = _END_OF[tag].search(page, at).end()
+                self._section += 1
+            elif tag in _END_OF:
+                if not is_end and not attributes.endswith("/"):
+                    at = _END_OF[tag].search(page, at).end()
+            elif tag not in VOID_TAGS:
+                self._inline(tag, bool(is_end), attributes)
         self._text(page[at:])
         self._flush()
 
+    def _inline(self, tag: str, is_end: bool, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = not is_end and "href" in attributes.lower()
+        if self._hidden_depth:
+            self._hidden_depth += (tag == self._hidden_tag) * (-1 if is_end else 1)
+        elif _is_hidden(attributes):
+            self._hidden_tag, self._hidden_depth = tag, 1
+
     def _text(self, raw: str) -> None:
-        if raw:
+        if raw and not self._hidden_depth:
             self._parts.append(html.unescape(raw))
             self._link_chars += len(self._parts[-1]) * self._in_link
 
@@ -139,7 +168,7 @@ class _Reader:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 link_share = min(self._link_chars / len(text), 1)
-                self.blocks.append(Block(text, link_share, self._open[-1]))
+                self.blocks.append(Block(text, link_share, self._open[-1], self._section))
                 self._open[-1].children += 1
             self._parts, self._link_chars = [], 0
 
@@ -147,7 +176,8 @@ class _Reader:
         self._flush()
         while tag in ENDED_BY.get(self._open[-1].tag, ()):
             self._close()
-        words = _name_words(attributes) if attributes and tag != "body" else frozenset()
+        self._hidden_depth = 0
+        words = _name_words(tag, attributes) if attributes and tag != "body" else frozenset()
         element = Element(tag, words, self._open[-1], self._open[-1].path)
         for name in (tag, *words):
             element.path |= 1 << bucket(name, PATH_BUCKETS)
@@ -164,13 +194,23 @@ class _Reader:
     def _close(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
-        self._in_link = False
+        self._in_link, self._hidden_depth = False, 0
         return tag
 
 
-def _name_words(attributes: str) -> frozenset[str]:
-    words = _NAME_WORD.findall(" ".join(_NAMES.findall(attributes)))
-    return frozenset(map(str.lower, words + ["hidden"] * bool(_HIDDEN.search(attributes))))
+def _is_hidden(attributes: str) -> bool:
+    if _HIDDEN.search(attributes) and _HIDDEN.search(_QUOTED.sub("", attributes)):
+        return True
+    return bool(_NOT_DISPLAYED.search(attributes))
+
+
+def _name_words(tag: str, attributes: str) -> frozenset[str]:
+    """The words that say what an element is. A heading's id only repeats its text."""
+    names = _NAMES.findall(attributes)
+    telling = " ".join(value for kind, value in names if kind != "id" or tag not in HEADING_TAGS)
+    words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", telling))}
+    words = {glued[1] if (glued := _GLUED.fullmatch(word)) else word for word in words}
+    return frozenset(words | {"hidden"} if _is_hidden(attributes) else words)
 
 
 def _mark_zones(elements: list[Element], blocks: list[Block]) -> None:
@@ -187,11 +227,14 @@ def _mark_zones(elements: list[Element], blocks: list[Block]) -> None:
     densest = max(elements, key=own_prose.__getitem__)
     headed = (_headed_by(element) for element in others if element.tag in ("h1", "h2"))
     headlined = max(headed, key=lambda element: element.prose, default=None)
+    has_lead = any(element.tag == "article" and element.has_title for element in others)
     for element in elements:
-        parent = element.parent or element
+        parent, is_article = element.parent or element, element.tag == "article"
         named = element.tag == "main" or not element.words.isdisjoint(CONTENT_WORDS)
-        element.landmark = max(parent.landmark, 2 if element.tag == "article" else named)
-        element.in_furniture = parent.in_furniture or _is_furniture(element, root)
+        # Beside the article with the page's title, other articles are teasers or comments.
+        is_beside_lead = has_lead and is_article and parent.landmark < 2 and not element.has_title
+        element.landmark = max(parent.landmark, 2 if is_article else named)
+        element.in_furniture = parent.in_furniture or is_beside_lead or _is_furniture(element, root)
         element.in_densest = parent.in_densest or element is densest
         element.under_headline = parent.under_headline or element is headlined
 
@@ -219,6 +262,6 @@ def _is_furniture(element: Element, root: Element) -> bool:
     cues = (element.words & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
     if not cues or (cues == {"header"} and element.parent.landmark):
         return False
-    # A form or a "with-sidebar" wrapper may well hold the whole page.
+    # A form or a "sidebar-layout" wrapper may well hold the whole page.
     wraps_page = element.has_title and 2 * element.prose > root.prose
     return not wraps_page or element.tag in FURNITURE_TAGS - {"form"}

@@ -23,8 +23,8 @@ from simrec.llm.html_layouts import made_up_page
 from simrec.llm.sampling import sample_rows, within_bytes
 from simrec.llm.text_arrays import Ragged, slices
 
-MADE_UP_PAGES = 1500
-TRAINING_STEPS = 350
+MADE_UP_PAGES = 2500
+TRAINING_STEPS = 500
 SLICE_BYTES = 2**20
 # The paragraph of the made-up pages if the sample has none.
 FILLER = "This sentence stands in for a paragraph of an article, and has about the usual length."

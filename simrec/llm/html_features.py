@@ -1,6 +1,7 @@
 """The vector by which the block labeller sees a leaf block: tag path, hashed words and shape."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from simrec.llm.text_arrays import NOT_PUNCTUATION, Ragged, lower_bytes, word_ha
 
 TAG_BUCKETS = 32
 WORD_BUCKETS = 128
-SHAPE_FEATURES = 17
+SHAPE_FEATURES = 19
 # Explicit marks are few among many hashed inputs; this much weight lets them be learnt first.
 MARK = 3.0
 
@@ -44,6 +45,8 @@ def _hashed_words(blocks: list[Block]) -> np.ndarray:
 def _shapes(page: list[Block]) -> list[tuple[float, ...]]:
     prose = max(sum(len(block.text) * (1 - block.link_share) for block in page), 1)
     parents = [block.container for block in page]
+    ruled_off = {block.section for block in page} - _main_sections(page)
+    has_headline = any(block.element.under_headline for block in page)
     beside = [None, *parents], [*parents[1:], None]
     return [
         (
@@ -53,6 +56,8 @@ def _shapes(page: list[Block]) -> list[tuple[float, ...]]:
             MARK * (block.marked_main is True and block.element.landmark == 2),
             2 * block.element.in_densest,
             2 * block.element.under_headline,
+            2 * (has_headline and not (block.element.under_headline or block.element.in_densest)),
+            2 * (block.section in ruled_off),
             min(math.log(len(block.text)), 7) / 2 - 2,
             2 * block.link_share,
             block.text[-1] in ".!?",
@@ -67,3 +72,13 @@ def _shapes(page: list[Block]) -> list[tuple[float, ...]]:
         )
         for block, parent, before, after in zip(page, parents, *beside)
     ]
+
+
+def _main_sections(page: list[Block]) -> set[int]:
+    """The stretches between horizontal rules, from that of the title to that of the most text."""
+    chars = Counter()
+    for block in page:
+        chars[block.section] += len(block.text)
+    ends = [section for section, _ in chars.most_common(1)]
+    ends += [block.section for block in page if block.element.tag == "h1"]
+    return set(range(min(ends, default=0), max(ends, default=0) + 1))

@@ -36,9 +36,11 @@ BLOCK_FORMS = (
     "<table><tr><th>{}<td>{}<tr><td>{}<td>{}</table>",
     "<figure><figcaption>{}</figcaption></figure>",
     "<dl><dt>{}<dd>{}</dl>",
+    "<hr><p>{}</p>",
 )
 PARAGRAPH_FORMS = (*["<p>{}</p>"] * 6, "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>")
 COMMENT_FORMS = ("<div><div>{}</div><p>{}</p></div>", "<div>{}<p>{}</p></div>", "<p>{} {}</p>")
+TABLE_FORMS = ("<table><tr>{}<tr>{}<tr>{}</table>", "<table><tr>{}</table>" * 3)
 MIDDLE_FORMS = ("<main>{}</main>", "<div id=content>{}</div>")
 # A private-use character that carries the label of an article's block through parsing.
 _IN_ARTICLE = "\ue000"
@@ -57,7 +59,8 @@ class _Site:
     def __init__(self, paragraphs: Sequence[str], random: Random):
         self._paragraphs, self._random = paragraphs, random
         self._marking = random.choice([0.0, 0.0, 0.5, 0.9, 1.0])
-        self._box = random.choice(["div", "div", "div", "section", "td"])
+        self._box = random.choice(["div", "div", "div", "section", "td", "td", "hr"])
+        self._name_length = random.choice([0, 7, 7])
         self._clutter = random.choice([0.0, 0.5, 1.0, 1.0, 1.0, 1.0])
 
     def page(self) -> str:
@@ -66,7 +69,7 @@ class _Site:
         middle += self._some(0.5, "comments", "sidebar", "advert")
         bottom = self._some(0.7, "form", "footer")
         if self._box == "td":
-            return f"<body><table><tr>{top}<tr>{middle}<tr>{bottom}</table>"
+            return "<body>" + self._random.choice(TABLE_FORMS).format(top, middle, bottom)
         middle = self._wrapped(middle)
         if self._random.random() < 0.25:
             middle = self._random.choice(MIDDLE_FORMS).format(middle)
@@ -91,6 +94,9 @@ class _Site:
             # A plain page has its text right in the body, even without a paragraph around it.
             bare = self._main_text(1000) if random.random() < 0.2 else ""
             return title + bare + "".join(body[bool(bare) :])
+        if self._box == "div" and random.random() < 0.25:
+            # Some sites mark only the text below the title.
+            return self._wrapped(title + self._marked("article", "".join(body), self._marking), 0.7)
         inner = self._wrapped(title, 0.2) + self._wrapped("".join(body))
         return self._marked("article", inner, self._marking)
 
@@ -141,8 +147,8 @@ class _Site:
         return f'<div class="{self._random.choice(names)}">{inner}</div>'
 
     def _wrapped(self, inner: str, chance: float = 0.3, tag: str = "div") -> str:
-        name = "".join(self._random.choices(string.ascii_lowercase, k=7))
-        boxed = f'<{tag} class="{name}">{inner}</{tag}>'
+        name = "".join(self._random.choices(string.ascii_lowercase, k=self._name_length))
+        boxed = f"<hr>{inner}<hr>" if tag == "hr" else f'<{tag} class="{name}">{inner}</{tag}>'
         return boxed if self._random.random() < chance else inner
 
     def _words(self, most: int) -> str:

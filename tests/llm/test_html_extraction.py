@@ -27,6 +27,8 @@ BLOCKS = {
     '<div title="a > b">in<ul><li>1<li>2</ul>out</span></div></div>': ["in", "1", "2", "out"],
     "<title>t</title><p>cut off <a hre": ["cut off"],
     "<svg/>kept<script>never closed": ["kept"],
+    "a<i hidden>b<i>c</i>d</i> e<video>Cannot play</video><img hidden> f": ["a e f"],
+    "<p>a<b style='display: none'>unclosed<p><b title='a hidden gem'>b</b>": ["a", "b"],
 }
 FIRST = "The council met on Tuesday, and after a long debate agreed to fund the library again."
 SECOND = "Work on the roof starts in spring & should be finished before the school year begins."
@@ -51,6 +53,16 @@ LAYOUTS = {
     "cells": f"<table><tr><td>Daily<tr><td>{LINKS}<td>{ARTICLE}<td>Buy shoes<tr><td>&copy; Daily",
     "loose main": f"<nav>{LINKS}</nav><main><div>{ARTICLE}</div><div><div>Ann{REMARK}</div></div>",
     "bare": ARTICLE,
+    "topic classes": f"<article class='tag-social category-ads'>{ARTICLE}</article>"
+    f"<div id=comments>{REMARK * 9}</div>",
+    "wrapper": f"<div class=has-sidebar><div class=post>{ARTICLE.replace('h1>', 'h2>')}</div>"
+    f"<div class=sidebar>{LINKS}{REMARK}</div></div>",
+    "glued names": f"<div class=topnav>{LINKS}</div><div class=maincontent>{ARTICLE}"
+    f"<div class=adbox>{REMARK}</div><div class=commentlist>{REMARK}</div></div>",
+    "heading anchors": f"<article>{ARTICLE.replace('<h2>', '<h2 id=social-plans>')}</article>",
+    "teasers": f"<main><article>{ARTICLE}</article>"
+    f"<article><h3><a href=/d>Pool closed</a></h3>{REMARK}</article></main>",
+    "rules": f"{LINKS}<hr>{ARTICLE}<hr><p>&copy; Daily, printed in the old town since 1901.</p>",
 }
 
 
