@@ -8,9 +8,12 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simrec.llm.joins import BROADCAST_ROWS
 from tests.support import frame
 
 DOCS = "doc_id BIGINT, text STRING"
+# Settings under which small tables are joined the way that large ones are.
+SHUFFLED_JOINS = {BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 VOCABULARY = list(map("".join, product("ka lo mi ré su ta ne po vi da".split(), repeat=3)))
 _ZIPF = [1 / (rank + 3) for rank in range(len(VOCABULARY))]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

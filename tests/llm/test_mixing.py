@@ -8,8 +8,16 @@ from random import Random
 import pytest
 
 from simrec.llm.mixing import mix, plan_mix
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, prose, runs_python, with_clashes, words_of
-from tests.support import frame, rows_of
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    SHUFFLED_JOINS,
+    prose,
+    runs_python,
+    with_clashes,
+    words_of,
+)
+from tests.support import configured, frame, rows_of
 
 SOURCED = "doc_id BIGINT, text STRING, source STRING"
 # The last two names sort one way by code point and the other way in UTF-16.
@@ -66,6 +74,13 @@ def test_the_mix_follows_the_plan_with_a_split_hot_source_and_clashing_columns(c
     assert Counter(row.doc_id for row in mixed.where("size = 'mine'").collect()) == copies
 
 
+def test_a_corpus_too_large_for_broadcasts_gets_the_same_mix(spark, plan):
+    with configured(spark, SHUFFLED_JOINS):
+        mixed = mix(frame(spark, corpus(), SOURCED), (5, 2, 1)).collect()
+    copies = Counter({row.doc_id: row.copies for row in plan.collect()})
+    assert Counter(row.doc_id for row in mixed) == copies
+
+
 def test_named_weights_repeated_rows_and_a_share_that_cannot_be_met(spark):
     rows = [(None, "a b", None)] * 4 + [(1, LONG_TEXT, "unnamed")]
     result = plan_mix(frame(spark, rows, SOURCED), {None: 1.0}, max_copies=2)

@@ -18,8 +18,16 @@ from tokenizers import Tokenizer
 from simrec.llm import packing, queries
 from simrec.llm.packing_plan import best_fit, plan_sequences
 from simrec.llm.tokenizing import Encoder
-from tests.llm.corpus import DOCS, LONG_TEXT, ODD_TEXTS, documents, prose, with_clashes
-from tests.support import frame
+from tests.llm.corpus import (
+    DOCS,
+    LONG_TEXT,
+    ODD_TEXTS,
+    SHUFFLED_JOINS,
+    documents,
+    prose,
+    with_clashes,
+)
+from tests.support import configured, frame, rows_of
 
 FRAGMENTS = [*"aZ9 \t\n\r'.,-é×ßЖ中\u00a0\u0085\u2003\x1c", "'s", "'ll", "  ", "the"]
 FRAGMENTS += ["<|endoftext|>"]
@@ -85,6 +93,14 @@ def test_documents_come_back_whole_from_the_sequences(cramped_spark, ids_of):
     assert len(sequences) <= 1.01 * sum(map(len, restored.values())) / 64
 
 
+def test_pieces_too_many_for_broadcasts_get_the_same_places(spark):
+    rows = [(n, 0, 1 + n * n % 64) for n in range(500)]
+    pieces = frame(spark, rows, "doc_id BIGINT, piece INT, length BIGINT")
+    with configured(spark, SHUFFLED_JOINS):
+        shuffled = rows_of(packing.pack(pieces.repartition(5), 64))
+    assert shuffled == rows_of(packing.pack(pieces, 64)) and len(shuffled) == len(rows)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns_each_get_a_place(spark):
     docs = with_clashes(frame(spark, [(1, "a")] * 3 + [(None, None)] * 2, DOCS), "ids", "length")
     pieces = packing.cut_pieces(docs, queries.default_tokenizer())
