@@ -1,6 +1,6 @@
 """Logistic context mixing: a model that predicts a text one bit at a time.
 
-Six predictors each hash a context into a table of bit counts: the last 0 to 4 bytes, and the word
+Six predictors each look up the bit counts of a hashed context: the last 0 to 4 bytes, and the word
 so far. A mixer adds up their log-odds with one of many weight sets. The gate that picks the set is
 the bit's position and how much evidence the two longest contexts have. An adaptive probability map
 then refines the mixed probability, given the bits of the byte so far. Weights and map learn online,
@@ -12,17 +12,14 @@ before it, and a hash of the word so far. Equal events are counted and then hand
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from simrec.llm.calibration import sigmoid
-from simrec.llm.text_arrays import GOLDEN_RATIO, NOT_SPACE, Ragged, distinct, scramble
+from simrec.llm.context_counts import END, PREDICTORS, ContextCounts
+from simrec.llm.text_arrays import GOLDEN_RATIO, NOT_SPACE, Ragged
 
-# No UTF-8 text has this byte. It ends each text, and is what comes before the first byte.
-END = 0xFF
-# The part of an event that each predictor sees: orders 0 to 4, and the word with the last byte.
-CONTEXT_MASKS = (0, 0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFF000000FF00)
-PREDICTORS = len(CONTEXT_MASKS)
 # Counts are gated in steps of a factor of about three.
 EVIDENCE_LEVELS = 16
 GATES = 8 * EVIDENCE_LEVELS**2
@@ -39,7 +36,8 @@ MIN_UPDATES = 256
 STRETCH_BYTES = 2**16
 # The word context is at most this many bytes.
 WORD_BYTES = 32
-CACHE_BITS = 22
+# The counts of so many steps are looked up together.
+STEPS_PER_LOOKUP = 64
 
 
 def events_of(texts: Ragged) -> Ragged:
@@ -79,35 +77,6 @@ def _bits_and_nodes(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (marked >> below) & 1, marked >> (below + 1)
 
 
-def slots_of(events: np.ndarray, table_bits: int) -> np.ndarray:
-    """Where each predictor counts each bit of each event, in one table of 2^table_bits slots.
-
-    The 15 slots for half a byte in one context lie together, so they share a cache line or two.
-    """
-    byte = (events & np.uint64(255)).astype(np.int32)
-    halves = np.stack([byte >> 4, byte & 15], axis=1)
-    within = (halves[:, :, None] | 16) >> np.arange(4, 0, -1, dtype=np.int32)
-    masks = np.array(CONTEXT_MASKS, np.uint64)[:, None]
-    contexts = (events & masks) | (np.arange(1, PREDICTORS + 1, dtype=np.uint64)[:, None] << 5)
-    both = np.stack([contexts, contexts | (halves[:, 0] | 16).astype(np.uint64)], axis=2)
-    lines = (scramble(both) >> (68 - table_bits)).astype(np.int32) << 4
-    return np.repeat(lines, 4).reshape(PREDICTORS, -1) + within.ravel()
-
-
-def bit_counts(
-    events: np.ndarray, counts: np.ndarray, table_bits: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The cells (2 * slot + bit) that the events add to, and how much each time."""
-    for step in _steps(len(events)):
-        cells = 2 * slots_of(events[step], table_bits) + _bits_and_nodes(events[step])[0].ravel()
-        yield cells.ravel(), np.tile(np.repeat(counts[step], 8), PREDICTORS)
-
-
-def compact(counts: np.ndarray) -> np.ndarray:
-    """Counts in 16 bits, as the upper half of a float: exact up to 256, and within 1% beyond."""
-    return (counts.astype(np.float32).view(np.uint32) >> 16).astype(np.uint16)
-
-
 @dataclass
 class _Prediction:
     bits: np.ndarray
@@ -120,14 +89,14 @@ class _Prediction:
 
 
 class Mixer:
-    """Gated weights and a probability map over `compact` bit counts of shape (slots, 2).
+    """Gated weights and a probability map over the bit counts of a table.
 
     `parameters` are the weights followed by the map's corrections to the log-odds. `pressure` is
     each one's sum of squared gradients, which slows its learning and says how much it has learnt.
     """
 
-    def __init__(self, table: np.ndarray, parameters: np.ndarray | None = None):
-        self._table, self._table_bits = table, len(table).bit_length() - 1
+    def __init__(self, table: ContextCounts, parameters: np.ndarray | None = None):
+        self._table = table
         self.parameters = self.untrained() if parameters is None else parameters
         self.pressure = np.zeros(len(self.parameters))
         self._weights = self.parameters[: PREDICTORS * GATES].reshape(PREDICTORS, GATES)
@@ -142,8 +111,8 @@ class Mixer:
     def cost(self, events: np.ndarray) -> np.ndarray:
         """The bits that each event's byte takes: minus the binary logarithm of its probability."""
         costs = np.empty(len(events))
-        for step in _steps(len(events)):
-            seen = self._predict(events[step], own_count=0)
+        for step, found in self._steps(events, STEP_EVENTS):
+            seen = self._predict(events[step], found, own_count=0)
             nats = np.log1p(np.exp(np.where(seen.bits, -seen.refined, seen.refined)))
             costs[step] = nats.reshape(-1, 8).sum(axis=1, dtype=np.float64) / np.log(2)
         return costs
@@ -154,8 +123,9 @@ class Mixer:
         An event's own occurrence is taken out of the table for its prediction. The mixer would
         otherwise learn to trust the longest context blindly.
         """
-        for step in _steps(len(events), min(1 + len(events) // MIN_UPDATES, STEP_EVENTS)):
-            seen, times = self._predict(events[step], own_count=1), np.repeat(counts[step], 8)
+        for step, found in self._steps(events, min(1 + len(events) // MIN_UPDATES, STEP_EVENTS)):
+            seen = self._predict(events[step], found, own_count=1)
+            times = np.repeat(counts[step], 8)
             mixer_error = (seen.bits - sigmoid(seen.mixed)) * times
             map_error = (seen.bits - sigmoid(seen.refined)) * times
             gradient = np.concatenate(
@@ -170,10 +140,16 @@ class Mixer:
             self._weights += MIXER_RATE * moves[: self._weights.size].reshape(self._weights.shape)
             self._map += MAP_RATE * moves[self._weights.size :]
 
-    def _predict(self, events: np.ndarray, own_count: int) -> _Prediction:
+    def _steps(self, events: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of `size` events, with the zeros and ones that each predictor has for each bit."""
+        for first in range(0, len(events), size * STEPS_PER_LOOKUP):
+            rows, at = self._table.bit_counts(events[first : first + size * STEPS_PER_LOOKUP])
+            for start in range(0, at.shape[1], size):
+                found = rows.take(at[:, start : start + size], axis=0).reshape(PREDICTORS, -1, 2)
+                yield slice(first + start, first + start + size), found
+
+    def _predict(self, events: np.ndarray, found: np.ndarray, own_count: int) -> _Prediction:
         bits, nodes = (values.ravel() for values in _bits_and_nodes(events))
-        found = self._table.take(slots_of(events, self._table_bits), axis=0)
-        found = (found.astype(np.uint32) << 16).view(np.float32)
         zeros, ones = found[..., 0] + PRIOR_COUNT, found[..., 1] + PRIOR_COUNT
         if own_count:
             zeros -= (bits == 0) * np.float32(own_count)
@@ -190,31 +166,45 @@ class Mixer:
         return _Prediction(bits, inputs, gates, mixed, knots, beyond, mixed + correction)
 
 
-class CostCache:
-    """Remembers the costs of recent events, as most of a text repeats those of the texts before."""
-
-    def __init__(self, mixer: Mixer):
-        self._mixer = mixer
-        self._events = np.zeros(2**CACHE_BITS, np.uint64)
-        self._costs = np.full(2**CACHE_BITS, mixer.cost(self._events[:1])[0], np.float32)
-
-    def cost(self, events: np.ndarray) -> np.ndarray:
-        places = self._places(events)
-        costs = self._costs.take(places)
-        missing = np.flatnonzero(self._events.take(places) != events)
-        new_events, at = distinct(events[missing])
-        new_costs = self._mixer.cost(new_events)
-        costs[missing] = new_costs[at]
-        new_places = self._places(new_events)
-        self._events[new_places] = new_events
-        stored = self._events[new_places] == new_events
-        self._costs[new_places[stored]] = new_costs[stored]
-        return costs
-
-    @staticmethod
-    def _places(events: np.ndarray) -> np.ndarray:
-        return ((events * GOLDEN_RATIO) >> (64 - CACHE_BITS)).view(np.int64)
-
-
-def _steps(events: int, size: int = STEP_EVENTS) -> Iterator[slice]:
-    return (slice(start, start + size) for start in range(0, events, size))
+@dataclass
+class KnownCosts:
+    """The costs of distinct events, of which the later ones are found fastest."""
+
+    events: np.ndarray
+    costs: np.ndarray
+
+    def look_up(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each event's cost, which is 0 if it is unknown, and the positions of the unknown ones."""
+        if not self._layers:
+            return np.zeros(len(events), self.costs.dtype), np.arange(len(events))
+        costs, missing = self._probe(0, events)
+        for layer in range(1, len(self._layers)):
+            costs[missing], still_missing = self._probe(layer, events[missing])
+            missing = missing[still_missing]
+        costs[missing] = 0
+        return costs, missing
+
+    def _probe(self, layer: int, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        held, costs = self._layers[layer]
+        places = _places(events, layer, len(held))
+        return costs.take(places), np.flatnonzero(held.take(places) != events)
+
+    @cached_property
+    def _layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Hash tables, each for the events that lost their place in the one before."""
+        layers, events, costs = [], self.events, self.costs
+        while len(events):
+            size = 2 << len(events).bit_length()
+            places = _places(events, len(layers), size)
+            # Free places repeat the first event, so that no value has to stand for "free".
+            holders = np.zeros(size, np.int32)
+            holders[places] = np.arange(len(events))
+            layers.append((events[holders], costs[holders]))
+            lost = holders[places] != np.arange(len(events))
+            events, costs = events[lost], costs[lost]
+        return layers
+
+
+def _places(events: np.ndarray, layer: int, size: int) -> np.ndarray:
+    factor = np.uint64(pow(int(GOLDEN_RATIO), layer + 1, 2**64))
+    return ((events * factor) >> (65 - size.bit_length())).view(np.int64)

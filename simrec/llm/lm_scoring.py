@@ -2,59 +2,80 @@
 
 The model of `context_mixing` is trained on every byte of every training text, in three steps:
 
-1. The events of all texts are counted exactly.
-2. Each distinct event adds its count to the predictors' hashed tables, which tasks sum by block.
-3. The distinct events are dealt to groups by hash. Each group trains a mixer online, and the
-   mixers are averaged, each parameter by how much each group learnt about it.
+1. The events of all texts are counted exactly, and stay in a Spark table.
+2. The distinct events are dealt to shards, each of which has the exact counts of its contexts.
+3. Each shard trains a mixer online, and the mixers are averaged, each parameter by how much each
+   shard learnt about it.
 
-No step depends on how the input is partitioned, and the model's size is fixed by a parameter.
+For scoring, the costs of the frequent events are broadcast. All other events go to their shards.
+No step depends on how the input is partitioned, and the model grows with the corpus.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from simrec.llm.columns import or_empty
-from simrec.llm.context_mixing import CostCache, Mixer, bit_counts, compact, events_of
+from simrec.llm.context_counts import ORDER_MASKS, ORDERS, ContextCounts, Sharding, contexts_of
+from simrec.llm.context_mixing import KnownCosts, Mixer, events_of
 from simrec.llm.counting import count_keys
-from simrec.llm.text_arrays import Ragged, lower_bytes, scramble, slices
+from simrec.llm.text_arrays import Ragged, distinct, lower_bytes, run_starts, scramble, slices
+from simrec.llm.text_scores import with_scores
 from simrec.settings import task_count
+from simrec.workspace import materialize
 
-MIN_TABLE_BITS = 18
-SLOTS_PER_EVENT = 8
-BLOCK_CELLS = 2**14
 SLICE_BYTES = 2**19
 EVENTS_PER_MIXER = 2**19
-# Mixers are averaged in whole multiples of 1 / FIXED_POINT, which is exact in any order.
+# A context is crowded if it has more distinct events than this, and more than this share of all.
+CROWD_EVENTS, CROWD_SHARE = 2**10, 2**-14
+# A shard that is asked for more events than this is scored by several tasks.
+ASKED_PER_TASK = 2**21
+# Mixers and costs are added in whole multiples of 1 / FIXED_POINT, which is exact in any order.
 FIXED_POINT = 2**20
+# Events travel as packed arrays, each with a number: its count, or the row that asks for it.
+PACKED = "group BIGINT, events BINARY, numbers BINARY"
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The broadcast table of bit counts, and the parameters of the mixer over it."""
+    """The training `events` by shard, their mixer, and the broadcast costs of the `frequent` ones.
 
-    table: Broadcast
+    `layout` is the broadcast of the `Sharding` and of the counts that all shards share.
+    """
+
+    events: DataFrame
+    layout: Broadcast
     parameters: np.ndarray
+    frequent: Broadcast
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_table_bits: int = 23) -> "ContextMixingModel":
+    def fit(cls, docs: DataFrame, max_broadcast_events: int = 2**21) -> "ContextMixingModel":
         """Learn from all whole texts, with A to Z in lower case and null as empty.
 
-        The table grows with the corpus up to 2^max_table_bits slots of 4 bytes, which bounds the
-        broadcast. Without any text, every byte costs eight bits.
+        `max_broadcast_events` changes no result. It keeps the frequent events out of the shuffle.
+        Without any text, every byte costs eight bits.
         """
-        events = count_keys(docs, lambda texts: events_of(lower_bytes(texts)).values)
-        distinct = events.count()
-        wanted = (distinct * SLOTS_PER_EVENT).bit_length()
-        counts = _count_bits(events, max(min(wanted, max_table_bits), MIN_TABLE_BITS))
-        table = docs.sparkSession.sparkContext.broadcast(counts)
-        return cls(table, _train_mixers(events, table, 1 + distinct // EVENTS_PER_MIXER))
+        context = docs.sparkSession.sparkContext
+        counts = count_keys(docs, lambda texts: events_of(lower_bytes(texts)).values)
+        levels = counts.groupBy(F.floor(F.log2("count"))).count().collect()
+        kinds, least = 0, 2**62
+        for level, events in sorted(levels, reverse=True):
+            kinds += events
+            least = 2**level if kinds <= max_broadcast_events else least
+        layout = context.broadcast(_plan_shards(counts, kinds))
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for events, numbers in map(_keys_and_counts, batches):
+                yield _pack(layout.value[0].shard_of(events), events, numbers)
+
+        dealt = counts.mapInArrow(deal, PACKED)
+        parameters = _train_mixers(dealt, layout)
+        frequent = _frequent_costs(dealt, layout, parameters, least)
+        return cls(dealt, layout, parameters, context.broadcast(frequent))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the log10 probability of each whole text and its end as `score`, and `bits_per_byte`.
@@ -62,61 +83,135 @@ class ContextMixingModel:
         A null text is empty. A score depends on the text alone, so repeated rows score alike.
         Columns with the name of an added one are replaced.
         """
-        table, parameters = self.table, self.parameters
-        # A Python worker unpacks a broadcast once, so all its tasks find one cache in this list.
-        held = docs.sparkSession.sparkContext.broadcast([])
-
-        @F.arrow_udf("double")
-        def total_bits(texts: pa.Array) -> pa.Array:
-            if not held.value:
-                held.value.append(CostCache(Mixer(table.value, parameters)))
+        return with_scores(docs, self, keep_text=True)
+
+    def frequent_part(self) -> Column:
+        """The cost of the frequent events of `text`, and its other events with their shards."""
+        frequent, layout = self.frequent, self.layout
+
+        def of_frequent(texts: pa.Array) -> pa.StructArray:
+            events = events_of(lower_bytes(texts))
+            costs, missing = frequent.value.look_up(events.values)
+            others = Ragged(events.values[missing], np.searchsorted(missing, events.offsets))
+            shards = Ragged(layout.value[0].shard_of(others.values), others.offsets)
+            fields = {
+                "bytes": events.lengths,
+                "cost": events.sums(costs, np.int64),
+                "others": others.as_binaries(),
+                "shards": shards.as_lists(),
+            }
+            return pa.record_batch(fields).to_struct_array()
+
+        @F.arrow_udf("bytes BIGINT, cost BIGINT, others BINARY, shards ARRAY<INT>")
+        def frequent_part(texts: pa.Array) -> pa.Array:
             parts = slices([pa.record_batch({"text": texts})], size=SLICE_BYTES)
-            events = (events_of(lower_bytes(part["text"])) for part in parts)
-            return pa.array(np.concatenate([e.sums(held.value[0].cost(e.values)) for e in events]))
+            return pa.concat_arrays([of_frequent(part["text"]) for part in parts])
+
+        return frequent_part("text")
+
+    def finish(self, partial: DataFrame) -> DataFrame:
+        """The `score` and `bits_per_byte` of each `row`, given its frequent `part`."""
+        rare = self._rare_costs(partial.select("row", "part.others", "part.shards"))
+        joined = partial.select("row", "part.bytes", "part.cost").join(rare, "row", "left")
+        bits = F.expr("cost + coalesce(rare_cost, 0)") / FIXED_POINT
+        score = bits * -float(np.log10(2))
+        per_byte = bits / F.col("bytes")
+        return joined.select("row", score.alias("score"), per_byte.alias("bits_per_byte"))
+
+    def _rare_costs(self, asking: DataFrame) -> DataFrame:
+        layout, parameters, shards = self.layout, self.parameters, self.layout.value[0].shards
+        loads = asking.selectExpr("explode(shards) AS group").groupBy("group").count()
+        loads = loads.select("group", F.ceil(F.col("count") / ASKED_PER_TASK).alias("copies"))
+        loads = loads.toArrow()
+        copies = np.ones(shards, np.uint64)
+        copies[loads["group"].to_numpy()] = loads["copies"].to_numpy()
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "others"):
+                others, shard = Ragged.of_bytes(batch["others"]), batch["shards"].flatten()
+                rows = np.repeat(batch["row"].to_numpy(), others.lengths // 8)
+                copy = (scramble(rows.view(np.uint64)) % copies[shard.to_numpy()]).view(np.int64)
+                yield _pack(shard.to_numpy() + copy * shards, others.values.view(np.uint64), rows)
+
+        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            (events, at), (rows, row_at) = map(distinct, _unpack(asked))
+            costs = _whole_costs(Mixer(_table(layout, *_unpack(shard)), parameters), events)
+            totals = np.zeros(len(rows), np.int64)
+            np.add.at(totals, row_at, costs[at])
+            return pa.table({"row": rows, "cost": totals})
+
+        wanted = F.broadcast(asking.sparkSession.createDataFrame(loads))
+        each_copy = f"explode(sequence(group, group + (copies - 1) * {shards}, {shards})) AS group"
+        training = self.events.join(wanted, "group").selectExpr(each_copy, "events", "numbers")
+        both = _by_group(asking.mapInArrow(ask, PACKED)).cogroup(_by_group(training))
+        answers = both.applyInArrow(answer, "row BIGINT, cost BIGINT")
+        return answers.groupBy("row").agg(F.sum("cost").alias("rare_cost"))
+
+
+def _keys_and_counts(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["key"].to_numpy().view(np.uint64), rows["count"].to_numpy()
+
+
+def _pack(groups: np.ndarray, events: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(run_starts(groups[order]))
+    offsets = np.append(starts, len(events))
+    return pa.record_batch(
+        {
+            "group": groups[order[starts]].astype(np.int64),
+            "events": Ragged(events[order], offsets).as_binaries(),
+            "numbers": Ragged(numbers[order], offsets).as_binaries(),
+        }
+    )
+
+
+def _unpack(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    events, numbers = (Ragged.of_bytes(packed[name]).values for name in ("events", "numbers"))
+    return events.view(np.uint64), numbers.view(np.int64)
+
+
+def _by_group(packed: DataFrame) -> GroupedData:
+    return packed.repartition(task_count(packed.sparkSession), "group").groupBy("group")
+
+
+def _table(layout: Broadcast, events: np.ndarray, counts: np.ndarray) -> ContextCounts:
+    sharding, shared = layout.value
+    return sharding.table(events, counts, shared)
 
-        log10_per_bit = -float(np.log10(2))
-        per_byte = F.col("score") / log10_per_bit / (F.octet_length(or_empty("text")) + 1)
-        scored = docs.withColumn("score", total_bits("text") * log10_per_bit)
-        return scored.withColumn("bits_per_byte", per_byte)
 
+def _whole_costs(mixer: Mixer, events: np.ndarray) -> np.ndarray:
+    return np.round(mixer.cost(events) * FIXED_POINT).astype(np.int64)
 
-def _unpack(events: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return events["key"].to_numpy().view(np.uint64), events["count"].to_numpy()
 
+def _plan_shards(counts: DataFrame, kinds: int) -> tuple[Sharding, ContextCounts]:
+    """Find and count the crowded contexts, none of which depends on the hash of the word."""
+    grams = counts.groupBy(F.col("key").bitwiseAND(int(ORDER_MASKS[-1]) | 255).alias("key"))
+    grams = materialize(grams.agg(F.count("*").alias("kinds"), F.sum("count").alias("count")))
 
-def _count_bits(events: DataFrame, table_bits: int) -> np.ndarray:
-    def as_row(block: int, cells: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"block": [block], "cells": [cells.tobytes()]})
+    def by_order(keys: np.ndarray, n: np.ndarray) -> ContextCounts:
+        return ContextCounts.summed(contexts_of(keys)[:ORDERS].ravel(), np.tile(n, ORDERS))
 
+    crowds = _totals(grams.selectExpr("key", "kinds AS count"), by_order)
+    crowded = crowds.where(F.col("count") > max(CROWD_EVENTS, kinds * CROWD_SHARE))
+    sharding = Sharding(_keys_and_counts(crowded.toArrow())[0], 1 + kinds // EVENTS_PER_MIXER)
+    shared = _totals(grams, lambda keys, n: sharding.counts(keys, n, shared=True))
+    return sharding, ContextCounts.summed(*_keys_and_counts(shared.toArrow()))
+
+
+def _totals(rows: DataFrame, tally: Callable[[np.ndarray, np.ndarray], ContextCounts]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = np.zeros((2 ** (table_bits + 1) // BLOCK_CELLS, BLOCK_CELLS), np.int64)
-        for batch in batches:
-            for cells, amounts in bit_counts(*_unpack(batch), table_bits):
-                np.add.at(blocks.ravel(), cells, amounts)
-        yield from (as_row(block, cells) for block, cells in enumerate(blocks) if cells.any())
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(int)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            totals[row["block"]] += np.frombuffer(row["cells"], np.int64)
-        yield from (as_row(block, compact(cells)) for block, cells in totals.items())
-
-    # Every task sends a whole table, so there should be no more tasks than cores.
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    schema = "block BIGINT, cells BINARY"
-    partial = events.coalesce(cores).mapInArrow(count, schema)
-    summed = partial.repartition("block").mapInArrow(add, schema).toArrow()
-    table = np.zeros((2**table_bits, 2), np.uint16)
-    cells = Ragged.of_bytes(summed["cells"]).values.view(np.uint16)
-    table.reshape(-1, BLOCK_CELLS)[summed["block"].to_numpy()] = cells.reshape(-1, BLOCK_CELLS)
-    return table
-
-
-def _train_mixers(events: DataFrame, table: Broadcast, groups: int) -> np.ndarray:
-    def train(group: pa.Table) -> pa.Table:
-        keys, counts = _unpack(group)
+        for part in (tally(*_keys_and_counts(batch)) for batch in batches):
+            yield pa.record_batch({"key": part.keys.view(np.int64), "count": part.counts})
+
+    partial = rows.mapInArrow(count, "key BIGINT, count BIGINT")
+    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def _train_mixers(events: DataFrame, layout: Broadcast) -> np.ndarray:
+    def train(shard: pa.Table) -> pa.Table:
+        keys, counts = _unpack(shard)
         order = np.argsort(scramble(keys))
-        mixer = Mixer(table.value)
+        mixer = Mixer(_table(layout, keys, counts))
         mixer.learn(keys[order], counts[order])
         weight = np.ceil(np.log1p(mixer.pressure) ** 2).astype(np.int64)
         weighted = np.round(mixer.parameters * FIXED_POINT).astype(np.int64) * weight
@@ -124,9 +219,7 @@ def _train_mixers(events: DataFrame, table: Broadcast, groups: int) -> np.ndarra
         return pa.table({"index": learnt, "weighted": weighted[learnt], "weight": weight[learnt]})
 
     means = (
-        events.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)))
-        .repartition(task_count(events.sparkSession), "group")
-        .groupBy("group")
+        _by_group(events)
         .applyInArrow(train, "index BIGINT, weighted BIGINT, weight BIGINT")
         .groupBy("index")
         .agg((F.sum("weighted") / F.sum("weight") / FIXED_POINT).alias("mean"))
@@ -135,3 +228,18 @@ def _train_mixers(events: DataFrame, table: Broadcast, groups: int) -> np.ndarra
     parameters = Mixer.untrained()
     parameters[means["index"].to_numpy()] = means["mean"].to_numpy()
     return parameters
+
+
+def _frequent_costs(
+    events: DataFrame, layout: Broadcast, parameters: np.ndarray, least: int
+) -> KnownCosts:
+    def price(shard: pa.Table) -> pa.Table:
+        keys, counts = _unpack(shard)
+        mixer, chosen = Mixer(_table(layout, keys, counts), parameters), counts >= least
+        costs = _whole_costs(mixer, keys[chosen]).astype(np.int32)
+        level = np.log2(counts[chosen]).astype(np.int8)
+        return pa.table({"key": keys[chosen].view(np.int64), "cost": costs, "level": level})
+
+    priced = _by_group(events).applyInArrow(price, "key BIGINT, cost INT, level TINYINT")
+    priced = priced.toArrow().sort_by("level")
+    return KnownCosts(priced["key"].to_numpy().view(np.uint64), priced["cost"].to_numpy())

@@ -16,6 +16,7 @@ from simrec.llm.lm_scoring import ContextMixingModel
 from simrec.llm.near_duplicates import find_near_duplicates
 from simrec.llm.neighbours import VectorIndex
 from simrec.llm.shingles import MinHash
+from simrec.llm.text_scores import with_scores
 from simrec.llm.toxicity import ToxicityModel
 from simrec.llm.unigram import UnigramModel
 from simrec.llm.url_filter import Rule, filter_urls
@@ -121,7 +122,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.select("doc_id", is_held_out(LANGUAGE_MODEL_HOLDOUT).alias("held_out"), "text")
     training = docs.where("NOT held_out")
     unigram = UnigramModel.fit(training)
-    scored = unigram.score(ContextMixingModel.fit(training).score(docs))
+    scored = with_scores(docs, ContextMixingModel.fit(training), unigram)
     scored = scored.withColumn("train_tokens", F.lit(unigram.tokens).cast("bigint"))
     counts = ["n_tokens", "n_known", "train_tokens"]
     return _leading(scored, "doc_id", "held_out", *counts, "base_score")

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm.counting import count_keys
 from simrec.llm.text_arrays import Ragged, distinct, look_up, lower_bytes, slices, word_hashes
-from simrec.workspace import materialize
+from simrec.llm.text_scores import with_scores
 
 SMOOTHING = 0.1
 END_TOKEN = 0
@@ -50,6 +50,10 @@ class UnigramModel:
         A null text is empty and has only its end token. Repeated rows are each scored. Other
         columns pass through, but those with the name of an added one are replaced.
         """
+        return with_scores(docs, self)
+
+    def frequent_part(self) -> Column:
+        """The figures of the frequent tokens of `text`, and its other tokens."""
         frequent = self.frequent
 
         def of_frequent(texts: pa.Array) -> pa.StructArray:
@@ -70,13 +74,10 @@ class UnigramModel:
             parts = slices([pa.record_batch({"text": texts})])
             return pa.concat_arrays([of_frequent(part["text"]) for part in parts])
 
-        kept = F.struct("*").withField("text", F.lit(0))
-        partial = docs.select(
-            kept.alias("kept"),
-            frequent_part("text").alias("part"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-        partial = materialize(partial)
+        return frequent_part("text")
+
+    def finish(self, partial: DataFrame) -> DataFrame:
+        """The `n_tokens`, `n_known` and `base_score` of each `row`, given its frequent `part`."""
         others = partial.selectExpr("row", "explode(part.others) AS key")
         rare_part = others.join(self.rare, "key").groupBy("row")
         rare_part = rare_part.agg(
@@ -89,11 +90,8 @@ class UnigramModel:
             "n_known": F.expr("part.known + coalesce(known, 0)"),
             "base_score": F.expr("part.gain + coalesce(gain, 0)") + F.col("part.tokens") * unseen,
         }
-        scored = F.col("kept")
-        for name, value in scores.items():
-            scored = scored.withField(name, value)
         joined = partial.join(rare_part, "row", "left")
-        return joined.select(scored.alias("scored")).select("scored.*").drop("text")
+        return joined.select("row", *(value.alias(name) for name, value in scores.items()))
 
 
 def _tokens(texts: pa.Array) -> Ragged:

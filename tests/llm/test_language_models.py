@@ -1,6 +1,7 @@
 """The unigram model against counting, and context mixing as a distribution and on unseen text."""
 
 import math
+import re
 from collections import Counter
 from random import Random
 
@@ -8,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from simrec.llm import context_mixing, queries
-from simrec.llm.context_mixing import CostCache, Mixer, bit_counts, compact, events_of
+from simrec.llm import context_mixing, lm_scoring, queries
+from simrec.llm.context_counts import ContextCounts, contexts_of
+from simrec.llm.context_mixing import KnownCosts, Mixer, events_of
 from simrec.llm.lm_scoring import ContextMixingModel
 from simrec.llm.text_arrays import lower_bytes
 from simrec.llm.unigram import UnigramModel
@@ -42,6 +44,27 @@ def unigram_figures(counts: Counter, text: str | None) -> tuple:
     return len(found), sum(map(bool, found)), sum(math.log10((c + 0.1) / mass) for c in found)
 
 
+def table_of(texts) -> ContextCounts:
+    every = events(texts).values
+    keys = (contexts_of(every) | every & 255).ravel()
+    return ContextCounts.summed(keys, np.ones(len(keys), np.int64))
+
+
+def bits_in_context(text: str | None):
+    """For each byte, predictor and bit: all that the predictor sees, and the bit."""
+    data = b"\xff" * 32 + lower(text).encode() + b"\xff"
+    for at in range(32, len(data)):
+        word = re.split(rb"[\s\xff]", data[at - 32 : at])[-1]
+        contexts = [*(data[at - order : at] for order in range(5)), (word, data[at - 1])]
+        bits = f"{data[at]:08b}"
+        yield from (((context, bits[:n]), bits[n]) for context in contexts for n in range(8))
+
+
+@pytest.fixture(scope="module")
+def table():
+    return table_of(TRAINING)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return ContextMixingModel.fit(documents(spark, TRAINING))
@@ -68,30 +91,59 @@ def test_events_do_not_depend_on_neighbouring_texts_or_on_stretches(monkeypatch)
     assert first == second != events(["xbcdefg"]).values[6] >> 40
 
 
-def test_the_table_counts_every_bit_of_every_text(model):
-    table, every = model.table.value, events(TRAINING).values
-    expected = np.zeros(table.size)
-    for cells, amounts in bit_counts(every, np.ones(len(every)), len(table).bit_length() - 1):
-        np.add.at(expected, cells, amounts)
-    assert (table.ravel() == compact(expected)).all()
+def test_the_table_counts_every_bit_of_every_text(table):
+    counts = Counter(seen for text in TRAINING for seen in bits_in_context(text))
+    for text in [*TRAINING, "never seen"]:
+        rows, at = table.bit_counts(events([text]).values)
+        expected = [counts[seen, bit] for seen, _ in bits_in_context(text) for bit in "01"]
+        assert rows[at.T].ravel().tolist() == expected
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
-    mixer = Mixer(model.table.value, model.parameters)
+@pytest.mark.parametrize("broadcast_events, crowd", [(0, 3), (500, 40)])
+def test_many_shards_score_like_one_table_of_all_counts(
+    spark, table, monkeypatch, broadcast_events, crowd
+):
+    monkeypatch.setattr(lm_scoring, "EVENTS_PER_MIXER", 1_000)
+    monkeypatch.setattr(lm_scoring, "ASKED_PER_TASK", 5_000)
+    monkeypatch.setattr(lm_scoring, "CROWD_EVENTS", crowd)
+    model = ContextMixingModel.fit(documents(spark, TRAINING), broadcast_events)
+    assert model.layout.value[0].shards > 1 and len(model.frequent.value.events) <= broadcast_events
+    texts = [*TRAINING, "never seen", prose(Random(-1), 500).replace(" ", "\t", 200)]
+    rows = model.score(documents(spark, texts)).collect()
+    every = events([row.text for row in rows])
+    bits = every.sums(Mixer(table, model.parameters).cost(every.values))
+    assert len(rows) == len(texts)
+    assert [row.bits_per_byte for row in rows] == pytest.approx(bits / every.lengths, abs=1e-6)
+
+
+def test_millions_of_contexts_do_not_blur_one_another(spark):
+    # Made-up noise. Each text comes four times, so a model that keeps its contexts can recite it.
+    random = Random(0)
+    texts = ["".join(map(chr, random.choices(range(33, 127), k=1_000))) for _ in range(1_000)]
+    model = ContextMixingModel.fit(documents(spark, texts * 4))
+    rows = model.score(documents(spark, texts[:20])).collect()
+    assert max(row.bits_per_byte for row in rows) < 0.2
+
+
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, table):
+    mixer = Mixer(table, model.parameters)
     for event in events(["kalomi unseen"]).values:
         alternatives = (event >> 8 << 8) | np.arange(256, dtype=np.uint64)
         assert np.exp2(-mixer.cost(alternatives)).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_learning_beats_plain_averaging_on_unseen_text_and_the_cache_changes_nothing(
-    model, monkeypatch
-):
+def test_learning_beats_plain_averaging_on_unseen_text(model, table):
     unseen = events([prose(Random(-999), 2_000)]).values
-    mixer = Mixer(model.table.value, model.parameters)
-    assert mixer.cost(unseen).mean() < 0.9 * Mixer(model.table.value).cost(unseen).mean()
-    monkeypatch.setattr(context_mixing, "CACHE_BITS", 6)
-    cache = CostCache(mixer)
-    assert all(np.allclose(cache.cost(unseen), mixer.cost(unseen), rtol=1e-6) for _ in range(2))
+    mixer = Mixer(table, model.parameters)
+    assert mixer.cost(unseen).mean() < 0.9 * Mixer(table).cost(unseen).mean()
+
+
+@pytest.mark.parametrize("known", [0, 1, 5_000])
+def test_every_known_cost_is_found_and_no_other(known):
+    every = np.append(np.random.default_rng(0).integers(1, 2**64, 9_999, np.uint64), np.uint64(0))
+    costs, missing = KnownCosts(every[:known], np.arange(1, known + 1)).look_up(every)
+    assert costs.tolist() == [*range(1, known + 1), *[0] * (len(every) - known)]
+    assert missing.tolist() == list(range(known, len(every)))
 
 
 def test_training_does_not_depend_on_order_or_partitioning(cramped_spark, model):
