@@ -7,7 +7,7 @@ whole pages, without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress
 from random import Random
 
@@ -46,7 +46,7 @@ class BlockLabeller:
         sample = within_bytes(sample, "html", "html", max_bytes)
         parsed = [leaf_blocks(row.html) for row in sample.collect()]
         examples = [
-            (page, [block.marked_main for block in page])
+            _labelled_by_markup(page)
             for page in parsed
             if len(page) <= max_blocks and _has_article_element(page)
         ]
@@ -83,6 +83,12 @@ class BlockLabeller:
         return pages.withColumn("text", main_text("html"))
 
 
+def _labelled_by_markup(page: list[Block]) -> tuple[list[Block], list[bool]]:
+    """Where the markup's verdict is the label it is no input, or the network could just copy it."""
+    masked = [replace(block, marked_main=None) for block in page]
+    return masked, [block.marked_main for block in page]
+
+
 def _has_article_element(page: list[Block]) -> bool:
     """Only this mark is sure enough to learn from. Others often span comments and sidebars too."""
     return {block.element.landmark for block in page if block.marked_main} == {2}

@@ -12,6 +12,7 @@ import pytest
 from simrec.llm import bilstm, queries
 from simrec.llm.html_blocks import leaf_blocks
 from simrec.llm.html_extraction import BlockLabeller
+from simrec.llm.html_features import block_vectors
 from simrec.llm.text_arrays import Ragged
 from tests.llm.corpus import with_clashes
 from tests.support import frame
@@ -120,6 +121,19 @@ def test_odd_repeated_deep_and_long_pages(spark, labeller):
     assert len(rows) == 6 and all(row.text == expected[row.html] for row in rows)
 
 
+def test_a_page_labelled_by_its_markup_does_not_show_the_network_that_label(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr("simrec.llm.html_extraction.MADE_UP_PAGES", 0)
+    monkeypatch.setattr(bilstm, "train", lambda *arguments: taught.extend(arguments))
+    BlockLabeller.fit(frame(spark, [(1, LAYOUTS["semantic"])], PAGES))
+    vectors, labels, _ = taught
+    page = leaf_blocks(LAYOUTS["semantic"])
+    assert labels.tolist() == [block.marked_main for block in page] and set(labels) == {True, False}
+    for block in page:
+        block.marked_main = None
+    assert (vectors.values == block_vectors([page]).values).all()
+
+
 def test_a_labeller_fitted_on_nothing_still_works(spark):
     labeller = BlockLabeller.fit(frame(spark, [], PAGES))
     assert labeller.extract(frame(spark, [], PAGES)).isEmpty()
