@@ -14,8 +14,9 @@ from simrec.operators.feed import within_reach
 from simrec.operators.listings import listing_groups
 from simrec.operators.matrix import SparseMatrix
 from simrec.operators.overlap import HALF_SHARED, Overlap, overlapping_ids, prefix_candidates
+from simrec.settings import HOT_ROWS
 from simrec.workspace import materialize
-from tests.support import frame, rows_of
+from tests.support import configured, frame, rows_of
 
 ENTRIES = "name STRING, key INT, stars DOUBLE"
 
@@ -136,3 +137,15 @@ def test_components_follow_long_chains_and_large_stars(any_spark):
 def test_impossible_rules_are_refused(limits):
     with pytest.raises(ValueError):
         Overlap(*limits)
+
+
+def test_many_pairs_are_measured_without_a_record_per_pair_and_cell(spark, monkeypatch):
+    rows = [(name, *entry) for name, vector in VECTORS.items() for entry in vector.items()]
+    matrix = SparseMatrix(materialize(frame(spark, rows, ENTRIES)), "name", "key", "stars")
+    monkeypatch.setattr(overlap, "measure", lambda *_: pytest.fail("pairs were joined to cells"))
+    monkeypatch.setattr(overlap, "PAIRS_PER_BATCH", 50)
+    with configured(spark, {HOT_ROWS: 200}):
+        pairs = overlapping_ids(matrix, Overlap(8)).collect()
+    found = {(row.name_1, row.name_2, row.size_1, row.common): row.correlation for row in pairs}
+    assert len(pairs) == len(found)
+    assert found == pytest.approx(brute_force(Overlap(8)), abs=1e-9)
