@@ -40,3 +40,16 @@ def test_twice_the_businesses_take_about_twice_the_work(spark, tmp_path, monkeyp
         for size in (2_000, 4_000):
             QUERIES["top_similar_businesses"](spark, hub_data(tmp_path / str(size), size))
     assert meetings[1] < 2.1 * meetings[0]
+
+
+def test_the_recall_curve_does_not_copy_bucket_keys_to_every_cell(spark, tmp_path, monkeypatch):
+    carried, fetch = set(), Blocks.fetch
+
+    def recorded(blocks, cells):
+        carried.update(cells.columns)
+        return fetch(blocks, cells)
+
+    monkeypatch.setattr(Blocks, "fetch", recorded)
+    name, data_dir = "lsh_recall_curve", hub_data(tmp_path / "data", 40)
+    assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_of(name)))
+    assert "col" in carried and "buckets" not in carried
