@@ -267,3 +267,20 @@ def test_blending_copes_with_degenerate_halves(spark, rows, expected):
     rows = frame(spark, rows, "line_no BIGINT, stars DOUBLE, a DOUBLE, b DOUBLE")
     blended, _ = cross_blend(rows, ["a", "b"])
     assert [row.prediction for row in sorted(blended.collect())] == pytest.approx(expected)
+
+
+def test_a_query_travels_once_to_a_region_however_many_cells_it_meets(spark, monkeypatch):
+    points = np.random.default_rng(4).normal(size=(200, 6))
+    items = frame(spark, list(enumerate(points.tolist())), "item BIGINT, vector ARRAY<FLOAT>")
+    journeys, lanes = [], VectorIndex._lanes
+
+    def counted(index, visits, bans):
+        journeys.append(visits.count())
+        return lanes(index, visits, bans)
+
+    monkeypatch.setattr(VectorIndex, "_lanes", counted)
+    itself = items.selectExpr("item AS query", "item")
+    found = VectorIndex(items).search(items.withColumnRenamed("item", "query"), itself, 10, reach=1)
+    known = dict(enumerate(points.astype("f4").astype(float)))
+    assert_good_lists(rows_of(found), known, known, {(n, n) for n in known})
+    assert len(journeys) == 2 and max(journeys) <= len(points)
