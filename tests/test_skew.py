@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from simrec.operators.ranking import number_rows, top_per_group, with_places
-from simrec.operators.skew import join_totals, split_join, with_group_size
+from simrec.operators.skew import in_ranges_if_large, join_totals, split_join, with_group_size
 from simrec.workspace import materialize
 from tests.support import assert_same, configured, frame, rows_of
 
@@ -74,3 +74,13 @@ def test_top_rows_are_cut_before_the_shuffle(skewed, capsys):
     top.explain()
     assert "row_number(), 2, Partial" in capsys.readouterr().out
     assert rows_of(top.where("key = 0")) == [(0, 0, 1), (0, 1, 2)]
+
+
+def test_ranges_keep_a_key_together_but_spread_the_hot_one(skewed, monkeypatch):
+    monkeypatch.setattr("simrec.operators.skew.SMALL_INPUT_BYTES", 0)
+    grouped = in_ranges_if_large(skewed, skewed.columns).distinct()
+    assert_same(grouped, skewed)
+    assert largest_task_share(grouped) < 0.55
+    placed = grouped.withColumn("task", F.spark_partition_id())
+    homes = {(row.key, row.task) for row in placed.collect()}
+    assert len(homes) <= len({key for key, _ in homes}) + 2
