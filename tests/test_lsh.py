@@ -148,3 +148,12 @@ def test_catch_chance_follows_the_band_formula():
     assert banding_for(0.01) is None
     with pytest.raises(ValueError):
         Banding(HASHES_12, 13)
+
+
+def test_small_sets_are_signed_alike_without_shuffling_their_signatures(spark, capsys):
+    entries = spark.range(60).selectExpr("if(id < 30, 0, id % 7 + 1) AS set", "id AS key")
+    is_small = entries["set"] > 0
+    gathered = signatures(entries, "set", "key", SEEDED_108, is_small=is_small)
+    gathered.explain()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+    assert rows_of(gathered) == rows_of(signatures(entries, "set", "key", SEEDED_108))
