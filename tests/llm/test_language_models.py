@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from simrec.llm import context_mixing, lm_scoring, queries
 from simrec.llm.context_counts import ContextCounts, contexts_of
@@ -178,3 +179,16 @@ def test_the_query_learns_only_from_documents_that_are_not_held_out(spark, small
         expected = (*unigram_figures(counts, texts[row.doc_id]), counts.total())
         found = row.n_tokens, row.n_known, row.base_score, row.train_tokens
         assert found == pytest.approx(expected)
+
+
+def test_shards_do_not_answer_with_a_record_per_text(spark, model, monkeypatch):
+    answers, apply = [], PandasCogroupedOps.applyInArrow
+
+    def recorded(*arguments):
+        answers.append(apply(*arguments))
+        return answers[-1]
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", recorded)
+    scored = model.score(documents(spark, [f"never seen {n}" for n in range(300)]))
+    assert len(scored.collect()) == 300
+    assert [rows.count() for rows in answers] == [model.layout.value[0].shards ** 2]
