@@ -1,10 +1,12 @@
 """What large jobs shuffle and keep on disk. All ratings here are made up for the tests."""
 
+import uuid
 from pathlib import Path
 
 import pytest
 
-from simrec.operators.als import AlsSettings, AlsTrainer
+from simrec.operators import key_filter
+from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
 from simrec.settings import HOT_ROWS
 from simrec.workspace import materialize, scratch_path, short_lived_tables
@@ -54,3 +56,44 @@ def test_training_keeps_one_iteration_on_disk(session, ratings, monkeypatch):
     with short_lived_tables(session):
         assert AlsTrainer(ratings, TRAINING).fit().users.count() == USERS
     assert kept == [1]
+
+
+def shuffles(spark, work) -> list[int]:
+    """The records that each stage of `work` wrote to a shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return [engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known]
+
+
+@pytest.fixture(scope="module")
+def factors(session):
+    vector = "array(float(cos(id)), float(sin(id))) AS factors"
+    sides = (
+        materialize(session.range(size).selectExpr(f"string(id) {id}", "1L AS ratings", vector))
+        for id, size in (("user_id", 200), ("business_id", 100))
+    )
+    return FactorModel(*sides, TRAINING)
+
+
+@pytest.mark.parametrize("words", [1, 20, key_filter.MAX_WORDS])
+def test_a_filter_loses_no_wanted_row_however_full_it_is(ratings, monkeypatch, words):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", words)
+    rows = ratings.selectExpr("nullif(user_id, '1') AS user_id")
+    wanted = rows.where("user_id IS NULL OR user_id % 5 = 0")
+    passed, others = key_filter.KeyFilter.of(wanted, ["user_id"]).split(rows)
+    assert wanted.exceptAll(passed).isEmpty()
+    assert passed.count() + others.count() == RATINGS
+
+
+def test_folding_in_shuffles_only_the_factors_that_it_needs(session, ratings, factors):
+    newcomer = ratings.where("user_id = '50'")
+    assert max(shuffles(session, lambda: factors.solve("user_id", newcomer).collect())) < 20
