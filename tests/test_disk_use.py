@@ -3,11 +3,13 @@
 import uuid
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from simrec.operators import key_filter
 from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
+from simrec.operators.vector_search import VectorIndex
 from simrec.settings import HOT_ROWS
 from simrec.workspace import materialize, scratch_path, short_lived_tables
 
@@ -97,3 +99,19 @@ def test_a_filter_loses_no_wanted_row_however_full_it_is(ratings, monkeypatch, w
 def test_folding_in_shuffles_only_the_factors_that_it_needs(session, ratings, factors):
     newcomer = ratings.where("user_id = '50'")
     assert max(shuffles(session, lambda: factors.solve("user_id", newcomer).collect())) < 20
+
+
+def test_many_queries_are_searched_in_waves(factors, monkeypatch):
+    items = factors.businesses.selectExpr("bigint(business_id) AS item", "factors AS vector")
+    queries = factors.users.selectExpr("bigint(user_id) AS query", "factors AS vector")
+    sent, probe = [], VectorIndex._probe
+
+    def counted(index, routed, *others):
+        sent.append(routed.count())
+        return probe(index, routed, *others)
+
+    monkeypatch.setattr(VectorIndex, "_probe", counted)
+    found = VectorIndex(items).search(queries, items.selectExpr("item query", "item"), 1, reach=1)
+    scores = np.cos(np.arange(200)[:, None] - np.arange(100)) - np.eye(200, 100)
+    assert [row.score for row in sorted(found.collect())] == pytest.approx(scores.max(axis=1))
+    assert max(sent) <= 150
