@@ -115,3 +115,8 @@ def test_many_queries_are_searched_in_waves(factors, monkeypatch):
     scores = np.cos(np.arange(200)[:, None] - np.arange(100)) - np.eye(200, 100)
     assert [row.score for row in sorted(found.collect())] == pytest.approx(scores.max(axis=1))
     assert max(sent) <= 150
+
+
+def test_scoring_shuffles_only_the_factors_that_it_needs(session, ratings, factors):
+    requests = ratings.where("user_id = '50'")
+    assert max(shuffles(session, lambda: factors.predict(requests).collect())) < 20
