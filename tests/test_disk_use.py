@@ -9,7 +9,7 @@ import pytest
 from simrec.operators import key_filter
 from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
-from simrec.operators.vector_search import VectorIndex
+from simrec.operators.vector_search import VectorIndex, nearest_businesses
 from simrec.settings import HOT_ROWS
 from simrec.workspace import materialize, scratch_path, short_lived_tables
 
@@ -120,3 +120,9 @@ def test_many_queries_are_searched_in_waves(factors, monkeypatch):
 def test_scoring_shuffles_only_the_factors_that_it_needs(session, ratings, factors):
     requests = ratings.where("user_id = '50'")
     assert max(shuffles(session, lambda: factors.predict(requests).collect())) < 20
+
+
+def test_the_search_for_near_businesses_leaves_only_codes_and_lists(session, factors):
+    with short_lived_tables(session):
+        assert nearest_businesses(factors, length=2).count() == 200
+        assert scratch_tables(session) == 2
