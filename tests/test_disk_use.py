@@ -126,3 +126,9 @@ def test_the_search_for_near_businesses_leaves_only_codes_and_lists(session, fac
     with short_lived_tables(session):
         assert nearest_businesses(factors, length=2).count() == 200
         assert scratch_tables(session) == 2
+
+
+def test_training_leaves_only_the_factors(session, ratings):
+    with short_lived_tables(session):
+        assert FactorModel.fit(ratings, AlsSettings(rank=2, iterations=1)).users.count() == USERS
+        assert scratch_tables(session) == 2
