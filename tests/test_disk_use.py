@@ -10,8 +10,10 @@ from simrec.operators import key_filter
 from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
 from simrec.operators.vector_search import VectorIndex, nearest_businesses
+from simrec.plans.factorization import blended_predictions
 from simrec.settings import HOT_ROWS
 from simrec.workspace import materialize, scratch_path, short_lived_tables
+from tests.support import write_data_dir
 
 USERS, REGULARS, SHOPS = 1_000, 12, 20
 RATINGS = REGULARS * SHOPS + (USERS - REGULARS) * 2
@@ -132,3 +134,12 @@ def test_training_leaves_only_the_factors(session, ratings):
     with short_lived_tables(session):
         assert FactorModel.fit(ratings, AlsSettings(rank=2, iterations=1)).users.count() == USERS
         assert scratch_tables(session) == 2
+
+
+def test_blending_keeps_only_the_predictions_of_its_models(spark, tmp_path):
+    rows = [(n, f"user {n % 3}", f"shop {n % 4}", 1.0 + n % 5) for n in range(12)]
+    folder = write_data_dir(tmp_path, {"train_ratings": rows, "test_ratings": rows})
+    with short_lived_tables(spark):
+        assert blended_predictions(spark, folder, f"{folder}/out").count() == len(rows)
+        # The ratings, their means, and the three predictions apart and joined.
+        assert scratch_tables(spark) == 6
