@@ -9,11 +9,12 @@ import pytest
 from simrec.operators import key_filter
 from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
+from simrec.operators.ratings import clean_ratings
 from simrec.operators.vector_search import VectorIndex, nearest_businesses
 from simrec.plans.factorization import blended_predictions
 from simrec.settings import HOT_ROWS
 from simrec.workspace import materialize, scratch_path, short_lived_tables
-from tests.support import write_data_dir
+from tests.support import assert_same, write_data_dir
 
 USERS, REGULARS, SHOPS = 1_000, 12, 20
 RATINGS = REGULARS * SHOPS + (USERS - REGULARS) * 2
@@ -143,3 +144,16 @@ def test_blending_keeps_only_the_predictions_of_its_models(spark, tmp_path):
         assert blended_predictions(spark, folder, f"{folder}/out").count() == len(rows)
         # The ratings, their means, and the three predictions apart and joined.
         assert scratch_tables(spark) == 6
+
+
+@pytest.fixture(scope="module")
+def export(ratings):
+    """The ratings, after earlier versions of a few of them."""
+    earlier = ratings.where("user_id = '3'").selectExpr("user_id", "business_id", "1D", "0L")
+    return materialize(ratings.selectExpr("*", "1L AS line_no").union(earlier))
+
+
+def test_cleaning_shuffles_only_the_repeated_rows(session, ratings, export):
+    cleaned = clean_ratings(export)
+    assert max(shuffles(session, cleaned.collect)) < RATINGS / 10
+    assert_same(cleaned, ratings)
