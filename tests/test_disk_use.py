@@ -9,10 +9,12 @@ import pytest
 from simrec.operators import key_filter
 from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
-from simrec.operators.ratings import clean_ratings
+from simrec.operators.feed import as_current_ratings, rating_changes
+from simrec.operators.ratings import RATING_KEY, clean_ratings
 from simrec.operators.vector_search import VectorIndex, nearest_businesses
 from simrec.plans.factorization import blended_predictions
 from simrec.settings import HOT_ROWS
+from simrec.sources.store import Store
 from simrec.workspace import materialize, scratch_path, short_lived_tables
 from tests.support import assert_same, write_data_dir
 
@@ -157,3 +159,19 @@ def test_cleaning_shuffles_only_the_repeated_rows(session, ratings, export):
     cleaned = clean_ratings(export)
     assert max(shuffles(session, cleaned.collect)) < RATINGS / 10
     assert_same(cleaned, ratings)
+
+
+def test_a_small_feed_does_not_shuffle_the_stored_ratings(session, ratings, tmp_path):
+    feed = ratings.where("user_id = '50'").selectExpr(
+        *RATING_KEY, "1.5D AS stars", "1L AS event_id", "TIMESTAMP_NTZ '2020-01-01' AS rated_at"
+    )
+    expected = ratings.where("user_id != '50'").union(feed.select(ratings.columns))
+    with Store(session, str(tmp_path)).change() as change:
+        current = change.replace("ratings", as_current_ratings(ratings))
+
+        def merge():
+            changes = rating_changes(current, feed).drop("replaced_stars")
+            change.upsert("ratings", changes, RATING_KEY)
+            assert_same(change.extract("ratings", *ratings.columns), expected)
+
+        assert max(shuffles(session, merge)) < RATINGS / 10
