@@ -10,17 +10,20 @@ from simrec.operators import key_filter
 from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
 from simrec.operators.feed import as_current_ratings, rating_changes
+from simrec.operators.overlap import Overlap
 from simrec.operators.ratings import RATING_KEY, clean_ratings
+from simrec.operators.user_cf import UserModel
 from simrec.operators.vector_search import VectorIndex, nearest_businesses
 from simrec.plans.factorization import blended_predictions
-from simrec.settings import HOT_ROWS
+from simrec.settings import HOT_ROWS, TILE_ROWS
 from simrec.sources.store import Store
 from simrec.workspace import materialize, scratch_path, short_lived_tables
-from tests.support import assert_same, write_data_dir
+from tests.support import assert_same, configured, write_data_dir
 
 USERS, REGULARS, SHOPS = 1_000, 12, 20
 RATINGS = REGULARS * SHOPS + (USERS - REGULARS) * 2
 TRAINING = AlsSettings(rank=2, iterations=4, split_ratings=100)
+RULE = Overlap(min_common=10)
 
 
 @pytest.fixture(scope="module")
@@ -175,3 +178,27 @@ def test_a_small_feed_does_not_shuffle_the_stored_ratings(session, ratings, tmp_
             assert_same(change.extract("ratings", *ratings.columns), expected)
 
         assert max(shuffles(session, merge)) < RATINGS / 10
+
+
+@pytest.fixture(scope="module")
+def neighbours(ratings):
+    return UserModel.fit(ratings, RULE)
+
+
+def test_the_ratings_of_casual_users_are_not_shuffled(session, ratings):
+    assert max(shuffles(session, lambda: UserModel.fit(ratings, RULE))) <= USERS
+
+
+@pytest.mark.parametrize("limit", [SHOPS - 1, SHOPS])
+def test_votes_in_batches_equal_those_of_plain_joins(session, ratings, neighbours, limit):
+    with configured(session, {HOT_ROWS: 10**6}):
+        expected = neighbours.votes(ratings)
+    with configured(session, {TILE_ROWS: limit}):
+        votes = neighbours.votes(ratings).select(expected.columns)
+    assert expected.count() > REGULARS * SHOPS
+    assert_same(votes, expected)
+
+
+def test_votes_need_no_record_per_request_and_link(session, ratings, neighbours):
+    votes = neighbours.votes(ratings)
+    assert max(shuffles(session, votes.collect)) <= 2 * REGULARS * SHOPS
