@@ -202,3 +202,7 @@ def test_votes_in_batches_equal_those_of_plain_joins(session, ratings, neighbour
 def test_votes_need_no_record_per_request_and_link(session, ratings, neighbours):
     votes = neighbours.votes(ratings)
     assert max(shuffles(session, votes.collect)) <= 2 * REGULARS * SHOPS
+
+
+def test_weighing_by_rarity_leaves_casual_users_where_they_are(session, ratings):
+    assert max(shuffles(session, lambda: UserModel.fit(ratings, RULE, by_rarity=True))) <= USERS
