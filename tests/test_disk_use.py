@@ -9,6 +9,7 @@ import pytest
 from simrec.operators import key_filter
 from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
+from simrec.operators.evaluation import errors_by_cold_start
 from simrec.operators.feed import as_current_ratings, rating_changes
 from simrec.operators.overlap import Overlap
 from simrec.operators.ratings import RATING_KEY, clean_ratings
@@ -206,3 +207,14 @@ def test_votes_need_no_record_per_request_and_link(session, ratings, neighbours)
 
 def test_weighing_by_rarity_leaves_casual_users_where_they_are(session, ratings):
     assert max(shuffles(session, lambda: UserModel.fit(ratings, RULE, by_rarity=True))) <= USERS
+
+
+def test_predictions_for_known_ids_are_segmented_without_a_shuffle(session, ratings):
+    predictions = {"exact": ratings.selectExpr("*", "stars AS prediction")}
+
+    def segment():
+        report = errors_by_cold_start(predictions, ratings.where("user_id != '50'"))
+        counts = dict(report.select("segment", "test_rows").collect())
+        assert counts == {"known": RATINGS - 2, "new_user": 2}
+
+    assert max(shuffles(session, segment)) <= USERS
