@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from simrec.jobs.refresh import append_missing
 from simrec.operators import key_filter
 from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
@@ -218,3 +219,12 @@ def test_predictions_for_known_ids_are_segmented_without_a_shuffle(session, rati
         assert counts == {"known": RATINGS - 2, "new_user": 2}
 
     assert max(shuffles(session, segment)) <= USERS
+
+
+def test_adding_visits_does_not_shuffle_the_stored_ones(session, ratings, tmp_path):
+    with Store(session, str(tmp_path)).change() as change:
+        change.replace("visits", ratings.where("user_id != '50'"))
+        new = ratings.where("user_id IN ('50', '51')")
+        moved = shuffles(session, lambda: append_missing(change, "visits", new, RATING_KEY))
+        assert max(moved) < RATINGS / 10
+        assert_same(change.read("visits"), ratings)
