@@ -228,3 +228,8 @@ def test_adding_visits_does_not_shuffle_the_stored_ones(session, ratings, tmp_pa
         moved = shuffles(session, lambda: append_missing(change, "visits", new, RATING_KEY))
         assert max(moved) < RATINGS / 10
         assert_same(change.read("visits"), ratings)
+
+
+def test_votes_for_recommendations_arise_with_their_neighbours_named(neighbours):
+    votes = neighbours._votes_on_candidates(neighbours.opinions, length=1, seats=1)
+    assert votes.where("neighbour_id IS NOT NULL").count() == neighbours.links.count() * SHOPS
