@@ -12,6 +12,7 @@ from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
 from simrec.operators.evaluation import errors_by_cold_start
 from simrec.operators.feed import as_current_ratings, rating_changes
+from simrec.operators.neighbourhood_tuning import sweep_user_neighbours
 from simrec.operators.overlap import Overlap
 from simrec.operators.ratings import RATING_KEY, clean_ratings
 from simrec.operators.user_cf import UserModel
@@ -233,3 +234,8 @@ def test_adding_visits_does_not_shuffle_the_stored_ones(session, ratings, tmp_pa
 def test_votes_for_recommendations_arise_with_their_neighbours_named(neighbours):
     votes = neighbours._votes_on_candidates(neighbours.opinions, length=1, seats=1)
     assert votes.where("neighbour_id IS NOT NULL").count() == neighbours.links.count() * SHOPS
+
+
+def test_a_sweep_shuffles_its_test_rows_once_and_not_per_setting(session, ratings, neighbours):
+    moved = shuffles(session, lambda: sweep_user_neighbours(neighbours, ratings, (1, 2)).collect())
+    assert max(moved) < 2 * RATINGS
