@@ -11,9 +11,9 @@ from simrec.operators import key_filter
 from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
 from simrec.operators.evaluation import errors_by_cold_start
-from simrec.operators.feed import as_current_ratings, rating_changes
+from simrec.operators.feed import as_current_ratings, rating_changes, within_reach
 from simrec.operators.neighbourhood_tuning import sweep_user_neighbours
-from simrec.operators.overlap import Overlap
+from simrec.operators.overlap import HALF_SHARED, Overlap
 from simrec.operators.ratings import RATING_KEY, clean_ratings
 from simrec.operators.user_cf import UserModel
 from simrec.operators.vector_search import VectorIndex, nearest_businesses
@@ -239,3 +239,13 @@ def test_votes_for_recommendations_arise_with_their_neighbours_named(neighbours)
 def test_a_sweep_shuffles_its_test_rows_once_and_not_per_setting(session, ratings, neighbours):
     moved = shuffles(session, lambda: sweep_user_neighbours(neighbours, ratings, (1, 2)).collect())
     assert max(moved) < 2 * RATINGS
+
+
+def test_the_reach_of_a_change_is_found_without_shuffling_all_entries(session, ratings):
+    touched = session.range(1).selectExpr("'101' AS business_id")
+
+    def reach():
+        nearby = within_reach(ratings, touched, "business_id", "user_id", HALF_SHARED)
+        assert_same(nearby, ratings.where("business_id IN ('101', '102')"))
+
+    assert max(shuffles(session, reach)) < RATINGS / 2
