@@ -20,6 +20,7 @@ from simrec.operators.vector_search import VectorIndex, nearest_businesses
 from simrec.plans.factorization import blended_predictions
 from simrec.settings import HOT_ROWS, TILE_ROWS
 from simrec.sources.store import Store
+from simrec.streaming.prediction import _daily_sums
 from simrec.workspace import materialize, scratch_path, short_lived_tables
 from tests.support import assert_same, configured, write_data_dir
 
@@ -249,3 +250,14 @@ def test_the_reach_of_a_change_is_found_without_shuffling_all_entries(session, r
         assert_same(nearby, ratings.where("business_id IN ('101', '102')"))
 
     assert max(shuffles(session, reach)) < RATINGS / 2
+
+
+def test_the_error_monitor_looks_up_known_users_once(session, ratings, neighbours, monkeypatch):
+    events = ratings.selectExpr("*", "localtimestamp() rated_at", "localtimestamp() received_at")
+
+    def predict(_, requests):
+        assert not any(shuffles(session, requests.collect))
+        return requests.selectExpr("*", "stars AS prediction")
+
+    monkeypatch.setattr(UserModel, "predict", predict)
+    assert _daily_sums(neighbours, events).first().events == RATINGS
