@@ -261,3 +261,7 @@ def test_the_error_monitor_looks_up_known_users_once(session, ratings, neighbour
 
     monkeypatch.setattr(UserModel, "predict", predict)
     assert _daily_sums(neighbours, events).first().events == RATINGS
+
+
+def test_requests_of_casual_users_do_not_travel_to_the_links(session, ratings, neighbours):
+    assert max(shuffles(session, lambda: neighbours.votes(ratings).collect())) < RATINGS / 2
