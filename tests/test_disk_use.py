@@ -265,3 +265,8 @@ def test_the_error_monitor_looks_up_known_users_once(session, ratings, neighbour
 
 def test_requests_of_casual_users_do_not_travel_to_the_links(session, ratings, neighbours):
     assert max(shuffles(session, lambda: neighbours.votes(ratings).collect())) < RATINGS / 2
+
+
+def test_requests_without_votes_are_shuffled_only_for_their_mean(session, ratings, neighbours):
+    moved = shuffles(session, neighbours.predict(ratings).collect)
+    assert sum(records >= RATINGS for records in moved) == 1
