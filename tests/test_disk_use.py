@@ -270,3 +270,8 @@ def test_requests_of_casual_users_do_not_travel_to_the_links(session, ratings, n
 def test_requests_without_votes_are_shuffled_only_for_their_mean(session, ratings, neighbours):
     moved = shuffles(session, neighbours.predict(ratings).collect)
     assert sum(records >= RATINGS for records in moved) == 1
+
+
+def test_only_the_means_of_asking_users_are_shuffled(session, ratings, neighbours):
+    answers = neighbours.predict(ratings.where("user_id IN ('3', '50')"))
+    assert max(shuffles(session, answers.collect)) < USERS / 5
