@@ -12,6 +12,7 @@ from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
 from simrec.operators.evaluation import errors_by_cold_start
 from simrec.operators.feed import as_current_ratings, rating_changes, within_reach
+from simrec.operators.neighbourhood import Selection
 from simrec.operators.neighbourhood_tuning import sweep_user_neighbours
 from simrec.operators.overlap import HALF_SHARED, Overlap
 from simrec.operators.ratings import RATING_KEY, clean_ratings
@@ -275,3 +276,8 @@ def test_requests_without_votes_are_shuffled_only_for_their_mean(session, rating
 def test_only_the_means_of_asking_users_are_shuffled(session, ratings, neighbours):
     answers = neighbours.predict(ratings.where("user_id IN ('3', '50')"))
     assert max(shuffles(session, answers.collect)) < USERS / 5
+
+
+def test_requests_with_nothing_to_explain_are_not_shuffled(session, ratings, neighbours):
+    explained = neighbours.explain(ratings, Selection(limit=1))
+    assert max(shuffles(session, explained.collect)) < RATINGS / 2
