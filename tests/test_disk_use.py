@@ -281,3 +281,9 @@ def test_only_the_means_of_asking_users_are_shuffled(session, ratings, neighbour
 def test_requests_with_nothing_to_explain_are_not_shuffled(session, ratings, neighbours):
     explained = neighbours.explain(ratings, Selection(limit=1))
     assert max(shuffles(session, explained.collect)) < RATINGS / 2
+
+
+def test_saving_the_user_model_shuffles_no_casual_ratings(session, neighbours, tmp_path):
+    with Store(session, str(tmp_path)).change() as change:
+        assert max(shuffles(session, lambda: neighbours.save(change))) < RATINGS / 2
+        assert change.read("opinions").count() == REGULARS * SHOPS
