@@ -14,7 +14,7 @@ from simrec.operators.evaluation import errors_by_cold_start
 from simrec.operators.feed import as_current_ratings, rating_changes, within_reach
 from simrec.operators.neighbourhood import Selection
 from simrec.operators.neighbourhood_tuning import sweep_user_neighbours
-from simrec.operators.overlap import HALF_SHARED, Overlap
+from simrec.operators.overlap import HALF_SHARED, Overlap, measure_in_batches
 from simrec.operators.ratings import RATING_KEY, clean_ratings
 from simrec.operators.user_cf import UserModel
 from simrec.operators.vector_search import VectorIndex, nearest_businesses
@@ -287,3 +287,11 @@ def test_saving_the_user_model_shuffles_no_casual_ratings(session, neighbours, t
     with Store(session, str(tmp_path)).change() as change:
         assert max(shuffles(session, lambda: neighbours.save(change))) < RATINGS / 2
         assert change.read("opinions").count() == REGULARS * SHOPS
+
+
+def test_only_the_rows_of_candidate_pairs_are_packed(session, ratings):
+    cells = ratings.selectExpr("bigint(user_id) row", "2L AS size", "bigint(business_id) col")
+    pairs = session.range(1).selectExpr("50L row_1", "51L row_2", "2L size_1", "2L size_2")
+    measured = measure_in_batches(pairs, cells)
+    assert max(shuffles(session, measured.collect)) < USERS / 10
+    assert measured.first().common == 2
