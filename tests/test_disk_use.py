@@ -12,6 +12,7 @@ from simrec.operators.als import AlsSettings, AlsTrainer, FactorModel
 from simrec.operators.alternating import RatingBlocks
 from simrec.operators.evaluation import errors_by_cold_start
 from simrec.operators.feed import as_current_ratings, rating_changes, within_reach
+from simrec.operators.listings import merge_listings
 from simrec.operators.neighbourhood import Selection
 from simrec.operators.neighbourhood_tuning import sweep_user_neighbours
 from simrec.operators.overlap import HALF_SHARED, Overlap, measure_in_batches
@@ -295,3 +296,16 @@ def test_only_the_rows_of_candidate_pairs_are_packed(session, ratings):
     measured = measure_in_batches(pairs, cells)
     assert max(shuffles(session, measured.collect)) < USERS / 10
     assert measured.first().common == 2
+
+
+def test_merging_shuffles_only_the_ratings_that_meet(session, ratings, export):
+    raters = ratings.groupBy("business_id").count()
+    group = "if(business_id = '102', '101', business_id) AS group_id"
+    groups = materialize(raters.selectExpr("business_id", group, "count AS raters"))
+
+    def merge():
+        listings = sorted(row.listings for row in merge_listings(export, groups).collect())
+        assert listings == [1] * (RATINGS - 8) + [2] * 4
+
+    # The one large shuffle holds the hashes by which repeats are found.
+    assert sum(records > RATINGS / 2 for records in shuffles(session, merge)) == 1
