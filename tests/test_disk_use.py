@@ -235,7 +235,7 @@ def test_adding_visits_does_not_shuffle_the_stored_ones(session, ratings, tmp_pa
 
 
 def test_votes_for_recommendations_arise_with_their_neighbours_named(neighbours):
-    votes = neighbours._votes_on_candidates(neighbours.opinions, length=1, seats=1)
+    votes = neighbours._votes_on_candidates(neighbours.opinions, length=1, limit=1)
     assert votes.where("neighbour_id IS NOT NULL").count() == neighbours.links.count() * SHOPS
 
 
