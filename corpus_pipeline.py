@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from simrec.llm import mixing, near_duplicates, packing, quality
 from simrec.llm.queries import SOURCE_WEIGHTS, default_tokenizer, fit_toxicity
+from simrec.llm.scratch import materialize
 from simrec.operators.skew import spread_if_small
-from simrec.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
